@@ -21,6 +21,13 @@ from tripmart.sources.warehouse import TRIP_SOURCE, Warehouse
 
 log = logging.getLogger(__name__)
 
+MONTH_LOAD = {
+    "source_month": "string",
+    "status": "string",
+    "rows_inserted": "bigint",
+    "rows_held": "bigint",
+}
+
 
 class MonthLoad(NamedTuple):
     """What a load did for one month. A month without a file is ``SKIPPED`` and has no counts."""

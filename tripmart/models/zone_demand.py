@@ -98,10 +98,17 @@ def zone_profiles(trips: DataFrame, min_trips: int = 24) -> DataFrame:
 
 
 def cluster_zone_rhythms(trips: DataFrame, clusters: int = 4) -> DataFrame:
-    """Group zones by their ``zone_profiles`` with k-means, keeping the best of several starts."""
-    profiles = materialize(zone_profiles(trips)).withColumn("shares", array_to_vector("shares"))
-    if profiles.isEmpty():
-        return profiles.drop("shares").withColumn("cluster_id", F.lit(0))
+    """Group zones by their ``zone_profiles`` with k-means, keeping the best of several starts.
+
+    With no more distinct profiles than clusters, each of them is a cluster of its own.
+    """
+    profiles = materialize(zone_profiles(trips))
+    distinct = profiles.select("shares").distinct().orderBy("shares").take(clusters + 1)
+    if len(distinct) <= clusters:
+        own_clusters = F.lit([row.shares for row in distinct]).cast("array<array<double>>")
+        cluster_id = F.array_position(own_clusters, F.col("shares")) - 1
+        return profiles.withColumn("cluster_id", cluster_id.cast("int")).drop("shares")
+    profiles = profiles.withColumn("shares", array_to_vector("shares"))
 
     def fit(seed: int) -> KMeansModel:
         k_means = KMeans(featuresCol="shares", predictionCol="cluster_id", k=clusters, seed=seed)

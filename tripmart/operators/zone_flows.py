@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.outliers import SKETCH_ACCURACY
-from tripmart.operators.relational import sum_or_zero
-from tripmart.sources.scratch import materialize
+from tripmart.operators.page_rank import page_rank
 
 _ROUTE = ["pu_location_id", "do_location_id"]
-_STEPS_PER_CHECKPOINT = 8
 
 
 def top_zone_flows(fact: DataFrame, top: int = 10) -> DataFrame:
@@ -37,49 +35,13 @@ def route_durations(fact: DataFrame) -> DataFrame:
     )
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """PageRank over zones, weighted by trips; the scores' total error is within ``tolerance``.
-
-    Trips are read once and reduced to one flow per pair of zones. The walk then runs on the flows,
-    several steps at a time between checkpoints.
-    """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    ends = trips.selectExpr("pulocationid AS location_id", "dolocationid AS destination").dropna()
-    flows = materialize(ends.groupBy("location_id", "destination").count())
-    zones = materialize(
-        flows.selectExpr("location_id", "count AS trips_out", "0 AS trips_in")
-        .union(flows.selectExpr("destination", "0", "count"))
-        .groupBy("location_id")
-        .agg(F.sum("trips_out").alias("trips_out"), F.sum("trips_in").alias("trips_in"))
+def zone_flow_rank(trips: DataFrame) -> DataFrame:
+    """PageRank over zones, weighted by trips. Trips are read once, into one flow per zone pair."""
+    ends = trips.selectExpr("pulocationid AS src", "dolocationid AS dst").dropna()
+    flows = ends.groupBy("src", "dst").agg(F.count("*").alias("weight"))
+    return page_rank(flows).selectExpr(
+        "node AS location_id",
+        "score AS flow_score",
+        "weight_out AS trips_out",
+        "weight_in AS trips_in",
     )
-    share = (damping * F.col("count") / F.col("trips_out")).alias("share")
-    moves = materialize(flows.join(zones, "location_id").select("location_id", "destination", share))
-
-    # Weights are scaled so that jumps bring exactly 1 to every zone in every step.
-    weights = zones.withColumns({"weight": F.lit(1.0), "previous": F.lit(0.0)})
-    weight = F.col("weight")
-    while True:
-        count, total, at_dead_ends, change = weights.agg(
-            F.count("*"),
-            sum_or_zero(weight),
-            sum_or_zero(F.when(F.col("trips_out") == 0, weight)),
-            sum_or_zero(F.abs(weight - F.col("previous"))),
-        ).first()
-        if 2 * change * damping <= tolerance * total * (1 - damping):
-            score = F.try_divide(weight, F.lit(total)).alias("flow_score")
-            return weights.select("location_id", score, "trips_out", "trips_in")
-        jumping = (1 - damping) * total + damping * at_dead_ends
-        walked = weights.withColumn("weight", weight * (count / jumping))
-        for _ in range(_STEPS_PER_CHECKPOINT - 1):
-            walked = _step(walked, moves, zones)
-        before = materialize(walked)
-        previous = before.withColumnRenamed("weight", "previous")
-        after = _step(before, moves, zones)
-        weights = materialize(after.join(previous, "location_id").join(zones, "location_id"))
-
-
-def _step(weights: DataFrame, moves: DataFrame, zones: DataFrame) -> DataFrame:
-    carried = moves.join(weights, "location_id").selectExpr("destination", "weight * share")
-    arriving = zones.select("location_id", F.lit(1.0).alias("weight")).union(carried)
-    return arriving.groupBy("location_id").agg(F.sum("weight").alias("weight"))

@@ -30,9 +30,8 @@ class Period:
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
 
-    @property
-    def days(self) -> int:
-        return (self.end - self.start).days
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
 
     def contains(self, time: Column) -> Column:
         """Test a wall-clock time against literal bounds, which file scans can push down."""

@@ -18,14 +18,6 @@ from tripmart.sources.scratch import scratch_path
 from tripmart.sources.trip_files import MonthlyFiles, parse_months, write_monthly_parquet
 from tripmart.sources.warehouse import Warehouse
 
-_TRIP_LOAD_SUMMARY = {
-    "run_no": "int",
-    "source_month": "string",
-    "status": "string",
-    "rows_inserted": "bigint",
-    "rows_held": "bigint",
-}
-
 
 def load_trip_months(
     spark: SparkSession,
@@ -47,7 +39,7 @@ def load_trip_months(
         for run_no in (1, 2)
         for month in trips.load_trip_months(warehouse, landing, months).months
     ]
-    return literal_rows(spark, rows, _TRIP_LOAD_SUMMARY)
+    return literal_rows(spark, rows, {"run_no": "int"} | trips.MONTH_LOAD)
 
 
 def merge_trip_redelivery(
