@@ -7,13 +7,8 @@ import re
 from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from html import unescape
+from html.parser import HTMLParser
 
-_TOKEN = re.compile(
-    r"""<!--.*?-->|<(script|style)\b.*?</\1>|<![^>]*>"""
-    r"""|<(?P<closing>/?)(?P<tag>[a-z]\w*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>])*)>""",
-    re.DOTALL | re.IGNORECASE,
-)
 _LABELS = {"location(s)", "route", "formation", "dispersal", "miscellaneous"}
 
 
@@ -39,21 +34,38 @@ class Node:
         return " ".join(filter(None, parts))
 
 
-def tree(html: str) -> Node:
-    path, done = [Node("")], 0
-    for token in _TOKEN.finditer(html):
-        path[-1].children.append(unescape(html[done : token.start()]))
-        done, tag = token.end(), (token["tag"] or "").lower()
-        if token["closing"] and any(node.tag == tag for node in path):
-            while path.pop().tag != tag:
+class _TreeBuilder(HTMLParser):
+    def __init__(self) -> None:
+        super().__init__()
+        self.path = [Node("")]
+
+    def handle_starttag(self, tag, attrs):
+        node = Node(tag, dict(attrs).get("id") if tag == "h2" else None)
+        self.path[-1].children.append(node)
+        if tag not in ("br", "hr", "img", "meta"):
+            self.path.append(node)
+
+    def handle_endtag(self, tag):
+        self.handle_comment("")
+        if any(node.tag == tag for node in self.path):
+            while self.path.pop().tag != tag:
                 pass
-        elif tag and not token["closing"] and tag not in ("br", "hr", "img", "meta"):
-            named = re.search(r"""\bid=["']?([^"'\s]*)""", token["attributes"])
-            node = Node(tag, named[1] if named and tag == "h2" else None)
-            path[-1].children.append(node)
-            path.append(node)
-    path[-1].children.append(unescape(html[done:]))
-    return path[0]
+
+    def handle_comment(self, data):
+        self.path[-1].children.append(Node("comment"))
+
+    def handle_data(self, data):
+        siblings = self.path[-1].children
+        if self.path[-1].tag not in ("script", "style"):
+            earlier = siblings.pop() if siblings and isinstance(siblings[-1], str) else ""
+            siblings.append(earlier + data)
+
+
+def tree(html: str) -> Node:
+    builder = _TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    return builder.path[0]
 
 
 def dates_in(text: str) -> list[date]:

@@ -143,7 +143,9 @@ def land(folder: Path, **tables: Iterable[Mapping]) -> str:
     for name, rows in tables.items():
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, SOURCE_TABLES[name]), target / f"{uuid4().hex}.parquet")
+        # Spark ignores the file until it has its final name, so a stream never reads half of it.
+        pq.write_table(arrow_table(rows, SOURCE_TABLES[name]), target / "_landing")
+        (target / "_landing").rename(target / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -46,7 +46,8 @@ FRAGMENTS = (
     f"<strong>{'y' * 151}</strong>",
     "<p>From dismay 3RD 2026<!-- <p>June 1, 2026</p> -->until April&nbsp;31, 2026</p>",
     "<p>Closed June 9,\n 2026 and January 05, 2025 &amp; 2 < 3</p>",
-    "<p></p>",
+    "<p></p><p/><style>p > b {}</style>",
+    "<h2 data-id=no title='id=no'>Not a section</h2>",
     "<p>Never closed",
     "</p>",
     "<div>",

@@ -1,6 +1,5 @@
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
-from fractions import Fraction
 
 import pytest
 from hypothesis import example, given, settings
@@ -28,7 +27,7 @@ def half_up(value: Decimal) -> float:
 @example([1.005, -1.005, 2.675, 0.1 + 0.2, -0.004, 1e-300])
 def test_rounding_follows_the_written_decimal(spark, values):
     expected = [half_up(Decimal(repr(value))) for value in values]
-    assert evaluate(spark, exact.round2, values, "double") == expected
+    assert evaluate(spark, lambda _: exact.round2("x"), values, "double") == expected
 
 
 @few_examples

@@ -91,21 +91,23 @@ def test_staging_takes_only_the_listed_months(warehouse):
     assert not set(LINEAGE) & set(staged.columns)
 
 
-def test_a_refresh_rewrites_only_changed_months_and_equals_a_rebuild(warehouse):
+@pytest.mark.parametrize("stopped_after_raw", [False, True])
+def test_a_delivery_spares_other_months_and_equals_a_rebuild(spark, warehouse, stopped_after_raw):
     early_june = trip("2026-06-02 08:00", source_month="2026-04")
-    merge(warehouse, [trip(), trip("2026-04-02 08:00", source_month="2026-04"), early_june])
-    old_files = set(mart.refresh_trip_tables(warehouse).inputFiles())
+    first = [trip(), trip("2026-04-02 08:00", source_month="2026-04"), early_june]
+    second = [trip(), trip("2026-06-20 08:00", source_month="2026-06")]
+    old_files = set(mart.apply_trip_delivery(warehouse, frame(spark, first, TRIPS)).inputFiles())
+    if stopped_after_raw:
+        merge(warehouse, second)
 
-    merge(warehouse, [trip("2026-06-20 08:00", source_month="2026-06")])
-    refreshed = mart.refresh_trip_tables(warehouse)
+    refreshed = mart.apply_trip_delivery(warehouse, frame(spark, second, TRIPS))
 
     raw = warehouse.raw_trips.read()
     rebuilt = fact_trip(cleaning.clean_trips(raw, cleaning.loaded_window(raw)), "source_month")
     assert bag(refreshed) == bag(rebuilt) and refreshed.count() == 4
-    kept = old_files & set(refreshed.inputFiles())
-    assert kept and all("source_month=2026-03" in path for path in kept)
+    assert {path for path in old_files if "=2026-03" in path} <= set(refreshed.inputFiles())
     assert warehouse.dim_date.read().count() == 4
-    assert set(mart.refresh_trip_tables(warehouse).inputFiles()) == set(refreshed.inputFiles())
+    assert bag(mart.apply_trip_delivery(warehouse, frame(spark, second, TRIPS))) == bag(refreshed)
 
 
 def test_monthly_catalog_tables_are_found_by_name(spark):

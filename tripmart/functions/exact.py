@@ -10,14 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def round2(value: Column) -> Column:
+def round2(column: str) -> Column:
     """Round a double to two places as it is written in decimal, halves away from zero.
 
     ``round`` formats every double as text, so values that already have two places bypass it.
     Adding zero turns a negative zero into a plain one, as ``round`` does.
     """
-    has_two_places = F.rint(value * 100) / 100 == value
-    return F.when(has_two_places, value + 0.0).otherwise(F.round(value, 2))
+    value = f"`{column}`"
+    rounded = f"if(rint({value} * 100) / 100 = {value}, {value} + 0D, round({value}, 2))"
+    # Spark evaluates a repeated expression once, in a method of its own. Without that, a row of
+    # eleven roundings becomes one method that the JVM takes many seconds to compile.
+    return F.expr(f"least({rounded}, {rounded})")
 
 
 def hundredths(value: Column | str) -> Column:

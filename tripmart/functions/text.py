@@ -25,8 +25,11 @@ MONTHS = (
     "december",
 )
 
-# The written forms "March 3rd, 2026" and "Oak Ave between 1st St and 2nd St".
-_DATE = rf"(?i)({'|'.join(MONTHS)}){SPACE}+(\d{{1,2}})(?:st|nd|rd|th)?,?{SPACE}+(\d{{4}})"
+# Looking at the first letter spares trying all twelve names at every position of a text.
+_MONTH = f"(?=[{''.join(sorted({month[0] for month in MONTHS}))}])({'|'.join(MONTHS)})"
+
+# The written forms "march 3rd, 2026" and "Oak Ave between 1st St and 2nd St".
+_DATE = rf"(?i){_MONTH}{SPACE}+(\d{{1,2}})(?:st|nd|rd|th)?,?{SPACE}+(\d{{4}})"
 _SEGMENT = rf"(?i)\A([^\n]+?){SPACE}+between{SPACE}+([^\n]+?){SPACE}+and{SPACE}+([^\n]++)\z"
 
 

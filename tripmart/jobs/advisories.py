@@ -128,7 +128,7 @@ def _dates_with_entries(yields: DataFrame) -> list[str]:
 
 
 def _for_storage(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """Cluster the entries by date, so that reading one scrape skips the files of the others."""
+    """Sort the entries by date, so that reading one scrape of a backlog skips the others."""
     monthly = entries.withColumn("scrape_month", F.substring("scrape_date", 1, 7))
-    clustered = warehouse.stamp(monthly, ADVISORY_SOURCE).hint("rebalance", "scrape_date")
-    return clustered.sortWithinPartitions("scrape_month", "scrape_date")
+    stamped = warehouse.stamp(monthly, ADVISORY_SOURCE)
+    return stamped.sortWithinPartitions("scrape_month", "scrape_date")

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.linear import Moments, moments
-from tripmart.operators.relational import all_of, any_of
+from tripmart.operators.relational import all_of, any_of, named
 from tripmart.operators.trips import ANOMALY_FLAGS, flag_trip_anomalies
 from tripmart.schemas import DROPOFF, PICKUP, TRIP_MEASURES
+from tripmart.sources.scratch import materialize
 
 # The root of the 99.99th percentile of chi-squared with five degrees of freedom.
 ANOMALY_THRESHOLD = 5.07
@@ -17,6 +18,19 @@ _TRIMMING_PASSES = 2
 # A feature that never varies in ordinary trips is still allowed about this much.
 _LEAST_SPREAD = 0.05
 
+_SHOWN = (
+    "vendorid",
+    PICKUP,
+    DROPOFF,
+    "pulocationid",
+    "dolocationid",
+    "trip_distance",
+    "trip_duration_min",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+)
+
 
 def _features() -> dict[str, Column]:
     """On a logarithm-like scale that is defined at zero and below; null unless finite."""
@@ -42,29 +56,22 @@ def trip_anomaly_scores(clean: DataFrame) -> DataFrame:
     features = _features()
     names = list(features)
     columns = [F.col(name) for name in names]
-    trips = flag_trip_anomalies(clean).withColumns(features)
+    is_flagged = any_of(F.col(flag) for flag in ANOMALY_FLAGS).alias("is_flagged")
+    trips = materialize(flag_trip_anomalies(clean).select(*_SHOWN, is_flagged, *named(features)))
     complete = trips.where(all_of(column.isNotNull() for column in columns))
     is_anomaly = F.col("anomaly_score") > ANOMALY_THRESHOLD
 
     ordinary = moments(complete, columns)
     for _ in range(_TRIMMING_PASSES):
-        ordinary = moments(_score(complete, names, ordinary).where(~is_anomaly), columns)
+        trimmed = [F.when(~is_anomaly, column) for column in columns]
+        ordinary = moments(_score(complete, names, ordinary), trimmed)
 
     return _score(trips, names, ordinary).select(
-        "vendorid",
-        PICKUP,
-        DROPOFF,
-        "pulocationid",
-        "dolocationid",
-        "trip_distance",
-        "trip_duration_min",
-        "fare_amount",
-        "tip_amount",
-        "total_amount",
+        *_SHOWN,
         "anomaly_score",
         F.when(is_anomaly, F.col("oddest_feature")).alias("oddest_feature"),
         is_anomaly.alias("is_anomaly"),
-        (is_anomaly & ~any_of(F.col(flag) for flag in ANOMALY_FLAGS)).alias("missed_by_flags"),
+        (is_anomaly & ~F.col("is_flagged")).alias("missed_by_flags"),
     )
 
 

@@ -34,12 +34,12 @@ class LinearFit(NamedTuple):
 
 
 def moments(df: DataFrame, columns: Sequence[Column]) -> Moments:
-    """The means and population covariances of non-null columns; all zero without rows."""
+    """Means and population covariances, all zero without rows. A row of nulls is skipped."""
     size = len(columns)
     pairs = list(combinations_with_replacement(range(size), 2))
     values = df.select(*(column.cast("double").alias(f"x{i}") for i, column in enumerate(columns)))
     rows, *found = values.selectExpr(
-        "count(*)",
+        "count(x0)",
         *(f"coalesce(avg(x{i}), 0)" for i in range(size)),
         *(f"coalesce(covar_pop(x{i}, x{j}), 0)" for i, j in pairs),
     ).first()

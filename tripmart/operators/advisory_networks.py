@@ -22,7 +22,9 @@ def closure_corridors(entries: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Corners are the nodes and segments the edges, so segments that meet at a corner are never
     paired, and repeats of a segment are one edge.
     """
-    segments = entries.dropna(subset=["street_name", "from_street", "to_street"]).select(
+    streets = ["street_name", "from_street", "to_street"]
+    named = entries.dropna(subset=streets).withColumns({name: match_key(name) for name in streets})
+    segments = named.select(
         "entry_id",
         F.col("scrape_date").cast("date").alias("scope"),
         _corner("from_street").alias("src"),
@@ -52,7 +54,9 @@ def closure_corridors(entries: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _corner(cross_street: str) -> Column:
     """The same text whichever of the two streets is the closed one."""
-    return F.to_json(F.sort_array(F.array(match_key("street_name"), match_key(cross_street))))
+    names = [F.col("street_name"), F.col(cross_street)]
+    first, second = F.least(*names), F.greatest(*names)
+    return F.concat_ws("|", F.octet_length(first).cast("string"), first, second)
 
 
 def advisory_edit_chains(
@@ -69,7 +73,7 @@ def advisory_edit_chains(
         history.select(
             F.col("closure_bk").alias("id"),
             F.unhex(F.sha2(place, 256)).alias("scope"),
-            word_set("advisory_text").alias("words"),
+            "advisory_text",
             "first_seen_scrape",
             "last_seen_scrape",
         )
@@ -79,14 +83,20 @@ def advisory_edit_chains(
         F.struct(F.col("next_scrape").alias("block"), F.lit(True).alias("is_left")),
         F.struct(F.col("first_seen_scrape").alias("block"), F.lit(False).alias("is_left")),
     )
-    items = (
+    sides = (
         advisories.join(as_lookup(departures), "last_seen_scrape")
-        .select("scope", "id", "words", F.inline(handovers))
+        .select("scope", "id", "advisory_text", F.inline(handovers))
         .where(F.col("block").isNotNull())
     )
+    # Most advisories come and go alone. Only the texts of the others are split into words.
+    has_both_sides = F.bool_or("is_left") & ~F.bool_and("is_left")
+    contested = sides.groupBy("scope", "block").agg(has_both_sides.alias("both")).where("both")
+    items = sides.join(materialize(contested), ["scope", "block"]).select(
+        "scope", "block", "is_left", "id", word_set("advisory_text").alias("words")
+    )
     labelled = materialize(
-        advisories.drop("words")
-        .join(similarity_groups(items, similarity), ["scope", "id"], "left")
+        advisories.drop("advisory_text")
+        .join(similarity_groups(materialize(items), similarity), ["scope", "id"], "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     chains = labelled.groupBy("component").agg(

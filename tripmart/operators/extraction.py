@@ -7,13 +7,15 @@ each section carry the location, label and entry type down to the entries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import sighting_key
 from tripmart.functions.text import SPACE, is_street_segment, prose_dates, street_segment
 from tripmart.operators.html_outline import html_outline
-from tripmart.operators.partitioning import task_count
+from tripmart.operators.partitioning import spread, task_count
 from tripmart.operators.relational import dedupe_by_key, holds
 from tripmart.schemas import ADVISORY_LOG
 
@@ -37,17 +39,18 @@ _ENTRY_COLUMNS = (
 )
 
 
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """The pages with their ``html`` replaced by its ``outline``."""
+    return spread(pages).withColumn("outline", html_outline("html")).drop("html")
+
+
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per element with its ``position`` and its page's columns and advisory week.
 
-    A page without elements keeps one row of nulls. Pages are distributed by ``page_id`` before
-    parsing, which balances that work and is the only shuffle that the windows over a page need.
+    A page without elements keeps one row of nulls. Outlines are shuffled while each is still one
+    row, and that one shuffle serves all later windows and groupings within a page.
     """
-    outlined = (
-        pages.repartition(task_count(pages.sparkSession), "page_id")
-        .withColumn("outline", html_outline("html"))
-        .drop("html")
-    )
+    outlined = page_outlines(pages).repartition(task_count(pages.sparkSession), "page_id")
     dated = _with_advisory_week(outlined)
     unfolded = dated.select("*", F.posexplode_outer("outline").alias("position", "element"))
     return unfolded.select("*", "element.*").drop("outline", "element")
@@ -113,8 +116,9 @@ def read_sections(pages: DataFrame) -> DataFrame:
 
 def extract_advisory_entries(pages: DataFrame) -> DataFrame:
     """One row per advisory paragraph or street item, numbered within its page."""
+    entry_no = F.row_number().over(Window.partitionBy("page_id").orderBy("position"))
     entries = read_sections(pages).where("is_entry")
-    return entries.select("page_id", _number_in_page("entry_no"), *_ENTRY_COLUMNS)
+    return entries.select("page_id", entry_no.alias("entry_no"), *_ENTRY_COLUMNS)
 
 
 def with_prose_dates(df: DataFrame, text: Column) -> DataFrame:
@@ -136,16 +140,14 @@ def with_street_segments(df: DataFrame, text: Column) -> DataFrame:
 
 def extract_prose_dates(pages: DataFrame) -> DataFrame:
     """The dates in every paragraph of every page, whether or not it is an advisory."""
-    paragraphs = page_elements(pages).where(F.col("tag") == "p")
-    numbered = paragraphs.select("page_id", _number_in_page("paragraph_no"), "text")
-    return with_prose_dates(numbered, F.col("text")).drop("text")
+    paragraphs = _numbered_texts(pages, "paragraph_no", lambda element: element["tag"] == "p")
+    return with_prose_dates(paragraphs, F.col("text")).drop("text")
 
 
 def split_street_segments(pages: DataFrame) -> DataFrame:
     """The streets in every non-empty list item of every page, whether or not it is an advisory."""
-    items = page_elements(pages).where((F.col("tag") == "li") & (F.col("text") != ""))
-    numbered = items.select("page_id", _number_in_page("item_no"), "text")
-    return with_street_segments(numbered, F.col("text")).drop("text")
+    items = _numbered_texts(pages, "item_no", lambda e: (e["tag"] == "li") & (e["text"] != ""))
+    return with_street_segments(items, F.col("text")).drop("text")
 
 
 def extraction_stats(pages: DataFrame) -> DataFrame:
@@ -193,5 +195,8 @@ def log_entries(parsed: DataFrame) -> DataFrame:
     return split.select(*(F.col(name).cast(kind) for name, kind in ADVISORY_LOG.items()))
 
 
-def _number_in_page(name: str) -> Column:
-    return F.row_number().over(Window.partitionBy("page_id").orderBy("position")).alias(name)
+def _numbered_texts(pages: DataFrame, number: str, wanted: Callable[[Column], Column]) -> DataFrame:
+    """The ``text`` of each wanted element, counted from 1 within its page, without a shuffle."""
+    texts = F.posexplode(F.filter("outline", wanted)["text"]).alias("index", "text")
+    unfolded = page_outlines(pages.select("page_id", "html")).select("page_id", texts)
+    return unfolded.select("page_id", (F.col("index") + 1).alias(number), "text")

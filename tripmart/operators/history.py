@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.keys import closure_key, sighting_key
+from tripmart.functions.keys import FINGERPRINT, closure_fingerprint, closure_key, sighting_key
 from tripmart.operators.partitioning import as_lookup
 from tripmart.schemas import ADVISORY_HISTORY, LINEAGE
 
@@ -45,6 +45,7 @@ def stage_advisories(log: DataFrame) -> DataFrame:
     return log.withColumns(
         {
             "closure_bk": closure_key(),
+            **closure_fingerprint(),
             "borough": F.when(section.contains(CROSSINGS), CROSSINGS).otherwise(first_borough),
             "seen_on": F.col("scrape_date").cast("date"),
             "effective_from": F.col("date_first_mentioned").cast("date"),
@@ -58,23 +59,24 @@ def stage_advisories(log: DataFrame) -> DataFrame:
 def fold_history(log: DataFrame, row_id: str, newest: date | None = None) -> DataFrame:
     """The history that applying a log's scrapes in date order would give, without that loop.
 
-    Only keys, dates and row ids go through the two aggregations, which combine repeats before
-    they shuffle. The texts are fetched afterwards, for first sightings alone. ``newest`` is the
-    log's latest scrape date, if the caller knows it already.
+    Only fingerprints, dates and row ids go through the two aggregations, which combine repeats
+    before they shuffle. Texts and keys are added afterwards, for first sightings alone. ``newest``
+    is the log's latest scrape date, if the caller knows it already.
     """
     staged = stage_advisories(log)
-    sightings = staged.groupBy("closure_bk", "seen_on").agg(
+    sightings = staged.groupBy(*FINGERPRINT, "seen_on").agg(
         F.min(row_id).alias(row_id), F.min_by("effective_to", row_id).alias("effective_to")
     )
     day_with_end = F.when(F.col("effective_to").isNotNull(), F.col("seen_on"))
-    advisories = sightings.groupBy("closure_bk").agg(
+    advisories = sightings.groupBy(*FINGERPRINT).agg(
         F.min_by(row_id, "seen_on").alias(row_id),
-        F.max_by("effective_to", day_with_end).alias("effective_to"),
+        F.max_by("effective_to", day_with_end).alias("latest_end"),
         F.min("seen_on").alias("first_seen_scrape"),
         F.max("seen_on").alias("last_seen_scrape"),
         F.count("*").cast("int").alias("times_seen"),
     )
-    described = advisories.join(staged.drop("closure_bk", "effective_to"), row_id)
+    first_entries = advisories.join(log, row_id)
+    described = stage_advisories(first_entries).withColumn("effective_to", F.col("latest_end"))
     return close_missing(described, newest or newest_scrape(log)).select(*ADVISORY_HISTORY)
 
 

@@ -6,9 +6,9 @@ It lists a page's headings, paragraphs and list items. What they mean is decided
 
 from __future__ import annotations
 
+import re
 import sys
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,89 +18,86 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _LISTED_TAGS = frozenset({"h2", "h3", "h4", "strong", "p", "li"})
 # The HTML elements that have no content and no end tag.
-_VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+"""
+# Splitting on markup is several times faster than the standard library's event parser.
+_MARKUP = re.compile(
+    rf"""<(?:
+        (?:script\b.*?(?:</script\s*>|\Z) | style\b.*?(?:</style\s*>|\Z))
+        | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) (?:>|\Z)
+        | !--.*?(?:-->|\Z)
+        | [!?/][^>]*+(?:>|\Z)
+    )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
 _OUTLINE = pa.list_(
     pa.struct({"tag": pa.string(), "id": pa.string(), "section": pa.int32(), "text": pa.string()})
 )
 
 
-@dataclass(slots=True)
 class _OpenTag:
-    name: str
-    first_text: int = 0
-    element: dict | None = None
-    child_section: int | None = None
-    list_section: int | None = None
-
-
-class _OutlineReader(HTMLParser):
-    """Unclosed elements end with their parent, and end tags that close nothing are ignored."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.elements: list[dict] = []
-        self.open_tags = [_OpenTag("")]
-        self.texts: list[str] = []
-        self.unfinished_text = ""
-
-    def read(self, html: str) -> list[dict]:
-        # The standard parser raises on a malformed "<![" section; browsers read it as a comment.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
-        self._finish_text()
-        self._close_from(1)
-        return self.elements
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._finish_text()
-        if tag in _VOID_TAGS:
-            return
-        parent = self.open_tags[-1]
-        opened = _OpenTag(tag, len(self.texts), list_section=parent.list_section)
-        if tag in _LISTED_TAGS:
-            section_id = None
-            if tag == "h2" and "id" in dict(attrs):
-                section_id = dict(attrs)["id"] or ""
-                parent.child_section = len(self.elements)
-            section = parent.list_section if tag == "li" else parent.child_section
-            opened.element = {"tag": tag, "id": section_id, "section": section}
-            self.elements.append(opened.element)
-        elif tag in ("ul", "ol") and parent.child_section is not None:
-            opened.list_section = parent.child_section
-        self.open_tags.append(opened)
+    __slots__ = ("name", "first_text", "list_section", "child_section", "element")
 
-    def handle_endtag(self, tag: str) -> None:
-        self._finish_text()
-        for depth in range(len(self.open_tags) - 1, 0, -1):
-            if self.open_tags[depth].name == tag:
-                self._close_from(depth)
-                return
+    def __init__(self, name: str, first_text: int, list_section: int | None) -> None:
+        self.name, self.first_text, self.list_section = name, first_text, list_section
+        self.child_section = self.element = None
 
-    def handle_data(self, data: str) -> None:
-        if self.open_tags[-1].name not in ("script", "style"):
-            self.unfinished_text += data
 
-    def handle_comment(self, data: str) -> None:
-        self._finish_text()
+def _id_in(attributes: str) -> str | None:
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "id":
+            return unescape("".join(values))
+    return None
 
-    handle_decl = handle_pi = handle_comment
 
-    def _finish_text(self) -> None:
-        if text := self.unfinished_text.strip():
-            self.texts.append(text)
-        self.unfinished_text = ""
+def _outline(html: str) -> list[dict]:
+    """Unclosed elements end with their parent, and end tags that close nothing are ignored."""
+    elements, texts, open_tags = [], [], [_OpenTag("", 0, None)]
+    open_names = [""]
+
+    def close_through(name: str) -> None:
+        while True:
+            closed = open_tags.pop()
+            if closed.element:
+                closed.element["text"] = " ".join(texts[closed.first_text :])
+            if open_names.pop() == name:
+                return
 
-    def _close_from(self, depth: int) -> None:
-        while len(self.open_tags) > depth:
-            closed = self.open_tags.pop()
-            if closed.element is not None:
-                closed.element["text"] = " ".join(self.texts[closed.first_text :])
+    def open_tag(name: str, attributes: str) -> None:
+        parent = open_tags[-1]
+        opened = _OpenTag(name, len(texts), parent.list_section)
+        if name in _LISTED_TAGS:
+            section_id = _id_in(attributes) if name == "h2" else None
+            if section_id is not None:
+                parent.child_section = len(elements)
+            section = parent.list_section if name == "li" else parent.child_section
+            opened.element = {"tag": name, "id": section_id, "section": section}
+            elements.append(opened.element)
+        elif name in ("ul", "ol") and parent.child_section is not None:
+            opened.list_section = parent.child_section
+        open_tags.append(opened)
+        open_names.append(name)
+
+    parts = _MARKUP.split(html)
+    for tag, attributes, text in zip(parts[1::3], parts[2::3], parts[3::3]):
+        if tag and (tag := tag.lower()) not in _VOID_TAGS:
+            if tag[0] != "/":
+                open_tag(tag, attributes)
+                if attributes and (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
+                    close_through(tag)
+            elif tag[1:] in open_names:
+                close_through(tag[1:])
+        if text := (unescape(text) if "&" in text else text).strip():
+            texts.append(text)
+    close_through("")
+    return elements
 
 
 def _outline_pages(pages: pa.Array) -> pa.Array:
-    return pa.array((_OutlineReader().read(page.as_py() or "") for page in pages), _OUTLINE)
+    return pa.array((_outline(page.as_py() or "") for page in pages), _OUTLINE)
 
 
 def html_outline(html: Column | str) -> Column:
@@ -113,5 +110,5 @@ def html_outline(html: Column | str) -> Column:
     return F.arrow_udf(_outline_pages, from_arrow_type(_OUTLINE))(html)
 
 
-# The reader travels with each task, so executors do not need this package installed.
+# The helper travels with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -73,8 +73,13 @@ def rejected_trips(trips: DataFrame, window: Period) -> DataFrame:
 
 
 def exclude_invalid_trips(trips: DataFrame, window: Period) -> DataFrame:
-    """Exactly the rows that ``rejected_trips`` does not take."""
-    return trips.where(~any_of(rejection_reasons(window).values()))
+    """Exactly the rows that ``rejected_trips`` does not take, by filters that reach the scan."""
+    pickup, miles = F.col(PICKUP), F.col("trip_distance")
+    return trips.where(
+        (pickup.isNull() | window.contains(pickup))
+        & (miles.isNull() | (miles <= MAX_MILES))
+        & ~holds(F.col(DROPOFF) < pickup)
+    )
 
 
 def with_trip_duration(trips: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def with_trip_duration(trips: DataFrame) -> DataFrame:
 def cast_trips(trips: DataFrame) -> DataFrame:
     """Narrow the codes to 32 bits, null if they do not fit, and round miles and money."""
     codes = {name: F.col(name).try_cast("int") for name in TRIP_CODES}
-    return trips.withColumns(codes | {name: round2(F.col(name)) for name in TRIP_MEASURES})
+    return trips.withColumns(codes | {name: round2(name) for name in TRIP_MEASURES})
 
 
 def clean_trips(trips: DataFrame, window: Period) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import FINGERPRINT
 from tripmart.operators.history import CROSSINGS, scrape_of, stage_advisories
 from tripmart.operators.relational import missing_keys, side_by_side, sum_or_zero
 from tripmart.quality.checks import (
@@ -81,7 +82,7 @@ def advisory_measures(log: DataFrame, history: DataFrame, today: date) -> DataFr
     entries = stage_advisories(log)
     latest = scrape_of(entries, newest)
     seen_on, copies = F.col("seen_on"), F.col("count")
-    sightings = entries.groupBy("seen_on", "closure_bk").count()
+    sightings = entries.groupBy("seen_on", *FINGERPRINT).count()
     return side_by_side(
         sightings.agg(
             sum_or_zero(copies).alias("raw_rows"),
@@ -106,7 +107,7 @@ def snapshot_audit(log: DataFrame) -> DataFrame:
     by_date = stage_advisories(log).groupBy(F.col("seen_on").alias("scrape_date"))
     return by_date.agg(
         F.count("*").alias("rows_landed"),
-        F.count_distinct("closure_bk").alias("distinct_keys"),
+        F.count_distinct(*FINGERPRINT).alias("distinct_keys"),
         F.count_distinct("location_name").alias("locations"),
     )
 
@@ -114,15 +115,14 @@ def snapshot_audit(log: DataFrame) -> DataFrame:
 def idempotency_audit(log: DataFrame, history: DataFrame) -> DataFrame:
     """Rows against distinct keys in both layers. A rerun that counted twice would part them."""
 
-    def audit(table: DataFrame, measure: str, group: str) -> DataFrame:
-        return table.groupBy(
-            F.lit(measure).alias("measure"), F.col(group).cast("string").alias("group_value")
-        ).agg(
-            F.count("*").alias("rows_held"), F.count_distinct("closure_bk").alias("distinct_keys")
+    def audit(table: DataFrame, measure: str, group: str, *key: str) -> DataFrame:
+        labels = [F.lit(measure).alias("measure"), F.col(group).cast("string").alias("group_value")]
+        return table.groupBy(*labels).agg(
+            F.count("*").alias("rows_held"), F.count_distinct(*key).alias("distinct_keys")
         )
 
-    raw = audit(stage_advisories(log), "raw rows per scrape date", "scrape_date")
-    return raw.unionByName(audit(history, "clean rows by times_seen", "times_seen"))
+    raw = audit(stage_advisories(log), "raw rows per scrape date", "scrape_date", *FINGERPRINT)
+    return raw.unionByName(audit(history, "clean rows by times_seen", "times_seen", "closure_bk"))
 
 
 def freshness(log: DataFrame, today: date) -> DataFrame:

@@ -82,8 +82,7 @@ def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def sketch(name: str) -> Column:
         values = F.count(name)
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_LOG2_SIZE))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(name, _SKETCH_LOG2_SIZE))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("total_rows"),
@@ -91,12 +90,14 @@ def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.least(estimate, values).alias("approx_distinct"),
         )
 
-    return union_shards(
-        df.agg(F.array(*map(sketch, df.columns)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
-        for name, df in tables.items()
-    )
+    def sketch_table(table_name: str, df: DataFrame) -> DataFrame:
+        hashes = (F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in df.columns)
+        # Behind a generator the hashing stays in generated code, which sketches do not use.
+        hashed = df.select(F.inline(F.array(F.struct(*hashes))))
+        sketched = hashed.agg(F.array(*map(sketch, df.columns)).alias("columns"))
+        return sketched.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+
+    return union_shards(sketch_table(name, df) for name, df in tables.items())
 
 
 def most_common_value(df: DataFrame, column: str) -> DataFrame:

@@ -11,13 +11,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
+    # A task meets few months, so it can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library needs no particular time zone or ANSI setting."""
     builder = SparkSession.builder.appName("tripmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(conf or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_CONF, **(conf or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

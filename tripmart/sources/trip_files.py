@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ class MonthlyFiles:
     folder: str
     name_pattern: str = "green_tripdata_{month}.parquet"
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[\w=. -]+\{month\}[^/{}]*", self.name_pattern, re.ASCII):
+            raise ValueError("a name pattern is a plain prefix, {month} and an optional suffix")
+
     def path(self, month: str) -> str:
         return f"{self.folder}/{self.name_pattern.format(month=month)}"
 
@@ -51,11 +56,11 @@ def scan_monthly_parquet(
     spark: SparkSession, landing: MonthlyFiles, months: Iterable[str]
 ) -> DataFrame:
     """Read the given months' files as one table, with ``source_month`` taken from the name."""
-    reader = spark.read.schema(schemas.ddl(schemas.TRIP_FILE))
-    return union_shards(
-        reader.parquet(files.literal(landing.path(month))).withColumn("source_month", F.lit(month))
-        for month in months
-    )
+    paths = [files.literal(landing.path(month)) for month in months]
+    trips = spark.read.schema(schemas.ddl(schemas.TRIP_FILE)).parquet(*paths)
+    prefix = quote(landing.name_pattern.partition("{month}")[0], safe="=")
+    from_month_on = F.substring_index("_metadata.file_path", f"/{prefix}", -1)
+    return trips.withColumn("source_month", F.substring(from_month_on, 1, len("YYYY-MM")))
 
 
 def write_monthly_parquet(trips: DataFrame, folder: str) -> MonthlyFiles:

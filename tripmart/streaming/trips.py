@@ -69,7 +69,7 @@ def hourly_demand(warehouse: Warehouse, trips: DataFrame, interval: str | None =
         .agg(
             F.count("*").alias("total_trips"),
             F.sum("passenger_count").alias("total_passengers"),
-            exact_sum(round2(F.col("total_amount"))).alias("total_revenue"),
+            exact_sum(round2("total_amount")).alias("total_revenue"),
         )
         .withColumn("hour_start", hour_from_number(F.col("hour")))
         .withColumn("month", F.trunc(F.to_date("hour_start"), "month"))
