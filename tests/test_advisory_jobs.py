@@ -70,6 +70,12 @@ def test_any_way_of_arriving_gives_the_history_of_the_whole_log(spark, warehouse
     assert bag(history, *ADVISORY_HISTORY) == bag(whole)
 
 
+def test_the_only_scrape_makes_every_advisory_new(spark, tmp_path):
+    data_dir = land(tmp_path, advisory_entries=[entry("2026-03-01", text) for text in "aab"])
+    changes = plans.merge_latest_scrape(spark, data_dir)
+    assert bag(changes, "change_type", "times_seen") == {("new", 1): 2}
+
+
 def test_an_empty_log_is_refused(warehouse):
     with pytest.raises(LoadRefused):
         update(warehouse, [])

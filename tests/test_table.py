@@ -41,6 +41,13 @@ def test_appends_add_up_until_a_replace(table, rows):
     assert len(table.superseded_folders()) == 2
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
+    for n in range(3):
+        table.append(rows(("a", n)))
+    compacted = table.compact()
+    assert bag(table.read(), "n") == {0: 1, 1: 1, 2: 1} and len(compacted.inputFiles()) == 1
+
+
 def test_replacing_with_no_rows_leaves_an_empty_table(table, rows):
     table.replace(rows(("a", 1)))
     table.replace(rows())
@@ -83,6 +90,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(path.startswith(shared) for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_staging_removes_its_own_folder_and_nothing_else(spark):
+    shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    with scratch.staged(spark.range(3)) as numbers:
+        assert numbers.count() == 3 and set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):

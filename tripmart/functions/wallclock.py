@@ -38,15 +38,6 @@ def hour_from_number(number: Column) -> Column:
     return wall_time(_ORIGIN) + F.make_dt_interval(hours=number.cast("int"))
 
 
-def hour_start(time: Column) -> Column:
-    return hour_from_number(hour_number(time))
-
-
-def hour_of_week(time: Column) -> Column:
-    """0 for Monday 00:00 to 167 for Sunday 23:00."""
-    return hour_number(time) % HOURS_PER_WEEK
-
-
 def hour_key(time: Column) -> Column:
     """The hour as the number ``yyyyMMddHH``; null from the year 2148, where 32 bits run out."""
     day = time.cast("date")

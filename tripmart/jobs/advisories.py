@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tripmart.operators.history import (
 from tripmart.operators.incremental import merge_new_by_key
 from tripmart.operators.relational import guard_load
 from tripmart.quality.advisory_ledger import advisory_ledger
-from tripmart.sources.scratch import cached
+from tripmart.sources.scratch import staged
 from tripmart.sources.warehouse import ADVISORY_SOURCE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ def load_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     The log is insert-only, so loading a page again changes nothing. Every page is recorded with
     its yield, and a scrape date on which no page has an entry is refused.
     """
-    with cached(parse_pages(pages)) as parsed:
+    with staged(parse_pages(pages)) as parsed:
         yields = page_yields(parsed)
         of_loaded_date = F.col("scrape_date").isin(_dates_with_entries(yields))
         held = warehouse.advisory_log.read_or_empty().where(of_loaded_date)
@@ -50,9 +50,8 @@ def update_history(
 ) -> DataFrame:
     """Bring the stored history up to the state of an insert-only log, in one atomic write.
 
-    Normally only the scrapes from the history's last date on are read and merged. The history
-    notes how many log rows preceded that date. If there are more now, an old scrape has arrived
-    late, and the whole log is folded again so that it counts in its proper place.
+    Normally only the scrapes that the history lacks are read and merged. If an older scrape has
+    arrived late, the whole log is folded again, so that it counts in its proper place.
     """
     table = warehouse.advisory_history
     rows_on = dict(raw_log.groupBy(F.col("scrape_date").cast("date")).count().collect())
@@ -60,26 +59,36 @@ def update_history(
         raise LoadRefused("the raw advisory log is empty")
     newest = max(rows_on)
 
-    def settled_rows(through: date) -> int:
-        return sum(rows for day, rows in rows_on.items() if day < through)
-
     def folded(scrapes: DataFrame) -> DataFrame:
         return warehouse.stamp(fold_history(scrapes, row_id, newest), ADVISORY_SOURCE)
 
-    through = settled = None
-    if table.exists() and not from_scratch:
-        through, settled = table.read().agg(F.max("last_seen_scrape"), F.max("settled_rows")).first()
-    if through in rows_on and settled == settled_rows(through):
-        recent = raw_log.where(F.col("scrape_date") >= through.isoformat())
+    resume_on = table.exists() and not from_scratch and _first_unmerged_day(table.read(), rows_on)
+    if resume_on:
+        recent = raw_log.where(F.col("scrape_date") >= resume_on.isoformat())
         history = merge_sightings(table.read(), folded(recent), newest)
     else:
         history = folded(raw_log)
 
-    stored = table.replace(history.withColumn("settled_rows", F.lit(settled_rows(newest))))
+    progress = {
+        "earlier_log_rows": F.lit(sum(rows_on.values()) - rows_on[newest]),
+        "newest_log_rows": F.lit(rows_on[newest]),
+    }
+    stored = table.replace(history.withColumns(progress))
     log.info("advisory history through %s: %s", newest, history_summary(stored).first().asDict())
     return stored
 
 
+def _first_unmerged_day(history: DataFrame, rows_on: dict[date, int]) -> date | None:
+    """Where merging can resume, from the log sizes that the history noted; ``None`` if nowhere."""
+    noted = ("last_seen_scrape", "earlier_log_rows", "newest_log_rows")
+    through, earlier_rows, newest_rows = history.agg(*map(F.max, noted)).first()
+    if through not in rows_on:
+        return None
+    if earlier_rows != sum(rows for day, rows in rows_on.items() if day < through):
+        return None
+    return through + timedelta(days=1) if newest_rows == rows_on[through] else through
+
+
 def run_daily_job(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Run raw, clean and validation for the scrape dates with unread pages; return the ledger.
 
@@ -104,7 +113,7 @@ def rebuild_from_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
     Each old table stays readable until its replacement is complete.
     """
-    with cached(parse_pages(pages)) as parsed:
+    with staged(parse_pages(pages)) as parsed:
         guard_load(parsed.where("is_entry"), "the extraction of the saved pages")
         raw_log = warehouse.advisory_log.replace(_for_storage(warehouse, log_entries(parsed)))
         warehouse.parsed_pages.replace(page_yields(parsed))

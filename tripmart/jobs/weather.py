@@ -14,7 +14,7 @@ from tripmart.operators.partitioning import as_lookup
 from tripmart.operators.relational import attach_totals, holds
 from tripmart.operators.weather import keyed_hours, latest_readings
 from tripmart.schemas import WEATHER_KEY
-from tripmart.sources.scratch import cached, materialize
+from tripmart.sources.scratch import materialize, staged
 from tripmart.sources.warehouse import WEATHER_SOURCE, Warehouse
 from tripmart.sources.weather_json import parse_responses, rejected_responses, response_hours
 
@@ -26,7 +26,7 @@ def load_weather(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     Rejected responses are listed in a table of their own. If all are rejected, nothing is written.
     """
-    with cached(parse_responses(responses)) as parsed:
+    with staged(parse_responses(responses)) as parsed:
         rejections = dict(parsed.groupBy("rejection").count().collect())
         accepted = rejections.pop(None, 0)
         if not accepted:

@@ -15,6 +15,8 @@ _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # A task meets few months, so it can keep a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Recording the Python call site of every column triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -24,18 +24,18 @@ def find(spark: SparkSession, folder: str, pattern: str, files_only: bool = Fals
     )
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, resolved = _resolve(spark, path)
-    return filesystem.exists(resolved)
-
-
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new, random name under ``parent``; it goes when the process ends."""
-    folder = f"{parent.rstrip('/')}/tripmart-{uuid4().hex}"
-    filesystem, resolved = _resolve(spark, folder)
-    filesystem.mkdirs(resolved)
-    filesystem.deleteOnExit(resolved)
-    return folder
+class TransientFolder:
+    """A new, randomly named folder under ``parent`` that lasts no longer than this process."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/tripmart-{uuid4().hex}"
+        self._filesystem, self._made = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._made)
+        self._filesystem.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._made, True)
+        self._filesystem.cancelDeleteOnExit(self._made)
 
 
 def _resolve(spark: SparkSession, path: str):

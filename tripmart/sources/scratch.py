@@ -33,22 +33,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and read it back, which cuts its lineage and tells Spark its size."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(files.literal(path))
+    return _write_and_read(df, scratch_path(df.sparkSession, "stage"))
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for a block of actions. Lost blocks are recomputed from its lineage."""
-    df.persist()
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block of work, so that a long-running stream leaves nothing behind."""
+    spark = df.sparkSession
+    folder = files.TransientFolder(spark, shared_folder(spark))
     try:
-        yield df
+        yield _write_and_read(df, f"{folder.path}/rows")
     finally:
-        df.unpersist()
+        folder.remove()
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(files.literal(path))
 
 
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_transient_folder(spark, parent)
+    return files.TransientFolder(spark, parent).path

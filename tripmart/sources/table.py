@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.errors import TableMissing
 from tripmart.schemas import Schema, ddl
 from tripmart.sources import files
-from tripmart.sources.scratch import cached
+from tripmart.sources.scratch import staged
 
 _REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
 
@@ -104,13 +104,17 @@ class Table:
 
         Returns the values of those partitions. Without changes, nothing is written.
         """
-        with cached(changes) as new:
+        with staged(changes) as new:
             touched = [value for (value,) in new.select(self.partition_by).distinct().collect()]
             if touched:
                 held = self.read_or_empty().where(F.col(self.partition_by).isin(touched))
                 self.replace_partitions(combine(held, new).hint("rebalance", self.partition_by))
         return touched
 
+    def compact(self) -> DataFrame:
+        """Rewrite a table that many small writes have fragmented, with the same rows."""
+        return self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
+
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for a retention policy to remove."""
         writes = self._finished_writes()

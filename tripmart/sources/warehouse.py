@@ -59,6 +59,8 @@ class Warehouse:
         revisions = readings | {"inserted_by": "string", "written_by": "string"}
         zone_editions = schemas.ZONE_EDITIONS | LINEAGE
         advisory_log = schemas.ADVISORY_LOG | {"scrape_month": "string"} | LINEAGE
+        log_progress = {"earlier_log_rows": "bigint", "newest_log_rows": "bigint"}
+        history = schemas.ADVISORY_HISTORY | LINEAGE | log_progress
 
         self.raw_trips = self.table(RAW, "trips", trips, "source_month")
         self.raw_weather = self.table(RAW, "weather")
@@ -78,7 +80,7 @@ class Warehouse:
         self.clean_weather = self.table(CLEAN, "weather")
         self.clean_city_weather = self.table(CLEAN, "city_weather")
         self.clean_zones = self.table(CLEAN, "zones")
-        self.advisory_history = self.table(CLEAN, "advisory_history")
+        self.advisory_history = self.table(CLEAN, "advisory_history", history)
 
         self.fact_trip = self.table(MART, "fact_trip", fact_trip, "source_month")
         self.dim_advisory = self.table(MART, "dim_advisory")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.jobs.advisories import load_pages
 from tripmart.operators.history import close_missing, stage_advisories
 from tripmart.operators.incremental import upsert
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import staged
 from tripmart.sources.warehouse import LIVE, Warehouse
 from tripmart.streaming.runner import LiveTable, maintain
 
@@ -50,8 +50,9 @@ def sighting_history(
     )
 
     def revise(batch: DataFrame, _: int) -> None:
-        held, changed = table.read_or_empty().drop("is_current"), materialize(batch)
-        newest = held.unionByName(changed).agg(F.max("last_seen_scrape")).first()[0]
-        table.replace(close_missing(upsert(held, changed, ["closure_bk"]), newest))
+        held = table.read_or_empty().drop("is_current")
+        with staged(batch) as changed:
+            newest = held.unionByName(changed).agg(F.max("last_seen_scrape")).first()[0]
+            table.replace(close_missing(upsert(held, changed, ["closure_bk"]), newest))
 
     return maintain(warehouse, table, sightings, revise, "update", interval)

@@ -16,7 +16,7 @@ from tripmart.operators.subtotals import subtotals
 from tripmart.operators.trips import clean_trips, is_rejected, rejection_reasons, rows_per_month
 from tripmart.periods import Period
 from tripmart.schemas import DROPOFF, PICKUP
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import staged
 from tripmart.sources.warehouse import LIVE, TRIP_SOURCE, Warehouse
 from tripmart.streaming.runner import LiveTable, maintain
 
@@ -97,8 +97,10 @@ def borough_flows(
     route = ["pu_location_id", "do_location_id"]
     facts = fact_trip(clean_trips(trips, window)).select(*route, "trip_distance", "total_amount")
 
-    def publish(routes: DataFrame, _: int) -> None:
-        table.replace(borough_flow_totals(join_zone_roles(materialize(routes), zones)))
+    def publish(batch: DataFrame, _: int) -> None:
+        # Staging reads every state partition, which a join with an empty side might skip.
+        with staged(batch) as routes:
+            table.replace(borough_flow_totals(join_zone_roles(routes, zones)))
 
     return maintain(warehouse, table, subtotals(facts, *route), publish, "complete", interval)
 

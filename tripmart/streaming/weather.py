@@ -10,7 +10,7 @@ from tripmart.functions.conditions import worst_condition
 from tripmart.functions.wallclock import hour_from_number, hour_number
 from tripmart.jobs.weather import for_storage
 from tripmart.operators.weather import keyed_hours, latest_readings
-from tripmart.sources.scratch import cached
+from tripmart.sources.scratch import staged
 from tripmart.sources.warehouse import LIVE, Warehouse
 from tripmart.sources.weather_json import parse_responses, rejected_responses, response_hours
 from tripmart.streaming.runner import LiveTable, maintain
@@ -37,7 +37,7 @@ def upsert_readings(
     rejected = warehouse.table(LIVE, "rejected_weather_responses")
 
     def revise(batch: DataFrame, batch_no: int) -> None:
-        with cached(parse_responses(batch)) as parsed:
+        with staged(parse_responses(batch)) as parsed:
             rejected.append(rejected_responses(parsed), f"batch{batch_no}")
             hours = for_storage(warehouse, keyed_hours(response_hours(parsed)))
             table.merge(hours, lambda held, new: latest_readings(held.unionByName(new)))
