@@ -5,9 +5,6 @@ from tripmart.periods import STUDY_CLOSE
 from tripmart.session import start_session
 from tripmart.sources.warehouse import Warehouse
 
-# Tests run thousands of tiny jobs, whose code is not worth the optimising compiler's time.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }

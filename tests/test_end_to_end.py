@@ -1,12 +1,14 @@
 """Whole runs, through the library and through the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, bag, sql_result
+from tests.support import arrow_table, assert_same_table, bag, sql_result, trip, weather_body
 from tripmart import cli
 from tripmart.jobs import mart
 from tripmart.plans.catalog import all_plans, plan_sql
 from tripmart.plans.marts import run_all_layers
+from tripmart.schemas import TRIP_FILE
 
 
 def test_a_failed_stage_stops_the_run_and_a_restart_completes_it(
@@ -43,13 +45,34 @@ def test_a_plan_takes_its_parameters_from_the_command_line(spark, small_dir, tmp
     assert set(bag(spark.read.parquet(output), "is_current")) == {True}
 
 
-def test_saved_pages_are_loaded_from_the_command_line(warehouse, tmp_path):
-    for district, day in (("north", "2026-03-01"), ("south", "2026-03-02")):
-        folder = tmp_path / "pages" / district
-        folder.mkdir(parents=True)
-        (folder / f"notices_{day}.html").write_text("<h2 id=q>Queens</h2>\n<h3>Elm</h3>\n<p>Shut</p>")
-    assert cli.main(["load_page_files", str(tmp_path / "pages"), warehouse.root]) == 0
-    assert bag(warehouse.advisory_history.read(), "advisory_text", "times_seen") == {("Shut", 2): 1}
+def test_delivered_files_become_reports_from_the_command_line(spark, warehouse, tmp_path):
+    def deliver(name, content):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+
+    trips = arrow_table([trip(), trip(total_amount=2.5)], TRIP_FILE)
+    pq.write_table(trips, tmp_path / "green_tripdata_2026-03.parquet")
+    deliver("weather/march.json", weather_body(["2026-03-10T08:00"], snowfall=[1]))
+    deliver("zones/zones.csv", "LocationID,Borough,Zone,service_zone\n1,queens,a,b\n2,bronx,c,d")
+    notice = "<h2 id=q>Queens</h2>\n<h3>Elm</h3>\n<p>March 1, 2026 to March 20, 2026</p>"
+    deliver("pages/north/notices_2026-03-01.html", notice)
+    deliver("pages/south/notices_2026-03-02.html", notice)
+    output = str(tmp_path / "answer")
+
+    for command in (
+        ["load_trip_files", str(tmp_path), warehouse.root, "2026-03"],
+        ["load_weather_files", f"{tmp_path}/weather", warehouse.root],
+        ["load_zone_folder", f"{tmp_path}/zones", warehouse.root],
+        ["load_page_files", f"{tmp_path}/pages", warehouse.root],
+        ["build_warehouse", warehouse.root],
+        ["sql", warehouse.root, "TABLE bi_visualization_advisory_impact", "--output", output],
+    ):
+        assert cli.main(command) == 0
+
+    assert bag(spark.read.parquet(output)) == {("Queens", "construction", 1, 10.0, 2.5): 1}
+    weather_report = warehouse.report("weather_impact").read()
+    assert bag(weather_report, "weather_condition", "total_trips") == {("Snow", 2): 1}
+    assert bag(warehouse.advisory_history.read(), "times_seen") == {2: 1}
     assert len(bag(warehouse.advisory_log.read(), "source_url")) == 2
 
 

@@ -111,6 +111,23 @@ def test_long_texts_are_read_to_their_end(spark):
     assert (found.advisory_text, found.date_last_mentioned) == (text, "2026-05-04")
 
 
+def test_a_drop_in_locations_is_judged_per_source(spark, tmp_path):
+    def scrape(day, locations, source):
+        notices = "".join(f"<h3>Road {n}</h3><p>Shut</p>" for n in range(locations))
+        return page(f"<h2 id=q>Queens</h2>{notices}", f"2026-03-0{day}", source_url=source)
+
+    large = [scrape(1, 30, "a"), scrape(2, 0, "a"), scrape(2, 20, "a"), scrape(3, 14, "a")]
+    small = [scrape(day, 3, "b") for day in (1, 3)]
+    drift = advisories.extraction_drift(spark, land(tmp_path, advisory_pages=large + small))
+    assert set(bag(drift.drop("scrape_date"))) == {
+        ("a", 30, None, False),
+        ("a", 20, 30.0, False),
+        ("a", 14, 25.0, True),
+        ("b", 3, None, False),
+        ("b", 3, 3.0, False),
+    }
+
+
 def test_entries_match_brute_force(spark, pages_dir, documents):
     found = advisories.extract_advisory_entries(spark, pages_dir)
     columns = found.columns[2:]

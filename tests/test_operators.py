@@ -29,9 +29,10 @@ def pairs(spark):
     return lambda rows: frame(spark, (dict(zip(PAIR, row)) for row in rows), PAIR)
 
 
-def test_a_null_safe_merge_inserts_unheld_keys_with_their_repeats(pairs):
+@pytest.mark.parametrize("counted", [None, 61, 10**9])
+def test_a_null_safe_merge_inserts_unheld_keys_with_their_repeats(pairs, counted):
     held, delivered = [(None, 0), *random_pairs(1, 20)], [(None, 1), *random_pairs(2)]
-    new = incremental.merge_new_null_safe(pairs(held), pairs(delivered), ["key"])
+    new = incremental.merge_new_null_safe(pairs(held), pairs(delivered), ["key"], counted)
     assert bag(new) == Counter(row for row in delivered if row[0] not in dict(held))
     merged = pairs(held).union(new)
     assert incremental.merge_new_null_safe(merged, pairs(delivered), ["key"]).collect() == []

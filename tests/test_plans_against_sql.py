@@ -1,5 +1,7 @@
 """Every plan that SQL can state gives the same rows as that statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_tables import write_odd_tables
@@ -10,17 +12,31 @@ PLANS = all_plans()
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+def folders(small_dir, tmp_path_factory):
+    return {"sample": small_dir, "odd": write_odd_tables(tmp_path_factory.mktemp("odd"))}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The plans of the selected tests, started side by side since each mostly waits for Spark."""
+
+    def run(name, tables):
+        return PLANS[name](spark, folders[tables]).toArrow()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in PLANS if has_sql(name)])
-def test_plan_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(PLANS[name](spark, data_dir).toArrow(), sql_result(data_dir, plan_sql(name)))
+def test_plan_equals_its_sql(runs, folders, name, tables):
+    assert_same_table(runs[name, tables].result(), sql_result(folders[tables], plan_sql(name)))
 
 
+@pytest.mark.parametrize("tables", ["odd"])
 @pytest.mark.parametrize("name", [name for name in PLANS if not has_sql(name)])
-def test_plan_without_sql_survives_odd_rows(spark, odd_dir, name):
-    assert PLANS[name](spark, odd_dir).collect()
+def test_plan_without_sql_gives_rows(runs, name, tables):
+    assert runs[name, tables].result().num_rows > 0

@@ -25,8 +25,7 @@ def deliver(tmp_path):
 
 
 def merge(warehouse, rows):
-    months = {row["source_month"] for row in rows}
-    return trips.merge_trips(warehouse, frame(warehouse.spark, rows, TRIPS), months)
+    return trips.merge_trips(warehouse, frame(warehouse.spark, rows, TRIPS))
 
 
 def test_a_load_keeps_repeats_skips_missing_months_and_reruns_to_nothing(warehouse, deliver):

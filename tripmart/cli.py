@@ -5,15 +5,15 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.errors import LoadRefused, TableMissing
-from tripmart.jobs import advisories, trips, weather, zones
+from tripmart.jobs import advisories, end_to_end, trips, weather, zones
 from tripmart.operators.relational import literal_rows
-from tripmart.periods import Period
+from tripmart.periods import STUDY_PERIOD, Period
 from tripmart.plans.catalog import all_plans
 from tripmart.session import start_session
 from tripmart.sources.pages import scan_landed_pages
@@ -45,6 +45,22 @@ def load_page_files(spark: SparkSession, folder: str, warehouse_dir: str) -> Dat
     return advisories.run_daily_job(Warehouse(spark, warehouse_dir), pages)
 
 
+def build_warehouse(
+    spark: SparkSession,
+    warehouse_dir: str,
+    now: datetime | None = None,
+    period: Period = STUDY_PERIOD,
+) -> DataFrame:
+    """Build the clean layer, checks, mart and reports from the files loaded so far."""
+    return end_to_end.build_from_raw(Warehouse(spark, warehouse_dir, now), period)
+
+
+def sql(spark: SparkSession, warehouse_dir: str, query: str) -> DataFrame:
+    """Run Spark SQL on a warehouse, whose tables are named like mart_fact_trip."""
+    Warehouse(spark, warehouse_dir).register_views()
+    return spark.sql(query)
+
+
 def _period(text: str) -> Period:
     start, end = map(date.fromisoformat, text.split(".."))
     return Period(start, end)
@@ -75,9 +91,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per plan and file loader, with an argument for each of its parameters."""
+    """One command per function above and per plan, with an argument for each parameter."""
     loaders = (load_trip_files, load_weather_files, load_zone_folder, load_page_files)
-    jobs: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in loaders} | all_plans()
+    jobs = {job.__name__: job for job in (*loaders, build_warehouse, sql)} | all_plans()
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in jobs.items():

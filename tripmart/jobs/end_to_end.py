@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs import advisories, mart, trips, validation, zones
 from tripmart.operators.relational import sum_or_zero, union_shards
-from tripmart.operators.trips import rows_per_month
 from tripmart.operators.weather import clean_weather
 from tripmart.periods import Period
 from tripmart.quality.profile import profile_tables
@@ -35,13 +34,18 @@ Outputs = dict[str, DataFrame]
 
 
 def run_all_layers(warehouse: Warehouse, data_dir: str, period: Period) -> DataFrame:
-    """Run every stage in order, and return the row count of each job's stored output.
+    """Land the source tables in the raw layer, then ``build_from_raw``."""
+    land_sources(warehouse, data_dir)
+    return build_from_raw(warehouse, period)
+
+
+def build_from_raw(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Run every stage above the raw layer, and return the row count of each job's stored output.
 
     A stage reads only what earlier stages stored, and its independent jobs run side by side. An
     error stops the run after its stage. Every write is atomic and safe to repeat, so a stopped run
     is completed by starting it again. ``period`` is when the checks expect pickups.
     """
-    land_sources(warehouse, data_dir)
     profile = profile_raw(warehouse)
     cleaned = clean_sources(warehouse)
     checked = validate_clean(warehouse, period)
@@ -69,7 +73,7 @@ def land_sources(warehouse: Warehouse, data_dir: str) -> None:
 
     run_together(
         spark,
-        lambda: trips.merge_trips(warehouse, delivered, rows_per_month(delivered)).inserted,
+        lambda: trips.merge_trips(warehouse, delivered).inserted,
         refresh(warehouse.raw_weather, "weather_hours", WEATHER_SOURCE),
         refresh(warehouse.raw_city_weather, "city_weather", WEATHER_SOURCE),
         refresh(warehouse.raw_zones, "taxi_zones", ZONE_SOURCE),
@@ -86,32 +90,37 @@ def profile_raw(warehouse: Warehouse) -> DataFrame:
     tables = {
         "weather_hours": delivered(warehouse.raw_weather),
         "taxi_zones": delivered(warehouse.raw_zones),
-        "advisory_entries": delivered(warehouse.advisory_entries),
+        "advisory_entries": delivered(_raw_advisories(warehouse)),
     }
     return warehouse.profile.replace(profile_tables(tables, delivered(warehouse.raw_trips)))
 
 
 def clean_sources(warehouse: Warehouse) -> Outputs:
+    """Weather that was loaded for a single place also serves as that of the whole city."""
+
     def clean_both_weathers() -> DataFrame:
-        warehouse.clean_city_weather.replace(clean_weather(warehouse.raw_city_weather.read()))
-        return warehouse.clean_weather.replace(clean_weather(warehouse.raw_weather.read()))
+        city, points = warehouse.raw_city_weather, warehouse.raw_weather.read()
+        warehouse.clean_city_weather.replace(clean_weather(city.read() if city.exists() else points))
+        return warehouse.clean_weather.replace(clean_weather(points))
+
+    def fold_advisories() -> DataFrame:
+        entries = _raw_advisories(warehouse).read()
+        row_id = "entry_id" if "entry_id" in entries.columns else "advisory_sk"
+        return advisories.update_history(warehouse, entries, row_id, from_scratch=True)
 
-    entries = warehouse.advisory_entries.read()
     return _run_stage(
         warehouse,
         clean_trips=lambda: trips.clean_trips(warehouse, warehouse.raw_trips.read()),
         clean_weather=clean_both_weathers,
         clean_zones=lambda: zones.clean_zones(warehouse, warehouse.raw_zones.read()),
-        clean_advisory_history=lambda: advisories.update_history(
-            warehouse, entries, "entry_id", from_scratch=True
-        ),
+        clean_advisory_history=fold_advisories,
     )
 
 
 def validate_clean(warehouse: Warehouse, period: Period) -> Outputs:
     clean_trips, weather = warehouse.clean_trips.read(), warehouse.clean_weather.read()
     raw_zones, clean_zones = warehouse.raw_zones.read(), warehouse.clean_zones.read()
-    entries, history = warehouse.advisory_entries.read(), warehouse.advisory_history.read()
+    entries, history = _raw_advisories(warehouse).read(), warehouse.advisory_history.read()
     return _run_stage(
         warehouse,
         check_trips=lambda: validation.validate_trips(warehouse, clean_trips, period),
@@ -121,6 +130,12 @@ def validate_clean(warehouse: Warehouse, period: Period) -> Outputs:
     )
 
 
+def _raw_advisories(warehouse: Warehouse) -> Table:
+    """Entries that were delivered already extracted, or else those parsed from saved pages."""
+    delivered = warehouse.advisory_entries
+    return delivered if delivered.exists() else warehouse.advisory_log
+
+
 def _run_stage(warehouse: Warehouse, **jobs: Callable[[], DataFrame]) -> Outputs:
     log.info("running %s", ", ".join(jobs))
     return dict(zip(jobs, run_together(warehouse.spark, *jobs.values())))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -59,23 +59,28 @@ def load_trip_months(warehouse: Warehouse, landing: MonthlyFiles, month_list: st
         return TripLoad(literal_rows(spark, [], TRIPS), skipped)
 
     delivered = scan_monthly_parquet(spark, landing, found)
-    if empty := sorted(set(found).difference(rows_per_month(delivered))):
+    delivered_rows = rows_per_month(delivered)
+    if empty := sorted(set(found).difference(delivered_rows)):
         raise LoadRefused(f"the trip files of {empty} have no rows")
-    inserted, loaded = merge_trips(warehouse, delivered, found)
+    inserted, loaded = merge_trips(warehouse, delivered, delivered_rows)
     return TripLoad(inserted, sorted(loaded + skipped))
 
 
-def merge_trips(warehouse: Warehouse, delivered: DataFrame, months: Collection[str]) -> TripLoad:
+def merge_trips(
+    warehouse: Warehouse, delivered: DataFrame, months: Mapping[str, int] | None = None
+) -> TripLoad:
     """Add the delivered trips that their month does not hold yet, in one atomic write.
 
-    Only the key columns of the delivered ``months`` are read from the table. Held rows never
-    change, so a corrected tip is ignored, while a corrected fare makes a new trip.
+    Only the key columns of the delivered months are read from the table. Held rows never change,
+    so a corrected tip is ignored, while a corrected fare makes a new trip. ``months`` is the
+    delivery's ``rows_per_month``, if the caller has counted them already.
     """
     table = warehouse.raw_trips
+    months = months or rows_per_month(delivered)
     of_delivered_month = F.col("source_month").isin(*months)
     if table.exists():
-        held = table.read().where(of_delivered_month)
-        delivered = merge_new_null_safe(held, delivered, ["source_month", *TRIP_KEY])
+        held, keys = table.read().where(of_delivered_month), ["source_month", *TRIP_KEY]
+        delivered = merge_new_null_safe(held, delivered, keys, sum(months.values()))
     inserted = table.append(warehouse.stamp(delivered, TRIP_SOURCE))
     summary = load_summary(months, inserted, table.read().where(of_delivered_month))
     for month in summary:

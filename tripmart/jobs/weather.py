@@ -50,12 +50,14 @@ def upsert_weather(warehouse: Warehouse, responses: DataFrame, load_name: str) -
     ``inserted_by`` and the one that it was last ``written_by``.
     """
     table = warehouse.revised_readings
-    readings = for_storage(warehouse, latest_readings(response_hours(parse_responses(responses))))
-    signed = readings.withColumns(dict.fromkeys(["inserted_by", "written_by"], F.lit(load_name)))
-    weeks = table.merge(signed, lambda held, new: upsert(held, new, WEATHER_KEY, ["inserted_by"]))
-    if weeks:
-        log.info("weather load %s rewrote %d weeks", load_name, len(weeks))
-    else:
+    hours = for_storage(warehouse, keyed_hours(response_hours(parse_responses(responses))))
+    signature = dict.fromkeys(["inserted_by", "written_by"], F.lit(load_name))
+
+    def revise(held: DataFrame, new: DataFrame) -> DataFrame:
+        readings = latest_readings(new).withColumns(signature)
+        return upsert(held, readings, WEATHER_KEY, keep=["inserted_by"])
+
+    if not table.merge(hours, revise):
         log.warning("weather load %s has no rows, so nothing was written", load_name)
     return table.read_or_empty()
 

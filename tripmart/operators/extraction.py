@@ -150,8 +150,8 @@ def split_street_segments(pages: DataFrame) -> DataFrame:
     return with_street_segments(items, F.col("text")).drop("text")
 
 
-def extraction_stats(pages: DataFrame) -> DataFrame:
-    """Each page's yield and advisory week. A sudden drop means that its markup has changed."""
+def extraction_stats(pages: DataFrame, *carried: str) -> DataFrame:
+    """Each page's yield and advisory week, beside its ``carried`` columns."""
     is_entry = F.col("is_entry")
     splits = is_entry & (F.col("tag") == "li") & is_street_segment(F.col("advisory_text"))
     counts = {
@@ -162,9 +162,9 @@ def extraction_stats(pages: DataFrame) -> DataFrame:
     }
     return (
         read_sections(pages)
-        .groupBy("page_id", *_WEEK_COLUMNS)
+        .groupBy("page_id", *carried, *_WEEK_COLUMNS)
         .agg(*(count.cast("int").alias(name) for name, count in counts.items()))
-        .select("page_id", *counts, *_WEEK_COLUMNS)
+        .select("page_id", *carried, *counts, *_WEEK_COLUMNS)
     )
 
 

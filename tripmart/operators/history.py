@@ -77,10 +77,11 @@ def fold_history(log: DataFrame, row_id: str, newest: date | None = None) -> Dat
     )
     first_entries = advisories.join(log, row_id)
     described = stage_advisories(first_entries).withColumn("effective_to", F.col("latest_end"))
-    return close_missing(described, newest or newest_scrape(log)).select(*ADVISORY_HISTORY)
+    last_day = newest or log.agg(F.max("scrape_date")).scalar()
+    return close_missing(described, last_day).select(*ADVISORY_HISTORY)
 
 
-def close_missing(history: DataFrame, newest: date | None) -> DataFrame:
+def close_missing(history: DataFrame, newest: date | Column | None) -> DataFrame:
     """Mark as current exactly the advisories on the ``newest`` scrape. None is ever removed."""
     return history.withColumn("is_current", F.col("last_seen_scrape") >= F.lit(newest).cast("date"))
 

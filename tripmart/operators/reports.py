@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.conditions import weather_condition
 from tripmart.functions.exact import exact_mean, exact_ratio, exact_sum, hundredths
+from tripmart.functions.wallclock import is_weekend
 from tripmart.operators.advisory_calendar import (
     distinct_rides,
     join_active_advisories,
@@ -49,16 +50,15 @@ def top_pickup_zones(fact: DataFrame, zones: DataFrame, top: int | None = None)
     return ranked if top is None else ranked.limit(top)
 
 
-def temporal_patterns(fact: DataFrame, dates: DataFrame) -> DataFrame:
+def temporal_patterns(fact: DataFrame) -> DataFrame:
     """Demand, duration and fare by hour of day, weekdays before weekends."""
     return (
-        join_on_hour(subtotals(fact, "pickup_date_hour_key"), dates)
-        .groupBy("pickup_hour", "is_weekend")
+        fact.groupBy("pickup_hour", is_weekend(F.col("pickup_datetime")).alias("is_weekend"))
         .agg(
-            trip_count().alias("total_trips"),
-            F.sum("passengers").alias("total_passengers"),
-            mean("trip_duration_min").alias("avg_duration_minutes"),
-            mean("fare_amount").alias("avg_fare_amount"),
+            F.count("*").alias("total_trips"),
+            F.sum("passenger_count").alias("total_passengers"),
+            exact_mean("trip_duration_min").alias("avg_duration_minutes"),
+            exact_mean("fare_amount").alias("avg_fare_amount"),
         )
         .orderBy("is_weekend", "pickup_hour")
     )
@@ -135,7 +135,7 @@ def all_reports(star: Star) -> dict[str, DataFrame]:
     return {
         "borough_flows": borough_flows(fact, zones),
         "top_pickup_zones": top_pickup_zones(fact, zones),
-        "temporal_patterns": temporal_patterns(fact, star.dim_date),
+        "temporal_patterns": temporal_patterns(fact),
         "weather_impact": weather_impact(fact, star.dim_weather),
         "advisory_impact": advisory_impact(fact, zones, star.dim_advisory),
         "kpi_summary": kpi_summary(fact),

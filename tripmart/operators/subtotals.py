@@ -19,8 +19,6 @@ def subtotals(trips: DataFrame, *keys: Column | str) -> DataFrame:
     """One row per key, for ``trip_count``, ``total`` and ``mean`` to aggregate further."""
     present = trips.columns
     parts = [F.count("*").alias("trips")]
-    if "passenger_count" in present:
-        parts.append(F.sum("passenger_count").alias("passengers"))
     for name in _MEASURES:
         if name in present:
             value = hundredths(name)

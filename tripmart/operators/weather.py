@@ -9,8 +9,8 @@ from tripmart.functions.conditions import worst_condition
 from tripmart.functions.text import match_key
 from tripmart.functions.wallclock import hour_number
 from tripmart.operators.partitioning import as_lookup
-from tripmart.operators.relational import all_of, compare_tables, dedupe_by_key
-from tripmart.schemas import WEATHER, WEATHER_KEY
+from tripmart.operators.relational import all_of, dedupe_by_key, missing_keys
+from tripmart.schemas import WEATHER, WEATHER_KEY, WEATHER_MEASURES
 
 
 def clean_weather(raw: DataFrame) -> DataFrame:
@@ -32,6 +32,25 @@ def latest_readings(hours: DataFrame) -> DataFrame:
     return dedupe_by_key(keyed_hours(hours), WEATHER_KEY, newest_first)
 
 
+def weather_revisions(hours: DataFrame) -> DataFrame:
+    """Per date, how many of its hours were delivered again with other values, and how far off.
+
+    This is what loading only past a high-water mark would miss.
+    """
+    reading = F.struct(*WEATHER_MEASURES)
+    per_hour = keyed_hours(hours).groupBy(*WEATHER_KEY).agg(
+        (F.count("*") > 1).alias("is_repeated"),
+        (F.min(reading) != F.max(reading)).alias("is_revised"),
+        (F.max("temperature_2m") - F.min("temperature_2m")).alias("temperature_change"),
+    )
+    return per_hour.groupBy(F.to_date("observation_time").alias("observation_date")).agg(
+        F.count("*").alias("hours"),
+        F.count_if("is_repeated").alias("repeated_hours"),
+        F.count_if("is_revised").alias("revised_hours"),
+        F.max("temperature_change").alias("max_temperature_change"),
+    )
+
+
 def hourly_conditions(weather: DataFrame, *by: str) -> DataFrame:
     """One row per ``hour`` number and ``by`` with its worst condition and highest temperature.
 
@@ -73,8 +92,8 @@ def join_weather_both_ends(fact: DataFrame, zones: DataFrame, weather: DataFrame
 def one_sided_boroughs(zones: DataFrame, weather: DataFrame) -> DataFrame:
     """Boroughs that only the zones or only the weather name. Their trips get no weather."""
 
-    def boroughs(df: DataFrame) -> DataFrame:
-        return df.select(match_key("borough").alias("borough")).dropna().distinct()
+    def only_in(side: str, *tables: DataFrame) -> DataFrame:
+        named, other = (df.select(match_key("borough").alias("borough")).dropna() for df in tables)
+        return missing_keys(named, other, "borough").withColumn("only_in", F.lit(side))
 
-    differences = compare_tables(boroughs(zones), boroughs(weather), ("zones", "weather"))
-    return differences.select("borough", F.col("side").alias("only_in"))
+    return only_in("zones", zones, weather).union(only_in("weather", weather, zones))

@@ -37,6 +37,13 @@ def extraction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.extraction_stats(read_source(spark, data_dir, "advisory_pages"))
 
 
+def extraction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the scrapes on which a page gave far fewer locations than it usually does."""
+    pages = read_source(spark, data_dir, "advisory_pages")
+    yields = extraction.extraction_stats(pages, "source_url", "scrape_date")
+    return advisory_checks.extraction_drift(yields)
+
+
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the days on which a page was never scraped; nothing can recover them."""
     return gaps.scrape_gaps(read_source(spark, data_dir, "advisory_pages"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import identity_columns
-from tripmart.operators import gaps, outliers
+from tripmart.operators import gaps, outliers, weather
+from tripmart.operators.incremental import ignored_corrections
 from tripmart.operators.relational import compare_tables, union_shards
 from tripmart.operators.trips import stage_trips_strict
 from tripmart.periods import STUDY_CLOSE, STUDY_PERIOD, Period
@@ -19,6 +20,7 @@ from tripmart.quality.mart_checks import orphan_keys
 from tripmart.schemas import CLEAN_TRIPS, DROPOFF, PICKUP, TRIP_KEY, WEATHER_KEY
 from tripmart.sources.extract import read_source, read_source_as_found
 from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.weather_json import parse_responses, response_hours
 
 log = logging.getLogger(__name__)
 
@@ -81,6 +83,19 @@ def reconcile_trip_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_audits.reconcile_trip_layers(data.source("green_trips"), data.window)
 
 
+def ignored_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List redelivered trips whose new values, such as a corrected tip, the merge does not take."""
+    data = Inputs(spark, data_dir)
+    held, delivered = data.source("green_trips"), data.source("trip_redelivery")
+    return ignored_corrections(held, delivered, ["source_month", *TRIP_KEY])
+
+
+def one_sided_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the boroughs that have zones but no weather, or weather but no zones."""
+    data = Inputs(spark, data_dir)
+    return weather.one_sided_boroughs(data.dim_zone, data.source("weather_hours"))
+
+
 def unmatched_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the zones and hours that facts name but dimensions lack, with the trips reports lose."""
     data = Inputs(spark, data_dir)
@@ -120,6 +135,12 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_audits.match_refunds(read_source(spark, data_dir, "green_trips"))
 
 
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per date the weather hours on which overlapping responses disagree."""
+    parsed = parse_responses(read_source(spark, data_dir, "weather_responses"))
+    return weather.weather_revisions(response_hours(parsed))
+
+
 def weather_gaps(spark: SparkSession, data_dir: str, now: datetime = STUDY_CLOSE) -> DataFrame:
     """Find the missing hours in each point's weather, so that they can be fetched again."""
     return gaps.weather_gaps(read_source(spark, data_dir, "weather_hours"), now)

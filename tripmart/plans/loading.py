@@ -11,7 +11,6 @@ from tripmart import schemas
 from tripmart.functions.wallclock import wall_time
 from tripmart.jobs import advisories, trips, weather, zones
 from tripmart.operators.relational import literal_rows
-from tripmart.operators.trips import rows_per_month
 from tripmart.sources import weather_json
 from tripmart.sources.extract import read_source
 from tripmart.sources.scratch import scratch_path
@@ -47,8 +46,7 @@ def merge_trip_redelivery(
 ) -> DataFrame:
     """Merge a later delivery of monthly files into the raw trips, and return what was new."""
     warehouse = Warehouse(spark, warehouse_dir)
-    first_delivery = read_source(spark, data_dir, "green_trips")
-    trips.merge_trips(warehouse, first_delivery, rows_per_month(first_delivery))
+    trips.merge_trips(warehouse, read_source(spark, data_dir, "green_trips"))
     landing = _monthly_files(spark, data_dir, "trip_redelivery")
     months = landing.landed(spark)
     if not months:

@@ -38,8 +38,7 @@ def temporal_patterns(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report trips, passengers, duration and fare by hour of day, on weekdays and at weekends."""
-    data = Inputs(spark, data_dir)
-    report = reports.temporal_patterns(data.fact_trip, data.dim_date)
+    report = reports.temporal_patterns(Inputs(spark, data_dir).fact_trip)
     return Warehouse(spark, warehouse_dir).report("temporal_patterns").replace(report)
 
 

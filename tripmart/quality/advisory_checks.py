@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import FINGERPRINT
 from tripmart.operators.history import CROSSINGS, scrape_of, stage_advisories
-from tripmart.operators.relational import missing_keys, side_by_side, sum_or_zero
+from tripmart.operators.relational import holds, named, side_by_side, sum_or_zero
 from tripmart.quality.checks import (
     ACCURACY,
     COMPLETENESS,
@@ -58,15 +58,30 @@ def advisory_rules() -> list[Check]:
     return [Check(*rule, F.col(total)) for *rule, total in rules]
 
 
-def history_measures(history: DataFrame, scrapes: int) -> DataFrame:
-    """One row of fault counts for a history that was folded from ``scrapes`` scrape dates."""
-    return history.agg(
-        F.count("*").alias("history_rows"),
-        surplus_rows("closure_bk").alias("repeated_keys"),
-        F.count_if(F.col("closure_bk").isNull()).alias("null_keys"),
-        F.count_if(F.col("effective_from") > F.col("effective_to")).alias("reversed_ranges"),
-        F.count_if(has_unknown_borough()).alias("unknown_boroughs"),
-        F.count_if(F.col("times_seen") > scrapes).alias("overcounted"),
+def history_measures(history: DataFrame, latest: DataFrame, scrapes: int) -> DataFrame:
+    """One row of fault counts for a history, from one pass over it.
+
+    The history should hold every key of the ``latest`` entries, and stem from ``scrapes`` dates.
+    """
+    faults = {
+        "history_rows": F.lit(True),
+        "null_keys": F.col("closure_bk").isNull(),
+        "reversed_ranges": F.col("effective_from") > F.col("effective_to"),
+        "unknown_boroughs": has_unknown_borough(),
+        "overcounted": F.col("times_seen") > scrapes,
+    }
+    per_key = (
+        history.select("closure_bk", *named(faults))
+        .unionByName(latest.select("closure_bk"), allowMissingColumns=True)
+        .groupBy("closure_bk")
+        .agg(*(F.count_if(name).alias(name) for name in faults))
+    )
+    is_held = F.col("history_rows") > 0
+    distinct_keys = F.count_if(is_held & F.col("closure_bk").isNotNull())
+    return per_key.agg(
+        *(sum_or_zero(name).alias(name) for name in faults),
+        (sum_or_zero("history_rows") - distinct_keys).alias("repeated_keys"),
+        F.count_if(~is_held).alias("lost_keys"),
     )
 
 
@@ -92,8 +107,7 @@ def advisory_measures(log: DataFrame, history: DataFrame, today: date) -> DataFr
             F.count_if(seen_on == newest).alias("latest_keys"),
         ),
         latest.agg(F.count_distinct("location_name").alias("latest_locations")),
-        missing_keys(latest, history, "closure_bk").agg(F.count("*").alias("lost_keys")),
-        history_measures(history, scrapes),
+        history_measures(history, latest, scrapes),
     )
 
 
@@ -125,6 +139,21 @@ def idempotency_audit(log: DataFrame, history: DataFrame) -> DataFrame:
     return raw.unionByName(audit(history, "clean rows by times_seen", "times_seen", "closure_bk"))
 
 
+def extraction_drift(yields: DataFrame, scrapes: int = 7, least_share: float = 0.6) -> DataFrame:
+    """Per source and scrape date, its best page's ``locations`` beside those of earlier scrapes.
+
+    ``LOCATION_FLOOR`` judges all sources together, so a large one hides a broken small one. Here
+    each is held against its own mean, and ``has_dropped`` marks less than ``least_share`` of it.
+    """
+    earlier = Window.partitionBy("source_url").orderBy("scrape_date").rowsBetween(-scrapes, -1)
+    return (
+        yields.groupBy("source_url", F.col("scrape_date").cast("date").alias("scrape_date"))
+        .agg(F.max("locations").alias("locations"))
+        .withColumn("usual_locations", F.avg("locations").over(earlier))
+        .withColumn("has_dropped", holds(F.col("locations") < least_share * F.col("usual_locations")))
+    )
+
+
 def freshness(log: DataFrame, today: date) -> DataFrame:
     """Per source, how far scraping is behind, and separately the last week that was published.
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.history import fold_history
+from tripmart.operators.history import fold_history, scrape_of, with_advisory_keys
 from tripmart.operators.relational import all_of, side_by_side, sum_or_zero
 from tripmart.operators.weather import keyed_hours
 from tripmart.operators.zones import has_usable_id
@@ -41,7 +41,8 @@ def release_gate(
     grains = keyed_hours(weather).groupBy(*WEATHER_KEY).count()
 
     scrapes, newest = scrape_extent(entries)
-    history = history_measures(fold_history(entries, "entry_id", newest), scrapes)
+    latest = with_advisory_keys(scrape_of(entries, newest))
+    history = history_measures(fold_history(entries, "entry_id", newest), latest, scrapes)
     key_faults = F.col("repeated_keys") + F.col("null_keys") + F.col("overcounted")
     nothing_scraped = int(scrapes == 0)
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tripmart.errors import TableMissing
 from tripmart.schemas import Schema, ddl
 from tripmart.sources import files
-from tripmart.sources.scratch import staged
 
 _REPLACE, _APPEND, _PARTITIONS = "replace", "append", "partitions"
 
@@ -99,17 +98,20 @@ class Table:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[object]:
-        """Rewrite each partition that ``changes`` touches as ``combine(its rows, changes)``.
+    ) -> bool:
+        """Rewrite the partitions that ``changes`` touches as ``combine(their rows, changes)``.
 
-        Returns the values of those partitions. Without changes, nothing is written.
+        ``changes`` is evaluated twice. If it has no rows, nothing is written and this is false.
         """
-        with staged(changes) as new:
-            touched = [value for (value,) in new.select(self.partition_by).distinct().collect()]
-            if touched:
-                held = self.read_or_empty().where(F.col(self.partition_by).isin(touched))
-                self.replace_partitions(combine(held, new).hint("rebalance", self.partition_by))
-        return touched
+        held = self.read_or_empty()
+        if self.exists():
+            touched = [value for (value,) in changes.select(self.partition_by).distinct().collect()]
+            held, has_changes = held.where(F.col(self.partition_by).isin(touched)), bool(touched)
+        else:
+            has_changes = not changes.isEmpty()
+        if has_changes:
+            self.replace_partitions(combine(held, changes).hint("rebalance", self.partition_by))
+        return has_changes
 
     def compact(self) -> DataFrame:
         """Rewrite a table that many small writes have fragmented, with the same rows."""

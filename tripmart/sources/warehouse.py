@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.schemas import LINEAGE, SOURCE_MONTH, Schema
+from tripmart.sources import files
 from tripmart.sources.scratch import scratch_path
 from tripmart.sources.table import Table
 
@@ -50,6 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = (root or scratch_path(spark, "warehouse")).rstrip("/")
         self._fixed_time = now
+        self._declared: dict[str, Table] = {}
 
         trips = schemas.TRIPS | LINEAGE
         clean_trips = SOURCE_MONTH | schemas.CLEAN_TRIPS | LINEAGE
@@ -101,7 +103,22 @@ class Warehouse:
     def table(
         self, layer: str, name: str, schema: Schema | None = None, partition_by: str | None = None
     ) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", schema, partition_by)
+        """A table by name. Once it has been given a schema, the name alone finds it again."""
+        path = f"{self.root}/{layer}/{name}"
+        if schema or path not in self._declared:
+            self._declared[path] = Table(self.spark, path, schema, partition_by)
+        return self._declared[path]
+
+    def register_views(self) -> list[str]:
+        """Make the batch tables, as they are now, temporary views named ``<layer>_<table>``."""
+        layers = ",".join((RAW, CLEAN, MART, REPORTS, VALIDATION))
+        views = []
+        for folder in files.find(self.spark, self.root, f"{{{layers}}}/*"):
+            table = self.table(*folder.split("/"))
+            if table.exists():
+                views.append(folder.replace("/", "_"))
+                table.read().createOrReplaceTempView(views[-1])
+        return views
 
     def report(self, name: str) -> Table:
         return self.table(REPORTS, name)

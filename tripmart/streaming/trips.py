@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,11 @@ def ingest_trips(warehouse: Warehouse, trips: DataFrame, interval: str | None =
     identity = ["source_month", *schemas.TRIP_KEY]
 
     def add_unseen(batch: DataFrame, _: int) -> None:
-        unseen = dedupe_by_key(batch, identity, [F.desc_nulls_last("total_amount")])
         if table.exists():
-            held = table.read().where(F.col("source_month").isin(*rows_per_month(batch)))
-            unseen = merge_new_null_safe(held, unseen, identity)
+            months = rows_per_month(batch)
+            held = table.read().where(F.col("source_month").isin(*months))
+            batch = merge_new_null_safe(held, batch, identity, sum(months.values()))
+        unseen = dedupe_by_key(batch, identity, [F.desc_nulls_last("total_amount")])
         table.append(warehouse.stamp(unseen, TRIP_SOURCE))
 
     return maintain(warehouse, table, trips, add_unseen, "append", interval)
@@ -76,7 +79,8 @@ def hourly_demand(warehouse: Warehouse, trips: DataFrame, interval: str | None =
     )
 
     def revise(batch: DataFrame, _: int) -> None:
-        table.merge(batch, lambda held, new: upsert(held, new, ["hour_start", "pulocationid"]))
+        with staged(batch) as changed:
+            table.merge(changed, partial(upsert, keys=["hour_start", "pulocationid"]))
 
     return maintain(warehouse, table, totals, revise, "update", interval)
 
