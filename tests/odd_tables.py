@@ -63,7 +63,7 @@ def _zones() -> list[dict]:
         zone(3, None, zone="ÉLM  park/oak (east)", service_zone=None),
         zone(4, "Queens", zone=" JFK AIRPORT", service_zone="Purple Zone"),
         zone(5, "ewr", zone="  ", service_zone="Ewr"),
-        zone(6, "Bronx\t", zone=" soho"),
+        zone(6, "Bronx\t", zone="\xa0soho"),
         zone(264, "Unknown", zone="N/A", service_zone="N/A"),
         zone(265, None, zone=None),
         zone(2**40, "Manhattan", zone="laguardia airport"),

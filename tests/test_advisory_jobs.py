@@ -35,8 +35,8 @@ def run_daily(warehouse, pages):
 
 
 def sightings(history):
-    days = ("day(first_seen_scrape) AS first", "day(last_seen_scrape) AS last")
-    return keyed(history.selectExpr("*", *days), "advisory_text", "first", "last", "times_seen", "is_current")
+    days = history.selectExpr("*", "day(first_seen_scrape) first", "day(last_seen_scrape) last")
+    return keyed(days, "advisory_text", "first", "last", "times_seen", "is_current")
 
 
 def test_advisories_are_closed_reopened_and_never_counted_twice(warehouse):
@@ -49,7 +49,8 @@ def test_advisories_are_closed_reopened_and_never_counted_twice(warehouse):
     assert sightings(update(warehouse, log)) == second_day
 
     history = update(warehouse, [*log, entry("2026-03-03", "b")])
-    assert sightings(history) == {"a": (1, 2, 2, False), "b": (1, 3, 2, True), "c": (2, 2, 1, False)}
+    third_day = {"a": (1, 2, 2, False), "b": (1, 3, 2, True), "c": (2, 2, 1, False)}
+    assert sightings(history) == third_day
     assert set(bag(history_as_of(history), "advisory_text")) == {"b"}
     assert set(bag(history_as_of(history, date(2026, 3, 1)), "advisory_text")) == {"a", "b"}
 

@@ -37,7 +37,7 @@ FRAGMENTS = (
     "<h2>Weekly Traffic Advisory for May 2, 2026</h2>",
     "<h3>Elm Street</h3>",
     "<h3>Route:</h3>",
-    "<h4> </h4>",
+    "<h4>\xa0</h4>",
     "<h4>FESTIVAL parades and events</h4>",
     "<strong> Oak&nbsp;Avenue </strong>",
     "<strong>location(s) :</strong>",
@@ -56,7 +56,7 @@ FRAGMENTS = (
     "<script>document.write('<p>March 1, 2026</p>')</script>",
     "<ul><li>A St between B and C and D</li><li></li><li>Map</li></ul>",
     "<ol><li>Also:<ul><li>E BETWEEN<br>F between G and <em>H</li></ul></li></ol>",
-    "<ul><li>I between J\nK and L</li><li>M\nbetween N\nand O</ul>",
+    "<ul><li>I between J\nK and L</li><li>M\nbetween\xa0N\nand O</ul>",
 )
 
 

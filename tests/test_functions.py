@@ -48,7 +48,8 @@ def test_percentages_round_halves_up_and_are_null_without_rows(spark):
 
 @few_examples
 @given(st.lists(st.datetimes(datetime(1900, 1, 1), datetime(2147, 1, 1))))
-@example([datetime(2026, 3, 8, 2, 30), datetime(2026, 11, 1, 1, 30), datetime(1969, 12, 31, 23, 59)])
+@example([datetime(2026, 3, 8, 2, 30), datetime(2026, 11, 1, 1, 30)])
+@example([datetime(1969, 12, 31, 23, 59, 59, 500_000)])
 def test_hours_ignore_daylight_saving(spark, times):
     def parts(time):
         functions = (wallclock.hour_key, wallclock.is_weekend)
@@ -69,7 +70,7 @@ def test_title_case_capitalises_only_after_spaces(spark):
 
 def test_prose_dates_keep_text_order_and_drop_impossible_days(spark):
     prose = [
-        "from MAY 3RD, 2026 back to march\n01 2025",
+        "from MAY 3RD, 2026 back to\xa0march\n01 2025",
         "February 29, 2026 or February 29, 2028",
         "March 5 until 2026-03-12, Sept. 4, 2025, June 1, 0000",
     ]
@@ -81,7 +82,7 @@ def test_prose_dates_keep_text_order_and_drop_impossible_days(spark):
 
 
 def test_street_segments_split_at_the_first_keywords(spark):
-    items = ["A BETWEEN B between C and D and E", "A between\nB and C", "A between B\nC and D"]
+    items = ["A BETWEEN B between C and D and E", "A\xa0between\nB and C", "A between B\nC and D"]
     assert evaluate(spark, text.street_segment, items, "string") == [
         ["A", "B between C", "D and E"],
         ["A", "B", "C"],

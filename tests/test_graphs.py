@@ -114,10 +114,11 @@ def test_similarity_groups_match_all_pairs(spark, threshold):
 
 
 def assert_chains_match_brute_force(spark, data_dir):
-    history = {row.closure_bk: row for row in cleaning.clean_advisory_history(spark, data_dir).collect()}
+    rows = cleaning.clean_advisory_history(spark, data_dir).collect()
+    history = {row.closure_bk: row for row in rows}
     days = sorted({row["scrape_date"] for row in sample_rows(data_dir, "advisory_entries")})
     following = dict(zip(days, days[1:]))
-    words = {key: set(re.findall(r"[^\W_]+", row.advisory_text.lower())) for key, row in history.items()}
+    words = {row.closure_bk: set(re.findall(r"[^\W_]+", row.advisory_text.lower())) for row in rows}
     places = defaultdict(list)
     for key, row in history.items():
         places[row.section_id, row.location_name, row.detail_label].append(key)

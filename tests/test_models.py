@@ -50,7 +50,7 @@ def test_durations_ignore_the_dropoff_and_survive_unknown_inputs(spark, tmp_path
 
 def test_fares_beat_the_median_on_the_holdout(spark, medium_dir, usable):
     scored = modelling.rederive_vendor6_fares(spark, medium_dir).toPandas()
-    metered = usable.query("vendorid.notna() and vendorid != 6 and ratecodeid == 1 and fare_amount > 0")
+    metered = usable.query("vendorid.notna() & vendorid != 6 & ratecodeid == 1 & fare_amount > 0")
     assert Counter(scored.row_kind) == {
         "holdout": (metered[PICKUP] >= CUTOFF).sum(),
         "rederived": (usable.vendorid == 6).sum(),
@@ -145,13 +145,13 @@ def test_weather_regression_equals_ordinary_least_squares(spark, medium_dir, usa
 
 
 def test_weather_regression_is_null_when_terms_cannot_be_parted(spark, tmp_path):
-    snow_only_at_weekends = {
+    weekend_snow = {
         "2026-03-10 08:00": {},
         "2026-03-11 08:00": {"precipitation": 1.0},
         "2026-03-14 08:00": {"snowfall": 1.0},
     }
-    weather = [reading(time, **values) for time, values in snow_only_at_weekends.items()]
-    rows = [trip(time, 200 * n, trip_distance=n / 3) for time in snow_only_at_weekends for n in (1, 2, 7)]
+    weather = [reading(time, **values) for time, values in weekend_snow.items()]
+    rows = [trip(time, 200 * n, trip_distance=n / 3) for time in weekend_snow for n in (1, 2, 7)]
     data_dir = land(tmp_path, green_trips=rows, city_weather=weather)
     fit = keyed(modelling.weather_delay_regression(spark, data_dir), "term", "coefficient", "trips")
     assert len(fit) == 5 and set(fit.values()) == {(None, 9)}
@@ -170,7 +170,8 @@ def test_causal_effect_recovers_a_planted_slowdown_despite_confounding(spark, tm
             dates = dict.fromkeys(["date_first_mentioned", "date_last_mentioned"], str(day))
             for kind in kinds:
                 text = f"{kind} in {borough} on {day}"
-                entries.append(entry(str(day), text, entry_type=kind, section_name=borough, **dates))
+                values = {"entry_type": kind, "section_name": borough, **dates}
+                entries.append(entry(str(day), text, **values))
             for hour in (8, 12, 17):
                 slowdown = 0.3 * zone_id + offset / 100 + 0.1 * has_event + rng.gauss(0, 0.02)
                 values = {"pulocationid": zone_id, "source_month": f"{day:%Y-%m}"}

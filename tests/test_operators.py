@@ -46,7 +46,7 @@ def test_an_upsert_is_a_dictionary_update(pairs):
 
 def test_rows_after_the_high_water_mark(pairs):
     delivered = pairs([(1, 0), (5, 0), (6, 0)])
-    assert bag(incremental.rows_after_high_water(pairs([(5, 0)]), delivered, "key"), "key") == {6: 1}
+    assert bag(incremental.rows_after_high_water(pairs([(5, 0)]), delivered, "key")) == {(6, 0): 1}
     assert bag(incremental.rows_after_high_water(pairs([]), delivered, "key")) == bag(delivered)
 
 
@@ -134,7 +134,8 @@ def test_reports_come_in_their_stated_order(spark, small_dir):
     for plan in (reporting.borough_flows, reporting.top_pickup_zones, reporting.weather_impact):
         trips = [row.total_trips for row in plan(spark, small_dir).collect()]
         assert trips == sorted(trips, reverse=True)
-    hours = reporting.temporal_patterns(spark, small_dir).select("is_weekend", "pickup_hour").collect()
+    patterns = reporting.temporal_patterns(spark, small_dir)
+    hours = patterns.select("is_weekend", "pickup_hour").collect()
     assert hours == sorted(hours)
     data = Inputs(spark, small_dir)
     busiest = reports.top_pickup_zones(data.fact_trip, data.dim_zone, top=3).collect()

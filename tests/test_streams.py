@@ -81,7 +81,8 @@ def test_the_newest_reading_wins_and_rejects_are_kept_once(run_in_pieces, whole_
 def test_every_trip_is_routed_and_counted_once(run_in_pieces, whole_dir, warehouse):
     result = run_in_pieces(streams.stream_trip_quality, "trip_quality", "green_trips")
     assert_same_table(result.toArrow(), sql_result(whole_dir, plan_sql("stream_trip_quality")))
-    for name, counter in (("accepted_trips", "accepted_rows"), ("quarantined_trips", "rejected_rows")):
+    counters = {"accepted_trips": "accepted_rows", "quarantined_trips": "rejected_rows"}
+    for name, counter in counters.items():
         routed = warehouse.table(LIVE, name, schemas.TRIPS, "source_month").read()
         assert routed.count() == sum(row[counter] for row in result.collect())
 

@@ -1,6 +1,6 @@
 """Arithmetic on wall-clock times (``timestamp_ntz``), in which every day has 24 hours.
 
-``date_trunc``, ``date_format`` and ``unix_timestamp`` pass through the session's time zone and
+``date_trunc``, ``date_format`` and ``timestampdiff`` pass through the session's time zone and
 move the hour that daylight saving skips. Nothing here depends on that zone.
 """
 
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 HOURS_PER_WEEK = 168
 
-# A Monday at midnight that precedes all data, so cutting an offset from it always rounds down.
-_ORIGIN = date(1, 1, 1)
+_EPOCH = date(1970, 1, 1)
 
 
 def wall_time(moment: date) -> Column:
@@ -24,18 +23,24 @@ def wall_time(moment: date) -> Column:
 
 
 def second_number(time: Column) -> Column:
-    """Whole seconds since a fixed origin."""
-    return (time - wall_time(_ORIGIN)).cast("bigint")
+    """Whole seconds since 1970, rounded down.
+
+    ``unix_timestamp`` is a plain division for this type, but it rounds toward 1970. Earlier times
+    take the much slower way of an interval from the year 1.
+    """
+    from_year_one = (time - wall_time(date.min)).cast("bigint")
+    early = from_year_one - int((_EPOCH - date.min).total_seconds())
+    return F.when(time >= wall_time(_EPOCH), F.unix_timestamp(time)).otherwise(early)
 
 
 def hour_number(time: Column) -> Column:
-    """Whole hours since a fixed origin; neighbouring hours differ by one."""
+    """Whole hours since 1970; neighbouring hours differ by one."""
     return F.floor(second_number(time) / SECONDS_PER_HOUR)
 
 
 def hour_from_number(number: Column) -> Column:
     """The start of the hour with the given ``hour_number``."""
-    return wall_time(_ORIGIN) + F.make_dt_interval(hours=number.cast("int"))
+    return wall_time(_EPOCH) + F.make_dt_interval(hours=number.cast("int"))
 
 
 def hour_key(time: Column) -> Column:

@@ -99,8 +99,9 @@ def clean_sources(warehouse: Warehouse) -> Outputs:
     """Weather that was loaded for a single place also serves as that of the whole city."""
 
     def clean_both_weathers() -> DataFrame:
-        city, points = warehouse.raw_city_weather, warehouse.raw_weather.read()
-        warehouse.clean_city_weather.replace(clean_weather(city.read() if city.exists() else points))
+        points = warehouse.raw_weather.read()
+        city = warehouse.raw_city_weather.read() if warehouse.raw_city_weather.exists() else points
+        warehouse.clean_city_weather.replace(clean_weather(city))
         return warehouse.clean_weather.replace(clean_weather(points))
 
     def fold_advisories() -> DataFrame:

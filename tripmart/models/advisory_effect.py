@@ -116,7 +116,8 @@ def _panel(
         .withColumn("day", start.cast("date"))
         .join(active, ["borough_key", "day"], "left")
         .fillna(0, ["trips", *ADVISORY_TYPES])
-        .select("borough_key", "hour", situation.alias("situation"), *ADVISORY_TYPES, F.inline(outcomes))
+        .withColumn("situation", situation)
+        .select("borough_key", "hour", "situation", *ADVISORY_TYPES, F.inline(outcomes))
         .where(F.col("weight") > 0)
     )
 
@@ -135,10 +136,11 @@ def _remove_fixed_effects(panel: DataFrame) -> DataFrame:
     is_unsettled = [size(f"{name}_left") > _TOLERANCE * size(name) + 1e-9 for name in _VARIABLES]
     while True:
         for group in ("situation", "hour") * _SWEEPS_PER_CHECKPOINT:
-            panel = panel.withColumns({name: F.col(name) - mean(name, group) for name in _VARIABLES})
+            centred = {name: F.col(name) - mean(name, group) for name in _VARIABLES}
+            panel = panel.withColumns(centred)
         panel = materialize(panel)
-        left_over = panel.withColumns({f"{name}_left": mean(name, "situation") for name in _VARIABLES})
-        if not any(left_over.agg(*is_unsettled).first()):
+        left_over = {f"{name}_left": mean(name, "situation") for name in _VARIABLES}
+        if not any(panel.withColumns(left_over).agg(*is_unsettled).first()):
             return panel
 
 
@@ -157,8 +159,10 @@ def _estimates(outcome: str, summary: Row | None) -> list[tuple]:
     residual = np.append(1.0, -slopes)
     scores = np.einsum("iajb,a,b->ij", squares, residual, residual)
     # The means per hour use up one borough's worth of freedom.
-    variances = np.diag(inverse @ scores @ inverse) * summary.boroughs / max(summary.boroughs - 1, 1)
+    correction = summary.boroughs / max(summary.boroughs - 1, 1)
+    variances = np.diag(inverse @ scores @ inverse) * correction
     for index in np.flatnonzero(np.isclose(np.diag(inverse @ gram), 1)):
         effect, error = 100 * float(slopes[index]), 100 * float(max(variances[index], 0)) ** 0.5
-        figures[ADVISORY_TYPES[index]] = (effect, error, effect - 1.96 * error, effect + 1.96 * error)
+        margin = 1.96 * error
+        figures[ADVISORY_TYPES[index]] = (effect, error, effect - margin, effect + margin)
     return [(outcome, kind, *found, summary.cells) for kind, found in figures.items()]

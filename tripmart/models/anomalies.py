@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.linear import Moments, moments
-from tripmart.operators.relational import all_of, any_of, named
+from tripmart.operators.relational import any_of, named
 from tripmart.operators.trips import ANOMALY_FLAGS, flag_trip_anomalies
 from tripmart.schemas import DROPOFF, PICKUP, TRIP_MEASURES
 from tripmart.sources.scratch import materialize
@@ -50,21 +50,21 @@ def trip_anomaly_scores(clean: DataFrame) -> DataFrame:
     """Give each clean trip its Mahalanobis distance from the ordinary trip, and the likely cause.
 
     Each value of an anomaly can be normal alone, as with a long trip at a short trip's fare. The
-    ordinary trip is estimated again without the anomalies found so far, so that a large group of
-    faulty trips cannot hide itself. ``missed_by_flags`` marks the anomalies that no flag catches.
+    ordinary trip is estimated from unflagged trips, and again without the anomalies among those,
+    so that faults cannot hide each other. ``missed_by_flags`` marks anomalies that no flag catches.
     """
     features = _features()
     names = list(features)
     columns = [F.col(name) for name in names]
     is_flagged = any_of(F.col(flag) for flag in ANOMALY_FLAGS).alias("is_flagged")
     trips = materialize(flag_trip_anomalies(clean).select(*_SHOWN, is_flagged, *named(features)))
-    complete = trips.where(all_of(column.isNotNull() for column in columns))
+    unflagged = trips.where(~F.col("is_flagged")).dropna(subset=names)
     is_anomaly = F.col("anomaly_score") > ANOMALY_THRESHOLD
 
-    ordinary = moments(complete, columns)
+    ordinary = moments(unflagged, columns)
     for _ in range(_TRIMMING_PASSES):
         trimmed = [F.when(~is_anomaly, column) for column in columns]
-        ordinary = moments(_score(complete, names, ordinary), trimmed)
+        ordinary = moments(_score(unflagged, names, ordinary), trimmed)
 
     return _score(trips, names, ordinary).select(
         *_SHOWN,
@@ -79,16 +79,26 @@ def _score(trips: DataFrame, names: list[str], ordinary: Moments) -> DataFrame:
     """Compare each feature with what the ones before it predict; the squares add up to the score.
 
     These are the steps of a Cholesky decomposition. A missing feature is taken to be as predicted.
+    The oddest feature is the one furthest from what all the others together predict.
     """
-    floor = np.eye(len(names)) * _LEAST_SPREAD**2
-    factor = np.linalg.cholesky(ordinary.covariance + floor).tolist()
+    factor = np.linalg.cholesky(ordinary.covariance + np.eye(len(names)) * _LEAST_SPREAD**2)
     surprises: list[Column] = []
-    for name, mean, weights in zip(names, ordinary.mean.tolist(), factor):
-        expected = sum((seen * weight for seen, weight in zip(surprises, weights)), F.lit(mean))
-        surprise = (F.col(name) - expected) / weights[len(surprises)]
+
+    def combined(weights: list[float]) -> Column:
+        return sum((seen * weight for seen, weight in zip(surprises, weights)), F.lit(0.0))
+
+    for name, mean, weights in zip(names, ordinary.mean.tolist(), factor.tolist()):
+        surprise = (F.col(name) - mean - combined(weights)) / weights[len(surprises)]
         trips = trips.withColumn(f"{name}_surprise", F.coalesce(surprise, F.lit(0.0)))
         surprises.append(F.col(f"{name}_surprise"))
-    largest = F.greatest(*map(F.abs, surprises))
-    oddest = F.coalesce(*(F.when(F.abs(s) == largest, name) for name, s in zip(names, surprises)))
-    score = F.sqrt(sum(surprise * surprise for surprise in surprises))
-    return trips.withColumns({"anomaly_score": score, "oddest_feature": oddest})
+
+    directions = np.linalg.inv(factor).T
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    misfits = F.array(*(F.abs(combined(weights)) for weights in directions.tolist()))
+    oddest = F.array_position("misfits", F.array_max("misfits")).cast("int")
+    return trips.withColumn("misfits", misfits).withColumns(
+        {
+            "anomaly_score": F.sqrt(sum(surprise * surprise for surprise in surprises)),
+            "oddest_feature": F.element_at(F.lit(names), oddest),
+        }
+    )

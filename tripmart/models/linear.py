@@ -55,7 +55,8 @@ def least_squares(df: DataFrame, terms: Sequence[Column], target: Column) -> Lin
     spread = np.sqrt(np.diag(covariance)[:-1])
     spread[spread == 0] = 1
     correlations = covariance[:-1, :-1] / np.outer(spread, spread)
-    scaled, _, rank, _ = np.linalg.lstsq(correlations, covariance[:-1, -1] / spread, _RANK_TOLERANCE)
+    with_target = covariance[:-1, -1] / spread
+    scaled, _, rank, _ = np.linalg.lstsq(correlations, with_target, _RANK_TOLERANCE)
     slopes = scaled / spread
     intercept = float(mean[-1] - slopes @ mean[:-1])
     return LinearFit(rows, intercept, slopes.tolist(), rank == len(terms))

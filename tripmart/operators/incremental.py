@@ -18,7 +18,7 @@ def merge_new_null_safe(
 
     Held keys are made distinct before the join, so a heavily repeated one costs a single row.
     Adaptive execution splits a heavily repeated delivered key. If the caller has counted few
-    ``delivered_rows``, their hashes are broadcast, and held rows that cannot match are not shuffled.
+    ``delivered_rows``, their hashes are broadcast, and only held rows that may match are shuffled.
     """
     if delivered_rows is not None and delivered_rows <= BROADCAST_ROW_LIMIT:
         hashes = F.broadcast(delivered.select(F.xxhash64(*keys).alias("_hash")))
@@ -27,7 +27,7 @@ def merge_new_null_safe(
 
 
 def ignored_corrections(held: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The delivered rows that an insert-only merge loses: their key is held, but not their values."""
+    """The delivered rows that an insert-only merge loses: held by key, but not by value."""
     changed = merge_new_null_safe(held, delivered, delivered.columns)
     return _join_held_keys(held, changed, keys, "left_semi")
 

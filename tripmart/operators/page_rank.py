@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tripmart.operators.relational import attach_totals
 from tripmart.sources.scratch import materialize
 
-EDGES_PER_BLOCK = 250_000
+# About 100 MB of numbers in a task.
+EDGES_PER_BLOCK = 3_000_000
 
 
 def page_rank(

@@ -46,6 +46,11 @@ def union_shards(shards: Iterable[DataFrame], by_name: bool = True) -> DataFrame
     return reduce(lambda a, b: a.unionByName(b) if by_name else a.union(b), shards)
 
 
+def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Stack tables with the same columns, each row with its table's name in a first column."""
+    return union_shards(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
+
+
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first row of each key under ``order``.
 

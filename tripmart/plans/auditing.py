@@ -6,12 +6,11 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.functions.keys import identity_columns
 from tripmart.operators import gaps, outliers, weather
 from tripmart.operators.incremental import ignored_corrections
-from tripmart.operators.relational import compare_tables, union_shards
+from tripmart.operators.relational import compare_tables, stack_labelled
 from tripmart.operators.trips import stage_trips_strict
 from tripmart.periods import STUDY_CLOSE, STUDY_PERIOD, Period
 from tripmart.plans.inputs import Inputs
@@ -50,12 +49,11 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "taxi_zones": ["zone"],
         "advisory_entries": ["scrape_date", *identity_columns()],
     }
-
-    def measured(name: str) -> DataFrame:
-        counts = profile.duplicate_counts(read_source(spark, data_dir, name), keys[name])
-        return counts.select(F.lit(name).alias("table_name"), "*")
-
-    return union_shards(map(measured, keys))
+    counts = {
+        name: profile.duplicate_counts(read_source(spark, data_dir, name), key)
+        for name, key in keys.items()
+    }
+    return stack_labelled(counts, "table_name")
 
 
 def compare_clean_with_staging(

@@ -27,7 +27,8 @@ WITH counts (dataset, check_id, column_name, data_quality_check, failed_rows, to
           FROM build_fact_trip)
     GROUP BY id, label
     UNION ALL
-    SELECT report, 'M' || (8 + report_no), 'total_trips', 'Accuracy', abs(total_trips - facts), facts
+    SELECT report, 'M' || (8 + report_no), 'total_trips', 'Accuracy',
+           abs(total_trips - facts), facts
     FROM (SELECT *, (SELECT count(*) FROM build_fact_trip) AS facts FROM report_sizes)
 )
 SELECT *, round(failed_rows * 10000 / nullif(total_rows, 0)) / 100 AS percentage,

@@ -42,7 +42,8 @@ def stream_borough_flows(
     period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Keep the borough flow report up to date, cleaning and locating trips as they arrive."""
-    arrivals, zones = stream_source(spark, data_dir, "green_trips"), Inputs(spark, data_dir).dim_zone
+    arrivals = stream_source(spark, data_dir, "green_trips")
+    zones = Inputs(spark, data_dir).dim_zone
     return trips.borough_flows(Warehouse(spark, warehouse_dir), arrivals, zones, period).result()
 
 

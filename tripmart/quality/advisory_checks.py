@@ -20,7 +20,6 @@ from tripmart.quality.checks import (
     Check,
     Policy,
     grade_measures,
-    surplus_rows,
 )
 from tripmart.quality.zone_checks import BOROUGHS
 
@@ -146,11 +145,12 @@ def extraction_drift(yields: DataFrame, scrapes: int = 7, least_share: float = 0
     each is held against its own mean, and ``has_dropped`` marks less than ``least_share`` of it.
     """
     earlier = Window.partitionBy("source_url").orderBy("scrape_date").rowsBetween(-scrapes, -1)
+    usual = F.avg("locations").over(earlier)
     return (
         yields.groupBy("source_url", F.col("scrape_date").cast("date").alias("scrape_date"))
         .agg(F.max("locations").alias("locations"))
-        .withColumn("usual_locations", F.avg("locations").over(earlier))
-        .withColumn("has_dropped", holds(F.col("locations") < least_share * F.col("usual_locations")))
+        .withColumn("usual_locations", usual)
+        .withColumn("has_dropped", holds(F.col("locations") < least_share * usual))
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import union_shards
+from tripmart.operators.relational import stack_labelled, union_shards
 from tripmart.quality.checks import FAIL, PASS, WARN, severity
 
 STATUSES = (PASS, WARN, FAIL)
@@ -15,7 +15,7 @@ STATUSES = (PASS, WARN, FAIL)
 
 def combine_results(results: Mapping[str, DataFrame]) -> DataFrame:
     """Stack check results, each under the name of its ``dataset``."""
-    return union_shards(df.select(F.lit(name).alias("dataset"), "*") for name, df in results.items())
+    return stack_labelled(results, "dataset")
 
 
 def status_totals(results: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def status_totals(results: DataFrame) -> DataFrame:
 
 def status_distribution(results: DataFrame) -> DataFrame:
     """Checks per status, including any status that no check has."""
-    totals = status_totals(results).select(*(F.col(f"{s.lower()}_checks").alias(s) for s in STATUSES))
+    totals = status_totals(results).toDF(*STATUSES, "total")
     return totals.unpivot([], list(STATUSES), "status", "check_count")
 
 

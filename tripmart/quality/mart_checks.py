@@ -66,7 +66,7 @@ def check_mart(star: Star, reports: Mapping[str, DataFrame]) -> DataFrame:
 
     for name, key in DIMENSION_KEYS.items():
         repeats, rows = f"{name}_repeats", f"{name}_rows"
-        measures.append(tables[name].agg(surplus_rows(key).alias(repeats), F.count("*").alias(rows)))
+        measures.append(tables[name].agg(surplus_rows(key), F.count("*")).toDF(repeats, rows))
         rules.append((name, key, UNIQUENESS, F.col(repeats), F.col(rows)))
 
     orphan_counts = []

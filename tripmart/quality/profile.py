@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.exact import percentage
-from tripmart.operators.relational import all_of, sum_or_zero, union_shards
+from tripmart.operators.relational import all_of, stack_labelled, sum_or_zero, union_shards
 
 # 2**14 registers give a standard error of 0.8 percent in 8 KB per column.
 _SKETCH_LOG2_SIZE = 14
@@ -66,15 +66,12 @@ def profile_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def profile_tables(tables: Mapping[str, DataFrame], trips: DataFrame | None = None) -> DataFrame:
     """``profile_table`` for named tables and for each month of raw ``trips``, by ``table_name``."""
-    profiles = [
-        profile_table(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()
-    ]
-    if trips is not None:
-        monthly = profile_table(trips, ["source_month"])
-        profiles.append(
-            monthly.select(month_table_name().alias("table_name"), "*").drop("source_month")
-        )
-    return union_shards(profiles)
+    profiles = {name: profile_table(df) for name, df in tables.items()}
+    stacked = stack_labelled(profiles, "table_name")
+    if trips is None:
+        return stacked
+    monthly = profile_table(trips, ["source_month"]).withColumn("table_name", month_table_name())
+    return stacked.unionByName(monthly.drop("source_month"))
 
 
 def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

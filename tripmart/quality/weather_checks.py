@@ -75,7 +75,7 @@ def check_weather(clean: DataFrame, now: datetime) -> DataFrame:
         ("H19", "wind_speed_10m", VALIDITY, outside("wind_speed_10m", *WIND_SPEEDS)),
     ]
     of_rows = [Check(check_id, name, kind, policy, fails) for check_id, name, kind, fails in rules]
-    repeated = F.count_if(F.col("count") > 1)
-    of_keys = Check("H20", ", ".join(WEATHER_KEY), UNIQUENESS, policy, repeated, sum_or_zero("count"))
+    repeated, rows = F.count_if(F.col("count") > 1), sum_or_zero("count")
+    of_keys = Check("H20", ", ".join(WEATHER_KEY), UNIQUENESS, policy, repeated, rows)
     keys = clean.groupBy(*WEATHER_KEY).count()
     return evaluate_rules(clean, of_rows).unionByName(evaluate_rules(keys, [of_keys]))

@@ -36,7 +36,7 @@ def stream_source(
     """Read the files of a source table as they land."""
     reader = spark.readStream.schema(schemas.ddl(SOURCE_TABLES[name]))
     # The file source refuses the plain path of a single file; a glob serves files and folders.
-    glob = f"{files.literal(data_dir)}/{{{name}.parquet}}"
+    glob = f"{files.literal(str(data_dir))}/{{{name}.parquet}}"
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
 
 

@@ -38,7 +38,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(df: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for one block of work, so that a long-running stream leaves nothing behind."""
+    """``materialize`` for one block of work, so that a stream leaves nothing behind."""
     spark = df.sparkSession
     folder = files.TransientFolder(spark, shared_folder(spark))
     try:

@@ -55,9 +55,7 @@ def weather_demand(
     """
     table = warehouse.table(LIVE, "weather_demand", WEATHER_DEMAND)
     pickups = trips.select(F.col(schemas.PICKUP).alias("time"), F.lit(True).alias("is_trip"))
-    readings = weather.selectExpr(
-        "observation_time AS time", "false AS is_trip", "snowfall", "precipitation", "temperature_2m"
-    )
+    readings = weather.withColumns({"time": F.col("observation_time"), "is_trip": F.lit(False)})
     hours = (
         pickups.unionByName(readings, allowMissingColumns=True)
         .where(F.col("time").isNotNull())
