@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import bag
 from tripmart.operators import reports
-from tripmart.operators.partitioning import as_lookup
+from tripmart.operators.partitioning import as_lookup, salted_join
 from tripmart.operators.relational import dedupe_by_key
 from tripmart.operators.trips import stage_trips_strict
 from tripmart.periods import STUDY_PERIOD
@@ -106,3 +107,20 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, explain, row_limit,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     lookup = as_lookup(session.range(10).withColumn("twice", F.col("id") * 2), row_limit)
     assert join in nodes(explain(session.range(100).join(lookup, "id")))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_hot_keys_and_changes_no_row(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS key"
+    rows = session.range(3000, numPartitions=8).selectExpr(key)
+    lookup = session.range(0, 3000, 2).selectExpr("nullif(id, 0) AS key", "id AS value")
+
+    joined = salted_join(rows, lookup, ["key"], how)
+
+    plain = rows.join(lookup.toDF("other", "value"), F.expr("key <=> other"), how).drop("other")
+    assert bag(joined) == bag(plain)
+    sizes = bag(joined.select(F.spark_partition_id()))
+    assert max(sizes.values()) < sizes.total() / 3

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.text import match_key, word_set
 from tripmart.operators.components import EDGES_PER_TASK, connected_components
-from tripmart.operators.partitioning import as_lookup
+from tripmart.operators.partitioning import as_lookup, salted_join
 from tripmart.operators.similarity import similarity_groups
 from tripmart.sources.scratch import materialize
 
@@ -45,10 +45,9 @@ def closure_corridors(entries: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     corridors = labelled.groupBy("scope", "component").agg(
         F.min("entry_id").alias("corridor_id"), F.sum("entries").alias("corridor_entries")
     )
-    return (
-        segments.join(labelled.select("scope", "src", "component"), ["scope", "src"])
-        .join(materialize(corridors), ["scope", "component"])
-        .select("entry_id", F.col("scope").alias("scrape_date"), "corridor_id", "corridor_entries")
+    by_corner = salted_join(labelled, corridors, ["scope", "component"]).drop("entry_id")
+    return salted_join(segments, by_corner, ["scope", "src"]).select(
+        "entry_id", F.col("scope").alias("scrape_date"), "corridor_id", "corridor_entries"
     )
 
 
@@ -91,7 +90,7 @@ def advisory_edit_chains(
     # Most advisories come and go alone. Only the texts of the others are split into words.
     has_both_sides = F.bool_or("is_left") & ~F.bool_and("is_left")
     contested = sides.groupBy("scope", "block").agg(has_both_sides.alias("both")).where("both")
-    items = sides.join(materialize(contested), ["scope", "block"]).select(
+    items = salted_join(sides, contested, ["scope", "block"]).select(
         "scope", "block", "is_left", "id", word_set("advisory_text").alias("words")
     )
     labelled = materialize(
@@ -106,4 +105,4 @@ def advisory_edit_chains(
         F.max("last_seen_scrape").alias("chain_last_seen"),
     )
     members = labelled.select(F.col("id").alias("closure_bk"), "component")
-    return members.join(materialize(chains), "component").drop("component")
+    return salted_join(members, chains, ["component"]).drop("component")

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.partitioning import as_lookup, task_count
+from tripmart.operators.partitioning import as_lookup, salted_join, task_count
 from tripmart.operators.relational import sum_or_zero
 from tripmart.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def connected_components(
     leaders = materialize(_choose_leaders(crowded, seed))
     contracted = crowded
     for end in ("src", "dst"):
-        renamed = contracted.join(leaders.withColumnRenamed("node", end), ["scope", end])
+        renamed = salted_join(contracted, leaders.withColumnRenamed("node", end), ["scope", end])
         contracted = renamed.drop(end).withColumnRenamed("leader", end)
     merged = connected_components(contracted, edges_per_task, seed + 1)
     followers = leaders.join(

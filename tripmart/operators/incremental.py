@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.partitioning import BROADCAST_ROW_LIMIT
+from tripmart.operators.partitioning import BROADCAST_ROW_LIMIT, salted_join
 from tripmart.operators.relational import all_of, attach_totals
+from tripmart.sources.scratch import materialize
 
 
 def merge_new_null_safe(
@@ -16,28 +17,20 @@ def merge_new_null_safe(
 ) -> DataFrame:
     """The delivered rows whose key is not held, null matching null. Their repeats all stay.
 
-    Held keys are made distinct before the join, so a heavily repeated one costs a single row.
-    Adaptive execution splits a heavily repeated delivered key. If the caller has counted few
-    ``delivered_rows``, their hashes are broadcast, and only held rows that may match are shuffled.
+    Held keys are made distinct and delivered ones are salted, so any key may be hot on either
+    side. If the caller has counted few ``delivered_rows``, their hashes are broadcast, and only
+    held rows that may match are shuffled.
     """
     if delivered_rows is not None and delivered_rows <= BROADCAST_ROW_LIMIT:
         hashes = F.broadcast(delivered.select(F.xxhash64(*keys).alias("_hash")))
         held = held.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-    return _join_held_keys(held, delivered, keys, "left_anti")
+    return salted_join(delivered, held.select(*keys).distinct(), keys, "left_anti")
 
 
 def ignored_corrections(held: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The delivered rows that an insert-only merge loses: held by key, but not by value."""
-    changed = merge_new_null_safe(held, delivered, delivered.columns)
-    return _join_held_keys(held, changed, keys, "left_semi")
-
-
-def _join_held_keys(
-    held: DataFrame, delivered: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
-    known = held.select(*(F.col(key).alias(f"_held_{key}") for key in keys)).distinct()
-    same_key = all_of(F.col(key).eqNullSafe(F.col(f"_held_{key}")) for key in keys)
-    return delivered.join(known, same_key, how)
+    changed = merge_new_null_safe(held, delivered, delivered.columns, delivered.count())
+    return salted_join(materialize(changed), held.select(*keys).distinct(), keys, "left_semi")
 
 
 def merge_new_by_key(held: DataFrame, delivered: DataFrame, key: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.relational import all_of
 from tripmart.sources.scratch import materialize
 
 BROADCAST_ROW_LIMIT = 500_000
+_LEAST_HOT_SHARE = 1e-4
 
 
 def as_lookup(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -21,6 +25,29 @@ def as_lookup(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= row_limit else stored
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a ``lookup`` with one row per key onto skewed ``rows``. Null matches null.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks a crowd of copies. Here one
+    pass with a frequent-items sketch finds every key that would overfill a partition. Rows with
+    such a key are salted by the partition they come from, and its lookup row is sent to each salt.
+    """
+    salts = task_count(rows.sparkSession)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes = rows.selectExpr(f"{key_hash} AS key_hash")
+    hot = hashes.freqItems(["key_hash"], max(1 / salts, _LEAST_HOT_SHARE)).first()[0]
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
+
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    partners = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
+    copied = lookup.withColumn("_salt", every_salt).withColumnsRenamed(partners)
+    matches = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in partners.items())
+    return salted.join(copied, matches, how).drop("_salt", *partners.values())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work. Inputs with enough splits are not moved."""
     cores = df.sparkSession.sparkContext.defaultParallelism

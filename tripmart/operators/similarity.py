@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.components import connected_components
+from tripmart.operators.partitioning import salted_join
 from tripmart.operators.relational import union_shards
 from tripmart.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def similarity_groups(items: DataFrame, threshold: Fraction) -> DataFrame:
     members = materialize(_shapes(items, threshold))
     postings = materialize(_prefix_postings(members, threshold))
     buckets = materialize(_buckets(postings))
-    placed = postings.join(buckets, _BUCKET)
+    placed = salted_join(postings, buckets, _BUCKET)
 
     pivot = F.when(F.col("is_left"), F.col("right_pivot")).otherwise(F.col("left_pivot"))
     links = _links(placed.withColumn("other", pivot), threshold)
@@ -43,9 +44,9 @@ def similarity_groups(items: DataFrame, threshold: Fraction) -> DataFrame:
         links = links.unionByName(_links(pairs, threshold))
 
     links = materialize(links)
-    linked = links.select(F.explode(F.array("src", "dst")).alias("dst"))
+    linked = links.select(F.explode(F.array("src", "dst")).alias("dst")).distinct()
     memberships = members.select("scope", F.col("id").alias("src"), F.col("shape.key").alias("dst"))
-    edges = links.unionByName(memberships.join(linked, "dst", "left_semi"))
+    edges = links.unionByName(salted_join(memberships, linked, ["dst"], "left_semi"))
     labelled = connected_components(edges).withColumnRenamed("node", "id")
     return labelled.where(~F.col("id").startswith(_SHAPE_PREFIX))
 
@@ -56,10 +57,10 @@ def _shapes(items: DataFrame, threshold: Fraction) -> DataFrame:
         "*", F.array_size("words").alias("size"), F.explode("words").alias("word")
     ).drop("words")
     pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-    shared = materialize(words.groupBy(*_BUCKET).agg(pairs.alias("pairs")).where("pairs > 0"))
+    shared = words.groupBy(*_BUCKET).agg(pairs.alias("pairs")).where("pairs > 0")
     rarest_first = F.sort_array(F.collect_list(F.struct("pairs", "word")))["word"]
     reduced = (
-        words.join(shared, _BUCKET)
+        salted_join(words, shared, _BUCKET)
         .groupBy("scope", "block", "is_left", "id", "size")
         .agg(rarest_first.alias("words"))
         .where(F.array_size("words") >= _least_overlap(F.col("size"), threshold))
@@ -112,7 +113,7 @@ def _unsettled_pairs(placed: DataFrame, components: DataFrame) -> DataFrame:
         .groupBy(*_BUCKET)
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
-    shapes = labelled.join(materialize(largest), _BUCKET)
+    shapes = salted_join(labelled, materialize(largest), _BUCKET)
     is_left, is_outsider = F.col("is_left"), F.col("component") != F.col("largest")
 
     def pair_up(probes: Column, targets: Column, target_count: str) -> DataFrame:
