@@ -41,6 +41,13 @@ def test_sums_and_means_are_exact(spark, cents):
     assert tuple(found) == (float(total), half_up(total / len(cents)))
 
 
+@pytest.mark.parametrize("absurd", [9e16, 1e300, float("inf")])
+def test_an_absurd_amount_shows_in_the_result_instead_of_failing(spark, absurd):
+    rows = frame(spark, [{"x": absurd}] * 2, {"x": "double"})
+    found = rows.agg(exact.exact_sum("x"), exact.exact_mean("x")).first()
+    assert tuple(found) == pytest.approx((2 * absurd, absurd))
+
+
 def test_percentages_round_halves_up_and_are_null_without_rows(spark):
     shares = evaluate(spark, lambda whole: exact.percentage(F.lit(1), whole), [800, 3, 0], "bigint")
     assert shares == [0.13, 33.33, None]

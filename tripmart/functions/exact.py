@@ -1,7 +1,8 @@
 """Rounding, sums and means that give the same cents on any partitioning.
 
-Adding doubles depends on their order. Amounts are therefore added as whole hundredths, which is
-exact and much cheaper than wide decimals, and divided only once per group.
+Adding fractions depends on their order. Amounts are therefore added as whole hundredths and divided
+only once per group. Doubles hold those exactly up to a total of 90 trillion, cost far less than
+wide decimals, and do not overflow on an absurd value as integers would.
 """
 
 from __future__ import annotations
@@ -24,25 +25,23 @@ def round2(column: str) -> Column:
 
 
 def hundredths(value: Column | str) -> Column:
-    """A two-place value as a whole number; null if it is not finite or exceeds 64 bits."""
+    """A two-place value as a whole number of hundredths."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.rint(value.cast("double") * 100).try_cast("bigint")
+    return F.rint(value.cast("double") * 100)
 
 
-def rounded_quotient(dividend: Column, divisor: Column) -> Column:
-    """Divide whole numbers to the nearest whole number, halves away from zero; null at zero."""
-    quotient = F.try_divide(dividend.cast("decimal(21,0)"), divisor.cast("decimal(19,0)"))
-    return F.round(quotient).cast("double")
+def exact_ratio(dividend: Column, divisor: Column, places: int = 2) -> Column:
+    """The ratio of two whole numbers, halves rounded away from zero; null if the divisor is zero.
+
+    Numbers too large for a decimal, or not finite, are divided as they are.
+    """
+    in_decimal = F.try_divide(*(side.try_cast("decimal(19,0)") for side in (dividend, divisor)))
+    return F.coalesce(F.round(in_decimal, places).cast("double"), F.try_divide(dividend, divisor))
 
 
 def mean_of_hundredths(total: Column, count: Column) -> Column:
     """The two-place mean of ``count`` values that add up to ``total`` hundredths."""
-    return rounded_quotient(total, count) / 100
-
-
-def exact_ratio(dividend: Column, divisor: Column) -> Column:
-    """The ratio of two whole numbers to two places; null if the divisor is zero."""
-    return mean_of_hundredths(dividend.cast("decimal(19,0)") * 100, divisor)
+    return exact_ratio(total, count, places=0) / 100
 
 
 def percentage(part: Column, whole: Column) -> Column:

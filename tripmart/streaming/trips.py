@@ -71,7 +71,7 @@ def hourly_demand(warehouse: Warehouse, trips: DataFrame, interval: str | None =
         .groupBy(hour_number(F.col(PICKUP)).alias("hour"), "pulocationid")
         .agg(
             F.count("*").alias("total_trips"),
-            F.sum("passenger_count").alias("total_passengers"),
+            F.try_sum("passenger_count").alias("total_passengers"),
             exact_sum(round2("total_amount")).alias("total_revenue"),
         )
         .withColumn("hour_start", hour_from_number(F.col("hour")))
