@@ -90,8 +90,11 @@ def test_corridors_of_the_sample_match_brute_force(spark, small_dir):
     assert keyed(found, "entry_id", "corridor_id", "corridor_entries") == expected
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(3, 5)])
-def test_similarity_groups_match_all_pairs(spark, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "direct_pair_limit"),
+    [(Fraction(4, 5), 0), (Fraction(3, 5), 0), (Fraction(4, 5), 1000), (Fraction(4, 5), 10**6)],
+)
+def test_similarity_groups_match_all_pairs(spark, threshold, direct_pair_limit):
     rng = random.Random(11)
     letters = "abcdefghijklmno"
     items = [
@@ -101,7 +104,8 @@ def test_similarity_groups_match_all_pairs(spark, threshold):
     near_copies = [(1, 0, n % 2 == 0, f"c{n}", [*letters, f"no{n // 2}"]) for n in range(60)]
     items += near_copies
 
-    found = similarity_groups(spark.createDataFrame(items, ITEMS), threshold)
+    rows = spark.createDataFrame(items, ITEMS)
+    found = similarity_groups(rows, rows["words"], threshold, direct_pair_limit)
 
     links = [
         (a[3], b[3])

@@ -46,9 +46,9 @@ def title_case(name: Column | str, fixed_spellings: Iterable[str] = ()) -> Colum
 
 
 def word_set(text: Column | str) -> Column:
-    """The distinct lower-case runs of letters and digits in a text, sorted."""
+    """The distinct lower-case runs of letters and digits in a text."""
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.sort_array(F.array_distinct(F.transform(words, lambda word: F.lower(word))))
+    return F.array_distinct(F.transform(words, lambda word: F.lower(word)))
 
 
 def prose_dates(text: Column) -> Column:

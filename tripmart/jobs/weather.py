@@ -80,8 +80,7 @@ def load_after_high_water(warehouse: Warehouse, responses: DataFrame) -> DataFra
 
     marked = hours.join(runs, "fetch_date")
     is_skipped = holds(time <= F.col("high_water"))
-    fresh = for_storage(warehouse, latest_readings(marked.where(~is_skipped)))
-    loaded = table.append(fresh.hint("rebalance", "week"))
+    loaded = table.append(for_storage(warehouse, latest_readings(marked.where(~is_skipped))))
 
     offered = marked.groupBy("fetch_date").agg(
         F.count("*").alias("rows_offered"), F.count_if(is_skipped).alias("rows_skipped")

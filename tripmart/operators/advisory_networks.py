@@ -87,15 +87,10 @@ def advisory_edit_chains(
         .select("scope", "id", "advisory_text", F.inline(handovers))
         .where(F.col("block").isNotNull())
     )
-    # Most advisories come and go alone. Only the texts of the others are split into words.
-    has_both_sides = F.bool_or("is_left") & ~F.bool_and("is_left")
-    contested = sides.groupBy("scope", "block").agg(has_both_sides.alias("both")).where("both")
-    items = salted_join(sides, contested, ["scope", "block"]).select(
-        "scope", "block", "is_left", "id", word_set("advisory_text").alias("words")
-    )
+    groups = similarity_groups(sides, word_set("advisory_text"), similarity)
     labelled = materialize(
         advisories.drop("advisory_text")
-        .join(similarity_groups(materialize(items), similarity), ["scope", "id"], "left")
+        .join(groups, ["scope", "id"], "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     chains = labelled.groupBy("component").agg(

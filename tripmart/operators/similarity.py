@@ -12,22 +12,59 @@ from tripmart.operators.partitioning import salted_join
 from tripmart.operators.relational import union_shards
 from tripmart.sources.scratch import materialize
 
+DIRECT_PAIR_LIMIT = 256
 _TILE_SIZE = 1000
 _SHAPE_PREFIX = "shape:"
-_BUCKET = ["scope", "block", "word"]
+_BLOCK = ["scope", "block"]
+_BUCKET = [*_BLOCK, "word"]
 
 
-def similarity_groups(items: DataFrame, threshold: Fraction) -> DataFrame:
+def similarity_groups(
+    items: DataFrame, words: Column, threshold: Fraction, direct_pair_limit: int = DIRECT_PAIR_LIMIT
+) -> DataFrame:
     """The ``component`` of each ``scope`` and ``id`` that is linked to another, at any depth.
 
-    ``items`` has ``scope``, ``block``, ``is_left``, a text ``id`` and distinct ``words``. A left
-    and a right item of one block are linked if their similarity reaches ``threshold``. An id may
-    stand in several blocks of its scope, and so chains them.
+    ``items`` has ``scope``, ``block``, ``is_left`` and a text ``id``, and ``words`` gives an item's
+    distinct words. A left and a right item of one block are linked if their similarity reaches
+    ``threshold``. An id may stand in several blocks of its scope, and so chains them.
 
-    Three steps keep this exact and close to linear. Items that no comparison could tell apart
-    share one shape. Shapes meet only in the buckets of their rarest words (prefix filtering:
-    Chaudhuri, Ganti and Kaushik, 2006). And within a bucket, shapes that a first pass has already
-    connected are not compared again, so a crowd of near copies costs no more than its size.
+    Blocks are counted first. Most have only one side and need no words at all. Those with a handful
+    of pairs are compared directly, and all larger ones go through an index of their words.
+    """
+    sizes = items.groupBy(*_BLOCK).agg(_pair_count().alias("pairs")).where("pairs > 0")
+    contested = materialize(
+        salted_join(items, sizes, _BLOCK).select(
+            *_BLOCK, "is_left", "id", "pairs", words.alias("words")
+        )
+    )
+    is_small = F.col("pairs") <= direct_pair_limit
+    edges = _direct_edges(contested.where(is_small), threshold)
+    large = contested.where(~is_small).drop("pairs")
+    if not large.isEmpty():
+        edges = edges.unionByName(_indexed_edges(large, threshold))
+    labelled = connected_components(edges).withColumnRenamed("node", "id")
+    return labelled.where(~F.col("id").startswith(_SHAPE_PREFIX))
+
+
+def _pair_count() -> Column:
+    return F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
+
+
+def _direct_edges(items: DataFrame, threshold: Fraction) -> DataFrame:
+    shape = F.struct(F.col("id").alias("key"), F.array_size("words").alias("size"), "words")
+    worded = items.where(F.array_size("words") > 0)
+    lefts = worded.where("is_left").select(*_BLOCK, shape.alias("shape"))
+    rights = worded.where("NOT is_left").select(*_BLOCK, shape.alias("other"))
+    return _links(lefts.join(rights, _BLOCK), threshold)
+
+
+def _indexed_edges(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges that connect exactly the items that all similar pairs would, in far fewer steps.
+
+    Items that no comparison could tell apart share one shape. Shapes meet only in the buckets of
+    their rarest words (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006). And within a bucket,
+    shapes that a first pass has already connected are not compared again, so a crowd of near
+    copies costs no more than its size.
     """
     members = materialize(_shapes(items, threshold))
     postings = materialize(_prefix_postings(members, threshold))
@@ -46,9 +83,7 @@ def similarity_groups(items: DataFrame, threshold: Fraction) -> DataFrame:
     links = materialize(links)
     linked = links.select(F.explode(F.array("src", "dst")).alias("dst")).distinct()
     memberships = members.select("scope", F.col("id").alias("src"), F.col("shape.key").alias("dst"))
-    edges = links.unionByName(salted_join(memberships, linked, ["dst"], "left_semi"))
-    labelled = connected_components(edges).withColumnRenamed("node", "id")
-    return labelled.where(~F.col("id").startswith(_SHAPE_PREFIX))
+    return links.unionByName(salted_join(memberships, linked, ["dst"], "left_semi"))
 
 
 def _shapes(items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,8 +91,7 @@ def _shapes(items: DataFrame, threshold: Fraction) -> DataFrame:
     words = items.select(
         "*", F.array_size("words").alias("size"), F.explode("words").alias("word")
     ).drop("words")
-    pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-    shared = words.groupBy(*_BUCKET).agg(pairs.alias("pairs")).where("pairs > 0")
+    shared = words.groupBy(*_BUCKET).agg(_pair_count().alias("pairs")).where("pairs > 0")
     rarest_first = F.sort_array(F.collect_list(F.struct("pairs", "word")))["word"]
     reduced = (
         salted_join(words, shared, _BUCKET)

@@ -110,7 +110,7 @@ class Table:
         else:
             has_changes = not changes.isEmpty()
         if has_changes:
-            self.replace_partitions(combine(held, changes).hint("rebalance", self.partition_by))
+            self.replace_partitions(combine(held, changes))
         return has_changes
 
     def compact(self) -> DataFrame:
