@@ -77,7 +77,7 @@ def _indexed_edges(items: DataFrame, threshold: Fraction) -> DataFrame:
     is_crowded = F.least("lefts", "rights") > 1
     if not buckets.where(is_crowded).isEmpty():
         links = materialize(links)
-        pairs = _unsettled_pairs(placed.where(is_crowded), connected_components(links))
+        pairs = _unsettled_pairs(placed.where(is_crowded), connected_components(links), threshold)
         links = links.unionByName(_links(pairs, threshold))
 
     links = materialize(links)
@@ -130,14 +130,19 @@ def _buckets(postings: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled_pairs(placed: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled_pairs(placed: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of each bucket, except those with both shapes in its largest component.
 
-    Large buckets are cut into tiles, so that their comparisons spread over tasks.
+    Large buckets are cut into tiles, so that their comparisons spread over tasks. Every word flips
+    one of 64 bits, and shapes differ in at least as many words as bits. That rules out most pairs
+    without reading their words (Sandes, Teodoro and Melo, "Bitmap Filter", 2017).
     """
+    bits = "aggregate(shape.words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word) & 63))"
     labelled = materialize(
         placed.drop("left_pivot", "right_pivot")
         .withColumn("node", F.col("shape.key"))
+        .withColumn("bits", F.expr(bits))
+        .withColumn("slack", _slack(F.col("shape"), threshold))
         .join(components, ["scope", "node"], "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
@@ -154,9 +159,11 @@ def _unsettled_pairs(placed: DataFrame, components: DataFrame) -> DataFrame:
         tiles = F.ceil(F.col(target_count) / _TILE_SIZE)
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
         own_tile = F.pmod(F.xxhash64("node"), tiles).alias("tile")
-        probing = shapes.where(probes).select(*_BUCKET, every_tile, "shape")
-        probed = shapes.where(targets).select(*_BUCKET, own_tile, F.col("shape").alias("other"))
-        return probing.join(probed, [*_BUCKET, "tile"])
+        probing = shapes.where(probes).select(*_BUCKET, every_tile, "shape", "bits", "slack")
+        probed = shapes.where(targets).select(*_BUCKET, own_tile, "shape", "bits", "slack")
+        others = probed.toDF(*_BUCKET, "tile", "other", "other_bits", "other_slack")
+        may_be_similar = "bit_count(bits ^ other_bits) <= slack + other_slack"
+        return probing.join(others, [*_BUCKET, "tile"]).where(may_be_similar)
 
     return union_shards(
         [
@@ -166,6 +173,13 @@ def _unsettled_pairs(placed: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _slack(shape: Column, threshold: Fraction) -> Column:
+    """Two similar shapes differ in no more of their words than their two slacks add up to."""
+    share = 2 * threshold / (1 + threshold)
+    must_match = F.floor(shape["size"] * share.numerator / share.denominator)
+    return F.array_size(shape["words"]) - must_match
+
+
 def _links(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges between the ``shape`` and ``other`` of each pair that is similar enough."""
     shape, other = F.col("shape"), F.col("other")
