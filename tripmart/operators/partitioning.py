@@ -45,6 +45,9 @@ def salted_join(
     partners = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
     copied = lookup.withColumn("_salt", every_salt).withColumnsRenamed(partners)
     matches = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in partners.items())
+    if how == "inner":
+        # The files of repetitive rows are small enough for Spark to broadcast the wrong side.
+        copied = copied.hint("merge")
     return salted.join(copied, matches, how).drop("_salt", *partners.values())
 
 
