@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -15,10 +16,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schemas
 from tripmart.sources.extract import SOURCE_TABLES
+from tripmart.sources.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -149,6 +152,19 @@ def land(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def stopped_before_writing(table: Table) -> Iterator[None]:
+    """Expect the block to reach a write to ``table``, and interrupt it there."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        for write in ("append", "replace"):
+            patch.setattr(table, write, stop)
+        yield
+
+
 def bag(df: DataFrame, *columns: str) -> Counter:
     """How often each row occurs; for a single column, each value."""
     rows = (df.select(*columns) if columns else df).collect()

@@ -16,6 +16,7 @@ from tests.support import (
     page_of,
     sample_rows,
     sql_result,
+    stopped_before_writing,
 )
 from tripmart.errors import LoadRefused
 from tripmart.jobs import advisories as jobs
@@ -104,16 +105,11 @@ def test_an_empty_scrape_closes_nothing(warehouse):
 
 
 @pytest.mark.parametrize("stopped_table", ["parsed_pages", "advisory_history", "advisory_checks"])
-def test_a_restart_between_tasks_counts_nothing_twice(warehouse, monkeypatch, stopped_table):
-    def stop(*_):
-        raise InterruptedError
-
+def test_a_restart_between_tasks_counts_nothing_twice(warehouse, stopped_table):
     pages = [page_of("2026-03-01", "a", "b")]
     run_daily(warehouse, pages)
     pages.append(page_of("2026-03-02", "a"))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        for write in ("append", "replace"):
-            patch.setattr(getattr(warehouse, stopped_table), write, stop)
+    with stopped_before_writing(getattr(warehouse, stopped_table)):
         run_daily(warehouse, pages)
     assert warehouse.advisory_ledger.read().count() == 1
 

@@ -3,7 +3,7 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, bag, frame, trip
+from tests.support import arrow_table, bag, frame, stopped_before_writing, trip
 from tripmart.errors import LoadRefused, TableMissing
 from tripmart.jobs import mart, trips
 from tripmart.operators import trips as cleaning
@@ -90,14 +90,15 @@ def test_staging_takes_only_the_listed_months(warehouse):
     assert not set(LINEAGE) & set(staged.columns)
 
 
-@pytest.mark.parametrize("stopped_after_raw", [False, True])
-def test_a_delivery_spares_other_months_and_equals_a_rebuild(spark, warehouse, stopped_after_raw):
+@pytest.mark.parametrize("stopped_table", [None, "clean_trips", "fact_trip", "dim_date"])
+def test_a_delivery_spares_other_months_and_equals_a_rebuild(spark, warehouse, stopped_table):
     early_june = trip("2026-06-02 08:00", source_month="2026-04")
     first = [trip(), trip("2026-04-02 08:00", source_month="2026-04"), early_june]
     second = [trip(), trip("2026-06-20 08:00", source_month="2026-06")]
     old_files = set(mart.apply_trip_delivery(warehouse, frame(spark, first, TRIPS)).inputFiles())
-    if stopped_after_raw:
-        merge(warehouse, second)
+    if stopped_table:
+        with stopped_before_writing(getattr(warehouse, stopped_table)):
+            mart.apply_trip_delivery(warehouse, frame(spark, second, TRIPS))
 
     refreshed = mart.apply_trip_delivery(warehouse, frame(spark, second, TRIPS))
 

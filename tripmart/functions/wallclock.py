@@ -25,7 +25,7 @@ def wall_time(moment: date) -> Column:
 def second_number(time: Column) -> Column:
     """Whole seconds since 1970, rounded down.
 
-    ``unix_timestamp`` is a plain division for this type, but it rounds toward 1970. Earlier times
+    ``unix_timestamp`` is a plain division for this type, but it cuts toward 1970. Earlier times
     take the much slower way of an interval from the year 1.
     """
     from_year_one = (time - wall_time(date.min)).cast("bigint")

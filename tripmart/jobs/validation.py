@@ -88,5 +88,7 @@ def publish_scorecard(warehouse: Warehouse, view: str = SCORECARD_VIEW) -> DataF
 
 def _publish(table: Table, results: DataFrame) -> DataFrame:
     stored = table.replace(worst_first(results))
-    log.info("%s: %s", table.name, status_totals(stored).first().asDict())
+    totals = status_totals(stored).first()
+    level = logging.WARNING if totals.fail_checks else logging.INFO
+    log.log(level, "%s: %s", table.name, totals.asDict())
     return stored

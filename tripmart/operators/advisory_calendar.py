@@ -87,10 +87,8 @@ def advisory_calendar(advisories: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def join_active_advisories(
-    pickups: DataFrame, zones: DataFrame, advisories: DataFrame, period: Period
-) -> DataFrame:
-    """Add the winning advisory to rows that have a ``pu_location_id`` and a ``pickup_moment``.
+def join_active_advisories(pickups: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Look up rows that have a ``pu_location_id`` and a ``pickup_moment`` in the calendar.
 
     ``advisory_id`` treats an advisory as over once its last day has begun; the ``whole_day_``
     columns keep it through that day. Rows with an unknown zone drop out, and none is repeated.
@@ -98,7 +96,6 @@ def join_active_advisories(
     located = join_pickup_zone(pickups, zones).withColumn(
         "borough_key", match_key("pickup_borough")
     )
-    calendar = as_lookup(advisory_calendar(advisories, period))
     whole_day = F.col("at_day_start")
     winner = F.when(F.col("at_midnight"), whole_day).otherwise(F.col("during_day"))
     return located.join(calendar, ["borough_key", "day"], "left").select(
@@ -116,7 +113,8 @@ def latest_advisory_per_trip(
 ) -> DataFrame:
     """One row per ride from a known zone, with its advisory under both readings of the last day."""
     rides = fact.select(*RIDE_KEY).distinct().select("*", *pickup_moment())
-    matched = join_active_advisories(rides, zones, advisories, period or pickup_period(fact))
+    calendar = as_lookup(advisory_calendar(advisories, period or pickup_period(fact)))
+    matched = join_active_advisories(rides, zones, calendar)
     return matched.select(*RIDE_KEY, "advisory_id", "advisory_type", "whole_day_advisory_id")
 
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.partitioning import as_lookup, salted_join, task_count
+from tripmart.operators.partitioning import as_lookup, salted_join
 from tripmart.operators.relational import sum_or_zero
 from tripmart.sources.scratch import materialize
 
@@ -36,7 +36,8 @@ def connected_components(
     sizes = edges.groupBy("scope").count()
     is_large = F.col("count") > edges_per_task
     total, large_scopes = sizes.agg(sum_or_zero("count"), F.count_if(is_large)).first()
-    tasks = max(task_count(edges.sparkSession), math.ceil(total / edges_per_task))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / edges_per_task))
     if not large_scopes:
         return _solve_in_tasks(edges, tasks)
 
@@ -48,10 +49,11 @@ def connected_components(
         renamed = salted_join(contracted, leaders.withColumnRenamed("node", end), ["scope", end])
         contracted = renamed.drop(end).withColumnRenamed("leader", end)
     merged = connected_components(contracted, edges_per_task, seed + 1)
-    followers = leaders.join(
-        materialize(merged.withColumnRenamed("node", "leader")), ["scope", "leader"], "left"
+    followers = salted_join(
+        leaders, merged.withColumnRenamed("node", "leader"), ["scope", "leader"], "left"
     ).select("scope", "node", F.coalesce("component", "leader").alias("component"))
-    return followers.unionByName(_solve_in_tasks(edges.join(large, "scope", "left_anti"), tasks))
+    small = _solve_in_tasks(edges.join(large, "scope", "left_anti"), tasks)
+    return materialize(followers.unionByName(small))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.keys import sighting_key
 from tripmart.functions.text import SPACE, is_street_segment, prose_dates, street_segment
 from tripmart.operators.html_outline import html_outline
-from tripmart.operators.partitioning import spread, task_count
+from tripmart.operators.partitioning import spread
 from tripmart.operators.relational import dedupe_by_key, holds
 from tripmart.schemas import ADVISORY_LOG
 
@@ -50,8 +50,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
     A page without elements keeps one row of nulls. Outlines are shuffled while each is still one
     row, and that one shuffle serves all later windows and groupings within a page.
     """
-    outlined = page_outlines(pages).repartition(task_count(pages.sparkSession), "page_id")
-    dated = _with_advisory_week(outlined)
+    dated = _with_advisory_week(page_outlines(pages).repartition("page_id"))
     unfolded = dated.select("*", F.posexplode_outer("outline").alias("position", "element"))
     return unfolded.select("*", "element.*").drop("outline", "element")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.relational import all_of
@@ -34,7 +34,7 @@ def salted_join(
     pass with a frequent-items sketch finds every key that would overfill a partition. Rows with
     such a key are salted by the partition they come from, and its lookup row is sent to each salt.
     """
-    salts = task_count(rows.sparkSession)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = f"xxhash64({', '.join(keys)})"
     hashes = rows.selectExpr(f"{key_hash} AS key_hash")
     hot = hashes.freqItems(["key_hash"], max(1 / salts, _LEAST_HOT_SHARE)).first()[0]
@@ -55,9 +55,3 @@ def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work. Inputs with enough splits are not moved."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle that feeds costly work and so must not be merged by byte size."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)

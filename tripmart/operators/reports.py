@@ -9,6 +9,7 @@ from tripmart.functions.conditions import weather_condition
 from tripmart.functions.exact import exact_mean, exact_ratio, exact_sum, hundredths
 from tripmart.functions.wallclock import is_weekend
 from tripmart.operators.advisory_calendar import (
+    advisory_calendar,
     distinct_rides,
     join_active_advisories,
     pickup_moment,
@@ -100,7 +101,8 @@ def advisory_impact(
     that starts its last day, unless ``whole_last_day`` is set.
     """
     days = subtotals(distinct_rides(fact), "pu_location_id", *pickup_moment())
-    matched = join_active_advisories(days, zones, advisories, period or pickup_period(fact))
+    calendar = advisory_calendar(advisories, period or pickup_period(fact))
+    matched = join_active_advisories(days, zones, calendar)
     advisory_type = F.col("whole_day_advisory_type" if whole_last_day else "advisory_type")
     return (
         matched.groupBy(

@@ -54,7 +54,7 @@ def _direct_edges(items: DataFrame, threshold: Fraction) -> DataFrame:
     shape = F.struct(F.col("id").alias("key"), F.array_size("words").alias("size"), "words")
     worded = items.where(F.array_size("words") > 0)
     lefts = worded.where("is_left").select(*_BLOCK, shape.alias("shape"))
-    rights = worded.where("NOT is_left").select(*_BLOCK, shape.alias("other"))
+    rights = worded.where("NOT is_left").select(*_BLOCK, shape.alias("other_shape"))
     return _links(lefts.join(rights, _BLOCK), threshold)
 
 
@@ -72,7 +72,7 @@ def _indexed_edges(items: DataFrame, threshold: Fraction) -> DataFrame:
     placed = salted_join(postings, buckets, _BUCKET)
 
     pivot = F.when(F.col("is_left"), F.col("right_pivot")).otherwise(F.col("left_pivot"))
-    links = _links(placed.withColumn("other", pivot), threshold)
+    links = _links(placed.withColumn("other_shape", pivot), threshold)
     # With a single shape on one side of a bucket, its pivots have covered every pair.
     is_crowded = F.least("lefts", "rights") > 1
     if not buckets.where(is_crowded).isEmpty():
@@ -154,16 +154,20 @@ def _unsettled_pairs(placed: DataFrame, components: DataFrame, threshold: Fracti
     )
     shapes = salted_join(labelled, materialize(largest), _BUCKET)
     is_left, is_outsider = F.col("is_left"), F.col("component") != F.col("largest")
+    tiled_bucket = [*_BUCKET, "tile"]
 
     def pair_up(probes: Column, targets: Column, target_count: str) -> DataFrame:
         tiles = F.ceil(F.col(target_count) / _TILE_SIZE)
         every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
         own_tile = F.pmod(F.xxhash64("node"), tiles).alias("tile")
-        probing = shapes.where(probes).select(*_BUCKET, every_tile, "shape", "bits", "slack")
-        probed = shapes.where(targets).select(*_BUCKET, own_tile, "shape", "bits", "slack")
-        others = probed.toDF(*_BUCKET, "tile", "other", "other_bits", "other_slack")
-        may_be_similar = "bit_count(bits ^ other_bits) <= slack + other_slack"
-        return probing.join(others, [*_BUCKET, "tile"]).where(may_be_similar)
+        compared = ["shape", "component", "bits", "slack"]
+        probing = shapes.where(probes).select(*_BUCKET, every_tile, *compared)
+        others = [F.col(name).alias(f"other_{name}") for name in compared]
+        return (
+            probing.join(shapes.where(targets).select(*_BUCKET, own_tile, *others), tiled_bucket)
+            .where("bit_count(bits ^ other_bits) <= slack + other_slack")
+            .where("component <> other_component")
+        )
 
     return union_shards(
         [
@@ -181,8 +185,8 @@ def _slack(shape: Column, threshold: Fraction) -> Column:
 
 
 def _links(pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges between the ``shape`` and ``other`` of each pair that is similar enough."""
-    shape, other = F.col("shape"), F.col("other")
+    """Edges between the ``shape`` and ``other_shape`` of each pair that is similar enough."""
+    shape, other = F.col("shape"), F.col("other_shape")
     overlap = F.array_size(F.array_intersect(shape["words"], other["words"]))
     needed = (shape["size"] + other["size"]) * threshold.numerator
     similar = pairs.where(overlap * (threshold.numerator + threshold.denominator) >= needed)

@@ -136,6 +136,6 @@ def severity() -> Column:
 
 
 def worst_first(results: DataFrame) -> DataFrame:
-    """Check results in one partition and in the order in which to read them."""
+    """The few rows of a suite's results in one partition, in the order in which to read them."""
     order = [severity(), "column_name", "data_quality_check", "check_id"]
-    return results.repartition(1).sortWithinPartitions(*order)
+    return results.coalesce(1).sortWithinPartitions(*order)

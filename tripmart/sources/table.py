@@ -68,6 +68,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self._finished_writes())
 
+    def has_write(self, token: str) -> bool:
+        return any(write.token == token for write in self._finished_writes())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         writes = self._finished_writes()
