@@ -59,7 +59,7 @@ def publish_scorecard(warehouse: Warehouse, view: str = SCORECARD_VIEW) -> DataF
     """Stack the four stored suites, and register a view that always shows their latest results.
 
     Spark resolves a SQL view afresh on every use. Each run of a suite leaves exactly one file, so
-    the view takes the last file of each table.
+    the last write that shows any rows is complete.
     """
     suites = {
         "Green Taxi": warehouse.trip_checks,
@@ -68,21 +68,17 @@ def publish_scorecard(warehouse: Warehouse, view: str = SCORECARD_VIEW) -> DataF
         "Traffic Advisory": warehouse.advisory_checks,
     }
     scorecard = combine_results({dataset: table.read() for dataset, table in suites.items()})
-    names = ",".join(table.name for table in suites.values())
-    datasets = ", ".join(f"'{table.name}', '{dataset}'" for dataset, table in suites.items())
-    warehouse.spark.sql(
+    latest_runs = (
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {view} AS
-        WITH runs AS (
-            SELECT *, _metadata.file_path AS file,
-                   map({datasets})[split_part(_metadata.file_path, '/', -3)] AS dataset
-            FROM parquet.`{files.literal(warehouse.root)}/{VALIDATION}/{{{names}}}/*/*.parquet`
-        )
         SELECT {", ".join(scorecard.columns)}
-        FROM (SELECT *, max(file) OVER (PARTITION BY dataset) AS latest FROM runs)
-        WHERE file = latest
+        FROM (SELECT *, '{dataset}' AS dataset, max(write) OVER () AS latest
+              FROM parquet.`{files.literal(table.path)}`)
+        WHERE write = latest
         """
+        for dataset, table in suites.items()
     )
+    query = "UNION ALL".join(latest_runs)
+    warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
     return scorecard
 
 

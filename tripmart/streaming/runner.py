@@ -43,6 +43,9 @@ def maintain(
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it stops once it has
     worked off the files that have landed.
     """
+    if output_mode != "append":
+        # Spark does not merge the partitions of a state, and each would write its own small files.
+        stream = stream.coalesce(warehouse.spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(write_batch)
