@@ -43,7 +43,7 @@ def profile_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         values = values.unionByName(no_rows, allowMissingColumns=True)
 
     def as_text(per_slot: Iterable[Column]) -> Column:
-        return F.coalesce(*(value.cast("string") for value in per_slot))
+        return F.coalesce(*map(_as_text, per_slot, slots))
 
     rows = F.col("rows")
     is_null = all_of(F.col(slot).isNull() for slot in slots.values())
@@ -64,6 +64,18 @@ def profile_table(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return described.drop("column_no")
 
 
+def _as_text(value: Column, data_type: str) -> Column:
+    """Java 17 prints a few doubles, such as 2e23, with more digits than identify them."""
+    text = value.cast("string")
+    if data_type != "double":
+        return text
+    formats = F.lit([f"%.{places}E" for places in range(1, 17)])
+    forms = F.transform(formats, lambda pattern: F.printf(pattern, value))
+    shortest = F.get(F.filter(forms, lambda form: form.cast("double") == value), 0)
+    with_bare_exponent = F.regexp_replace(shortest, r"E\+?(-?)0*", "E$1")
+    return F.when(text.contains("E"), with_bare_exponent).otherwise(text)
+
+
 def profile_tables(tables: Mapping[str, DataFrame], trips: DataFrame | None = None) -> DataFrame:
     """``profile_table`` for named tables and for each month of raw ``trips``, by ``table_name``."""
     profiles = {name: profile_table(df) for name, df in tables.items()}
