@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.relational import all_of
+from tripmart.operators.relational import all_of, spare_name
 from tripmart.sources.scratch import materialize
 
 BROADCAST_ROW_LIMIT = 500_000
 _LEAST_HOT_SHARE = 1e-4
+_LEAST_HOT_ROWS = 1_000
 
 
 def as_lookup(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -28,27 +30,45 @@ def as_lookup(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a ``lookup`` with one row per key onto skewed ``rows``. Null matches null.
+    """Join a ``lookup`` with few rows per key onto skewed ``rows``. Null matches null.
 
-    Adaptive execution judges skew by compressed bytes, and so overlooks a crowd of copies. Here one
-    pass with a frequent-items sketch finds every key that would overfill a partition. Rows with
-    such a key are salted by the partition they come from, and its lookup row is sent to each salt.
+    Adaptive execution judges skew by compressed bytes, and so overlooks a crowd of copies. Here the
+    rows of a key that would overfill a partition are salted by the partition they come from, and
+    its lookup rows are sent to each salt. Without such a key this is a plain join.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = rows.selectExpr(f"{key_hash} AS key_hash")
-    hot = hashes.freqItems(["key_hash"], max(1 / salts, _LEAST_HOT_SHARE)).first()[0]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
-
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    partners = {name: f"_lookup_{name}" for name in (*keys, "_salt")}
-    copied = lookup.withColumn("_salt", every_salt).withColumnsRenamed(partners)
+    salts = salts_of_hot_keys(rows, keys)
+    salt = spare_name(rows, "salt")
+    if salts:
+        by_hash = ", ".join(f"{key_hash}L, {count}" for key_hash, count in salts.items())
+        count = F.coalesce(F.try_element_at(F.expr(f"map({by_hash})"), F.xxhash64(*keys)), F.lit(1))
+        rows = rows.withColumn(salt, F.spark_partition_id() % count)
+        lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
+        keys = [*keys, salt]
+        if how == "inner":
+            # The files of repetitive rows are small enough for Spark to broadcast the wrong side.
+            lookup = lookup.hint("merge")
+    partners = {name: spare_name(rows, f"lookup_{name}") for name in keys}
     matches = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in partners.items())
-    if how == "inner":
-        # The files of repetitive rows are small enough for Spark to broadcast the wrong side.
-        copied = copied.hint("merge")
-    return salted.join(copied, matches, how).drop("_salt", *partners.values())
+    joined = rows.join(lookup.withColumnsRenamed(partners), matches, how)
+    return joined.drop(salt, *partners.values())
+
+
+def salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many partitions each key needs that overfills one, by the key's ``xxhash64``.
+
+    A frequent-items sketch names at most 10,000 candidates, and a second pass counts them. Keys
+    with equal hashes are merely salted alike.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    candidates = hashes.freqItems(["key_hash"], max(1 / partitions, _LEAST_HOT_SHARE)).first()[0]
+    if not candidates:
+        return {}
+    is_candidate = F.expr(f"key_hash IN ({', '.join(map(str, candidates))})")
+    counts = dict(hashes.groupBy(F.when(is_candidate, F.col("key_hash"))).count().collect())
+    full = max(sum(counts.values()) / partitions, _LEAST_HOT_ROWS)
+    counts.pop(None, None)
+    return {key_hash: math.ceil(n / full) for key_hash, n in counts.items() if n > full}
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -34,6 +34,15 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def spare_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``df`` has, in any case."""
+    taken = {name.lower() for name in df.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows, such as a job's summary, as a table that needs no Python worker to be read."""
     values = F.array(*(F.struct(*(F.lit(value) for value in row)) for row in rows))
