@@ -8,7 +8,7 @@ here runs as built-in Spark functions, and scoring needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,12 @@ from tripmart.sources.scratch import materialize
 
 BUCKETS = 1 << 15
 MAX_TRUSTED = 200_000
-MIN_LOG_RATIO = -0.2
+MIN_LOG_RATIO = -0.1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 _SYMBOLS = "[#*$%&|<>]"
-_CROWD_SHARE = 0.001
+_PSEUDO_COUNT = 8
+_MAX_CROWDS = 10_000
 _FULL_WEIGHT = 4096
 _POSITION_BITS = 32
 
@@ -36,7 +37,7 @@ def fit_log_ratios(
 
     The raw model counts every document. The target model counts those whose ``doc_id`` is in
     ``trusted_ids``; of more than ``max_trusted`` ids, that many are drawn by hash. Both get the
-    same add-one smoothing at the target's size, so a bucket with little evidence weighs little, and
+    same additive smoothing at the target's size, so a bucket with little evidence weighs little, and
     without any trusted text all ratios are zero.
     """
     ids = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -53,9 +54,10 @@ def fit_log_ratios(
             (F.sum("trusted_weight") / _FULL_WEIGHT).alias("target"),
         )
     )
-    scaled = attach_totals(counts, counts.agg(F.try_divide(F.sum("target"), F.sum("raw")).alias("k")))
-    log_ratio = F.log((F.col("target") + 1) / (F.col("raw") * F.col("k") + 1))
-    found = dict(scaled.select("bucket", F.round(log_ratio, 4)).collect())
+    scale = counts.agg(F.try_divide(F.sum("target"), F.sum("raw")).alias("scale"))
+    expected = F.col("raw") * F.col("scale")
+    log_ratio = F.log((F.col("target") + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
+    found = dict(attach_totals(counts, scale).select("bucket", F.round(log_ratio, 4)).collect())
     return [found.get(bucket, 0.0) for bucket in range(buckets)]
 
 
@@ -131,12 +133,13 @@ def _with_weights(docs: DataFrame) -> DataFrame:
 
     A crowd of copies would make its own text look like the raw corpus, and be rejected for that.
     Copies and most near copies share their least hash of three words. Documents that share it
-    weigh at most a thousandth of the corpus together, so there are at most 1,000 such crowds.
+    weigh no more than one document or a ten-thousandth of the corpus together, whichever is more.
+    Fewer than 10,000 crowds can exceed that, so their sizes are broadcast.
     """
     hashed = docs.select("doc_id", F.explode(F.array(_hashes(_words()))).alias("hashes"))
     triples = F.transform("hashes", lambda _, i: _triple_hash(F.col("hashes"), i))
     marked = hashed.withColumn("crowd", F.array_min(triples))
-    limit = max(1, int(docs.count() * _CROWD_SHARE))
+    limit = max(1, docs.count() // _MAX_CROWDS)
     crowds = materialize(marked.groupBy("crowd").count().where(F.col("count") > limit))
     weight = F.ceil(_FULL_WEIGHT * limit / F.coalesce("count", F.lit(limit)))
     return marked.join(F.broadcast(crowds), "crowd", "left").withColumn("weight", weight)
@@ -145,7 +148,7 @@ def _with_weights(docs: DataFrame) -> DataFrame:
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """Sort the runs of three by hash, then compare the words of those that share a hash."""
 
-    def with_equal_neighbour(values: Column, key) -> Column:
+    def with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
         def is_repeated(ordered: Column, value: Column, i: Column) -> Column:
             before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
             return (key(value) == before) | (key(value) == after)
