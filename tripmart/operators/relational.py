@@ -60,14 +60,17 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_shards(df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def dedupe_by_key(
+    df: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
     """Keep the first row of each key under ``order``.
 
     Spark applies this limit within each input partition before it shuffles, so a hot key sends
     only one row per partition.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    place = spare_name(df, "place")
+    numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 def missing_keys(upstream: DataFrame, downstream: DataFrame, key: str) -> DataFrame:
