@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.arrays import constants
 from tripmart.llm.corpus import join_findings, join_lookup, per_text, row_key
 from tripmart.operators.components import connected_components
 from tripmart.operators.partitioning import as_lookup
@@ -143,15 +144,10 @@ def _deal_into_cells(prints: DataFrame, ways: int, cell_limit: int) -> DataFrame
     """
     crowded, masks, settled = prints.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while masks:
-        wider = pa.table(
-            {"mask": masks, "wider": [_widen(mask, ways) for mask in masks]},
-            pa.schema({"mask": pa.int64(), "wider": pa.list_(pa.int64())}),
-        )
-        cells = (
-            crowded.join(F.broadcast(prints.sparkSession.createDataFrame(wider)), "mask")
-            .select("fingerprint", F.explode("wider").alias("mask"))
-            .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+        widened = F.array(*(constants(_widen(mask, ways), "bigint") for mask in masks))
+        wider = F.map_from_arrays(constants(masks, "bigint"), widened)[F.col("mask")]
+        dealt = crowded.select("fingerprint", F.explode(wider).alias("mask"))
+        cells = dealt.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         large = as_lookup(cells.groupBy("mask", "bits").count().where(F.col("count") > cell_limit))
         masks = large.agg(F.collect_set("mask")).first()[0]
         settled.append(cells.join(large, ["mask", "bits"], "left_anti"))
