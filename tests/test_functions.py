@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import pytest
 from hypothesis import example, given, settings
@@ -48,6 +49,27 @@ def test_an_absurd_amount_shows_in_the_result_instead_of_failing(spark, absurd):
     assert tuple(found) == pytest.approx((2 * absurd, absurd))
 
 
+@pytest.mark.parametrize("huge", [1e15, 1e300])
+def test_cents_survive_beside_huge_amounts_in_any_order(spark, huge):
+    orders = enumerate(permutations([huge, 10.01, -huge]))
+    rows = [{"order": number, "x": x} for number, values in orders for x in values]
+    groups = frame(spark, rows, {"order": "int", "x": "double"}).coalesce(1).groupBy("order")
+    found = groups.agg(exact.exact_sum("x"), exact.exact_mean("x")).collect()
+    assert {row[1:] for row in found} == {(10.01, 3.34)}
+
+
+def test_a_ratio_just_under_a_half_rounds_down(spark):
+    def ratio(dividend):
+        return exact.exact_ratio(dividend, F.lit(2 * 10**12), places=0)
+
+    assert evaluate(spark, ratio, [10**12 - 1, 10**12, -(10**12)], "bigint") == [0, 1, -1]
+
+
+def test_a_weighted_mean_counts_readings_of_any_size(spark):
+    rows = frame(spark, [{"x": x} for x in (10.0, 1e10, None)], {"x": "double"})
+    assert rows.agg(exact.weighted_mean(F.col("x"), F.lit(3), 1)).first()[0] == 5_000_000_005.0
+
+
 def test_percentages_round_halves_up_and_are_null_without_rows(spark):
     shares = evaluate(spark, lambda whole: exact.percentage(F.lit(1), whole), [800, 3, 0], "bigint")
     assert shares == [0.13, 33.33, None]

@@ -1,15 +1,22 @@
 """Rounding, sums and means that give the same cents on any partitioning.
 
-Adding fractions depends on their order. Amounts are therefore added as whole hundredths and divided
-only once per group. Doubles hold those exactly up to a total of 90 trillion, cost far less than
-wide decimals, and do not overflow on an absurd value as integers would.
+Adding doubles depends on their order. Amounts are therefore added as whole hundredths in a wide
+decimal, and divided only once per group. A value that no decimal can hold, such as infinity, is
+added up apart, so that it neither vanishes nor stops the job.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WHOLE = "decimal(38,0)"
+# Below this, a double times 100 is close enough to its hundredths to need no decimal conversion.
+_PLAIN_AMOUNT = 1e13
+_DECIMAL_AMOUNT = 1e21
+
 
 def round2(column: str) -> Column:
     """Round a double to two places as it is written in decimal, halves away from zero.
@@ -18,30 +25,50 @@ def round2(column: str) -> Column:
     Adding zero turns a negative zero into a plain one, as ``round`` does.
     """
     value = f"`{column}`"
-    rounded = f"if(rint({value} * 100) / 100 = {value}, {value} + 0D, round({value}, 2))"
-    # Spark evaluates a repeated expression once, in a method of its own. Without that, a row of
-    # eleven roundings becomes one method that the JVM takes many seconds to compile.
-    return F.expr(f"least({rounded}, {rounded})")
+    return F.expr(f"if(rint({value} * 100) / 100 = {value}, {value} + 0D, round({value}, 2))")
 
 
-def hundredths(value: Column | str) -> Column:
-    """A two-place value as a whole number of hundredths."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.rint(value.cast("double") * 100)
+class Tally(NamedTuple):
+    """Two-place values added up: their ``hundredths``, the ``rest`` too large, and how ``many``."""
 
+    hundredths: Column
+    rest: Column
+    many: Column
 
-def exact_ratio(dividend: Column, divisor: Column, places: int = 2) -> Column:
-    """The ratio of two whole numbers, halves rounded away from zero; null if the divisor is zero.
+    @classmethod
+    def of(cls, value: Column | str) -> Tally:
+        """The aggregates that tally a value. Nulls are skipped."""
+        value = (F.col(value) if isinstance(value, str) else value).cast("double")
+        hundredths = F.when(F.abs(value) < _PLAIN_AMOUNT, F.rint(value * 100).cast("bigint")).when(
+            F.abs(value) < _DECIMAL_AMOUNT, (value.cast("decimal(25,2)") * 100).cast(_WHOLE)
+        )
+        rest = F.when(F.abs(value) >= _DECIMAL_AMOUNT, value)
+        return cls(F.sum(hundredths), F.sum(rest), F.count(value))
 
-    Numbers too large for a decimal, or not finite, are divided as they are.
-    """
-    in_decimal = F.try_divide(*(side.try_cast("decimal(19,0)") for side in (dividend, divisor)))
-    return F.coalesce(F.round(in_decimal, places).cast("double"), F.try_divide(dividend, divisor))
+    def total(self) -> Column:
+        """The sum, null without values."""
+        held = (self.hundredths / 100).cast("double")
+        return F.coalesce(held + F.coalesce(self.rest, F.lit(0)), self.rest)
 
+    def mean(self) -> Column:
+        """The two-place mean, null without values."""
+        exact = exact_ratio(self.hundredths, self.many, places=0) / 100
+        return F.when(self.rest != 0, self.total() / self.many).otherwise(exact)
 
-def mean_of_hundredths(total: Column, count: Column) -> Column:
-    """The two-place mean of ``count`` values that add up to ``total`` hundredths."""
-    return exact_ratio(total, count, places=0) / 100
+    def per(self, other: Tally) -> Column:
+        """The two-place ratio of two sums; null if the second is zero."""
+        rough = F.round(F.try_divide(self.total(), other.total()), 2)
+        exact = exact_ratio(self.hundredths, other.hundredths)
+        return F.when((self.rest != 0) | (other.rest != 0), rough).otherwise(exact)
+
+
+def exact_ratio(dividend: Column, divisor: Column, places: int = 2) -> Column:
+    """The ratio of two whole numbers, halves rounded away from zero; null if the divisor is zero."""
+    # Cut off after one more place, a quotient rounds as the exact one does.
+    shift = 10 ** (places + 1)
+    scaled = dividend.cast(_WHOLE) * shift
+    cut_off = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
+    return F.round(cut_off / shift, places).cast("double")
 
 
 def percentage(part: Column, whole: Column) -> Column:
@@ -51,12 +78,22 @@ def percentage(part: Column, whole: Column) -> Column:
 
 def exact_sum(value: Column | str) -> Column:
     """Aggregate: the sum of two-place values, null without any."""
-    return F.sum(hundredths(value)) / 100
+    return Tally.of(value).total()
 
 
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the two-place mean of two-place values, null without any."""
-    return mean_of_hundredths(F.sum(hundredths(value)), F.count(hundredths(value)))
+    return Tally.of(value).mean()
+
+
+def weighted_mean(value: Column, weight: Column, places: int) -> Column:
+    """Aggregate: the rounded mean of doubles, each counting a whole ``weight`` of times."""
+    in_decimal = value.try_cast("decimal(22,12)")
+    held = F.sum(in_decimal * weight.cast("decimal(15,0)"))
+    rest = F.sum(F.when(in_decimal.isNull(), value * weight))
+    count = F.sum(F.when(value.isNotNull(), weight))
+    rough = F.round((rest + F.coalesce(held, F.lit(0))) / count, places)
+    return F.coalesce(rough, F.round(held / count, places).cast("double"))
 
 
 def correlation(x: str, y: str) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.exact import correlation, exact_mean, exact_sum, hundredths
+from tripmart.functions.exact import correlation, exact_mean, exact_sum
 from tripmart.functions.text import match_key
 from tripmart.functions.wallclock import hour_from_number, hour_number, is_weekend
 from tripmart.operators.advisory_calendar import active_advisory_counts, pickup_period
 from tripmart.operators.mart import join_pickup_zone
 from tripmart.operators.relational import any_of, sum_or_zero
-from tripmart.operators.subtotals import subtotals, trip_count
+from tripmart.operators.subtotals import subtotals, tally, trip_count
 from tripmart.operators.weather import hourly_conditions
 from tripmart.periods import Period
 from tripmart.schemas import PICKUP
@@ -44,7 +44,7 @@ def advisory_volume_correlation(
         .groupBy(F.col("pickup_borough").alias("borough"), "day")
         .agg(
             trip_count().alias("pickups"),
-            (F.sum("trip_duration_min_sum") / trip_count()).alias("duration"),
+            (tally("trip_duration_min").hundredths.cast("double") / trip_count()).alias("duration"),
         )
         .withColumn("borough_key", match_key("borough"))
     )
@@ -89,7 +89,7 @@ def daily_change(before: DataFrame, after: DataFrame) -> DataFrame:
     def daily(fact: DataFrame, state: str) -> DataFrame:
         return fact.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
             F.count("*").alias(f"trips_{state}"),
-            (sum_or_zero(hundredths("total_amount")) / 100).alias(f"revenue_{state}"),
+            exact_sum("total_amount").alias(f"revenue_{state}"),
         )
 
     both = daily(after, "after").join(daily(before, "before"), "pickup_date", "left").fillna(0)

@@ -9,10 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.exact import mean_of_hundredths
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.operators.relational import holds, named, sum_or_zero
-from tripmart.operators.subtotals import subtotals
+from tripmart.operators.subtotals import subtotals, tally
 
 # A tenth of the one percent of rank that estimates may be off by, as merging sketches loses some.
 SKETCH_ACCURACY = 1000
@@ -87,19 +86,14 @@ def outlier_cap_options(clean: DataFrame) -> DataFrame:
     }
 
     def option(cap: str) -> Column:
-        def kept(part: str) -> Column:
-            return F.sum(F.when(~F.col(cap), F.col(part)))
-
-        def kept_mean(measure: str) -> Column:
-            return mean_of_hundredths(kept(f"{measure}_sum"), kept(f"{measure}_count"))
-
+        kept = ~F.col(cap)
         return F.struct(
             F.lit(cap).alias("cap_name"),
             sum_or_zero(F.when(F.col(cap), F.col("trips"))).alias("trips_removed"),
-            F.coalesce(kept("trips"), F.lit(0)).alias("trips_kept"),
-            kept_mean("trip_distance").alias("avg_distance_miles"),
-            kept_mean("trip_duration_min").alias("avg_duration_minutes"),
-            (kept("total_amount_sum") / 100).alias("total_revenue"),
+            sum_or_zero(F.when(kept, F.col("trips"))).alias("trips_kept"),
+            tally("trip_distance", kept).mean().alias("avg_distance_miles"),
+            tally("trip_duration_min", kept).mean().alias("avg_duration_minutes"),
+            tally("total_amount", kept).total().alias("total_revenue"),
         )
 
     groups = subtotals(clean, *named(exceeds))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.conditions import weather_condition
-from tripmart.functions.exact import exact_mean, exact_ratio, exact_sum, hundredths
+from tripmart.functions.exact import Tally, exact_mean, weighted_mean
 from tripmart.functions.wallclock import is_weekend
 from tripmart.operators.advisory_calendar import (
     advisory_calendar,
@@ -71,15 +71,13 @@ def weather_impact(fact: DataFrame, weather: DataFrame) -> DataFrame:
     A trip counts once for each reading of its hour and drops out if there is none; the mart
     checks show how far that moves the total. Temperature is weighted by trips.
     """
-    degrees = F.col("temperature_2m").try_cast("decimal(22,12)")
-    degree_trips = F.sum(degrees * F.col("trips").cast("decimal(15,0)"))
-    trips_with_degrees = F.sum(F.when(degrees.isNotNull(), F.col("trips")))
+    degrees = weighted_mean(F.col("temperature_2m"), F.col("trips"), places=1)
     condition = weather_condition(F.col("snowfall"), F.col("precipitation"))
     return (
         join_on_hour(subtotals(fact, "pickup_date_hour_key"), weather)
         .groupBy(condition.alias("weather_condition"))
         .agg(
-            F.round(degree_trips / trips_with_degrees, 1).cast("double").alias("avg_temperature_c"),
+            degrees.alias("avg_temperature_c"),
             trip_count().alias("total_trips"),
             mean("trip_distance").alias("avg_distance_miles"),
             mean("trip_duration_min").alias("avg_duration_minutes"),
@@ -119,15 +117,15 @@ def advisory_impact(
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """The headline figures in one row, even without trips."""
-    revenue, miles = F.sum(hundredths("total_amount")), F.sum(hundredths("trip_distance"))
+    revenue, miles = Tally.of("total_amount"), Tally.of("trip_distance")
     return fact.agg(
         F.count("*").alias("total_trips"),
         F.sum("passenger_count").alias("total_passengers"),
-        exact_sum("total_amount").alias("total_revenue_usd"),
+        revenue.total().alias("total_revenue_usd"),
         exact_mean("fare_amount").alias("avg_fare_usd"),
-        exact_mean("trip_distance").alias("avg_distance_miles"),
+        miles.mean().alias("avg_distance_miles"),
         exact_mean("trip_duration_min").alias("avg_duration_minutes"),
-        exact_ratio(revenue, miles).alias("revenue_per_mile"),
+        revenue.per(miles).alias("revenue_per_mile"),
     )
 
 

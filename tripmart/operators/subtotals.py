@@ -10,31 +10,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.exact import hundredths, mean_of_hundredths
+from tripmart.functions.exact import Tally
 
 _MEASURES = ("trip_distance", "trip_duration_min", "fare_amount", "total_amount")
 
 
 def subtotals(trips: DataFrame, *keys: Column | str) -> DataFrame:
     """One row per key, for ``trip_count``, ``total`` and ``mean`` to aggregate further."""
-    present = trips.columns
-    parts = [F.count("*").alias("trips")]
-    for name in _MEASURES:
-        if name in present:
-            value = hundredths(name)
-            parts += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]
-    return trips.groupBy(*keys).agg(*parts)
+    parts = [
+        aggregate.alias(f"{name}_{part}")
+        for name in _MEASURES
+        if name in trips.columns
+        for part, aggregate in Tally.of(name)._asdict().items()
+    ]
+    return trips.groupBy(*keys).agg(F.count("*").alias("trips"), *parts)
 
 
 def trip_count() -> Column:
     return F.sum("trips")
 
 
+def tally(measure: str, only: Column | bool = True) -> Tally:
+    """The aggregates that add up a measure's subtotals, or ``only`` some of them."""
+    return Tally(*(F.sum(F.when(F.lit(only), F.col(f"{measure}_{part}"))) for part in Tally._fields))
+
+
 def total(measure: str) -> Column:
     """The exact sum of a measure, null without values."""
-    return F.sum(f"{measure}_sum") / 100
+    return tally(measure).total()
 
 
 def mean(measure: str) -> Column:
     """The exact mean of a measure to two places, null without values."""
-    return mean_of_hundredths(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
+    return tally(measure).mean()
