@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.relational import all_of, spare_name
@@ -14,6 +15,7 @@ from tripmart.sources.scratch import materialize
 BROADCAST_ROW_LIMIT = 500_000
 _LEAST_HOT_SHARE = 1e-4
 _LEAST_HOT_ROWS = 1_000
+_BLOOM_WORDS = 1 << 22
 
 
 def as_lookup(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -27,6 +29,25 @@ def as_lookup(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= row_limit else stored
 
 
+def bloom_prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Drop most ``rows`` whose keys are not ``wanted``, without moving them. None that is goes.
+
+    Each wanted key sets four bits in one word of a Bloom filter, which is broadcast as a table of
+    at most four million words. Past some 30 million keys it lets more and more rows through.
+    """
+    key_hash = F.xxhash64(*keys)
+    place = F.pmod(F.shiftright(key_hash, 24), F.lit(_BLOOM_WORDS))
+    numbers = (F.shiftright(key_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+    mask = reduce(
+        lambda so_far, bit: so_far.bitwiseOR(bit),
+        (F.call_function("shiftleft", F.lit(1).cast("bigint"), number) for number in numbers),
+    )
+    word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    words = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    may_match = (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

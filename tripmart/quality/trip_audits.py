@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.exact import correlation
 from tripmart.operators.mart import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS
+from tripmart.operators.partitioning import bloom_prefilter
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.operators.relational import sum_or_zero
 from tripmart.operators.trips import rejection_reasons, trip_seconds
@@ -94,12 +95,13 @@ def null_patterns_by_vendor(trips: DataFrame) -> DataFrame:
 def match_refunds(trips: DataFrame) -> DataFrame:
     """For each trip with a negative fare, how many of its refunds have a charge to reverse.
 
-    Refunds and charges are counted side by side, never paired, so copies cost nothing.
+    Refunds and charges are counted side by side, never paired, so copies cost nothing. Few trips
+    have a refund, and a Bloom filter of those keeps the others out of the shuffle.
     """
     fare = F.col("fare_amount")
     ride = [name for name in TRIP_KEY if name != "fare_amount"]
     return (
-        trips.where(fare != 0)
+        bloom_prefilter(trips.where(fare != 0), trips.where(fare < 0), [*ride, F.abs(fare)])
         .groupBy(*ride, F.abs(fare).alias("fare_size"))
         .agg(F.count_if(fare < 0).alias("refunds"), F.count_if(fare > 0).alias("charges"))
         .where(F.col("refunds") > 0)
