@@ -189,12 +189,12 @@ def assert_ranks_solve_the_walk(spark, data_dir):
     assert [row.trips_in for row in ranks] == counts.sum(axis=0).tolist()
 
 
-def test_page_rank_over_many_blocks_meets_its_tolerance(spark):
+def test_page_rank_with_dead_ends_meets_its_tolerance(spark):
     rng = random.Random(4)
     flows = Counter((rng.randrange(40), rng.choice([0, rng.randrange(50)])) for _ in range(600))
     rows = [(*pair, weight) for pair, weight in flows.items()]
     edges = spark.createDataFrame(rows, "src bigint, dst bigint, weight bigint")
-    found = keyed(page_rank(edges, tolerance=1e-5, edges_per_block=80), "node", "score")
+    found = keyed(page_rank(edges, tolerance=1e-5), "node", "score")
     nodes, _, scores = solve_walk(flows)
     assert np.abs([found[node] for node in nodes] - scores).sum() < 1e-5
 

@@ -69,11 +69,20 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _solve_in_tasks(edges: DataFrame, tasks: int) -> DataFrame:
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
+    def solve_finished_scopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Edges arrive sorted by scope, so a task holds one batch and one unfinished scope."""
+        held = []
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([*held, batch])
+            may_go_on = pc.is_in(table["scope"], batch["scope"][-1:])
+            yield from solve(table.filter(pc.invert(may_go_on)))
+            held = table.filter(may_go_on).to_batches()
+        if held:
+            yield from solve(pa.Table.from_batches(held))
+
+    def solve(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not table.num_rows:
             return
-        table = pa.Table.from_batches(held)
         scopes = pa.chunked_array(table["scope"].chunks * 2)
         nodes = pa.chunked_array(table["src"].chunks + table["dst"].chunks)
         # Numbering nodes in sorted order gives a retried task the same labels.
@@ -93,4 +102,5 @@ def _solve_in_tasks(edges: DataFrame, tasks: int) -> DataFrame:
         yield from pa.table(labelled, names=["scope", "node", "component"]).to_batches()
 
     schema = edges.selectExpr("scope", "src AS node", "dst AS component").schema
-    return edges.repartition(tasks, "scope").mapInArrow(solve, schema)
+    by_scope = edges.repartition(tasks, "scope").sortWithinPartitions("scope")
+    return by_scope.mapInArrow(solve_finished_scopes, schema)

@@ -1,92 +1,75 @@
-"""Weighted PageRank by block iteration."""
+"""Weighted PageRank as an iteration of joins and sums."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.relational import attach_totals
 from tripmart.sources.scratch import materialize
 
-# About 100 MB of numbers in a task.
-EDGES_PER_BLOCK = 3_000_000
+_STEPS_PER_CHECKPOINT = 12
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``score``, ``weight_out`` and ``weight_in`` of each ``node`` of a graph.
 
-    ``edges`` has one row per ``src`` and ``dst`` with a positive ``weight``. A walk jumps evenly
-    to any node with probability ``1 - damping``, and always from a dead end. The errors of all
-    scores add up to no more than ``tolerance``.
+    ``edges`` has one row per non-null ``src`` and ``dst`` with a positive ``weight``. A walk jumps
+    evenly to any node with probability ``1 - damping``, and always from a dead end. The errors of
+    all scores add up to no more than ``tolerance``.
 
-    Scores are proportional to the visits that solve ``visits = 1 + what the edges carry in``. A
-    shuffle for every step of that iteration would cost far more than the step. So nodes are hashed
-    into blocks, and in each pass a task settles one block completely, with the inflow from other
-    blocks held fixed. A graph that fills only one block needs a single pass.
+    Scores are proportional to the visits that solve ``visits = 1 + what the edges carry in``. Each
+    step is one join and one sum. Every few steps the visits are stored and tested.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
     edges = materialize(edges)
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
     nodes = materialize(
         edges.selectExpr("src AS node", "weight AS weight_out", "0 AS weight_in")
         .union(edges.selectExpr("dst", "0", "weight"))
         .groupBy("node")
         .agg(F.sum("weight_out").alias("weight_out"), F.sum("weight_in").alias("weight_in"))
     )
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
-
-    share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
-    moves = edges.join(nodes, F.col("src") == F.col("node")).select("src", "dst", share)
-    is_inner = block("src") == block("dst")
-    jumps = nodes.selectExpr("NULL AS src", "node AS dst", "1D AS share")
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 10, damping))
-
-    def settle(inflow: DataFrame) -> DataFrame:
-        terms = moves.where(is_inner).union(inflow).withColumn("block", block("dst"))
-        return materialize(_settle_blocks(terms, steps))
-
-    visits = settle(jumps)
-    while blocks > 1:
-        # At the fixed point exactly one visit per node ends in a jump. Rescaling to that removes
-        # the slowest error, which is in the total.
-        ending = F.col("visits") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-        scale = visits.join(nodes, "node").agg(F.count("*") / F.sum(ending)).first()[0]
-        before = visits.select("node", (F.col("visits") * scale).alias("before"))
-        crossing = moves.where(~is_inner).join(before, F.col("src") == F.col("node"))
-        inflow = jumps.union(crossing.selectExpr("NULL", "dst", "share * before"))
-        visits = settle(inflow.groupBy("src", "dst").sum("share"))
-        change = F.sum(F.abs(F.col("visits") - F.col("before"))) / F.sum("visits")
-        if visits.join(before, "node").agg(change).first()[0] <= tolerance * (1 - damping) / 4:
+    size = max(1, nodes.count())
+    moves = materialize(_moves(edges, nodes, size))
+    jumps = nodes.select("node", F.lit(1.0).alias("visits"))
+
+    def step(visits: DataFrame) -> DataFrame:
+        carried = moves.join(visits, F.col("src").eqNullSafe(F.col("node")))
+        inflow = jumps.union(carried.select("dst", damping * F.col("share") * F.col("visits")))
+        return inflow.groupBy("node").agg(F.sum("visits").alias("visits"))
+
+    # Every step keeps the total and shrinks the error by the damping, so the change that some steps
+    # make bounds the error they leave. Leaving out the hub and normalising can quadruple it.
+    shrinkage = damping**_STEPS_PER_CHECKPOINT
+    settled = tolerance / 4 * size / (1 - damping) * (1 - shrinkage) / shrinkage
+    visits = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
+    for _ in range(math.ceil(math.log(tolerance / 8, shrinkage))):
+        before = visits
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            visits = step(visits)
+        visits = materialize(visits)
+        if _distance(before, visits) <= settled:
             break
 
-    totalled = attach_totals(nodes.join(visits, "node"), visits.agg(F.sum("visits").alias("total")))
+    scored = nodes.join(visits, "node")
+    totalled = attach_totals(scored, scored.agg(F.sum("visits").alias("total")))
     return totalled.selectExpr("node", "visits / total AS score", "weight_out", "weight_in")
 
 
-def _settle_blocks(terms: DataFrame, steps: int) -> DataFrame:
-    """Iterate within each block. A term without a ``src`` is the constant inflow to its node."""
+def _moves(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Each edge's ``share`` of its source. Dead ends lead to a hub, the null node, and it to all."""
+    along_edges = edges.join(nodes, F.col("src") == F.col("node"))
+    return (
+        along_edges.selectExpr("src", "dst", "weight / weight_out AS share")
+        .union(nodes.where("weight_out = 0").selectExpr("node", "NULL", "1D"))
+        .union(nodes.select(F.lit(None), "node", F.lit(1 / size)))
+    )
 
-    def settle(block: pa.Table) -> pa.Table:
-        inflow = block.filter(block["src"].is_null()).sort_by("dst")
-        inner = block.drop_null()
-        nodes, constant = inflow["dst"].to_numpy(), inflow["share"].to_numpy()
-        src, dst = (np.searchsorted(nodes, inner[end].to_numpy()) for end in ("src", "dst"))
-        share, visits = inner["share"].to_numpy(), constant
-        for _ in range(steps):
-            visits = constant + np.bincount(dst, share * visits[src], len(nodes))
-        return pa.table({"node": inflow["dst"], "visits": visits})
 
-    schema = terms.selectExpr("dst AS node", "share AS visits").schema
-    return terms.groupBy("block").applyInArrow(settle, schema)
+def _distance(before: DataFrame, after: DataFrame) -> float:
+    signed = after.union(before.select("node", -F.col("visits")))
+    changes = signed.groupBy("node").agg(F.abs(F.sum("visits")).alias("change"))
+    return changes.agg(F.sum("change")).first()[0] or 0.0
