@@ -176,3 +176,16 @@ def test_raw_log_matches_brute_force(spark, pages, pages_dir, plan):
     assert set(columns) <= set(ADVISORY_LOG)
     expected = Counter(tuple(row[name] for name in columns) for row in brute_force.raw_log(pages))
     assert bag(log) == expected
+
+
+def test_only_real_script_and_style_tags_hide_their_content(spark):
+    section = '<h2 id="q">Queens</h2><h3>Elm Street</h3>'
+    html = f"{section}<style-guide></style-guide><p>a</p><STYLE x><p>hidden</p></style><p>b</p>"
+    entries = extraction.extract_advisory_entries(frame(spark, [page(html)], ADVISORY_PAGES))
+    assert bag(entries, "advisory_text") == {"a": 1, "b": 1}
+
+
+def test_unclosed_and_stray_tags_cost_linear_time(spark):
+    html = '<h2 id="q">Queens</h2><h3>Elm Street</h3><p>a</p>' + "<b>" * 200_000 + "</i>" * 200_000
+    entries = extraction.extract_advisory_entries(frame(spark, [page(html)], ADVISORY_PAGES))
+    assert bag(entries, "advisory_text") == {"a": 1}

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+"""
 # Splitting on markup is several times faster than the standard library's event parser.
 _MARKUP = re.compile(
     rf"""<(?:
-        (?:script\b.*?(?:</script\s*>|\Z) | style\b.*?(?:</style\s*>|\Z))
+        (?:script(?=[\s/>]).*?(?:</script\s*>|\Z) | style(?=[\s/>]).*?(?:</style\s*>|\Z))
         | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) (?:>|\Z)
         | !--.*?(?:-->|\Z)
         | [!?/][^>]*+(?:>|\Z)
@@ -56,14 +57,15 @@ def _id_in(attributes: str) -> str | None:
 def _outline(html: str) -> list[dict]:
     """Unclosed elements end with their parent, and end tags that close nothing are ignored."""
     elements, texts, open_tags = [], [], [_OpenTag("", 0, None)]
-    open_names = [""]
+    open_counts = defaultdict(int)
 
     def close_through(name: str) -> None:
         while True:
             closed = open_tags.pop()
             if closed.element:
                 closed.element["text"] = " ".join(texts[closed.first_text :])
-            if open_names.pop() == name:
+            open_counts[closed.name] -= 1
+            if closed.name == name:
                 return
 
     def open_tag(name: str, attributes: str) -> None:
@@ -79,7 +81,7 @@ def _outline(html: str) -> list[dict]:
         elif name in ("ul", "ol") and parent.child_section is not None:
             opened.list_section = parent.child_section
         open_tags.append(opened)
-        open_names.append(name)
+        open_counts[name] += 1
 
     parts = _MARKUP.split(html)
     for tag, attributes, text in zip(parts[1::3], parts[2::3], parts[3::3]):
@@ -88,7 +90,7 @@ def _outline(html: str) -> list[dict]:
                 open_tag(tag, attributes)
                 if attributes and (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
                     close_through(tag)
-            elif tag[1:] in open_names:
+            elif open_counts[tag[1:]]:
                 close_through(tag[1:])
         if text := (unescape(text) if "&" in text else text).strip():
             texts.append(text)
