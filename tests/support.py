@@ -160,7 +160,7 @@ def stopped_before_writing(table: Table) -> Iterator[None]:
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        for write in ("append", "replace"):
+        for write in ("append", "replace", "replace_partitions"):
             patch.setattr(table, write, stop)
         yield
 

@@ -1,6 +1,9 @@
 import random
-from collections import Counter
-from datetime import date
+import shutil
+from collections import Counter, defaultdict
+from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -23,7 +26,10 @@ from tripmart.jobs import advisories as jobs
 from tripmart.operators.history import fold_history, history_as_of
 from tripmart.plans import advisories as plans
 from tripmart.plans.catalog import plan_sql
-from tripmart.schemas import ADVISORY_ENTRIES, ADVISORY_HISTORY, ADVISORY_PAGES
+from tripmart.quality.advisory_checks import snapshot_audit
+from tripmart.schemas import ADVISORY_ENTRIES, ADVISORY_PAGES
+from tripmart.sources.pages import scan_landed_pages
+from tripmart.sources.warehouse import Warehouse
 
 
 def update(warehouse, entries):
@@ -57,19 +63,98 @@ def test_advisories_are_closed_reopened_and_never_counted_twice(warehouse):
 
 
 @pytest.mark.parametrize("in_date_order", [True, False])
-def test_any_way_of_arriving_gives_the_history_of_the_whole_log(spark, warehouse, in_date_order):
+def test_any_way_of_arriving_gives_the_history_of_the_whole_log(warehouse, in_date_order):
     rng = random.Random(8)
     ends = [None, None, "2026-04-01", "2026-05-01"]
     log = [
-        entry(f"2026-03-0{rng.randint(1, 6)}", text, date_last_mentioned=rng.choice(ends))
-        for text in rng.choices("abcdefghijkl", k=60)
+        entry(
+            f"2026-0{rng.randint(3, 4)}-0{rng.randint(1, 2)}",
+            rng.choice("abcdefg"),
+            entry_id=entry_id,
+            entry_type=rng.choice(["event", "construction"]),
+            date_last_mentioned=rng.choice(ends),
+        )
+        for entry_id in rng.sample(range(60), 60)
     ]
     if in_date_order:
         log.sort(key=lambda row: row["scrape_date"])
-    for arrived in (7, 15, 16, 30, len(log)):
-        history = update(warehouse, log[:arrived])
-    whole = fold_history(frame(spark, log, ADVISORY_ENTRIES), "entry_id")
-    assert bag(history, *ADVISORY_HISTORY) == bag(whole)
+    for arrived in (7, 22, 30, 52, len(log)):
+        history = update(warehouse, log[:arrived]).selectExpr("*", "string(effective_to) AS ends")
+        found = keyed(history, "advisory_text", "entry_type", "ends", "times_seen", "is_current")
+        assert found == fold_by_hand(log[:arrived])
+
+
+def fold_by_hand(log):
+    sightings = defaultdict(dict)
+    for row in sorted(log, key=lambda row: (row["scrape_date"], row["entry_id"])):
+        sightings[row["advisory_text"]].setdefault(row["scrape_date"], row)
+    newest, history = max(row["scrape_date"] for row in log), {}
+    for text, by_date in sightings.items():
+        rows = list(by_date.values())
+        ends = [None, *filter(None, (row["date_last_mentioned"] for row in rows))]
+        history[text] = (rows[0]["entry_type"], ends[-1], len(rows), newest in by_date)
+    return history
+
+
+def test_texts_that_collide_under_a_fast_hash_stay_apart(spark):
+    # Made up for the test so that their XXH64 values are equal under every seed.
+    texts = [
+        "x" * 26 + "qLP4zkV3" + "x" * 24 + "xtKAz3L1" + "x" * 24,
+        "x" * 26 + "AHnfoZL3" + "x" * 24 + "IEfo0unj" + "x" * 24,
+    ]
+    rows = [entry("2026-03-01", text, section_id="s", location_name="L") for text in texts]
+    log = frame(spark, rows, ADVISORY_ENTRIES)
+    assert fold_history(log, "entry_id").count() == snapshot_audit(log).first().distinct_keys == 2
+
+
+def test_a_run_stamps_what_it_closes_and_spares_the_other_months(spark, warehouse):
+    log = [entry("2026-01-05", "gone"), entry("2026-02-05", "closing")]
+    old_files = {path for path in update(warehouse, log).inputFiles() if "=2026-01-01" in path}
+    later = Warehouse(spark, warehouse.root, datetime(2026, 7, 1))
+    log.append(entry("2026-03-05", "new"))
+    history = update(later, log)
+    stamps = {"gone": warehouse.now(), "closing": later.now(), "new": later.now()}
+    assert keyed(history, "advisory_text", "ingested_at") == stamps
+    assert old_files and old_files < set(history.inputFiles())
+    refolded = update(later, [*log, entry("2026-01-06", "late")])
+    assert keyed(refolded, "advisory_text", "ingested_at") == stamps | {"late": later.now()}
+
+
+def test_an_idle_run_writes_no_history_but_reports_its_damage(warehouse):
+    pages, table = [page_of("2026-03-01", "a")], warehouse.advisory_history
+    assert bag(run_daily(warehouse, pages), "rows_total", "fail_checks") == {(1, 1): 1}
+    (stored,) = (Path(urlparse(name).path) for name in table.read().inputFiles())
+    shutil.copy(stored, stored.with_name("doubled.parquet"))
+    damaged = set(table.read().inputFiles())
+    assert bag(run_daily(warehouse, pages), "rows_total", "fail_checks") == {(2, 2): 1}
+    assert set(table.read().inputFiles()) == damaged
+    pages += [page_of("2026-03-02", "a"), page_of("2026-03-03", "a")]
+    assert bag(run_daily(warehouse, pages), "rows_total", "fail_checks") == {(2, 2): 3}
+
+
+def test_a_page_that_is_saved_again_adds_its_new_entries(spark, warehouse, tmp_path):
+    (tmp_path / "pages").mkdir()
+    for texts in (["a"], ["a", "b"]):
+        (tmp_path / "pages/2026-03-01.html").write_text(page_of("2026-03-01", *texts)["html"])
+        ledger = jobs.run_daily_job(warehouse, scan_landed_pages(spark, str(tmp_path / "pages")))
+        assert bag(ledger, "rows_inserted", "rows_total") == {(len(texts), len(texts)): 1}
+
+
+def test_later_scrapes_of_loaded_dates_reopen_and_close(spark, tmp_path):
+    def evening(day, *texts):
+        return page_of(day, *texts, scraped_at_iso=f"{day}T20:00:00")
+
+    pages = [
+        *(page_of("2026-03-01", "a", "b"), evening("2026-03-01", "a", "c")),
+        *(page("", "2026-03-02"), evening("2026-03-02", "a")),
+        *(page_of("2026-03-03", "a"), evening("2026-03-03", "b")),
+    ]
+    found = plans.advisory_rescrape_job(spark, land(tmp_path, advisory_pages=pages))
+    assert set(bag(found, *found.columns[3:])) == {
+        (3, True, 2, True, None),
+        (2, True, 1, False, None),
+        (1, False, 0, False, "2026-03-02T20:00:00"),
+    }
 
 
 def test_the_only_scrape_makes_every_advisory_new(spark, tmp_path):

@@ -53,6 +53,7 @@ def test_delivered_files_become_reports_from_the_command_line(spark, warehouse,
     trips = arrow_table([trip(), trip(total_amount=2.5)], TRIP_FILE)
     pq.write_table(trips, tmp_path / "green_tripdata_2026-03.parquet")
     deliver("weather/march.json", weather_body(["2026-03-10T08:00"], snowfall=[1]))
+    deliver("weather/north.json", weather_body(["2026-03-10T08:00"], latitude=40.9))
     deliver("zones/zones.csv", "LocationID,Borough,Zone,service_zone\n1,queens,a,b\n2,bronx,c,d")
     notice = "<h2 id=q>Queens</h2>\n<h3>Elm</h3>\n<p>March 1, 2026 to March 20, 2026</p>"
     deliver("pages/north/notices_2026-03-01.html", notice)

@@ -44,10 +44,10 @@ def test_an_upsert_is_a_dictionary_update(pairs):
     assert bag(merged) == Counter((held | delivered).items())
 
 
-def test_rows_after_the_high_water_mark(pairs):
-    delivered = pairs([(1, 0), (5, 0), (6, 0)])
-    assert bag(incremental.rows_after_high_water(pairs([(5, 0)]), delivered, "key")) == {(6, 0): 1}
-    assert bag(incremental.rows_after_high_water(pairs([]), delivered, "key")) == bag(delivered)
+def test_each_run_gets_the_high_water_mark_of_the_earlier_ones(pairs):
+    offers = pairs([(1, 5), (1, 2), (2, None), (3, 4), (4, 9), (5, 1)])
+    marks = incremental.high_water_marks(offers, "key", "value")
+    assert set(bag(marks)) == {(1, None), (2, 5), (3, 5), (4, 5), (5, 9)}
 
 
 def test_comparing_tables_gives_both_bag_differences(pairs):
@@ -89,7 +89,7 @@ def test_the_latest_snapshot_has_both_keys(spark):
     log = frame(spark, [entry("2026-03-01", "a"), entry("2026-03-02", "a")], ADVISORY_ENTRIES)
     keyed_log = history.with_advisory_keys(log)
     assert (len(bag(keyed_log, "closure_bk")), len(bag(keyed_log, "advisory_sk"))) == (1, 2)
-    assert bag(history.latest_snapshot(log), "scrape_date") == {"2026-03-02": 1}
+    assert bag(history.scrape_of(log, history.newest_scrape(log)), "scrape_date") == {"2026-03-02": 1}
 
 
 @pytest.mark.parametrize(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from tripmart.operators import reports
-from tripmart.operators.partitioning import as_lookup, salted_join
+from tripmart.operators.partitioning import as_lookup, bloom_prefilter, salted_join, salts_of_hot_keys
 from tripmart.operators.relational import dedupe_by_key
 from tripmart.operators.trips import stage_trips_strict
 from tripmart.periods import STUDY_PERIOD
@@ -115,8 +115,8 @@ def test_a_salted_join_spreads_hot_keys_and_changes_no_row(spark, how):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS key"
-    rows = session.range(3000, numPartitions=8).selectExpr(key)
-    lookup = session.range(0, 3000, 2).selectExpr("nullif(id, 0) AS key", "id AS value")
+    rows = session.range(30_000, numPartitions=8).selectExpr(key)
+    lookup = session.range(0, 30_000, 2).selectExpr("nullif(id, 0) AS key", "id AS value")
 
     joined = salted_join(rows, lookup, ["key"], how)
 
@@ -124,3 +124,28 @@ def test_a_salted_join_spreads_hot_keys_and_changes_no_row(spark, how):
     assert bag(joined) == bag(plain)
     sizes = bag(joined.select(F.spark_partition_id()))
     assert max(sizes.values()) < sizes.total() / 3
+
+
+def test_only_keys_that_overfill_a_partition_are_salted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8000")
+    unique = session.range(300_000, numPartitions=2)
+    assert salts_of_hot_keys(unique, ["id"]) == {}
+    skewed = unique.selectExpr("if(id % 3 = 0, 0, id) AS id")
+    assert list(salts_of_hot_keys(skewed, ["id"]).values()) == [100]
+
+
+def test_a_bloom_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 100 = 0")
+    kept = set(bag(bloom_prefilter(rows, wanted, ["key"])))
+    assert set(bag(wanted)) <= kept and len(kept) < 2_020
+
+
+def test_texts_and_unrefunded_charges_are_filtered_before_any_shuffle(spark, explain, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for rows in (Inputs(session, small_dir).advisory_history, auditing.match_refunds(session, small_dir)):
+        tree = explain(rows).split("\n\n")[0]
+        filtered_side = tree.split("BroadcastHashJoin LeftSemi")[1].split("Scan")[0]
+        assert "Exchange" not in filtered_side

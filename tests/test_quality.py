@@ -4,6 +4,7 @@ from tests.support import bag, entry, frame, keyed, land, reading, trip, zone
 from tripmart import schemas
 from tripmart.jobs import validation
 from tripmart.operators.history import fold_history
+from tripmart.operators.mart import Star
 from tripmart.operators.relational import literal_rows
 from tripmart.operators.trips import cast_trips, stage_trips_strict, with_trip_duration
 from tripmart.operators.zones import clean_zones
@@ -12,6 +13,7 @@ from tripmart.plans import checking
 from tripmart.quality import dashboards
 from tripmart.quality.advisory_checks import check_advisories
 from tripmart.quality.checks import Policy, grade_checks
+from tripmart.quality.mart_checks import check_mart
 from tripmart.quality.trip_checks import check_trips
 from tripmart.quality.weather_checks import check_weather
 from tripmart.quality.zone_checks import check_zones
@@ -134,3 +136,66 @@ def test_staging_offenders_are_stored_per_test(spark, warehouse):
     assert bag(outcomes, "status") == {"PASS": 6, "WARN": 1, "ERROR": 1}
     offenders = bag(warehouse.staging_offenders.read(), "column_name", "vendorid")
     assert offenders == {("vendorid", 6): 1, ("total_amount", 6): 1}
+
+
+def test_every_trip_check_has_a_row_that_fails_it(spark):
+    ordinary = [trip(seconds=100 + n) for n in range(40)]
+    at_the_limits = [trip(seconds=10_800, pulocationid=263, ratecodeid=99, vendorid=7)]
+    faulty = [
+        trip(None),
+        trip(seconds=None),
+        *(trip(**{name: None}) for name in ("pulocationid", "dolocationid", "total_amount")),
+        trip(ehail_fee=None),
+        trip(vendorid=6, ratecodeid=None),
+        trip(pulocationid=264, dolocationid=0, ratecodeid=7, payment_type=0, trip_type=3),
+        trip("2026-02-28 23:59", -5, passenger_count=0),
+        trip(seconds=0),
+        trip(seconds=0, trip_distance=0.0),
+        trip(seconds=10_801, trip_distance=100.01),
+        trip(fare_amount=-0.01, total_amount=-0.01, tip_amount=-0.01),
+        ordinary[0],
+    ]
+    rows = frame(spark, ordinary + at_the_limits + faulty, schemas.TRIPS)
+    found = failures(check_trips(with_trip_duration(cast_trips(rows)), STUDY_PERIOD))
+    assert found == {f"T{n}": 1 for n in range(1, 27)} | {"T25": 2}
+
+
+def test_every_weather_check_has_a_row_that_fails_it(spark):
+    changes = [
+        *({name: None} for name in (*schemas.WEATHER_MEASURES, "timezone", "observation_time")),
+        {"elevation": 9000.1, "latitude": 40.39, "longitude": None},
+        {"precipitation": -1.0, "rain": -1.0, "snowfall": -1.0, "temperature_2m": 60.1},
+        {"timezone": "UTC", "weather_code": 4, "wind_speed_10m": 500.1},
+        {"elevation": 9000.0, "latitude": 40.4, "temperature_2m": 60.0, "wind_speed_10m": 500.0},
+    ]
+    rows = [reading(f"2026-03-01 {hour:02d}:00") | change for hour, change in enumerate(changes)]
+    rows += [reading("2026-06-01 00:00"), reading("2026-06-01 00:01"), *[reading()] * 3]
+    found = failures(check_weather(frame(spark, rows, schemas.WEATHER), STUDY_CLOSE))
+    assert found == {f"H{n}": 1 for n in range(1, 21)}
+
+
+def test_every_zone_check_has_a_row_that_fails_it(spark):
+    rows = [
+        zone(None),
+        zone(266, "Atlantis", zone="Zone 4", service_zone="Purple Zone"),
+        zone(2, None, zone=None, service_zone=None),
+        zone(3, "Unknown", zone="N/A", service_zone="N/A"),
+        zone(4),
+        zone(265, None, zone=None, service_zone=None),
+    ]
+    raw = frame(spark, rows, schemas.ZONES)
+    assert failures(check_zones(raw, clean_zones(raw))) == {f"Z{n}": 1 for n in range(1, 14)}
+
+
+def test_every_mart_check_has_a_row_that_fails_it(spark):
+    def twice(key):
+        return literal_rows(spark, [(1,), (1,)], {key: "bigint"})
+
+    keys = dict.fromkeys(["pu_location_id", "do_location_id", "pickup_date_hour_key"], "bigint")
+    fact = literal_rows(spark, [(1, 1, 1), (2, None, 2)], keys)
+    star = Star(fact, *map(twice, ["location_id", "date_hour_key", "date_hour_key", "advisory_id"]))
+    reports = {
+        f"report_{n}": literal_rows(spark, [(1 + n % 2 * 2,)], {"total_trips": "bigint"})
+        for n in range(6)
+    }
+    assert failures(check_mart(star, reports)) == {f"M{n}": 1 for n in range(1, 15)}

@@ -1,6 +1,7 @@
 """Streams give the same tables however their rows are ordered, batched, stopped and resumed."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -113,3 +114,16 @@ def test_a_running_stream_takes_files_as_they_land(spark, warehouse, tmp_path):
             land(tmp_path / "landing", green_trips=[trip()])
     finally:
         live.query.stop()
+
+
+def test_many_batches_leave_few_folders_and_spare_untouched_days(spark, warehouse, tmp_path, capsys):
+    land(tmp_path / "landing", green_trips=[trip("2026-03-01 08:00")])
+    for _ in range(8):
+        folder = land(tmp_path / "landing", green_trips=[trip()])
+    live = hourly_demand(warehouse, stream_source(spark, folder, "green_trips", files_per_batch=1))
+    assert bag(live.result(), "total_trips") == {1: 1, 8: 1}
+    assert len(list(Path(live.table.path).iterdir())) <= 3
+    assert len(list(Path(live.table.path).glob("*/day=2026-03-01"))) == 1
+    live.query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Coalesce" not in plan

@@ -38,14 +38,17 @@ def test_appends_add_up_until_a_replace(table, rows):
     table.replace(earlier.where("n = 2"))
     assert bag(table.read()) == {("b", 2): 1}
     assert bag(earlier) == {("01", 1): 2, ("b", 2): 1}
-    assert len(table.superseded_folders()) == 2
 
 
-def test_compacting_keeps_the_rows_in_fewer_files(table, rows):
-    for n in range(3):
-        table.append(rows(("a", n)))
-    compacted = table.compact()
-    assert bag(table.read(), "n") == {0: 1, 1: 1, 2: 1} and len(compacted.inputFiles()) == 1
+def test_only_own_and_wholly_superseded_folders_are_discarded(spark, tmp_path, rows):
+    Table(spark, str(tmp_path), SCHEMA, "part").replace(rows(("old", 0)))
+    table = Table(spark, str(tmp_path), SCHEMA, "part")
+    table.replace(rows(("a", 1)))
+    for changed in ([("a", 2), ("b", 2)], [("a", 3)], [("a", 4)]):
+        table.replace_partitions(rows(*changed))
+    table.discard_own_superseded()
+    assert sorted(int(path.name[6:15]) for path in tmp_path.iterdir()) == [1, 2, 3, 5]
+    assert set(bag(table.read())) == {("a", 4), ("b", 2)}
 
 
 def test_replacing_with_no_rows_leaves_an_empty_table(table, rows):

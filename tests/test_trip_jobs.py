@@ -3,12 +3,14 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, bag, frame, stopped_before_writing, trip
+from tests.support import arrow_table, bag, frame, land, stopped_before_writing, trip
 from tripmart.errors import LoadRefused, TableMissing
-from tripmart.jobs import mart, trips
+from tripmart.jobs import end_to_end, mart, trips
 from tripmart.operators import trips as cleaning
 from tripmart.operators.mart import fact_trip
 from tripmart.periods import STUDY_PERIOD
+from tripmart.plans import cleaning as cleaning_plans
+from tripmart.plans import marts, reporting
 from tripmart.schemas import LINEAGE, TRIP_FILE, TRIPS
 from tripmart.sources.trip_files import MonthlyFiles, scan_monthly_tables
 
@@ -117,3 +119,45 @@ def test_monthly_catalog_tables_are_found_by_name(spark):
     for name in ("green_03_2026", "green_04_2026", "green_backup"):
         frame(session, [trip()], TRIP_FILE).createOrReplaceTempView(name)
     assert bag(scan_monthly_tables(session), "source_month") == {"2026-03": 1, "2026-04": 1}
+
+
+@pytest.fixture
+def two_deliveries(tmp_path):
+    """The second delivery adds June, which also admits a trip that April has held all along."""
+    first = [trip(), trip(seconds=5), trip("2026-06-02 08:00", source_month="2026-04")]
+    second = [trip(), trip("2026-06-20 08:00", source_month="2026-06")]
+    return land(tmp_path / "sources", green_trips=first, trip_redelivery=second)
+
+
+def test_single_layers_build_on_the_stored_layer_below(spark, warehouse, two_deliveries):
+    marts.refresh_mart_after_redelivery(spark, two_deliveries, warehouse.root)
+    lineage = bag(warehouse.raw_trips.read(), *LINEAGE)
+    no_sources = "no such folder"
+    assert cleaning_plans.clean_trips(spark, no_sources, warehouse.root).count() == 4
+    assert bag(warehouse.clean_trips.read(), *LINEAGE) == lineage
+    assert cleaning_plans.stage_trips_strict(spark, no_sources, warehouse.root).count() == 2
+    assert marts.build_fact_trip(spark, no_sources, warehouse.root).count() == 3
+    assert reporting.kpi_summary(spark, no_sources, warehouse.root).first().total_trips == 3
+
+    warehouse.fact_trip.replace(warehouse.fact_trip.read().limit(1))
+    marts.refresh_mart_after_redelivery(spark, two_deliveries, warehouse.root)
+    assert warehouse.fact_trip.read().count() == 3
+
+
+def test_catalog_layers_pick_up_a_new_month_and_keep_its_lineage(spark, warehouse, two_deliveries):
+    listed = marts.trip_layers_from_catalog(spark, two_deliveries, warehouse.root, "monthly")
+    june, july = "20260601_000000", "20260701_000000"
+    assert set(bag(listed, "run_no", "table_name", "batch_id", "row_count")) == {
+        *((run, "green_03_2026", june, 2) for run in (1, 2)),
+        *((run, "green_04_2026", june, 1) for run in (1, 2)),
+        (1, "green_taxi", june, 2),
+        (1, "fact_trip", None, 1),
+        (2, "green_06_2026", july, 1),
+        (2, "green_taxi", june, 3),
+        (2, "green_taxi", july, 1),
+        (2, "fact_trip", None, 3),
+    }
+    clean = bag(warehouse.clean_trips.read())
+    spark.range(1).write.saveAsTable("monthly.green_03_2026_backup")
+    end_to_end.build_trips_from_catalog(warehouse, "monthly")
+    assert bag(warehouse.clean_trips.read()) == clean

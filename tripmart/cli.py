@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.errors import LoadRefused, TableMissing
 from tripmart.jobs import advisories, end_to_end, trips, weather, zones
 from tripmart.operators.relational import literal_rows
+from tripmart.operators.weather import Place
 from tripmart.periods import STUDY_PERIOD, Period
 from tripmart.plans.catalog import all_plans
 from tripmart.session import start_session
@@ -55,6 +56,13 @@ def build_warehouse(
     return end_to_end.build_from_raw(Warehouse(spark, warehouse_dir, now), period)
 
 
+def build_from_catalog(
+    spark: SparkSession, warehouse_dir: str, database: str | None = None
+) -> DataFrame:
+    """Build the clean trips and the facts from the catalog tables named green_MM_YYYY."""
+    return end_to_end.build_trips_from_catalog(Warehouse(spark, warehouse_dir), database)
+
+
 def sql(spark: SparkSession, warehouse_dir: str, query: str) -> DataFrame:
     """Run Spark SQL on a warehouse, whose tables are named like mart_fact_trip."""
     Warehouse(spark, warehouse_dir).register_views()
@@ -66,6 +74,10 @@ def _period(text: str) -> Period:
     return Period(start, end)
 
 
+def _place(text: str) -> Place:
+    return Place(*map(float, text.split(",")))
+
+
 # How to read a parameter of each annotated type, and how the help shows it.
 _ARGUMENT_TYPES = {
     "str": {"type": str},
@@ -74,6 +86,7 @@ _ARGUMENT_TYPES = {
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     "Period": {"type": _period, "metavar": "START..END"},
+    "Place": {"type": _place, "metavar": "LATITUDE,LONGITUDE"},
     "Collection[str]": {"nargs": "+"},
 }
 
@@ -93,7 +106,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 def build_parser() -> argparse.ArgumentParser:
     """One command per function above and per plan, with an argument for each parameter."""
     loaders = (load_trip_files, load_weather_files, load_zone_folder, load_page_files)
-    jobs = {job.__name__: job for job in (*loaders, build_warehouse, sql)} | all_plans()
+    builders = (build_warehouse, build_from_catalog)
+    jobs = {job.__name__: job for job in (*loaders, *builders, sql)} | all_plans()
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in jobs.items():

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 KEY_SEPARATOR = "|"
 NO_LABEL = "~"
 
-FINGERPRINT = ("fingerprint_high", "fingerprint_low")
-
 
 def identity_columns() -> list[Column]:
     """What makes two entries the same advisory."""
@@ -23,15 +21,6 @@ def closure_key() -> Column:
     return _digest(*identity_columns())
 
 
-def closure_fingerprint() -> dict[str, Column]:
-    """Two 64-bit hashes of the text behind ``closure_key``, for work that only tells keys apart.
-
-    They take a third of the time to compute and a quarter of the bytes to shuffle.
-    """
-    text = F.concat_ws(KEY_SEPARATOR, *identity_columns())
-    return {name: F.xxhash64(F.lit(name), text) for name in FINGERPRINT}
-
-
 def sighting_key() -> Column:
     """Identifies an advisory on one scrape date."""
     return _digest(F.col("scrape_date"), *identity_columns())

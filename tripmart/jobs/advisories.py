@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from tripmart.jobs.validation import validate_advisories
 from tripmart.operators.extraction import log_entries, page_yields, parse_pages
 from tripmart.operators.history import (
     fold_history,
+    fold_since,
     history_summary,
+    keep_earlier_stamps,
     merge_sightings,
-    newest_scrape,
+    with_first_month,
 )
 from tripmart.operators.incremental import merge_new_by_key
-from tripmart.operators.relational import guard_load
-from tripmart.quality.advisory_ledger import advisory_ledger
+from tripmart.operators.relational import guard_load, union_shards
+from tripmart.quality import advisory_ledger as ledger
 from tripmart.sources.scratch import staged
 from tripmart.sources.warehouse import ADVISORY_SOURCE, Warehouse
 
@@ -50,73 +53,119 @@ def update_history(
 ) -> DataFrame:
     """Bring the stored history up to the state of an insert-only log, in one atomic write.
 
-    Normally only the scrapes that the history lacks are read and merged. If an older scrape has
+    Normally only the scrapes that the history lacks are read, and only the months of the history
+    that they change are rewritten; if it lacks none, nothing is written. If an older scrape has
     arrived late, the whole log is folded again, so that it counts in its proper place.
     """
     table = warehouse.advisory_history
-    rows_on = dict(raw_log.groupBy(F.col("scrape_date").cast("date")).count().collect())
+    rows_on = _rows_per_date(raw_log)
     if not rows_on:
         raise LoadRefused("the raw advisory log is empty")
     newest = max(rows_on)
-
-    def folded(scrapes: DataFrame) -> DataFrame:
-        return warehouse.stamp(fold_history(scrapes, row_id, newest), ADVISORY_SOURCE)
-
-    resume_on = table.exists() and not from_scratch and _first_unmerged_day(table.read(), rows_on)
-    if resume_on:
-        recent = raw_log.where(F.col("scrape_date") >= resume_on.isoformat())
-        history = merge_sightings(table.read(), folded(recent), newest)
+    state = f"{newest}_{sum(rows_on.values()) - rows_on[newest]}_{rows_on[newest]}"
+    held_state = "" if from_scratch else table.token().rpartition("_")[0]
+    if state == held_state:
+        return table.read()
+
+    def for_storage(history: DataFrame) -> DataFrame:
+        return with_first_month(warehouse.stamp(history, ADVISORY_SOURCE))
+
+    token = f"{state}_{uuid4().hex[:8]}"
+    if resume_on := _first_unmerged_day(held_state, rows_on):
+        held = table.read()
+        recent = for_storage(fold_since(raw_log, row_id, resume_on, held))
+        changing = held.where(F.col("first_month").isin(_months_that_change(held, recent)))
+        table.replace_partitions(merge_sightings(changing, recent, newest, warehouse.now()), token)
     else:
-        history = folded(raw_log)
-
-    progress = {
-        "earlier_log_rows": F.lit(sum(rows_on.values()) - rows_on[newest]),
-        "newest_log_rows": F.lit(rows_on[newest]),
-    }
-    stored = table.replace(history.withColumns(progress))
+        history = for_storage(fold_history(raw_log, row_id, newest))
+        table.replace(keep_earlier_stamps(table.read(), history) if held_state else history, token)
+    stored = table.read()
     log.info("advisory history through %s: %s", newest, history_summary(stored).first().asDict())
     return stored
 
 
-def _first_unmerged_day(history: DataFrame, rows_on: dict[date, int]) -> date | None:
+def _rows_per_date(rows: DataFrame) -> dict[date, int]:
+    return dict(rows.groupBy(F.col("scrape_date").cast("date")).count().collect())
+
+
+def _first_unmerged_day(held_state: str, rows_on: dict[date, int]) -> date | None:
     """Where merging can resume, from the log sizes that the history noted; ``None`` if nowhere."""
-    noted = ("last_seen_scrape", "earlier_log_rows", "newest_log_rows")
-    through, earlier_rows, newest_rows = history.agg(*map(F.max, noted)).first()
+    if not held_state:
+        return None
+    noted_day, earlier_rows, newest_rows = held_state.split("_")
+    through = date.fromisoformat(noted_day)
     if through not in rows_on:
         return None
-    if earlier_rows != sum(rows for day, rows in rows_on.items() if day < through):
+    if int(earlier_rows) != sum(rows for day, rows in rows_on.items() if day < through):
         return None
-    return through + timedelta(days=1) if newest_rows == rows_on[through] else through
+    return through + timedelta(days=1) if int(newest_rows) == rows_on[through] else through
 
 
-def run_daily_job(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Run raw, clean and validation for the scrape dates with unread pages; return the ledger.
+def _months_that_change(held: DataFrame, recent: DataFrame) -> list[date]:
+    """The months with an advisory that is current, seen again, or new."""
+    seen_again = held.join(recent, "closure_bk", "left_semi")
+    months = (rows.select("first_month") for rows in (held.where("is_current"), seen_again, recent))
+    return [month for (month,) in union_shards(months).distinct().collect()]
+
+
+def load_and_check(warehouse: Warehouse, pages: DataFrame) -> dict[date, int]:
+    """Run raw, clean and validation for the scrape dates with unread pages.
 
     Each task finds its own backlog from the stored tables, so after a stop between two tasks the
-    job is just run again. An error in one task stops those after it.
+    job is just run again. An error in one task stops those after it. Returns the log's rows by date.
     """
     unread = pages.select("page_id", "scrape_date")
     if warehouse.parsed_pages.exists():
         unread = merge_new_by_key(warehouse.parsed_pages.read(), unread, "page_id")
     backlog = [day for (day,) in unread.select("scrape_date").distinct().collect()]
-    raw_log = load_pages(warehouse, pages.where(F.col("scrape_date").isin(backlog)))
+    if backlog or not warehouse.parsed_pages.exists():
+        load_pages(warehouse, pages.where(F.col("scrape_date").isin(backlog)))
 
-    if newest := newest_scrape(raw_log):
+    raw_log = warehouse.advisory_log.read()
+    if rows_on := _rows_per_date(raw_log):
         history = update_history(warehouse, raw_log, "advisory_sk")
-        validate_advisories(warehouse, raw_log, history, today=newest)
-    ledger = advisory_ledger(raw_log, warehouse.parsed_pages.read())
-    return warehouse.advisory_ledger.replace(ledger)
+        validate_advisories(warehouse, raw_log, history, today=max(rows_on))
+    return rows_on
+
+
+def run_daily_job(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Run ``load_and_check``, and bring the ledger up to date from its first outdated row.
+
+    The newest date's row is read from the stored tables on every run. The log is read again only
+    if several dates were loaded at once.
+    """
+    rows_on = load_and_check(warehouse, pages)
+    table = warehouse.advisory_ledger
+    counts = _by_date(table.read()) if table.exists() else {}
+    if rows_on:
+        history, checks = warehouse.advisory_history.read(), warehouse.advisory_checks.read()
+        newest = max(rows_on)
+        outdated = [day for day, n in rows_on.items() if counts.get(day, {}).get("log_rows") != n]
+        if (since := min(outdated, default=newest)) < newest:
+            raw_log = warehouse.advisory_log.read()
+            counts |= _by_date(ledger.earlier_states(raw_log, history, len(rows_on), since))
+        counts[newest] = ledger.stored_state(history, checks).first().asDict()
+    loaded = {day: counts[day] | {"log_rows": rows} for day, rows in rows_on.items()}
+    attempted = _rows_per_date(warehouse.parsed_pages.read())
+    return table.replace(ledger.assemble(warehouse.spark, attempted, loaded)).drop("log_rows")
+
+
+def _by_date(rows: DataFrame) -> dict[date, dict]:
+    return {row.scrape_date: row.asDict() for row in rows.collect()}
 
 
 def rebuild_from_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """After a fix to extraction, replace log and history from the saved pages alone.
 
-    Each old table stays readable until its replacement is complete.
+    Each old table stays readable until its replacement is complete. The ledger is emptied, for the
+    next daily run to fill again.
     """
     with staged(parse_pages(pages)) as parsed:
         guard_load(parsed.where("is_entry"), "the extraction of the saved pages")
         raw_log = warehouse.advisory_log.replace(_for_storage(warehouse, log_entries(parsed)))
         warehouse.parsed_pages.replace(page_yields(parsed))
+    if warehouse.advisory_ledger.exists():
+        warehouse.advisory_ledger.replace(warehouse.advisory_ledger.read().limit(0))
     history = update_history(warehouse, raw_log, "advisory_sk", from_scratch=True)
     validate_advisories(warehouse, raw_log, history)
     return history

@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.jobs import advisories, mart, trips, validation, zones
-from tripmart.operators.relational import sum_or_zero, union_shards
-from tripmart.operators.weather import clean_weather
+from tripmart.operators.history import row_id_of
+from tripmart.operators.relational import attach_totals, stack_labelled, sum_or_zero, union_shards
+from tripmart.operators.reports import weather_impact
+from tripmart.operators.weather import Place, best_covered_place, clean_weather, readings_at
 from tripmart.periods import Period
 from tripmart.quality.profile import profile_tables
-from tripmart.schemas import LINEAGE
+from tripmart.schemas import LINEAGE, PICKUP
 from tripmart.session import run_together
 from tripmart.sources.extract import read_source
+from tripmart.sources.scratch import materialize
 from tripmart.sources.table import Table
+from tripmart.sources.trip_files import monthly_table_name, monthly_tables
 from tripmart.sources.warehouse import (
     ADVISORY_SOURCE,
     CLEAN,
@@ -62,6 +66,50 @@ def build_from_raw(warehouse: Warehouse, period: Period) -> DataFrame:
     )
 
 
+def report_on_readings(warehouse: Warehouse, place: Place | None = None) -> DataFrame:
+    """Carry the stored newest readings through clean, checks and mart to the weather report.
+
+    One ``place`` stands for the city, by default that with the most readings. The report is returned
+    with that place, and with the number of trips in hours for which it has no reading.
+    """
+    raw, fact = warehouse.newest_readings.read_or_empty(), warehouse.fact_trip.read()
+    clean = warehouse.clean_weather.replace(clean_weather(raw))
+    validation.validate_weather(warehouse, clean)
+    place = Place(*place) if place else best_covered_place(clean)
+    city = warehouse.clean_city_weather.replace(readings_at(clean, place))
+    hours = mart.build_dim_weather(warehouse, city)
+    report = warehouse.report("weather_impact").replace(weather_impact(fact, hours))
+    per_hour = fact.groupBy(F.col("pickup_date_hour_key").alias("date_hour_key")).count()
+    uncovered = per_hour.join(hours, "date_hour_key", "left_anti")
+    totals = uncovered.agg(
+        *(F.lit(at).cast("double").alias(name) for name, at in place._asdict().items()),
+        sum_or_zero("count").alias("trips_without_weather"),
+    )
+    return attach_totals(report, totals)
+
+
+def build_trips_from_catalog(warehouse: Warehouse, database: str | None = None) -> DataFrame:
+    """Build the clean trips and the facts from the monthly catalog tables, and list all three layers.
+
+    The result has a row per table and batch, with its number of rows and its range of pickups.
+    """
+    clean = trips.clean_catalog_trips(warehouse, database)
+    fact = mart.build_fact_trip(warehouse, clean)
+    raw = monthly_tables(warehouse.spark, database)
+    stamped = {monthly_table_name(month): rows for month, rows in raw.items()} | {"green_taxi": clean}
+    tables = {name: rows.select("batch_id", PICKUP) for name, rows in stamped.items()}
+    tables["fact_trip"] = fact.selectExpr("NULL AS batch_id", f"pickup_datetime AS {PICKUP}")
+    return materialize(
+        stack_labelled(tables, "table_name")
+        .groupBy("table_name", "batch_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(PICKUP).alias("first_pickup"),
+            F.max(PICKUP).alias("last_pickup"),
+        )
+    )
+
+
 def land_sources(warehouse: Warehouse, data_dir: str) -> None:
     """Fill the raw layer: trips are merged by month, and the other sources are replaced."""
     spark = warehouse.spark
@@ -96,18 +144,20 @@ def profile_raw(warehouse: Warehouse) -> DataFrame:
 
 
 def clean_sources(warehouse: Warehouse) -> Outputs:
-    """Weather that was loaded for a single place also serves as that of the whole city."""
+    """Without weather for the city as such, the place with the most readings stands for it."""
 
     def clean_both_weathers() -> DataFrame:
-        points = warehouse.raw_weather.read()
-        city = warehouse.raw_city_weather.read() if warehouse.raw_city_weather.exists() else points
-        warehouse.clean_city_weather.replace(clean_weather(city))
-        return warehouse.clean_weather.replace(clean_weather(points))
+        points = warehouse.clean_weather.replace(clean_weather(warehouse.raw_weather.read()))
+        if warehouse.raw_city_weather.exists():
+            city = clean_weather(warehouse.raw_city_weather.read())
+        else:
+            city = readings_at(points, best_covered_place(points))
+        warehouse.clean_city_weather.replace(city)
+        return points
 
     def fold_advisories() -> DataFrame:
         entries = _raw_advisories(warehouse).read()
-        row_id = "entry_id" if "entry_id" in entries.columns else "advisory_sk"
-        return advisories.update_history(warehouse, entries, row_id, from_scratch=True)
+        return advisories.update_history(warehouse, entries, row_id_of(entries), from_scratch=True)
 
     return _run_stage(
         warehouse,

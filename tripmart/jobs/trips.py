@@ -15,8 +15,15 @@ from tripmart.operators.incremental import merge_new_null_safe
 from tripmart.operators.relational import literal_rows
 from tripmart.operators.trips import rows_per_month
 from tripmart.periods import Period
-from tripmart.schemas import TRIP_KEY, TRIPS
-from tripmart.sources.trip_files import MonthlyFiles, parse_months, scan_monthly_parquet
+from tripmart.schemas import LINEAGE, TRIP_FILE, TRIP_KEY, TRIPS, ddl
+from tripmart.sources.trip_files import (
+    MonthlyFiles,
+    monthly_table_name,
+    monthly_tables,
+    parse_months,
+    scan_monthly_parquet,
+    scan_monthly_tables,
+)
 from tripmart.sources.warehouse import TRIP_SOURCE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -95,12 +102,38 @@ def load_summary(months: Collection[str], inserted: DataFrame, held: DataFrame)
     return [MonthLoad(m, "OK", added.get(m, 0), total.get(m, 0)) for m in sorted(months)]
 
 
-def clean_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Replace the clean trips with the usable rows of all months in ``raw``."""
+def merge_into_catalog(warehouse: Warehouse, database: str, delivered: DataFrame) -> None:
+    """Like ``merge_trips``, for raw trips that are kept as one catalog table per month.
+
+    The files lie in the warehouse, so a later session that declares a table again finds its rows.
+    """
+    spark, folder = warehouse.spark, f"{warehouse.root}/catalog"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {folder!r}")
+    columns = ddl(TRIP_FILE | LINEAGE)
+    for month, rows in sorted(rows_per_month(delivered).items()):
+        name = f"`{database}`.{monthly_table_name(month)}"
+        if not spark.catalog.tableExists(name):
+            location = f"{folder}/{monthly_table_name(month)}"
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location!r}")
+        arrived, held = delivered.where(F.col("source_month") == month), spark.table(name)
+        if held.inputFiles():
+            arrived = merge_new_null_safe(held, arrived, TRIP_KEY, rows)
+        warehouse.stamp(arrived, TRIP_SOURCE).select(*held.columns).write.insertInto(name)
+
+
+def clean_catalog_trips(warehouse: Warehouse, database: str | None = None) -> DataFrame:
+    """``clean_trips`` from the monthly catalog tables, within the months that their names span."""
+    window = Period.of_months(monthly_tables(warehouse.spark, database))
+    return clean_trips(warehouse, scan_monthly_tables(warehouse.spark, database), window)
+
+
+def clean_trips(warehouse: Warehouse, raw: DataFrame, window: Period | None = None) -> DataFrame:
+    """Replace the clean trips with the usable rows of ``raw``, which keep their lineage."""
     months = rows_per_month(raw)
-    if not months:
+    if not months and not window:
         raise TableMissing("there is no month of raw trips to clean")
-    clean = warehouse.clean_trips.replace(cleaning.clean_trips(raw, Period.of_months(months)))
+    usable = cleaning.clean_trips(raw, window or Period.of_months(months))
+    clean = warehouse.clean_trips.replace(usable)
     before, after = sum(months.values()), clean.count()
     log.info("clean trips: %d rows before, %d after, %d excluded", before, after, before - after)
     return clean

@@ -27,16 +27,34 @@ def load_weather(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     Rejected responses are listed in a table of their own. If all are rejected, nothing is written.
     """
     with staged(parse_responses(responses)) as parsed:
-        rejections = dict(parsed.groupBy("rejection").count().collect())
-        accepted = rejections.pop(None, 0)
-        if not accepted:
-            raise LoadRefused(f"no weather response could be parsed: {rejections}")
-        log.info("raw weather: %d responses accepted, rejected: %s", accepted, rejections)
-        warehouse.rejected_responses.replace(rejected_responses(parsed))
+        _report_rejections(warehouse, parsed)
         hours = warehouse.stamp(response_hours(parsed), WEATHER_SOURCE)
         return warehouse.raw_weather.replace(hours)
 
 
+def merge_newest_readings(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Keep the most recently fetched reading per place and hour, and return the whole table.
+
+    Held and delivered readings compete on their fetch time, so the order of deliveries does not
+    matter. Rejected responses are listed; if all are rejected, nothing is written.
+    """
+    table = warehouse.newest_readings
+    with staged(parse_responses(responses)) as parsed:
+        _report_rejections(warehouse, parsed)
+        hours = for_storage(warehouse, keyed_hours(response_hours(parsed)))
+        table.merge(hours, lambda held, new: latest_readings(held.unionByName(new)))
+    return table.read_or_empty()
+
+
+def _report_rejections(warehouse: Warehouse, parsed: DataFrame) -> None:
+    rejections = dict(parsed.groupBy("rejection").count().collect())
+    accepted = rejections.pop(None, 0)
+    if not accepted:
+        raise LoadRefused(f"no weather response could be parsed: {rejections}")
+    log.info("raw weather: %d responses accepted, rejected: %s", accepted, rejections)
+    warehouse.rejected_responses.replace(rejected_responses(parsed))
+
+
 def for_storage(warehouse: Warehouse, hours: DataFrame) -> DataFrame:
     """Add lineage, and the ``week`` by which growing weather tables are partitioned."""
     weekly = hours.withColumn("week", week_start(F.col("observation_time")))

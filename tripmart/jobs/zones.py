@@ -3,45 +3,81 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.errors import LoadRefused
+from tripmart.jobs.mart import build_dim_zone
+from tripmart.jobs.validation import validate_zones
+from tripmart.operators import reports
 from tripmart.operators import zones as cleaning
 from tripmart.operators.relational import dedupe_by_key, guard_load
 from tripmart.schemas import ZONES
 from tripmart.sources.scratch import materialize
 from tripmart.sources.warehouse import ZONE_SOURCE, Warehouse
-from tripmart.sources.zone_lookup import accepted_rows, judge_folders, lookup_records, scan_lookup
+from tripmart.sources.zone_lookup import (
+    LOADED,
+    accepted_rows,
+    judge_folders,
+    lookup_records,
+    scan_lookup,
+)
 
 log = logging.getLogger(__name__)
 
 
+class Editions(NamedTuple):
+    """A row for each drop folder, and the folder whose edition became the raw zones, if any."""
+
+    verdicts: DataFrame
+    chosen: str | None
+
+
 def load_zone_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the raw zones with the lookup in one drop folder; raises if that is refused."""
-    table = warehouse.raw_zones
-    rows = _one_row_per_id(scan_lookup(warehouse.spark, folder)).select(*ZONES)
-    before = table.read().count() if table.exists() else 0
-    stored = table.replace(warehouse.stamp(rows, ZONE_SOURCE))
-    _report_change("raw zones", before, stored.count())
-    return stored
+    return _replace_raw_zones(warehouse, _one_row_per_id(scan_lookup(warehouse.spark, folder)))
 
 
-def load_zone_editions(warehouse: Warehouse, drops: DataFrame) -> DataFrame:
-    """Judge many drop folders at once, and let each acceptable one replace its own edition.
+def load_zone_editions(warehouse: Warehouse, drops: DataFrame, folder: str | None = None) -> Editions:
+    """Judge many drop folders at once, keep each acceptable edition, and make one the raw zones.
 
-    The result has a row per folder. A refused folder writes nothing.
+    That is the edition in ``folder``, which raises before any write unless it is acceptable. By
+    default it is the acceptable folder with the greatest name. A refused folder writes nothing.
     """
-    table = warehouse.zone_editions
     records = materialize(lookup_records(drops))
-    verdicts = judge_folders(drops, records)
-    rows = _one_row_per_id(accepted_rows(records, verdicts))
-    before = table.read_or_empty().count()
-    stored = table.replace_partitions(warehouse.stamp(rows, ZONE_SOURCE))
-    _report_change("zone editions", before, table.read().count())
-    loaded = stored.groupBy("folder").agg(F.count("*").alias("rows_loaded"))
-    return verdicts.join(loaded, "folder", "left")
+    verdicts = materialize(judge_folders(drops, records))
+    is_wanted = F.lit(True) if folder is None else F.col("folder") == folder
+    chosen = verdicts.where((F.col("status") == LOADED) & is_wanted).agg(F.max("folder")).first()[0]
+    if chosen is None and folder is not None:
+        raise LoadRefused(f"the drop folder {folder!r} is absent or was refused")
+
+    rows = materialize(_one_row_per_id(accepted_rows(records, verdicts), "folder"))
+    if chosen is not None:
+        table = warehouse.zone_editions
+        others = table.read_or_empty().join(rows, "folder", "left_anti")
+        table.replace(others.unionByName(warehouse.stamp(rows, ZONE_SOURCE)))
+        _replace_raw_zones(warehouse, rows.where(F.col("folder") == chosen))
+    loaded = rows.groupBy("folder").agg(F.count("*").alias("rows_loaded"))
+    return Editions(verdicts.join(loaded, "folder", "left"), chosen)
+
+
+def publish_raw_zones(warehouse: Warehouse) -> DataFrame:
+    """Carry the stored raw zones to the clean table, its checks, the dimension and its reports.
+
+    Delivered editions are screened: invalid rows go, and of ids spelled in several ways one stays.
+    """
+    raw = warehouse.raw_zones.read()
+    valid = cleaning.clean_zones(cleaning.exclude_invalid_zones(raw))
+    clean = warehouse.clean_zones.replace(dedupe_by_key(valid, ["location_id"], valid.columns))
+    validate_zones(warehouse, raw, clean)
+    before = warehouse.dim_zone.read().count() if warehouse.dim_zone.exists() else 0
+    zones, fact = build_dim_zone(warehouse, clean), warehouse.fact_trip.read()
+    _report_change("zone dimension", before, zones.count())
+    warehouse.report("borough_flows").replace(reports.borough_flows(fact, zones))
+    warehouse.report("top_pickup_zones").replace(reports.top_pickup_zones(fact, zones))
+    return zones
 
 
 def screen_zone_editions(drops: DataFrame) -> DataFrame:
@@ -70,9 +106,19 @@ def clean_zones(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return verified(warehouse.clean_zones.replace(verified(cleaning.clean_zones(raw))))
 
 
-def _one_row_per_id(rows: DataFrame) -> DataFrame:
+def _one_row_per_id(rows: DataFrame, *per: str) -> DataFrame:
+    """Of a repeated id a row with both names stays, if there is one."""
     identified = rows.withColumn("locationid", F.nullif("locationid", F.lit("")))
-    return dedupe_by_key(identified, ["folder", "locationid"], ["row_no"])
+    order = [cleaning.has_names().desc_nulls_last(), *ZONES]
+    return dedupe_by_key(identified, [*per, "locationid"], order).select(*per, *ZONES)
+
+
+def _replace_raw_zones(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    table = warehouse.raw_zones
+    before = table.read().count() if table.exists() else 0
+    stored = table.replace(warehouse.stamp(rows.select(*ZONES), ZONE_SOURCE))
+    _report_change("raw zones", before, stored.count())
+    return stored
 
 
 def _report_change(what: str, before: int, after: int) -> None:

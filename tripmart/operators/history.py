@@ -7,19 +7,25 @@ between repeats of an advisory within one scrape date.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.keys import FINGERPRINT, closure_fingerprint, closure_key, sighting_key
-from tripmart.operators.partitioning import as_lookup
+from tripmart.functions.keys import closure_key, sighting_key
+from tripmart.operators.partitioning import as_lookup, bloom_prefilter
 from tripmart.schemas import ADVISORY_HISTORY, LINEAGE
+from tripmart.sources.scratch import materialize
 
 # The borough given to bridges and tunnels, which belong to none.
 CROSSINGS = "Crossings"
 
 
+def row_id_of(log: DataFrame) -> str:
+    """The unique column of a log of delivered entries, or of one that was parsed from pages."""
+    return "entry_id" if "entry_id" in log.columns else "advisory_sk"
+
+
 def with_advisory_keys(entries: DataFrame) -> DataFrame:
     return entries.withColumns({"closure_bk": closure_key(), "advisory_sk": sighting_key()})
 
@@ -34,10 +40,6 @@ def scrape_of(log: DataFrame, day: date | None) -> DataFrame:
     return log.where(F.col("scrape_date") == F.lit(day).cast("string"))
 
 
-def latest_snapshot(log: DataFrame) -> DataFrame:
-    return scrape_of(log, newest_scrape(log))
-
-
 def stage_advisories(log: DataFrame) -> DataFrame:
     """Key and type raw entries. A section that names two boroughs counts for the first."""
     section = F.col("section_name")
@@ -45,7 +47,6 @@ def stage_advisories(log: DataFrame) -> DataFrame:
     return log.withColumns(
         {
             "closure_bk": closure_key(),
-            **closure_fingerprint(),
             "borough": F.when(section.contains(CROSSINGS), CROSSINGS).otherwise(first_borough),
             "seen_on": F.col("scrape_date").cast("date"),
             "effective_from": F.col("date_first_mentioned").cast("date"),
@@ -59,54 +60,103 @@ def stage_advisories(log: DataFrame) -> DataFrame:
 def fold_history(log: DataFrame, row_id: str, newest: date | None = None) -> DataFrame:
     """The history that applying a log's scrapes in date order would give, without that loop.
 
-    Only fingerprints, dates and row ids go through the two aggregations, which combine repeats
-    before they shuffle. Texts and keys are added afterwards, for first sightings alone. ``newest``
-    is the log's latest scrape date, if the caller knows it already.
+    Only keys, dates and row ids go through the two aggregations, which combine repeats before they
+    shuffle. Texts are added afterwards, and a Bloom filter leaves those of later sightings where
+    they lie. ``newest`` is the log's latest scrape date, if the caller knows it already.
     """
-    staged = stage_advisories(log)
-    sightings = staged.groupBy(*FINGERPRINT, "seen_on").agg(
+    by_date = stage_advisories(log).groupBy(F.unhex("closure_bk").alias("key"), "seen_on")
+    sightings = by_date.agg(
         F.min(row_id).alias(row_id), F.min_by("effective_to", row_id).alias("effective_to")
     )
     day_with_end = F.when(F.col("effective_to").isNotNull(), F.col("seen_on"))
-    advisories = sightings.groupBy(*FINGERPRINT).agg(
+    per_key = sightings.groupBy("key").agg(
         F.min_by(row_id, "seen_on").alias(row_id),
         F.max_by("effective_to", day_with_end).alias("latest_end"),
         F.min("seen_on").alias("first_seen_scrape"),
         F.max("seen_on").alias("last_seen_scrape"),
         F.count("*").cast("int").alias("times_seen"),
     )
-    first_entries = advisories.join(log, row_id)
+    advisories = materialize(per_key.drop("key"))
+    first_entries = advisories.join(bloom_prefilter(log, advisories, [row_id]), row_id)
     described = stage_advisories(first_entries).withColumn("effective_to", F.col("latest_end"))
-    last_day = newest or log.agg(F.max("scrape_date")).scalar()
-    return close_missing(described, last_day).select(*ADVISORY_HISTORY)
+    last_day = newest or advisories.agg(F.max("last_seen_scrape")).scalar()
+    return described.withColumn("is_current", is_on(last_day)).select(*ADVISORY_HISTORY)
+
+
+def is_on(newest: date | Column | None) -> Column:
+    """Whether an advisory was on the ``newest`` scrape."""
+    return F.col("last_seen_scrape") >= F.lit(newest).cast("date")
+
+
+def with_first_month(history: DataFrame) -> DataFrame:
+    """Add ``first_month``, by which histories are stored. Only a late scrape can change it."""
+    return history.withColumn("first_month", F.trunc("first_seen_scrape", "month"))
+
+
+def close_missing(history: DataFrame, newest: date, now: datetime | None = None) -> DataFrame:
+    """Mark as current exactly the advisories on the ``newest`` scrape. None is ever removed.
+
+    Those that this closes get ``now``, if given, as their ``ingested_at``.
+    """
+    if now:
+        closes = F.col("is_current") & ~is_on(newest)
+        history = history.withColumn("ingested_at", F.when(closes, now).otherwise(F.col("ingested_at")))
+    return history.withColumn("is_current", is_on(newest))
 
 
-def close_missing(history: DataFrame, newest: date | Column | None) -> DataFrame:
-    """Mark as current exactly the advisories on the ``newest`` scrape. None is ever removed."""
-    return history.withColumn("is_current", F.col("last_seen_scrape") >= F.lit(newest).cast("date"))
+def fold_since(log: DataFrame, row_id: str, day: date, history: DataFrame) -> DataFrame:
+    """Fold the scrapes from ``day`` on, for merging into a ``history`` that has part of that day.
+
+    A further piece of a day can displace the sighting that gave an advisory its end date. Where the
+    new sightings name no end, only earlier ones can tell, so those advisories are folded in full.
+    """
+    recent = materialize(fold_history(log.where(F.col("scrape_date") >= day.isoformat()), row_id))
+    end = F.col("effective_to")
+    spans_day = (F.col("first_seen_scrape") < day) & (F.col("last_seen_scrape") == day)
+    doubtful = history.where(spans_day & end.isNotNull()).join(
+        recent.where(end.isNull()), "closure_bk", "left_semi"
+    )
+    if doubtful.isEmpty():
+        return recent
+    their_rows = bloom_prefilter(with_advisory_keys(log), doubtful, ["closure_bk"])
+    refolded = materialize(fold_history(their_rows, row_id))
+    return recent.join(refolded, "closure_bk", "left_anti").unionByName(refolded)
 
 
-def merge_sightings(history: DataFrame, recent: DataFrame, newest: date) -> DataFrame:
+def merge_sightings(
+    history: DataFrame, recent: DataFrame, newest: date, now: datetime | None = None
+) -> DataFrame:
     """Extend a history by the folded history of ``recent`` scrapes, and close what they lack.
 
-    ``recent`` may begin on the last date that the history already holds, but no earlier. A
-    sighting on that shared date counts once, so applying a scrape again changes nothing. Lineage
-    columns, if both sides have them, come from the latest sighting.
+    A recent row that goes back to its advisory's first sighting replaces the held one. Any other
+    may begin on the last date held, but no earlier; a sighting on that shared date counts once.
+    Lineage columns, if both sides have them, come from the latest sighting.
     """
     old, new = F.col("old"), F.col("new")
-    pairs = history.select("closure_bk", F.struct(*recent.columns).alias("old")).join(
-        recent.select("closure_bk", F.struct(*recent.columns).alias("new")), "closure_bk", "full"
-    )
     counted_twice = (old["last_seen_scrape"] == new["first_seen_scrape"]).cast("int")
+    extended = old.withField("times_seen", old["times_seen"] + new["times_seen"] - counted_twice)
+    for name in ("effective_to", "last_seen_scrape", *LINEAGE):
+        if name in recent.columns:
+            extended = extended.withField(name, F.coalesce(new[name], old[name]))
+    continues = old["first_seen_scrape"] < new["first_seen_scrape"]
+    merged = F.when(continues, extended).otherwise(F.coalesce(new, old))
+    return close_missing(_choose(history, recent, "full", merged), newest, now)
+
+
+def keep_earlier_stamps(history: DataFrame, refolded: DataFrame) -> DataFrame:
+    """The ``refolded`` history, in which closed rows that did not change keep their lineage."""
+    old, new = F.col("old"), F.col("new")
+    is_settled = (old.dropFields(*LINEAGE) == new.dropFields(*LINEAGE)) & ~new["is_current"]
+    return _choose(history, refolded, "right", F.when(is_settled, old).otherwise(new))
 
-    def merged(name: str) -> Column:
-        if name == "times_seen":
-            return F.coalesce(old[name] + new[name] - counted_twice, old[name], new[name])
-        if name in ("effective_to", "last_seen_scrape", *LINEAGE):
-            return F.coalesce(new[name], old[name])
-        return F.when(old.isNull(), new[name]).otherwise(old[name])
 
-    return close_missing(pairs.select(*(merged(c).alias(c) for c in recent.columns)), newest)
+def _choose(held: DataFrame, arrived: DataFrame, how: str, row: Column) -> DataFrame:
+    """Pair the rows of two histories by key as ``old`` and ``new``, and make one ``row`` of each."""
+    old, new = (
+        side.select("closure_bk", F.struct(*arrived.columns).alias(name))
+        for side, name in ((held, "old"), (arrived, "new"))
+    )
+    return old.join(new, "closure_bk", how).select(F.inline(F.array(row)))
 
 
 def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -124,6 +174,18 @@ def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.withColumn("change_type", change_type).drop("was_current")
 
 
+def with_closing_times(history: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``closed_at``: when the first scrape after an advisory's last sighting began.
+
+    It is null for a current advisory. The window sees one row per calendar day.
+    """
+    days = log.groupBy(F.col("scrape_date").cast("date").alias("last_seen_scrape"))
+    starts = days.agg(F.min("scraped_at_iso").alias("began"))
+    following = F.lead("began").over(Window.orderBy("last_seen_scrape")).alias("closed_at")
+    closings = as_lookup(starts.select("last_seen_scrape", following))
+    return history.join(closings, "last_seen_scrape", "left")
+
+
 def history_as_of(history: DataFrame, day: date | None = None) -> DataFrame:
     """Advisories between their first and last sighting on ``day``; without one, the current ones.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ from tripmart.operators.relational import all_of, dedupe_by_key, missing_keys
 from tripmart.schemas import WEATHER, WEATHER_KEY, WEATHER_MEASURES
 
 
+class Place(NamedTuple):
+    latitude: float | None
+    longitude: float | None
+
+
 def clean_weather(raw: DataFrame) -> DataFrame:
     """Drop rows without a time and exact repeats. Conflicting readings stay, for the checks."""
     timed = raw.select(*WEATHER).where(F.col("observation_time").isNotNull())
@@ -21,6 +28,18 @@ def clean_weather(raw: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def best_covered_place(clean: DataFrame) -> Place:
+    """The place with the most rows; of equals, that with the least latitude, then longitude."""
+    coordinates = [F.asc_nulls_last(name) for name in Place._fields]
+    best = clean.groupBy(*Place._fields).count().orderBy(F.desc("count"), *coordinates).first()
+    return Place(best.latitude, best.longitude) if best else Place(None, None)
+
+
+def readings_at(clean: DataFrame, place: Place) -> DataFrame:
+    """The rows of one place. Only one may stand for the city, or each would count every trip."""
+    return clean.where(all_of(F.col(name).eqNullSafe(at) for name, at in place._asdict().items()))
+
+
 def keyed_hours(hours: DataFrame) -> DataFrame:
     """The hours that have a place and a time."""
     return hours.where(all_of(F.col(name).isNotNull() for name in WEATHER_KEY))

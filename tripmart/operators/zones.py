@@ -21,9 +21,13 @@ def has_usable_id() -> Column:
     return digits.try_cast("int").isNotNull()
 
 
+def has_names() -> Column:
+    return (F.trim("borough") != "") & (F.trim("zone") != "")
+
+
 def exclude_invalid_zones(raw: DataFrame) -> DataFrame:
     """Drop rows with an unusable id or a blank borough or zone. Placeholder names stay."""
-    return raw.where(has_usable_id() & (F.trim("borough") != "") & (F.trim("zone") != ""))
+    return raw.where(has_usable_id() & has_names())
 
 
 def clean_zones(raw: DataFrame, *carried: str) -> DataFrame:
@@ -33,3 +37,21 @@ def clean_zones(raw: DataFrame, *carried: str) -> DataFrame:
         F.col("locationid").try_cast("bigint").alias("location_id"),
         *(title_case(name, fixed).alias(name) for name, fixed in FIXED_SPELLINGS.items()),
     )
+
+
+def zone_changes(old: DataFrame, new: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each zone of two editions of the dimension, with the trips that begin and end in it."""
+    before = old.selectExpr("location_id", "borough AS old_borough", "zone AS old_zone", "1 AS was")
+    ends = fact.select(F.posexplode(F.array("pu_location_id", "do_location_id")))
+    trips = ends.groupBy(F.col("col").alias("location_id")).agg(
+        F.count_if(F.col("pos") == 0).alias("pickup_trips"),
+        F.count_if(F.col("pos") == 1).alias("dropoff_trips"),
+    )
+    change = F.when(F.isnull("was"), "added").when(F.isnull("stays"), "removed").otherwise("kept")
+    return (
+        before.join(new.withColumn("stays", F.lit(1)), "location_id", "full")
+        .join(trips, "location_id", "left")
+        .fillna(0, trips.columns[1:])
+        .withColumn("change_type", change)
+        .drop("was", "stays")
+    )

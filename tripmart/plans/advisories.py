@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.jobs import advisories as jobs
 from tripmart.operators import advisory_networks, extraction, gaps, history
+from tripmart.operators.partitioning import as_lookup
+from tripmart.operators.relational import dedupe_by_key
 from tripmart.periods import STUDY_CLOSE
 from tripmart.plans.inputs import Inputs
 from tripmart.quality import advisory_checks
@@ -57,6 +59,31 @@ def advisory_daily_job(
     return jobs.run_daily_job(Warehouse(spark, warehouse_dir), pages)
 
 
+def advisory_rescrape_job(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load each date's first page, then its later ones, and show what they did to each advisory."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    pages = read_source(spark, data_dir, "advisory_pages")
+    order = ["scraped_at_iso", "page_id"]
+    firsts = dedupe_by_key(pages.select("scrape_date", *order), ["scrape_date"], order)
+    jobs.load_and_check(warehouse, pages.join(as_lookup(firsts), "page_id", "left_semi"))
+    before = warehouse.advisory_history.read_or_empty().selectExpr(
+        "closure_bk", "times_seen AS times_seen_before", "is_current AS was_current"
+    )
+    jobs.load_and_check(warehouse, pages)
+    after = warehouse.advisory_history.read_or_empty()
+    return (
+        history.with_closing_times(after, warehouse.advisory_log.read())
+        .join(before, "closure_bk", "left")
+        .fillna({"times_seen_before": 0, "was_current": False})
+        .select(
+            *("closure_bk", "first_seen_scrape", "last_seen_scrape", "times_seen", "is_current"),
+            *("times_seen_before", "was_current", "closed_at"),
+        )
+    )
+
+
 def rebuild_history_from_pages(
     spark: SparkSession,
     data_dir: str,
@@ -76,15 +103,15 @@ def merge_latest_scrape(
 
     A warehouse without a history first gets that of all earlier scrapes.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    entries = read_source(spark, data_dir, "advisory_entries")
-    table = warehouse.advisory_history
+    data = Inputs(spark, data_dir, warehouse_dir)
+    warehouse, entries = data.warehouse, data.advisory_entries
+    table, row_id = warehouse.advisory_history, history.row_id_of(entries)
     if not table.exists():
         earlier = entries.where(F.col("scrape_date") < str(history.newest_scrape(entries)))
         if not earlier.isEmpty():
-            jobs.update_history(warehouse, earlier, "entry_id")
+            jobs.update_history(warehouse, earlier, row_id)
     before = table.read_or_empty()
-    after = jobs.update_history(warehouse, entries, "entry_id")
+    after = jobs.update_history(warehouse, entries, row_id)
     return history.history_changes(before, after).select(
         "closure_bk",
         "change_type",
@@ -99,7 +126,7 @@ def advisories_as_of(
     spark: SparkSession, data_dir: str, day: date | None = date(2026, 4, 15)
 ) -> DataFrame:
     """List the advisories that were on the page on a day; with ``day=None``, the current ones."""
-    return history.history_as_of(Inputs(spark, data_dir).history, day).select(
+    return history.history_as_of(Inputs(spark, data_dir).advisory_history, day).select(
         "closure_bk",
         "location_name",
         "advisory_text",
@@ -111,7 +138,7 @@ def advisories_as_of(
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the advisories held, those still current, and the dates that brought new ones."""
-    return history.history_summary(Inputs(spark, data_dir).history)
+    return history.history_summary(Inputs(spark, data_dir).advisory_history)
 
 
 def advisory_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +154,7 @@ def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def idempotency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show rows against distinct keys in the raw log and the history, to expose double counting."""
     data = Inputs(spark, data_dir)
-    return advisory_checks.idempotency_audit(data.source("advisory_entries"), data.history)
+    return advisory_checks.idempotency_audit(data.source("advisory_entries"), data.advisory_history)
 
 
 def advisory_freshness(
@@ -146,4 +173,4 @@ def advisory_edit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the successive wordings of an edited advisory, which the history sees as unrelated."""
     data = Inputs(spark, data_dir)
     calendar = history.scrape_calendar(data.source("advisory_entries"))
-    return advisory_networks.advisory_edit_chains(data.history, calendar)
+    return advisory_networks.advisory_edit_chains(data.advisory_history, calendar)

@@ -18,7 +18,6 @@ from tripmart.quality import dashboards
 from tripmart.quality import release_gate as gate
 from tripmart.session import run_together
 from tripmart.sources.extract import read_source
-from tripmart.sources.warehouse import Warehouse
 
 
 def check_trips(
@@ -28,8 +27,8 @@ def check_trips(
     period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Grade the clean trips with 26 checks."""
-    clean = Inputs(spark, data_dir).clean_trips
-    return validation.validate_trips(Warehouse(spark, warehouse_dir), clean, period)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return validation.validate_trips(data.warehouse, data.clean_trips, period)
 
 
 def check_weather(
@@ -39,14 +38,14 @@ def check_weather(
     now: datetime = STUDY_CLOSE,
 ) -> DataFrame:
     """Grade the clean hourly weather with 20 checks."""
-    clean = Inputs(spark, data_dir).clean_weather
-    return validation.validate_weather(Warehouse(spark, warehouse_dir, now), clean)
+    data = Inputs(spark, data_dir, warehouse_dir, now)
+    return validation.validate_weather(data.warehouse, data.clean_weather)
 
 
 def check_zones(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Grade the zone lookup with 13 checks."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    return validation.validate_zones(warehouse, data.source("taxi_zones"), data.clean_zones)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return validation.validate_zones(data.warehouse, data.raw_zones, data.clean_zones)
 
 
 def check_advisories(
@@ -56,9 +55,9 @@ def check_advisories(
     today: date = STUDY_CLOSE.date(),
 ) -> DataFrame:
     """Grade the raw advisory log and its history with 10 checks."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    entries = data.source("advisory_entries")
-    return validation.validate_advisories(warehouse, entries, data.history, today)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    entries = data.advisory_entries
+    return validation.validate_advisories(data.warehouse, entries, data.advisory_history, today)
 
 
 def check_staging_contract(
@@ -68,22 +67,26 @@ def check_staging_contract(
     period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Run the eight tests of the strict staging table, and store the rows that fail them."""
-    staged = stage_trips_strict(read_source(spark, data_dir, "green_trips"), period)
-    return validation.validate_staging(Warehouse(spark, warehouse_dir), staged)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    table = data.warehouse.staged_trips
+    staged = table.read() if data.holds(table) else stage_trips_strict(data.raw_trips, period)
+    return validation.validate_staging(data.warehouse, staged)
 
 
 def check_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Grade the mart: unique dimension keys, no orphan facts, and reports that count every trip."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)
-    tables = run_together(
-        spark,
-        partial(mart.build_fact_trip, warehouse, data.clean_trips),
-        partial(warehouse.dim_zone.replace, data.dim_zone),
-        partial(warehouse.dim_date.replace, data.dim_date),
-        partial(warehouse.dim_weather.replace, data.dim_weather),
-        partial(warehouse.dim_advisory.replace, data.dim_advisory),
-    )
-    star = Star(*tables)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    warehouse = data.warehouse
+
+    def stored(name: str) -> DataFrame:
+        table = getattr(warehouse, name)
+        if data.holds(table):
+            return table.read()
+        if table is warehouse.fact_trip:
+            return mart.build_fact_trip(warehouse, data.clean_trips)
+        return table.replace(getattr(data, name))
+
+    star = Star(*run_together(spark, *(partial(stored, name) for name in Star._fields)))
     return validation.validate_mart(warehouse, star, all_reports(star))
 
 
@@ -95,14 +98,14 @@ def quality_scorecard(
     period: Period = STUDY_PERIOD,
 ) -> DataFrame:
     """Run the four suites of the clean layer, and stack their 69 stored results in one view."""
-    data, warehouse = Inputs(spark, data_dir), Warehouse(spark, warehouse_dir, now)
-    zones, entries = data.source("taxi_zones"), data.source("advisory_entries")
+    data = Inputs(spark, data_dir, warehouse_dir, now)
+    warehouse, zones, entries = data.warehouse, data.raw_zones, data.advisory_entries
     run_together(
         spark,
         lambda: validation.validate_trips(warehouse, data.clean_trips, period),
         lambda: validation.validate_weather(warehouse, data.clean_weather),
         lambda: validation.validate_zones(warehouse, zones, data.clean_zones),
-        lambda: validation.validate_advisories(warehouse, entries, data.history),
+        lambda: validation.validate_advisories(warehouse, entries, data.advisory_history),
     )
     return validation.publish_scorecard(warehouse)
 

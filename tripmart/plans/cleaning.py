@@ -1,4 +1,4 @@
-"""Plans that fill the clean layer."""
+"""Plans that fill the clean layer, from the stored raw tables wherever the warehouse has them."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart import schemas
 from tripmart.jobs import advisories, trips, zones
 from tripmart.operators import trips as trip_operators
+from tripmart.operators import weather
+from tripmart.operators.history import row_id_of
 from tripmart.periods import STUDY_PERIOD, Period
 from tripmart.plans.inputs import Inputs
 from tripmart.sources.extract import read_source
-from tripmart.sources.warehouse import TRIP_SOURCE, Warehouse
 
 
 def clean_trips(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -19,18 +20,16 @@ def clean_trips(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     A trip is unusable if it was picked up outside the loaded months, ended before it began, or ran
     over 100,000 miles. A null proves none of these.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    raw = warehouse.stamp(read_source(spark, data_dir, "green_trips"), TRIP_SOURCE)
-    return trips.clean_trips(warehouse, raw).select(*schemas.CLEAN_TRIPS)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return trips.clean_trips(data.warehouse, data.raw_trips).select(*schemas.CLEAN_TRIPS)
 
 
 def rejected_trips(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the raw trips that cleaning excludes, each with all of its reasons."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    raw = warehouse.stamp(read_source(spark, data_dir, "green_trips"), TRIP_SOURCE)
-    return trips.quarantine_trips(warehouse, raw).drop(*schemas.LINEAGE)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return trips.quarantine_trips(data.warehouse, data.raw_trips).drop(*schemas.LINEAGE)
 
 
 def stage_trips_strict(
@@ -41,8 +40,8 @@ def stage_trips_strict(
     months: str | None = None,
 ) -> DataFrame:
     """Stage only the trips that are proven usable: a null time or distance drops the row."""
-    raw = read_source(spark, data_dir, "green_trips")
-    return trips.stage_trips(Warehouse(spark, warehouse_dir), raw, period, months)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return trips.stage_trips(data.warehouse, data.raw_trips, period, months)
 
 
 def flag_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +54,14 @@ def clean_weather(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Standardise the hourly weather, without exact repeats or rows that have no time."""
-    clean = Inputs(spark, data_dir).clean_weather
-    return Warehouse(spark, warehouse_dir).clean_weather.replace(clean)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return data.warehouse.clean_weather.replace(weather.clean_weather(data.raw_weather))
 
 
 def clean_zones(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Trim and capitalise the names in the zone lookup."""
-    raw = read_source(spark, data_dir, "taxi_zones")
-    return zones.clean_zones(Warehouse(spark, warehouse_dir), raw)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return zones.clean_zones(data.warehouse, data.raw_zones)
 
 
 def exclude_invalid_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +73,7 @@ def clean_advisory_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Fold the daily scrapes into one row per advisory: when, how often, and whether still seen."""
-    entries = read_source(spark, data_dir, "advisory_entries")
-    stored = advisories.update_history(Warehouse(spark, warehouse_dir), entries, "entry_id")
+    data = Inputs(spark, data_dir, warehouse_dir)
+    entries = data.advisory_entries
+    stored = advisories.update_history(data.warehouse, entries, row_id_of(entries))
     return stored.select(*schemas.ADVISORY_HISTORY)

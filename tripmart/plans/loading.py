@@ -100,11 +100,14 @@ def weather_after_high_water(
 
 
 def load_zone_lookup(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Load the one lookup file of each drop folder, and say why any folder was refused."""
+    """Load the one lookup file of each drop folder, and say why any folder was refused.
+
+    The edition in ``folder``, or else in the last acceptable one by name, replaces the raw zones.
+    """
     drops = read_source(spark, data_dir, "zone_files")
-    return zones.load_zone_editions(Warehouse(spark, warehouse_dir), drops)
+    return zones.load_zone_editions(Warehouse(spark, warehouse_dir), drops, folder).verdicts
 
 
 def load_advisory_pages(

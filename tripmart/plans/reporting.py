@@ -11,7 +11,7 @@ from tripmart.operators.trips import flag_trip_anomalies
 from tripmart.periods import STUDY_PERIOD, Period
 from tripmart.plans.inputs import Inputs
 from tripmart.sources.extract import read_source
-from tripmart.sources.warehouse import VALIDATION, Warehouse
+from tripmart.sources.warehouse import VALIDATION
 
 log = logging.getLogger(__name__)
 
@@ -20,35 +20,36 @@ def borough_flows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report the trips, miles and revenue from each borough to each other."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, warehouse_dir)
     report = reports.borough_flows(data.fact_trip, data.dim_zone)
-    return Warehouse(spark, warehouse_dir).report("borough_flows").replace(report)
+    return data.warehouse.report("borough_flows").replace(report)
 
 
 def top_pickup_zones(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report every pickup zone's trips, mean distance and revenue, the busiest first."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, warehouse_dir)
     report = reports.top_pickup_zones(data.fact_trip, data.dim_zone)
-    return Warehouse(spark, warehouse_dir).report("top_pickup_zones").replace(report)
+    return data.warehouse.report("top_pickup_zones").replace(report)
 
 
 def temporal_patterns(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report trips, passengers, duration and fare by hour of day, on weekdays and at weekends."""
-    report = reports.temporal_patterns(Inputs(spark, data_dir).fact_trip)
-    return Warehouse(spark, warehouse_dir).report("temporal_patterns").replace(report)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    report = reports.temporal_patterns(data.fact_trip)
+    return data.warehouse.report("temporal_patterns").replace(report)
 
 
 def weather_impact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Report the number, distance and duration of trips in snow, rain and dry weather."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, warehouse_dir)
     report = reports.weather_impact(data.fact_trip, data.dim_weather)
-    return Warehouse(spark, warehouse_dir).report("weather_impact").replace(report)
+    return data.warehouse.report("weather_impact").replace(report)
 
 
 def advisory_impact(
@@ -58,17 +59,18 @@ def advisory_impact(
     whole_last_day: bool = False,
 ) -> DataFrame:
     """Report rides, duration and fare per borough by the type of advisory in force at pickup."""
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, warehouse_dir)
     report = reports.advisory_impact(
-        data.fact_trip, data.dim_zone, data.dim_advisory, data.window, whole_last_day
+        data.fact_trip, data.dim_zone, data.dim_advisory, data.fact_period, whole_last_day
     )
-    return Warehouse(spark, warehouse_dir).report("advisory_impact").replace(report)
+    return data.warehouse.report("advisory_impact").replace(report)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report the headline figures of all trips in one row."""
-    report = reports.kpi_summary(Inputs(spark, data_dir).fact_trip)
-    return Warehouse(spark, warehouse_dir).report("kpi_summary").replace(report)
+    data = Inputs(spark, data_dir, warehouse_dir)
+    report = reports.kpi_summary(data.fact_trip)
+    return data.warehouse.report("kpi_summary").replace(report)
 
 
 def flag_aware_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +101,9 @@ def weather_at_both_ends(
 
     Boroughs that only one side of the match knows are stored as a validation table.
     """
-    data = Inputs(spark, data_dir)
+    data = Inputs(spark, data_dir, warehouse_dir)
     readings = data.source("weather_hours")
-    table = Warehouse(spark, warehouse_dir).table(VALIDATION, "one_sided_boroughs")
+    table = data.warehouse.table(VALIDATION, "one_sided_boroughs")
     one_sided = table.replace(weather.one_sided_boroughs(data.dim_zone, readings))
     log.info("%d boroughs occur on only one side; see %s", one_sided.count(), table.path)
     return weather.join_weather_both_ends(data.fact_trip, data.dim_zone, readings)

@@ -43,8 +43,8 @@ def stream_borough_flows(
 ) -> DataFrame:
     """Keep the borough flow report up to date, cleaning and locating trips as they arrive."""
     arrivals = stream_source(spark, data_dir, "green_trips")
-    zones = Inputs(spark, data_dir).dim_zone
-    return trips.borough_flows(Warehouse(spark, warehouse_dir), arrivals, zones, period).result()
+    data = Inputs(spark, data_dir, warehouse_dir)
+    return trips.borough_flows(data.warehouse, arrivals, data.dim_zone, period).result()
 
 
 def stream_trip_quality(
@@ -92,4 +92,5 @@ def stream_advisory_history(
 ) -> DataFrame:
     """Keep the sighting history up to date, even when scrapes arrive late or in pieces."""
     entries = stream_source(spark, data_dir, "advisory_entries")
-    return advisories.sighting_history(Warehouse(spark, warehouse_dir), entries).result()
+    live = advisories.sighting_history(Warehouse(spark, warehouse_dir), entries)
+    return live.result().select(*advisories.SIGHTINGS)

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.keys import FINGERPRINT
 from tripmart.operators.history import CROSSINGS, scrape_of, stage_advisories
 from tripmart.operators.relational import holds, named, side_by_side, sum_or_zero
 from tripmart.quality.checks import (
@@ -29,8 +28,15 @@ LOCATION_FLOOR = 20
 MAX_DAYS_BEHIND = 1
 
 
-def has_unknown_borough() -> Column:
-    return ~F.col("borough").isin(*BOROUGHS, CROSSINGS)
+def history_faults(scrapes: int) -> dict[str, Column]:
+    """What one row of a history that stems from ``scrapes`` dates is counted as, if true."""
+    return {
+        "history_rows": F.lit(True),
+        "null_keys": F.col("closure_bk").isNull(),
+        "reversed_ranges": F.col("effective_from") > F.col("effective_to"),
+        "unknown_boroughs": ~F.col("borough").isin(*BOROUGHS, CROSSINGS),
+        "overcounted": F.col("times_seen") > scrapes,
+    }
 
 
 def advisory_rules() -> list[Check]:
@@ -62,13 +68,7 @@ def history_measures(history: DataFrame, latest: DataFrame, scrapes: int) -> Dat
 
     The history should hold every key of the ``latest`` entries, and stem from ``scrapes`` dates.
     """
-    faults = {
-        "history_rows": F.lit(True),
-        "null_keys": F.col("closure_bk").isNull(),
-        "reversed_ranges": F.col("effective_from") > F.col("effective_to"),
-        "unknown_boroughs": has_unknown_borough(),
-        "overcounted": F.col("times_seen") > scrapes,
-    }
+    faults = history_faults(scrapes)
     per_key = (
         history.select("closure_bk", *named(faults))
         .unionByName(latest.select("closure_bk"), allowMissingColumns=True)
@@ -96,7 +96,9 @@ def advisory_measures(log: DataFrame, history: DataFrame, today: date) -> DataFr
     entries = stage_advisories(log)
     latest = scrape_of(entries, newest)
     seen_on, copies = F.col("seen_on"), F.col("count")
-    sightings = entries.groupBy("seen_on", *FINGERPRINT).count()
+    # A log that stores its keys is checked on those, without reading its texts.
+    key = "advisory_sk" if "advisory_sk" in log.columns else "closure_bk"
+    sightings = entries.groupBy("seen_on", F.unhex(key)).count()
     return side_by_side(
         sightings.agg(
             sum_or_zero(copies).alias("raw_rows"),
@@ -120,7 +122,7 @@ def snapshot_audit(log: DataFrame) -> DataFrame:
     by_date = stage_advisories(log).groupBy(F.col("seen_on").alias("scrape_date"))
     return by_date.agg(
         F.count("*").alias("rows_landed"),
-        F.count_distinct(*FINGERPRINT).alias("distinct_keys"),
+        F.count_distinct(F.unhex("closure_bk")).alias("distinct_keys"),
         F.count_distinct("location_name").alias("locations"),
     )
 
@@ -128,14 +130,14 @@ def snapshot_audit(log: DataFrame) -> DataFrame:
 def idempotency_audit(log: DataFrame, history: DataFrame) -> DataFrame:
     """Rows against distinct keys in both layers. A rerun that counted twice would part them."""
 
-    def audit(table: DataFrame, measure: str, group: str, *key: str) -> DataFrame:
+    def audit(table: DataFrame, measure: str, group: str) -> DataFrame:
         labels = [F.lit(measure).alias("measure"), F.col(group).cast("string").alias("group_value")]
         return table.groupBy(*labels).agg(
-            F.count("*").alias("rows_held"), F.count_distinct(*key).alias("distinct_keys")
+            F.count("*").alias("rows_held"), F.count_distinct("closure_bk").alias("distinct_keys")
         )
 
-    raw = audit(stage_advisories(log), "raw rows per scrape date", "scrape_date", *FINGERPRINT)
-    return raw.unionByName(audit(history, "clean rows by times_seen", "times_seen", "closure_bk"))
+    raw = audit(stage_advisories(log), "raw rows per scrape date", "scrape_date")
+    return raw.unionByName(audit(history, "clean rows by times_seen", "times_seen"))
 
 
 def extraction_drift(yields: DataFrame, scrapes: int = 7, least_share: float = 0.6) -> DataFrame:

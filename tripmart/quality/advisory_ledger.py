@@ -1,84 +1,146 @@
 """The ledger of the daily advisory job: the state of its tables after each scrape date.
 
 A backlog of dates is loaded in one pass, so the states in between are never stored. They are
-recovered from the log instead: each sighting changes a few counts on its date, and running sums
-of those changes give what a run on that date would have found.
+recovered from the stored tables instead. A history row counts, with any fault it has, from the date
+of its first sighting, and its end date follows the sightings in the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Mapping
+from datetime import date, timedelta
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.history import stage_advisories
-from tripmart.operators.relational import holds
-from tripmart.quality.advisory_checks import advisory_rules, has_unknown_borough
+from tripmart.operators.history import history_summary, stage_advisories
+from tripmart.operators.relational import holds, named, side_by_side
+from tripmart.quality.advisory_checks import advisory_rules, history_faults
 from tripmart.quality.checks import FAIL, WARN
+from tripmart.schemas import ddl
 
 LOADED, FAILED = "LOADED", "FAILED"
+_HISTORY_COUNTS = ("rows_total", "rows_current", "scrapes_held")
+_LEDGER = {
+    "scrape_date": "date",
+    "status": "string",
+    "rows_inserted": "bigint",
+    **dict.fromkeys(_HISTORY_COUNTS, "bigint"),
+    "fail_checks": "int",
+    "warn_checks": "int",
+    "log_rows": "bigint",
+}
+
 
-# Faults that no fold of a log in date order can have. The stored tables are checked for them.
-_ZERO_BY_CONSTRUCTION = ("future_rows", "repeated_keys", "null_keys", "lost_keys", "overcounted")
+def assemble(
+    spark: SparkSession, attempted: Iterable[date], loaded: Mapping[date, Mapping]
+) -> DataFrame:
+    """One row per date. One that was attempted but not ``loaded`` left the history as it was."""
+    rows = []
+    for day in sorted({*attempted, *loaded}):
+        if day in loaded:
+            rows.append({**loaded[day], "scrape_date": day, "status": LOADED})
+        else:
+            unchanged = {name: rows[-1][name] if rows else 0 for name in _HISTORY_COUNTS}
+            rows.append({**unchanged, "scrape_date": day, "status": FAILED, "rows_inserted": 0})
+    columns = pa.table({name: [row.get(name) for row in rows] for name in _LEDGER})
+    return spark.createDataFrame(columns, ddl(_LEDGER)).coalesce(1)
 
 
-def advisory_ledger(log: DataFrame, attempted: DataFrame) -> DataFrame:
-    """One row per ``scrape_date`` of the log or of ``attempted``; one without entries has failed.
+def stored_state(history: DataFrame, checks: DataFrame) -> DataFrame:
+    """The newest date's counts, as read from the stored history and its stored checks."""
+    graded = checks.agg(
+        F.max(F.when(F.col("check_id") == "V9", F.col("total_rows"))).alias("rows_inserted"),
+        F.count_if(F.col("status") == FAIL).alias("fail_checks"),
+        F.count_if(F.col("status") == WARN).alias("warn_checks"),
+    )
+    return side_by_side(history_summary(history), graded)
+
 
-    The running sums see one row per calendar day.
+def earlier_states(log: DataFrame, history: DataFrame, scrapes: int, since: date) -> DataFrame:
+    """The same counts for each ``scrape_date`` from ``since`` on, of a log with ``scrapes`` dates.
+
+    All earlier dates are summed into one, and the running sums see one row per calendar day.
     """
-    dates = attempted.select(F.col("scrape_date").cast("date").alias("seen_on")).distinct()
-    changes = dates.join(_daily_changes(log), "seen_on", "full").fillna(0)
-    is_loaded = F.col("latest_rows") > 0
-    so_far = Window.orderBy("seen_on")
-    running = {
-        name: F.sum(name).over(so_far)
-        for name in ("raw_repeats", "history_rows", "reversed_ranges", "unknown_boroughs")
-    }
-    measures = changes.withColumns(
+    eve = F.lit(since - timedelta(days=1))
+    faults = history_faults(scrapes)
+    del faults["reversed_ranges"]
+    per_key = (
+        history.select("closure_bk", "first_seen_scrape", "effective_from", *named(faults))
+        .groupBy("closure_bk")
+        .agg(
+            F.greatest(F.min("first_seen_scrape"), eve).alias("held_from"),
+            F.max("effective_from").alias("starts"),
+            *(F.count_if(name).alias(name) for name in faults),
+        )
+    )
+    arrivals = per_key.groupBy(F.col("held_from").alias("day")).agg(
+        *(F.sum(name).alias(name) for name in faults),
+        (F.sum("history_rows") - F.count("closure_bk")).alias("repeated_keys"),
+    )
+    first_dates = history.groupBy(F.greatest("first_seen_scrape", eve).alias("day")).agg(
+        F.count_distinct("first_seen_scrape").alias("scrapes_held")
+    )
+    entries = stage_advisories(log).withColumn("day", F.greatest("seen_on", eve))
+    locations = (
+        entries.where(F.col("scrape_date") >= since.isoformat())
+        .groupBy("day")
+        .agg(F.count_distinct("location_name").alias("latest_locations"))
+    )
+    changes = _sighting_changes(entries, per_key)
+    for counts in (arrivals, first_dates, locations):
+        changes = changes.unionByName(counts, allowMissingColumns=True)
+    daily = changes.groupBy("day").agg(*(F.sum(name).alias(name) for name in changes.columns[1:]))
+
+    lasting = (*faults, "repeated_keys", "scrapes_held", "raw_repeats", "reversed_ranges")
+    so_far = Window.orderBy("day")
+    measures = daily.fillna(0).withColumns(
         {
             "raw_rows": F.sum("latest_rows").over(so_far),
-            "rows_current": F.last(F.when(is_loaded, F.col("latest_keys")), True).over(so_far),
-            "scrapes_held": F.count_if(F.col("history_rows") > 0).over(so_far),
-            **running,
-            **dict.fromkeys(_ZERO_BY_CONSTRUCTION, F.lit(0)),
+            # Each run takes its own scrape date as today, and no later scrape is held by then.
+            "future_rows": F.lit(0),
+            **{name: F.sum(name).over(so_far) for name in lasting},
         }
-    ).withColumn("statuses", F.array(*(check.status() for check in advisory_rules())))
+    )
+    graded = measures.withColumn("statuses", F.array(*(rule.status() for rule in advisory_rules())))
 
     def checks_that(status: str) -> Column:
-        return F.when(is_loaded, F.array_size(F.filter("statuses", lambda one: one == status)))
+        return F.array_size(F.filter("statuses", lambda one: one == status))
 
-    return measures.select(
-        F.col("seen_on").alias("scrape_date"),
-        F.when(is_loaded, LOADED).otherwise(FAILED).alias("status"),
+    return graded.where((F.col("day") >= since) & (F.col("latest_rows") > 0)).select(
+        F.col("day").alias("scrape_date"),
         F.col("latest_keys").alias("rows_inserted"),
         F.col("history_rows").alias("rows_total"),
-        F.coalesce("rows_current", F.lit(0)).alias("rows_current"),
+        "rows_current",
         "scrapes_held",
         checks_that(FAIL).alias("fail_checks"),
         checks_that(WARN).alias("warn_checks"),
     )
 
 
-def _daily_changes(log: DataFrame) -> DataFrame:
-    """Per scrape date, its own counts and what it adds to or takes from those of the history."""
-    sightings = Window.partitionBy("closure_bk").orderBy("seen_on")
-    starts = F.first("effective_from").over(sightings)
-    ends = F.last("effective_to", ignorenulls=True).over(sightings)
-    is_new = F.col("previous_day").isNull()
-    is_repeat = holds(F.col("previous_day") == F.col("seen_on"))
+def _sighting_changes(entries: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Per ``day``, the counts of its scrape, and how it changes the number of reversed ranges."""
+    dated = F.when(F.col("effective_to").isNotNull(), F.col("seen_on"))
+    sightings = entries.groupBy("closure_bk", "day").agg(
+        F.count("*").alias("rows"),
+        F.max_by("effective_to", dated).alias("ends"),
+        F.array_size(F.collect_set("seen_on")).alias("dates"),
+    )
+    in_order = Window.partitionBy("closure_bk").orderBy("day")
+    held = F.when(F.col("held_from") <= F.col("day"), F.col("history_rows")).otherwise(0)
+    is_reversed = holds(F.col("starts") > F.last("ends", ignorenulls=True).over(in_order))
     return (
-        stage_advisories(log)
-        .withColumn("previous_day", F.lag("seen_on").over(sightings))
-        .withColumn("is_reversed", holds(starts > ends).cast("int"))
-        .withColumn("was_reversed", F.lag("is_reversed", default=0).over(sightings))
-        .groupBy("seen_on")
+        sightings.join(per_key, "closure_bk", "left")
+        .withColumn("reversed", held * is_reversed.cast("int"))
+        .withColumn("was_reversed", F.lag("reversed", default=0).over(in_order))
+        .groupBy("day")
         .agg(
-            F.count("*").alias("latest_rows"),
-            F.count_if(~is_repeat).alias("latest_keys"),
-            F.count_distinct("location_name").alias("latest_locations"),
-            F.count_if(is_repeat).alias("raw_repeats"),
-            F.count_if(is_new).alias("history_rows"),
-            F.count_if(is_new & has_unknown_borough()).alias("unknown_boroughs"),
-            F.sum(F.col("is_reversed") - F.col("was_reversed")).alias("reversed_ranges"),
+            F.sum("rows").alias("latest_rows"),
+            F.count("*").alias("latest_keys"),
+            F.sum(F.col("rows") - F.col("dates")).alias("raw_repeats"),
+            F.sum(held).alias("rows_current"),
+            F.count_if(held == 0).alias("lost_keys"),
+            F.sum(F.col("reversed") - F.col("was_reversed")).alias("reversed_ranges"),
         )
     )

@@ -109,12 +109,6 @@ def sketch_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_shards(sketch_table(name, df) for name, df in tables.items())
 
 
-def most_common_value(df: DataFrame, column: str) -> DataFrame:
-    """The most frequent non-null ``value``, the least on a tie, and its ``count``."""
-    counted = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
-    return counted.orderBy(F.desc("count"), "value").limit(1)
-
-
 def duplicate_counts(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """One row that measures repeats four ways, from one scan.
 

@@ -24,6 +24,12 @@ def find(spark: SparkSession, folder: str, pattern: str, files_only: bool = Fals
     )
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder. This is only for one that the caller itself has made in this process."""
+    filesystem, made = _resolve(spark, folder)
+    filesystem.delete(made, True)
+
+
 class TransientFolder:
     """A new, randomly named folder under ``parent`` that lasts no longer than this process."""
 

@@ -11,7 +11,8 @@ def scan_landed_pages(spark: SparkSession, folder: str, source_url: str | None =
 
     The date in the name is the scrape date, and the file's modification time the scrape time.
     Without a ``source_url`` the folder that holds a file stands for its source, so one subfolder
-    per district keeps the districts apart. Spark passes over files of zero bytes.
+    per district keeps the districts apart. A file that is saved again is a new page, with a new
+    id. Spark passes over files of zero bytes.
     """
     saved = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*????-??-??.html"
@@ -22,7 +23,7 @@ def scan_landed_pages(spark: SparkSession, folder: str, source_url: str | None =
     source = F.lit(source_url) if source_url else F.regexp_replace(path, r"/[^/]*$", "")
     saved_at = F.date_format("_metadata.file_modification_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     return saved.select(
-        F.xxhash64(path).alias("page_id"),
+        F.xxhash64(path, "_metadata.file_size", "_metadata.file_modification_time").alias("page_id"),
         F.coalesce(named_date, misnamed).alias("scrape_date"),
         source.alias("source_url"),
         saved_at.alias("scraped_at_iso"),

@@ -2,8 +2,8 @@
 
 Spark's own overwrite deletes the old files first, and cannot read the table it replaces. Here
 each write goes to a new numbered folder instead, and counts once Spark has marked that folder
-with ``_SUCCESS``. A job that stops midway therefore changes nothing. Nothing is ever deleted, and
-a table must have one writer at a time.
+with ``_SUCCESS``. A job that stops midway therefore changes nothing. A table must have one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ class _Write(NamedTuple):
 class Table:
     """One stored table. Writing methods return the rows they wrote, read back from storage.
 
-    A write may carry a ``token``, such as a micro-batch number. Repeating a finished write with
-    the same token does nothing, which makes replays safe.
+    A write may carry a ``token`` that names the input it reflects, such as a micro-batch number.
+    Repeating the latest write's token does nothing, which makes replays safe.
 
     A partitioned table needs a declared schema and a partition column that is never null. Any
     other table may go without a schema, and then has that of its latest write.
@@ -59,7 +59,7 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        self._written_schemas: dict[str, Schema] = {}
+        self._own_writes: dict[str, Schema] = {}
 
     @property
     def name(self) -> str:
@@ -68,15 +68,17 @@ class Table:
     def exists(self) -> bool:
         return bool(self._finished_writes())
 
-    def has_write(self, token: str) -> bool:
-        return any(write.token == token for write in self._finished_writes())
+    def token(self) -> str:
+        """The token of the latest write; empty if it had none, or there is none."""
+        writes = self._finished_writes()
+        return writes[-1].token if writes else ""
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         writes = self._finished_writes()
         if not writes:
             raise TableMissing(f"no table at {self.path}")
-        schema = self.schema or self._written_schemas.get(writes[-1].folder)
+        schema = self.schema or self._own_writes.get(writes[-1].folder)
         return self._scan(self._live_folders(writes), schema)
 
     def read_or_empty(self) -> DataFrame:
@@ -113,34 +115,31 @@ class Table:
         else:
             has_changes = not changes.isEmpty()
         if has_changes:
-            self.replace_partitions(combine(held, changes))
+            self.replace_partitions(combine(held, changes).hint("rebalance", self.partition_by))
         return has_changes
 
-    def compact(self) -> DataFrame:
-        """Rewrite a table that many small writes have fragmented, with the same rows."""
-        return self.replace(self.read().hint("rebalance", *filter(None, [self.partition_by])))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader will open, for a retention policy to remove."""
+    def discard_own_superseded(self) -> None:
+        """Remove the folders that this object wrote and that later writes have wholly replaced."""
         writes = self._finished_writes()
-        if not writes:
-            return []
-        needed = {_Write.of_path(folder) for folder in self._live_folders(writes)}
-        older = (write for write in self._started_writes() if write < writes[-1])
-        return [f"{self.path}/{write.folder}" for write in older if write not in needed]
+        # The last replace hides all before it, even once none of its own partitions is left.
+        needed = {folder.split("/")[0] for folder in self._live_folders(writes)}
+        needed.update([write.folder for write in writes if write.mode == _REPLACE][-1:])
+        for folder in list(self._own_writes)[:-1]:
+            if folder not in needed:
+                files.remove(self.spark, f"{self.path}/{folder}")
+                del self._own_writes[folder]
 
     def _write(self, rows: DataFrame, mode: str, token: str) -> DataFrame:
         schema = self.schema or dict(rows.dtypes)
-        done = [write for write in self._finished_writes() if write.token == token] if token else []
-        if done:
-            return self._scan([done[0].folder], schema)
+        if token and token == self.token():
+            return self._scan([self._finished_writes()[-1].folder], schema)
         latest = max((write.number for write in self._started_writes()), default=0)
         folder = _Write(latest + 1, mode, token).folder
         if self.schema:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in schema.items()))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        self._written_schemas = {folder: schema}
+        self._own_writes[folder] = schema
         return self._scan([folder], schema)
 
     def _started_writes(self) -> list[_Write]:

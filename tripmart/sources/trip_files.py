@@ -16,7 +16,7 @@ from tripmart.operators.relational import union_shards
 from tripmart.sources import files
 
 _MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
-_MONTH_TABLE = re.compile(r"green_(?P<month>\d{2})_(?P<year>\d{4})")
+_MONTH_TABLE = re.compile(r"green_(?P<month>0[1-9]|1[0-2])_(?P<year>\d{4})")
 
 
 def parse_months(month_list: str) -> list[str]:
@@ -69,14 +69,25 @@ def write_monthly_parquet(trips: DataFrame, folder: str) -> MonthlyFiles:
     return MonthlyFiles(folder, "source_month={month}")
 
 
-def scan_monthly_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Unite the catalog tables or views named ``green_MM_YYYY``, for trips kept that way."""
-    shards = []
-    for table in spark.catalog.listTables(database):
-        if named := _MONTH_TABLE.fullmatch(table.name):
-            shard = spark.table(".".join([*(table.namespace or []), table.name]))
-            month = f"{named['year']}-{named['month']}"
-            shards.append(shard.withColumn("source_month", F.lit(month)))
-    if not shards:
+def monthly_table_name(month: str) -> str:
+    year, number = month.split("-")
+    return f"green_{number}_{year}"
+
+
+def monthly_tables(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
+    """The catalog tables or views named ``green_MM_YYYY``, by month; raises if there is none."""
+    found = {}
+    for listed in spark.sql(f"SHOW TABLES IN `{database}`" if database else "SHOW TABLES").collect():
+        named = _MONTH_TABLE.fullmatch(listed.tableName)
+        if named and not (database and listed.isTemporary):
+            name = f"`{database}`.{listed.tableName}" if database else listed.tableName
+            found[f"{named['year']}-{named['month']}"] = spark.table(name)
+    if not found:
         raise TableMissing("there is no table named green_MM_YYYY")
-    return union_shards(shards)
+    return found
+
+
+def scan_monthly_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Unite the ``monthly_tables`` by column name, with ``source_month`` taken from their names."""
+    tables = monthly_tables(spark, database).items()
+    return union_shards(rows.withColumn("source_month", F.lit(month)) for month, rows in tables)

@@ -59,19 +59,20 @@ class Warehouse:
         fact_trip = SOURCE_MONTH | schemas.FACT_TRIP
         readings = schemas.WEATHER | schemas.WEATHER_FETCH | {"week": "date"} | LINEAGE
         revisions = readings | {"inserted_by": "string", "written_by": "string"}
+        newest = readings | {"hour_no": "int"}
         zone_editions = schemas.ZONE_EDITIONS | LINEAGE
         advisory_log = schemas.ADVISORY_LOG | {"scrape_month": "string"} | LINEAGE
-        log_progress = {"earlier_log_rows": "bigint", "newest_log_rows": "bigint"}
-        history = schemas.ADVISORY_HISTORY | LINEAGE | log_progress
+        history = schemas.ADVISORY_HISTORY | {"first_month": "date"} | LINEAGE
 
         self.raw_trips = self.table(RAW, "trips", trips, "source_month")
         self.raw_weather = self.table(RAW, "weather")
         self.raw_city_weather = self.table(RAW, "city_weather")
         self.first_readings = self.table(RAW, "weather_first_readings", readings, "week")
         self.revised_readings = self.table(RAW, "weather_revised_readings", revisions, "week")
+        self.newest_readings = self.table(RAW, "weather_newest_readings", newest, "week")
         self.rejected_responses = self.table(RAW, "rejected_weather_responses")
         self.raw_zones = self.table(RAW, "zones")
-        self.zone_editions = self.table(RAW, "zone_editions", zone_editions, "folder")
+        self.zone_editions = self.table(RAW, "zone_editions", zone_editions)
         self.advisory_entries = self.table(RAW, "advisory_entries")
         self.advisory_log = self.table(RAW, "advisory_log", advisory_log, "scrape_month")
         self.parsed_pages = self.table(RAW, "parsed_pages")
@@ -82,7 +83,7 @@ class Warehouse:
         self.clean_weather = self.table(CLEAN, "weather")
         self.clean_city_weather = self.table(CLEAN, "city_weather")
         self.clean_zones = self.table(CLEAN, "zones")
-        self.advisory_history = self.table(CLEAN, "advisory_history", history)
+        self.advisory_history = self.table(CLEAN, "advisory_history", history, "first_month")
 
         self.fact_trip = self.table(MART, "fact_trip", fact_trip, "source_month")
         self.dim_advisory = self.table(MART, "dim_advisory")

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.partitioning import spread
+from tripmart.operators.relational import named
 from tripmart.schemas import WEATHER_FETCH, WEATHER_MEASURES, WEATHER_PLACE, ddl
 
 _HOURLY = {"time": "array<string>"} | dict.fromkeys(WEATHER_MEASURES, "array<double>")
 # Place fields are read as text, so that an odd one becomes null without costing the response.
 _RESPONSE = dict.fromkeys(WEATHER_PLACE, "string") | {"hourly": f"struct<{ddl(_HOURLY)}>"}
-_ENVELOPE = {"responses": f"array<struct<{ddl(_RESPONSE)}>>", "unreadable": "string"}
+# No body can know this word, so none can close the envelope early and pass for whole.
+_SEAL = f"seal_{uuid4().hex}"
+_ENVELOPE = {_SEAL: f"array<struct<{ddl(_RESPONSE)}>>", "unreadable": "string"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_LARGEST_EXACT_DOUBLE = 2.0**53
 _TIME_FORM = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 
 
@@ -30,36 +36,41 @@ def scan_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_hourly_json(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per hour of every well-formed document in a folder."""
-    return response_hours(parse_responses(scan_weather_responses(spark, folder)))
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its place, its ``hourly`` arrays and any ``rejection``."""
-    # Spark stops reading after the first JSON value. Inside an envelope, trailing junk is an error.
-    envelope = F.concat(F.lit('{"responses":['), "body", F.lit("]}"))
+    # Spark stops reading after the first JSON value. The seal behind a body shows that it got there.
+    seal = F.lit(f',{{"timezone":"{_SEAL}"}}]}}')
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "body", seal)
     # Filters cannot be pushed below a generator, so each body is parsed exactly once.
     parsed = spread(responses).select(
         *WEATHER_FETCH,
-        F.col("body").isNull().alias("no_body"),
+        "body",
         F.inline(F.array(F.from_json(envelope, ddl(_ENVELOPE), _STRICT_JSON))),
     )
-    response = F.get("responses", 0)
+    response = F.get(_SEAL, 0)
     return parsed.select(
         *WEATHER_FETCH,
         *(response[name].try_cast(kind).alias(name) for name, kind in WEATHER_PLACE.items()),
         response["hourly"].alias("hourly"),
+        _exact_codes(response["hourly"]["weather_code"]).alias("exact_codes"),
         _rejection(response["hourly"]).alias("rejection"),
     )
 
 
+def _exact_codes(codes: Column) -> Column:
+    """The weather codes read again as whole numbers, but only if a double has lost digits of one."""
+    too_long = F.greatest(F.array_max(codes), -F.array_min(codes)) >= _LARGEST_EXACT_DOUBLE
+    exact = F.try_variant_get(F.try_parse_json("body"), "$.hourly.weather_code", "array<bigint>")
+    return F.when(too_long, exact)
+
+
 def _rejection(hourly: Column) -> Column:
     lengths = {name: F.coalesce(F.array_size(hourly[name]), F.lit(-1)) for name in _HOURLY}
     shortest = F.least(*lengths.values())
+    is_sealed = F.get(_SEAL, 1)["timezone"].eqNullSafe(_SEAL)
     return (
-        F.when(F.col("no_body"), "NO_BODY")
-        .when(F.col("unreadable").isNotNull() | (F.array_size("responses") != 1), "MALFORMED")
+        F.when(F.col("body").isNull(), "NO_BODY")
+        .when(F.col("unreadable").isNotNull() | ~is_sealed, "MALFORMED")
         .when(shortest < 0, "MISSING_ARRAY")
         .when(lengths["time"] == 0, "NO_HOURS")
         .when(shortest < lengths["time"], "SHORT_ARRAY")
@@ -74,15 +85,17 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
 def response_hours(parsed: DataFrame) -> DataFrame:
     """One row per element of ``time`` in each accepted response; surplus measures are ignored."""
     accepted = parsed.where(F.col("rejection").isNull())
-    arrays = accepted.select(*WEATHER_FETCH, *WEATHER_PLACE, "hourly.*")
+    carried = [*WEATHER_FETCH, *WEATHER_PLACE, "exact_codes"]
     readings = F.slice(F.arrays_zip(*_HOURLY), 1, F.array_size("time"))
-    hours = arrays.select(*WEATHER_FETCH, *WEATHER_PLACE, F.posexplode(readings))
+    hours = accepted.select(*carried, "hourly.*").select(*carried, F.posexplode(readings))
     reading = F.col("col")
+    measures = {name: reading[name].try_cast(kind) for name, kind in WEATHER_MEASURES.items()}
+    measures["weather_code"] = F.coalesce(F.get("exact_codes", "pos"), measures["weather_code"])
     time = F.when(reading["time"].rlike(_TIME_FORM), reading["time"])
     return hours.select(
         *WEATHER_FETCH,
         (F.col("pos") + 1).alias("hour_no"),
         time.try_cast("timestamp_ntz").alias("observation_time"),
-        *(reading[name].try_cast(kind).alias(name) for name, kind in WEATHER_MEASURES.items()),
+        *named(measures),
         *WEATHER_PLACE,
     )

@@ -1,18 +1,20 @@
 """Zone lookups delivered to drop folders as CSV, JSON lines or Parquet.
 
-Drop folders are handled as a table of ``folder``, ``file_name`` and ``content``, so any number of
-them is inspected in one job, whether they come from storage or from an archive table.
+A folder on storage is read by Spark's own readers. Archived folders come as a table of ``folder``,
+``file_name`` and text ``content``, and any number of them is inspected in one job.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.parquet as pq
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.errors import LoadRefused
-from tripmart.operators.relational import literal_rows, union_shards
+from tripmart.schemas import ddl
 from tripmart.sources import files
 
 # The columns a lookup must have, spelled as delivered.
@@ -20,37 +22,45 @@ REQUIRED_COLUMNS = ("LocationID", "Borough", "Zone", "service_zone")
 
 LOADED = "LOADED"
 
-# A CSV record ends at a line break outside quotes, and a field at a comma outside quotes.
+_DATA_FILE = r"(?i)\.(csv|json|parquet)$(?!\n)"
+_CSV_QUOTING = {"escape": '"'}
+_READER_OPTIONS = {
+    "csv": _CSV_QUOTING | {"header": "true", "multiLine": "true"},
+    "json": {"primitivesAsString": "true", "mode": "DROPMALFORMED"},
+    "parquet": {},
+}
+# Spark parses one CSV record at a time from a string. A record ends at a line break outside quotes.
 _CSV_RECORD = r'(?:(?<![^,\r\n])(?:"[^"]*+")++|[^\r\n])++'
-_CSV_FIELD = r'((?:"[^"]*+")*+[^,]*+),'
-
-
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of one folder. Spark's readers omit empty files, so names come from a listing."""
-    names = [(folder, name) for name in files.find(spark, folder, "*", files_only=True)]
-    listed = literal_rows(spark, names, {"folder": "string", "file_name": "string"})
-    paths = [files.literal(f"{folder}/{name}") for _, name in names]
-    contents = spark.read.format("binaryFile").load(paths)
-    named = contents.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    return listed.join(named, "file_name", "left")
 
 
 def scan_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the one lookup file in a folder; raises unless the folder is acceptable."""
-    drop = read_drop_folder(spark, folder)
-    records = lookup_records(drop)
-    verdicts = judge_folders(drop, records)
-    verdict = verdicts.first()
-    status = verdict.status if verdict else "FILE_COUNT"
-    if status != LOADED:
-        raise LoadRefused(f"the zone lookup in {folder} was refused: {status}")
-    return accepted_rows(records, verdicts)
+    """The required columns, as text, of a folder's one lookup file; raises if it is refused."""
+
+    def refusal(status: str) -> LoadRefused:
+        return LoadRefused(f"the zone lookup in {folder} was refused: {status}")
+
+    names = [n for n in files.find(spark, folder, "*", files_only=True) if re.search(_DATA_FILE, n)]
+    if len(names) != 1:
+        raise refusal("FILE_COUNT")
+    kind = names[0].rpartition(".")[2].lower()
+    try:
+        rows = spark.read.load(files.literal(f"{folder}/{names[0]}"), kind, **_READER_OPTIONS[kind])
+    except (PySparkException, Py4JJavaError) as unreadable:
+        raise refusal("EMPTY") from unreadable
+    if not rows.columns or rows.isEmpty():
+        raise refusal("EMPTY")
+    if not set(REQUIRED_COLUMNS) <= set(rows.columns):
+        raise refusal("MISSING_COLUMN")
+    return rows.select(*(F.col(name).cast("string").alias(name.lower()) for name in REQUIRED_COLUMNS))
 
 
 def lookup_records(drops: DataFrame) -> DataFrame:
-    """Every readable record of every data file, as ``folder``, ``row_no`` and a ``record`` map."""
-    readers = {"csv": _csv_records, "json": _json_records, "parquet": _parquet_records}
-    return union_shards(read(drops.where(_extension() == kind)) for kind, read in readers.items())
+    """Every readable record of every data file, as ``folder``, ``row_no`` and a ``record`` map.
+
+    Text cannot hold a Parquet file, so one with that extension has no readable record.
+    """
+    csv_files, json_files = (drops.where(_extension() == kind) for kind in ("csv", "json"))
+    return _csv_records(csv_files).unionByName(_json_records(json_files))
 
 
 def judge_folders(drops: DataFrame, records: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def accepted_rows(records: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _extension() -> Column:
-    return F.lower(F.regexp_extract("file_name", r"(?i)\.(csv|json|parquet)\z", 1))
+    return F.lower(F.regexp_extract("file_name", _DATA_FILE, 1))
 
 
 def _text() -> Column:
@@ -87,23 +97,21 @@ def _text() -> Column:
     return F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF", "")
 
 
-def _csv_fields(line: Column | str) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(field, r'(?s)\A"(.*)"\z', 1), '""', '"')
-        value = F.when(field.rlike(r'(?s)\A".*"\z'), inner).otherwise(field)
-        return F.when(value != "", value)
-
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD)), unquote)
+def _csv_records(drops: DataFrame) -> DataFrame:
+    split = drops.select("folder", F.regexp_extract_all(_text(), F.lit(_CSV_RECORD), 0).alias("lines"))
+    header = F.get("lines", 0)
+    commas = split.agg(F.max(F.regexp_count(header, F.lit(",")))).first()[0] or 0
+    columns = [f"field_{number}" for number in range(commas + 1)]
 
+    def fields(line: Column) -> Column:
+        parsed = F.from_csv(line, ddl(dict.fromkeys(columns, "string")), _CSV_QUOTING)
+        return F.array(*(parsed[name] for name in columns))
 
-def _csv_records(drops: DataFrame) -> DataFrame:
-    lines = F.regexp_extract_all(_text(), F.lit(_CSV_RECORD), 0)
     rows = (
-        drops.select("folder", lines.alias("lines"))
-        .withColumn("header", _csv_fields(F.get("lines", 0)))
+        split.withColumn("header", fields(header))
         .select("folder", "header", F.posexplode("lines").alias("row_no", "line"))
         .where(F.col("row_no") > 0)
-        .withColumn("fields", _csv_fields("line"))
+        .withColumn("fields", fields(F.col("line")))
     )
     names = F.array_distinct(F.array_compact("header"))
     values = F.transform(
@@ -116,20 +124,3 @@ def _json_records(drops: DataFrame) -> DataFrame:
     lines = drops.select("folder", F.posexplode(F.split(_text(), "\n")).alias("row_no", "line"))
     record = F.from_json("line", "map<string, string>").alias("record")
     return lines.select("folder", "row_no", record).where(F.col("record").isNotNull())
-
-
-def _parquet_records(drops: DataFrame) -> DataFrame:
-    def decode(content: bytes | None) -> list[dict[str, str | None]]:
-        try:
-            rows = pq.ParquetFile(pa.BufferReader(content or b"")).read().to_pylist()
-        except (pa.ArrowException, OSError):
-            return []
-        return [{k: None if v is None else str(v) for k, v in row.items()} for row in rows]
-
-    @F.arrow_udf("array<map<string, string>>")
-    def parquet_rows(contents: pa.Array) -> pa.Array:
-        decoded = [decode(content) for content in contents.to_pylist()]
-        return pa.array(decoded, pa.list_(pa.map_(pa.string(), pa.string())))
-
-    rows = parquet_rows(F.col("content").cast("binary"))
-    return drops.select("folder", F.posexplode(rows).alias("row_no", "record"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.jobs.advisories import load_pages
-from tripmart.operators.history import close_missing, stage_advisories
+from tripmart.operators.history import is_on, stage_advisories, with_first_month
 from tripmart.operators.incremental import upsert
 from tripmart.sources.scratch import staged
 from tripmart.sources.warehouse import LIVE, Warehouse
@@ -36,9 +36,11 @@ def sighting_history(
     """Keep when and how often each advisory was seen, for scrapes in any order and any pieces.
 
     An advisory's state is the set of its scrape dates. That has at most one member per calendar
-    day, however many districts repeat the advisory.
+    day, however many districts repeat the advisory. A batch rewrites only the months in which
+    an advisory that it sights or closes was first seen.
     """
-    table = warehouse.table(LIVE, "advisory_sightings", SIGHTINGS)
+    stored = SIGHTINGS | {"first_month": "date"}
+    table = warehouse.table(LIVE, "advisory_sightings", stored, "first_month")
     sightings = (
         stage_advisories(entries)
         .groupBy("closure_bk")
@@ -50,9 +52,25 @@ def sighting_history(
     )
 
     def revise(batch: DataFrame, _: int) -> None:
-        held = table.read_or_empty().drop("is_current")
-        with staged(batch) as changed:
-            newest = held.unionByName(changed).agg(F.max("last_seen_scrape")).first()[0]
-            table.replace(close_missing(upsert(held, changed, ["closure_bk"]), newest))
+        held = table.read_or_empty()
+        with staged(with_first_month(batch)) as sighted:
+            both = held.unionByName(sighted, allowMissingColumns=True)
+            newest = both.agg(F.max("last_seen_scrape")).first()[0]
+
+            def revised(rows: DataFrame, _: DataFrame | None = None) -> DataFrame:
+                merged = upsert(rows.drop("is_current"), sighted, ["closure_bk"])
+                return merged.withColumn("is_current", is_on(newest))
+
+            if _moves_a_row(held, sighted):
+                table.replace(revised(held))
+            else:
+                closing = held.where(F.col("is_current") & ~is_on(newest)).drop("is_current")
+                table.merge(sighted.unionByName(closing), revised)
 
     return maintain(warehouse, table, sightings, revise, "update", interval)
+
+
+def _moves_a_row(held: DataFrame, sighted: DataFrame) -> bool:
+    """Whether a late scrape gives an advisory an earlier first month, and may empty its old one."""
+    arrived = sighted.select("closure_bk", F.col("first_month").alias("new_month"))
+    return not held.join(arrived, "closure_bk").where("first_month <> new_month").isEmpty()

@@ -41,14 +41,17 @@ def maintain(
     """Start or resume the stream that feeds ``table``.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it stops once it has
-    worked off the files that have landed.
+    worked off the files that have landed. A copy of the table that one of its batches wrote and
+    another replaced is removed one batch later, which leaves readers time to finish.
     """
-    if output_mode != "append":
-        # Spark does not merge the partitions of a state, and each would write its own small files.
-        stream = stream.coalesce(warehouse.spark.sparkContext.defaultParallelism)
+
+    def tidy_and_write(batch: DataFrame, batch_no: int) -> None:
+        table.discard_own_superseded()
+        write_batch(batch, batch_no)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(tidy_and_write)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{table.name}")
         .trigger(**trigger)

@@ -62,10 +62,9 @@ def ingest_trips(warehouse: Warehouse, trips: DataFrame, interval: str | None =
 def hourly_demand(warehouse: Warehouse, trips: DataFrame, interval: str | None = None) -> LiveTable:
     """Keep trips, passengers and revenue per pickup zone and hour.
 
-    Spark emits the new totals of the hours that a batch touched, and only their months are
-    rewritten.
+    Spark emits the new totals of the hours that a batch touched, and only their days are rewritten.
     """
-    table = warehouse.table(LIVE, "hourly_demand", HOURLY_DEMAND | {"month": "date"}, "month")
+    table = warehouse.table(LIVE, "hourly_demand", HOURLY_DEMAND | {"day": "date"}, "day")
     totals = (
         trips.where(F.col(PICKUP).isNotNull())
         .groupBy(hour_number(F.col(PICKUP)).alias("hour"), "pulocationid")
@@ -75,7 +74,7 @@ def hourly_demand(warehouse: Warehouse, trips: DataFrame, interval: str | None =
             exact_sum(round2("total_amount")).alias("total_revenue"),
         )
         .withColumn("hour_start", hour_from_number(F.col("hour")))
-        .withColumn("month", F.trunc(F.to_date("hour_start"), "month"))
+        .withColumn("day", F.to_date("hour_start"))
     )
 
     def revise(batch: DataFrame, _: int) -> None:

@@ -68,7 +68,7 @@ def weather_demand(
     )
 
     def publish(batch: DataFrame, _: int) -> None:
-        busy = batch.where(F.col("total_trips") > 0)
+        busy = batch.where(F.col("total_trips") > 0).hint("rebalance")
         table.replace(busy.withColumn("hour_start", hour_from_number(F.col("hour"))))
 
     return maintain(warehouse, table, hours, publish, "complete", interval)
