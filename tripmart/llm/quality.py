@@ -24,7 +24,10 @@ MIN_LOG_RATIO = -0.1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 _SYMBOLS = "[#*$%&|<>]"
+# Stands before the first word. No word is empty.
+_START = ""
 _PSEUDO_COUNT = 8
+_OPENING_LENGTH = 40
 _MAX_CROWDS = 10_000
 _FULL_WEIGHT = 4096
 _POSITION_BITS = 32
@@ -43,10 +46,14 @@ def fit_log_ratios(
     ids = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
     marks = ids.limit(max_trusted).withColumn("trusted", F.lit(True))
     weighted = _with_weights(docs).join(F.broadcast(marks), "doc_id", "left")
-    grams = weighted.select(
-        "weight",
-        F.when(F.col("trusted"), F.col("weight")).otherwise(0).alias("trusted_weight"),
-        F.explode(_gram_buckets(F.col("hashes"), buckets)).alias("bucket"),
+    trusted_weight = F.when(F.col("trusted"), F.col("weight")).otherwise(0).alias("trusted_weight")
+    weights = ("weight", "trusted_weight")
+    first, second = (_bucket(buckets, F.col(word)) for word in ("previous", "word"))
+    grams = (
+        weighted.select("weight", trusted_weight, F.explode(F.array(_words())).alias("word"))
+        .withColumn("previous", _shifted(F.col("word"), _START))
+        .select(*weights, F.inline(F.arrays_zip("previous", "word")))
+        .select(*weights, F.stack(F.lit(2), second, _bucket(buckets, first, second)).alias("bucket"))
     )
     counts = materialize(
         grams.groupBy("bucket").agg(
@@ -83,6 +90,12 @@ def judge_quality(
     text, ratios = whole_text(), constants(log_ratios, "double")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
+    def hashed(word: Column) -> Column:
+        return _bucket(len(log_ratios), word)
+
+    def weigh(first: Column, second: Column) -> Column:
+        return ratios[second] + ratios[_bucket(len(log_ratios), first, second)]
+
     def measure(words: Column, hashes: Column) -> Column:
         counts = {
             "n_words": F.size(words),
@@ -91,14 +104,14 @@ def judge_quality(
             "n_dup_lines": let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held))),
             "n_repeat_words": _repeated_words(words, hashes),
         }
-        grams = _gram_buckets(hashes, len(log_ratios))
-        total = F.aggregate(grams, F.lit(0.0), lambda so_far, bucket: so_far + ratios[bucket])
+        terms = F.zip_with(_shifted(hashes, hashed(F.lit(_START))), hashes, weigh)
+        total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
         return F.struct(
             *named({name: count.cast("bigint") for name, count in counts.items()}),
             F.try_divide(total, 2.0 * F.size(words)).alias("log_ratio"),
         )
 
-    measures = let(_words(), lambda words: let(_hashes(words), lambda h: measure(words, h)))
+    measures = let(_words(), lambda w: let(F.transform(w, hashed), lambda h: measure(w, h)))
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     likely = F.coalesce(F.col("log_ratio") >= min_log_ratio, F.lit(False))
@@ -107,38 +120,36 @@ def judge_quality(
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(whole_text(), r"\s"), "")
-
-
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _gram_buckets(hashes: Column, buckets: int) -> Column:
-    """The bucket of each word, and of each word with the one before it or the text's start."""
+    # Splitting at one plain character needs no regular expression, and is several times faster.
+    return F.array_remove(F.split(F.regexp_replace(whole_text(), r"[\t-\r]", " "), " "), "")
 
-    def bucket(value: Column) -> Column:
-        return F.pmod(value, F.lit(buckets))
 
-    pairs = F.transform(hashes, lambda word, i: bucket(F.xxhash64(F.get(hashes, i - 1), word)))
-    return F.concat(F.transform(hashes, bucket), pairs)
+def _bucket(buckets: int, *parts: Column) -> Column:
+    """The bucket of a word, or of a pair of words that are given by their own buckets."""
+    return F.pmod(F.hash(*parts), F.lit(buckets))
 
 
-def _triple_hash(hashes: Column, i: Column) -> Column:
-    return F.xxhash64(*(F.get(hashes, i + step) for step in range(3)))
+def _shifted(values: Column, first: Column | str | int) -> Column:
+    """For each element the one before it, with ``first`` in front."""
+    return F.slice(F.concat(F.array(F.lit(first)), values), 1, F.size(values))
 
 
 def _with_weights(docs: DataFrame) -> DataFrame:
-    """Each document's word ``hashes``, and the ``weight`` with which its n-grams count.
+    """Each document's id and text, and the ``weight`` with which its n-grams count.
 
     A crowd of copies would make its own text look like the raw corpus, and be rejected for that.
-    Copies and most near copies share their least hash of three words. Documents that share it
-    weigh no more than one document or a ten-thousandth of the corpus together, whichever is more.
-    Fewer than 10,000 crowds can exceed that, so their sizes are broadcast.
+    Copies and most near copies share the least hash of a sentence's opening. Documents that share
+    it weigh no more than one document or a ten-thousandth of the corpus together, whichever is
+    more. Fewer than 10,000 crowds can exceed that, so their sizes are broadcast.
     """
-    hashed = docs.select("doc_id", F.explode(F.array(_hashes(_words()))).alias("hashes"))
-    triples = F.transform("hashes", lambda _, i: _triple_hash(F.col("hashes"), i))
-    marked = hashed.withColumn("crowd", F.array_min(triples))
+
+    def opening_hash(sentence: Column) -> Column:
+        opening = sentence.substr(1, _OPENING_LENGTH)
+        return F.when(F.octet_length(sentence) >= _OPENING_LENGTH, F.xxhash64(opening))
+
+    sentences = F.split(F.replace(whole_text(), F.lit("\n"), F.lit(".")), r"\.")
+    crowd = F.coalesce(F.array_min(F.transform(sentences, opening_hash)), F.xxhash64("text"))
+    marked = docs.select("doc_id", "text", crowd.alias("crowd"))
     limit = max(1, docs.count() // _MAX_CROWDS)
     crowds = materialize(marked.groupBy("crowd").count().where(F.col("count") > limit))
     weight = F.ceil(_FULL_WEIGHT * limit / F.coalesce("count", F.lit(limit)))
@@ -148,26 +159,29 @@ def _with_weights(docs: DataFrame) -> DataFrame:
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """Sort the runs of three by hash, then compare the words of those that share a hash."""
 
-    def with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
-        def is_repeated(ordered: Column, value: Column, i: Column) -> Column:
-            before, after = (key(F.get(ordered, i + step)) for step in (-1, 1))
-            return (key(value) == before) | (key(value) == after)
+    def packed(one_back: Column, two_back: Column) -> Column:
+        def pack(last: Column, at: Column) -> Column:
+            return F.shiftleft(F.xxhash64(two_back[at], one_back[at], last), _POSITION_BITS) + at
 
-        return let(
-            F.sort_array(values),
-            lambda ordered: F.filter(ordered, lambda value, i: is_repeated(ordered, value, i)),
-        )
+        return F.sort_array(F.transform(hashes, pack))
 
-    def spelled_out(packed: Column) -> Column:
-        at = packed.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        run = F.concat_ws(" ", *(F.get(words, at + step) for step in range(3)))
+    def neighbours(ordered: Column, agree: Callable[[Column, Column], Column]) -> Column:
+        following = F.slice(ordered, 2, F.size(ordered))
+        pairs = F.zip_with(ordered, following, lambda a, b: F.when(agree(a, b), F.array(a, b)))
+        return F.flatten(F.array_compact(pairs))
+
+    def same_hash(a: Column, b: Column) -> Column:
+        return F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0
+
+    def spelled_out(suspect: Column) -> Column:
+        # The runs that end at the first two words are too short to equal any other.
+        at = suspect.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        run = F.concat_ws(" ", *(F.get(words, at - back) for back in range(3)))
         return F.struct(run.alias("run"), at.alias("at"))
 
-    # The last two runs are too short to equal any other.
-    packed = F.transform(
-        hashes, lambda _, i: F.shiftleft(_triple_hash(hashes, i), _POSITION_BITS) + i
-    )
-    suspects = with_equal_neighbour(packed, lambda value: F.shiftright(value, _POSITION_BITS))
-    repeats = with_equal_neighbour(F.transform(suspects, spelled_out), lambda value: value["run"])
-    covered = F.transform(repeats, lambda run: F.array(*(run["at"] + step for step in range(3))))
+    by_hash = let(_shifted(hashes, -1), lambda a: let(_shifted(a, -1), lambda b: packed(a, b)))
+    suspects = F.array_distinct(let(by_hash, lambda ordered: neighbours(ordered, same_hash)))
+    by_words = F.sort_array(F.transform(suspects, spelled_out))
+    repeats = let(by_words, lambda ordered: neighbours(ordered, lambda a, b: a["run"] == b["run"]))
+    covered = F.transform(repeats, lambda run: F.array(*(run["at"] - back for back in range(3))))
     return F.size(F.array_distinct(F.flatten(covered)))
