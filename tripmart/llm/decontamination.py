@@ -28,7 +28,7 @@ MIN_HIT_PERCENT = 5
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WINNOWED = """n_words bigint, anchors array<struct<
-    fingerprint: bigint, guarantee: int, position: int, behind: string, ahead: string>>"""
+    fingerprint: bigint, guarantee: int, position: int, behind: binary, ahead: binary>>"""
 
 
 def find_contamination(
@@ -140,6 +140,7 @@ def _winnow(
 
 def _words_in_common(left: str, right: str) -> Column:
     """For how many words two space-separated lists agree from their start."""
-    words = (F.array_remove(F.split(side, " "), "") for side in (left, right))
+    texts = (F.col(side).cast("string") for side in (left, right))
+    words = (F.array_remove(F.split(text, " "), "") for text in texts)
     agree = F.zip_with(*words, lambda a, b: a.eqNullSafe(b))
     return F.array_position(F.array_append(agree, False), False).cast("int") - 1
