@@ -181,11 +181,9 @@ def keyed(df: DataFrame, key: str, *columns: str) -> dict:
 
 def sql_result(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from tripmart.sources.trip_files import MonthlyFiles
 from tripmart.sources.warehouse import Warehouse
 from tripmart.sources.weather_json import scan_weather_responses
 
+Job = Callable[..., DataFrame]
+
 
 def load_trip_files(spark: SparkSession, folder: str, warehouse_dir: str, months: str) -> DataFrame:
     """Merge the files green_tripdata_YYYY-MM.parquet of some months into the raw trips."""
@@ -103,15 +105,17 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per function above and per plan, with an argument for each parameter."""
+def _warehouse_jobs() -> list[Job]:
     loaders = (load_trip_files, load_weather_files, load_zone_folder, load_page_files)
-    builders = (build_warehouse, build_from_catalog)
-    jobs = {job.__name__: job for job in (*loaders, *builders, sql)} | all_plans()
+    return [*loaders, build_warehouse, build_from_catalog, sql, *all_plans().values()]
+
+
+def build_parser(jobs: Sequence[Job] | None = None) -> argparse.ArgumentParser:
+    """A command per job, with an argument per parameter. By default, all plans and those above."""
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in jobs.items():
-        about = inspect.getdoc(job)
+    for job in jobs or _warehouse_jobs():
+        name, about = job.__name__, inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
@@ -121,8 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] | None = None) -> int:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, output, show = (arguments.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("tripmart")
