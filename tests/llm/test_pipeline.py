@@ -62,7 +62,9 @@ def test_odd_rows_pass_through_all_stages(spark, data_dir, tmp_path):
     for name in ("benchmark", "labels"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
     complete(documents(spark, corpora.odd_rows())).write.parquet(str(tmp_path / "documents.parquet"))
-    kept = Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    shard_dir = str(tmp_path / "shards")
+    corpus_pipeline.build_shards(spark, str(tmp_path), shard_dir)
+    kept = Counter(row.doc_id for row in spark.read.parquet(shard_dir).collect())
     assert kept == {905: 1, 908: 1, 909: 2, -5: 1, None: 2}
 
 

@@ -27,6 +27,7 @@ from tripmart.llm import (
     simhash,
 )
 from tripmart.llm.corpus import read_documents, whole_text
+from tripmart.llm.spans import redact
 from tripmart.operators.relational import holds
 from tripmart.sources.extract import read_source_as_found
 from tripmart.sources.scratch import scratch_path
@@ -113,6 +114,15 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, F.col("personal_data"), kinds)
 
 
+def redacted_documents(spark: SparkSession, data_dir: str, mask: str = "[REDACTED]") -> DataFrame:
+    """Each document's id and text, with all credentials and personal data masked."""
+    docs = read_documents(spark, data_dir)
+    log_ratios = secret_scan.fit_log_ratios(secret_scan.label_samples(docs))
+    found = pii.find_personal_data(secret_scan.find_secrets(docs, log_ratios))
+    masked = redact(F.col("text"), F.concat("secrets", "personal_data"), mask)
+    return found.select("doc_id", masked.alias("text"))
+
+
 def shard_manifest(
     spark: SparkSession, data_dir: str, shards: int = SHARDS, map_dir: str | None = None
 ) -> DataFrame:
