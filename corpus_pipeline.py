@@ -9,7 +9,9 @@ column that is not one of ``DOCUMENT_COLUMNS``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmart import cli
 from tripmart.llm import decontamination, mixing, plans, quality, sharding, simhash
 from tripmart.llm.corpus import read_documents
 from tripmart.sources.extract import read_source_as_found
@@ -62,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def build_shards(spark: SparkSession, data_dir: str, shard_dir: str) -> DataFrame:
+    """Run the pipeline, write its shards to a new folder, and count their documents and bytes."""
+    assigned = run(spark, data_dir)
+    sharding.write_shards(assigned, shard_dir)
+    totals = (F.count("*").alias("documents"), F.sum("size").alias("bytes"))
+    return assigned.groupBy("shard").agg(*totals).orderBy("shard")
+
+
+if __name__ == "__main__":
+    raise SystemExit(cli.main(jobs=[build_shards]))
