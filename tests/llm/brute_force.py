@@ -78,7 +78,8 @@ def without_shared_lines(rows: Rows, choose=max) -> Counter:
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    keepers = {k: choose(ids - {None}) for k, ids in holders.items() if len(k) >= 40 and len(ids) > 4}
+    shared = {key: ids for key, ids in holders.items() if len(key) >= 40 and len(ids) >= 5}
+    keepers = {key: choose(ids - {None}) for key, ids in shared.items()}
     result = Counter()
     for doc_id, text in rows:
         lines = (text or "").split("\n")

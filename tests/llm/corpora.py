@@ -18,7 +18,8 @@ _SYLLABLES = "an ber co da el fi go hu is ja ko lu mé no pa qui ro su ti ve".sp
 _COMMON_WORDS = "the of and to in is that it".split()
 
 # Names that operators use for their working columns and results.
-CLASHING_NAMES = """_fields _key _group _draw _band _offset _stream _rank _name _dropped _salt _place
+CLASHING_NAMES = """
+    _fields _key _group _draw _band _offset _stream _rank _name _dropped _salt _place
     row_key word count weight hashes fingerprint score position Kept n_lines secrets personal_data
     licenses size shard block trusted""".split()
 

@@ -33,7 +33,8 @@ def test_matches_are_located_and_masked_by_code_point_across_pages(spark):
 def test_spans_that_overlap_nest_or_touch_are_merged(spark):
     given = [(20, 21), (0, 10), (2, 3), (4, 12), (12, 14), (16, 18)]
     rows = spark.createDataFrame([(given,), ([],)], "spans array<struct<start: int, end: int>>")
-    merged = [list(map(tuple, one)) for (one,) in rows.select(spans.merge(F.col("spans"))).collect()]
+    found = rows.select(spans.merge(F.col("spans"))).collect()
+    merged = [list(map(tuple, one)) for (one,) in found]
     assert merged == [[(0, 14), (16, 18), (20, 21)], []]
 
 

@@ -21,7 +21,8 @@ def assert_equals_brute_force(spark, rows, items, window=13):
         (row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids), row.contaminated)
         for row in report(spark, rows, items, window)
     )
-    assert found == corpora.expected_bag(rows, lambda t: brute_force.contamination(t, items, window))
+    expected = corpora.expected_bag(rows, lambda t: brute_force.contamination(t, items, window))
+    assert found == expected
 
 
 def test_thirteen_shared_words_count_and_twelve_do_not(spark):
@@ -42,7 +43,7 @@ def test_thirteen_shared_words_count_and_twelve_do_not(spark):
 
 
 @pytest.mark.parametrize("window, broadcast_bytes", [(13, 1 << 20), (6, 0)])
-def test_every_shared_window_is_found_in_repetitive_text(spark, monkeypatch, window, broadcast_bytes):
+def test_no_shared_window_is_missed_in_repetitive_text(spark, monkeypatch, window, broadcast_bytes):
     monkeypatch.setattr(corpus, "BROADCAST_BYTE_LIMIT", broadcast_bytes)
     draw = random.Random(window)
     items = [(n, " ".join(draw.choices("aab", k=n))) for n in range(3, 26)]

@@ -16,7 +16,7 @@ def test_length_and_document_thresholds(spark):
     rows += [(4, f"{long}\n{short}\n{'É' * 39}a"), (5, long)]
     found = drop_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
     assert [row.n_dropped for row in found] == [0, 2, 2, 2, 1, 1]
-    assert [found[0].text, found[1].text, found[5].text] == [rows[0][1], f"{short}\n{rare}\n{rare}", ""]
+    assert [found[n].text for n in (0, 1, 5)] == [rows[0][1], f"{short}\n{rare}\n{rare}", ""]
 
 
 @pytest.mark.parametrize("keep, choose, limit", [("last", max, 1 << 20), ("first", min, 8)])

@@ -32,7 +32,8 @@ def largest_deviation(order, weights):
     had, total, worst = Counter(), sum(weights.values()), 0
     for elapsed, source in enumerate(order, 1):
         had[source] += 1
-        worst = max(worst, *(abs(had[n] - Fraction(w * elapsed, total)) for n, w in weights.items()))
+        gaps = (had[name] - Fraction(part * elapsed, total) for name, part in weights.items())
+        worst = max(worst, *map(abs, gaps))
     return worst
 
 

@@ -61,7 +61,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
 def test_odd_rows_pass_through_all_stages(spark, data_dir, tmp_path):
     for name in ("benchmark", "labels"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
-    complete(documents(spark, corpora.odd_rows())).write.parquet(str(tmp_path / "documents.parquet"))
+    complete(documents(spark, corpora.odd_rows())).write.parquet(f"{tmp_path}/documents.parquet")
     shard_dir = str(tmp_path / "shards")
     corpus_pipeline.build_shards(spark, str(tmp_path), shard_dir)
     kept = Counter(row.doc_id for row in spark.read.parquet(shard_dir).collect())

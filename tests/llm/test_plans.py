@@ -29,4 +29,4 @@ def test_documents_are_redacted_from_the_command_line(spark, small_dir, tmp_path
         return {doc_id for doc_id, text in texts.items() if "@" in text or 'token = "' in text}
 
     assert holding_any(before) and not holding_any(after)
-    assert all("[REDACTED]" in after[doc_id] or after[doc_id] == before[doc_id] for doc_id in before)
+    assert all("[REDACTED]" in after[i] or after[i] == text for i, text in before.items())

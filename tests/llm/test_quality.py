@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def test_the_score_is_the_mean_smoothed_log_ratio(spark):
     target, raw = Counter(grams(rows[0][1])), Counter(g for _, text in rows for g in grams(text))
     scale = target.total() / raw.total()
     expected = [
-        sum(math.log((target[g] + 8) / (raw[g] * scale + 8)) for g in grams(text)) / len(grams(text))
+        mean(math.log((target[gram] + 8) / (raw[gram] * scale + 8)) for gram in grams(text))
         for _, text in rows
     ]
     found = judge_quality(docs, ratios).orderBy("doc_id").collect()
@@ -82,7 +83,8 @@ def test_judging_needs_neither_python_nor_a_shuffle(spark):
 def test_accuracy_on_held_out_labels(spark, medium_dir):
     docs = read_documents(spark, medium_dir)
     trusted = plans.trusted_ids(spark, medium_dir).where(F.col("doc_id") % 3 > 0)
-    kept = dict(judge_quality(docs, fit_log_ratios(docs, trusted)).select("doc_id", "kept").collect())
+    judged = judge_quality(docs, fit_log_ratios(docs, trusted))
+    kept = dict(judged.select("doc_id", "kept").collect())
     texts = dict(corpora.sample_documents(medium_dir))
     outcomes = Counter(
         (label["quality"], kept[label["doc_id"]])

@@ -39,7 +39,8 @@ def test_known_forms_equal_brute_force_on_odd_and_tricky_rows(spark, log_ratios)
         (3, "0123456789abcdef " * 20_000),
         (4, "a1" * 100_000),
     ]
-    found = find_secrets(corpora.with_clashing_columns(documents(spark, rows)), log_ratios).collect()
+    docs = corpora.with_clashing_columns(documents(spark, rows))
+    found = find_secrets(docs, log_ratios).collect()
     expected = corpora.expected_bag(rows, lambda text: (brute_force.known_secrets(text),))
     assert Counter((row.doc_id, known(row)) for row in found) == expected
     assert corpora.keeps_other_columns(found, "secrets")
@@ -56,7 +57,7 @@ def test_unseen_random_strings_are_found_and_identifiers_are_not(spark, log_rati
     keys = ["".join(draw.choices(alphabet, k=32)) for alphabet in alphabets for _ in range(100)]
     rows = [(n, f"see {token} here") for n, token in enumerate(keys + IDENTIFIERS)]
     found = find_secrets(documents(spark, rows), log_ratios).collect()
-    flagged = {row.text[s.start : s.end] for row in found for s in row.secrets if s.kind == "random"}
+    flagged = {r.text[s.start : s.end] for r in found for s in r.secrets if s.kind == "random"}
     assert flagged <= set(keys)
     assert len(flagged) >= 0.95 * len(keys)
 
@@ -64,10 +65,12 @@ def test_unseen_random_strings_are_found_and_identifiers_are_not(spark, log_rati
 def test_the_models_learn_from_given_labels(spark):
     labelled = [("abababab", True), ("aaaabbbb", False)] * 20
     odd = [(None, True), ("", False), ("é😀", True), ("aaaa", None)]
-    ratios = fit_log_ratios(spark.createDataFrame(labelled + odd, "token string, is_random boolean"))
+    samples = spark.createDataFrame(labelled + odd, "token string, is_random boolean")
+    ratios = fit_log_ratios(samples)
     found = find_secrets(documents(spark, [(1, f"{'ab' * 8} {'a' * 16}")]), ratios)
     random_spans = F.filter("secrets", lambda span: span["kind"] == "random")
-    assert found.select(spans.redact(F.col("text"), random_spans, "#")).first()[0] == "# " + "a" * 16
+    (masked,) = found.select(spans.redact(F.col("text"), random_spans, "#")).first()
+    assert masked == "# " + "a" * 16
 
 
 def test_an_empty_table_trains_a_neutral_model(spark):

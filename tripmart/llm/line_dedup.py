@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import bloom
 from tripmart.llm.arrays import let
-from tripmart.llm.corpus import join_findings, join_lookup, per_text, row_key, whole_text, with_fields
+from tripmart.llm.corpus import (
+    join_findings,
+    join_lookup,
+    per_text,
+    row_key,
+    whole_text,
+    with_fields,
+)
 from tripmart.operators.relational import spare_name
 from tripmart.sources.scratch import materialize
 
@@ -92,4 +99,5 @@ def _suspected_repeats(keyed: DataFrame, max_filter_bytes: int) -> DataFrame:
     def seen_twice(hashes: pa.Array) -> pa.Array:
         return pa.array(bloom.may_contain(shared.value, hashes.to_numpy()))
 
-    return keyed.select("doc_id", "row_key", F.inline("keys")).where(seen_twice("hash")).drop("hash")
+    lines = keyed.select("doc_id", "row_key", F.inline("keys"))
+    return lines.where(seen_twice("hash")).drop("hash")

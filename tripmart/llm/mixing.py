@@ -64,7 +64,7 @@ def interleave(
       are the longest mixture that keeps the weights without repeating a row.
 
     Rows without a positive weight get nulls and are not in the mix. A named source without rows is
-    left out, and the others share its weight. Repeated rows get neighbouring places in their source.
+    left out, and the others share its weight. Repeated rows follow each other in their source.
     """
     if block_rows < 1 or min(weights.values(), default=0) < 0 or not any(weights.values()):
         raise ValueError("block_rows and some weight must be positive, and no weight negative")

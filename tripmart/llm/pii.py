@@ -159,8 +159,12 @@ RECOGNIZERS = (
         "account bank iban transfer",
     ),
     # A card number that runs on into other digits, such as its expiry date.
-    Recognizer("pan", _standing_alone("[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}"), passes_luhn, 0.4, _CARD_CUES),
-    Recognizer("ssn", _standing_alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _is_ssn, 0.4, "social ssn taxpayer"),
+    Recognizer(
+        "pan", _standing_alone("[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}"), passes_luhn, 0.4, _CARD_CUES
+    ),
+    Recognizer(
+        "ssn", _standing_alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _is_ssn, 0.4, "social ssn taxpayer"
+    ),
     Recognizer("routing", _standing_alone("[0-9]{9}"), _is_routing_number, 0.2, "aba bank routing"),
     # A North American number without its country code.
     Recognizer(

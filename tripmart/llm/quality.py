@@ -40,7 +40,7 @@ def fit_log_ratios(
 
     The raw model counts every document. The target model counts those whose ``doc_id`` is in
     ``trusted_ids``; of more than ``max_trusted`` ids, that many are drawn by hash. Both get the
-    same additive smoothing at the target's size, so a bucket with little evidence weighs little, and
+    same additive smoothing at the target's size, so a bucket with thin evidence weighs little, and
     without any trusted text all ratios are zero.
     """
     ids = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -53,7 +53,7 @@ def fit_log_ratios(
         weighted.select("weight", trusted_weight, F.explode(F.array(_words())).alias("word"))
         .withColumn("previous", _shifted(F.col("word"), _START))
         .select(*weights, F.inline(F.arrays_zip("previous", "word")))
-        .select(*weights, F.stack(F.lit(2), second, _bucket(buckets, first, second)).alias("bucket"))
+        .withColumn("bucket", F.stack(F.lit(2), second, _bucket(buckets, first, second)))
     )
     counts = materialize(
         grams.groupBy("bucket").agg(

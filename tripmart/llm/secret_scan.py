@@ -25,7 +25,9 @@ MIN_LOG_RATIO = 0.5
 MAX_SAMPLE_DOCUMENTS = 500
 MAX_SAMPLES = 20_000
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _MIN_ASSIGNED_LENGTH = 12
 KNOWN_FORMS = {"assign": _ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 KINDS = (*KNOWN_FORMS, "random")
@@ -40,7 +42,7 @@ def label_samples(
 ) -> DataFrame:
     """Training strings (``token``, ``is_random``) for a corpus that has no labelled ones.
 
-    Up to ``max_samples`` runs of three words are drawn by hash from up to ``max_documents`` distinct
+    Up to ``max_samples`` runs of three words are drawn by hash from up to ``max_documents``
     texts. Each gives an identifier, spelled in a common naming style, and a random string: its
     digest in a common key encoding.
     """
@@ -61,7 +63,7 @@ def label_samples(
 
 
 def fit_log_ratios(samples: DataFrame) -> list[float]:
-    """Train both models on all ``samples`` (``token``, ``is_random``). Rows with a null are skipped.
+    """Train both models on all ``samples`` (``token``, ``is_random``) that have no null.
 
     Entry 128 * a + b of the result is ln P(b | a, random) - ln P(b | a, ordinary) for the ASCII
     codes a and b. Without samples, all entries are zero.
@@ -88,7 +90,7 @@ def find_secrets(
     - ``assign``: a name such as password or token, with an assigned value of 12 or more characters.
     - ``access``: an access key id of 18 or more characters.
     - ``hex``: 16 or more lower-case hexadecimal digits.
-    - ``random``: a token of ``min_length`` or more whose score, the mean log-ratio per step from one
+    - ``random``: a token of ``min_length`` or more whose score, the mean log-ratio from one
       character to the next, is at least ``min_log_ratio``. The other kinds have a null score.
 
     Spans of one kind never overlap, those of different kinds may. A null or empty text has none.
