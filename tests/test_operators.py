@@ -89,7 +89,8 @@ def test_the_latest_snapshot_has_both_keys(spark):
     log = frame(spark, [entry("2026-03-01", "a"), entry("2026-03-02", "a")], ADVISORY_ENTRIES)
     keyed_log = history.with_advisory_keys(log)
     assert (len(bag(keyed_log, "closure_bk")), len(bag(keyed_log, "advisory_sk"))) == (1, 2)
-    assert bag(history.scrape_of(log, history.newest_scrape(log)), "scrape_date") == {"2026-03-02": 1}
+    latest = history.scrape_of(log, history.newest_scrape(log))
+    assert bag(latest, "scrape_date") == {"2026-03-02": 1}
 
 
 @pytest.mark.parametrize(

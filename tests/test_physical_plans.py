@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from tripmart.operators import reports
-from tripmart.operators.partitioning import as_lookup, bloom_prefilter, salted_join, salts_of_hot_keys
+from tripmart.operators.partitioning import (
+    as_lookup,
+    bloom_prefilter,
+    salted_join,
+    salts_of_hot_keys,
+)
 from tripmart.operators.relational import dedupe_by_key
 from tripmart.operators.trips import stage_trips_strict
 from tripmart.periods import STUDY_PERIOD
@@ -145,7 +150,8 @@ def test_a_bloom_prefilter_keeps_every_wanted_row_and_few_others(spark):
 def test_texts_and_unrefunded_charges_are_filtered_before_any_shuffle(spark, explain, small_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for rows in (Inputs(session, small_dir).advisory_history, auditing.match_refunds(session, small_dir)):
+    history = Inputs(session, small_dir).advisory_history
+    for rows in (history, auditing.match_refunds(session, small_dir)):
         tree = explain(rows).split("\n\n")[0]
         filtered_side = tree.split("BroadcastHashJoin LeftSemi")[1].split("Scan")[0]
         assert "Exchange" not in filtered_side

@@ -116,7 +116,7 @@ def test_a_running_stream_takes_files_as_they_land(spark, warehouse, tmp_path):
         live.query.stop()
 
 
-def test_many_batches_leave_few_folders_and_spare_untouched_days(spark, warehouse, tmp_path, capsys):
+def test_many_batches_leave_few_folders_and_spare_other_days(spark, warehouse, tmp_path, capsys):
     land(tmp_path / "landing", green_trips=[trip("2026-03-01 08:00")])
     for _ in range(8):
         folder = land(tmp_path / "landing", green_trips=[trip()])

@@ -63,7 +63,7 @@ class Tally(NamedTuple):
 
 
 def exact_ratio(dividend: Column, divisor: Column, places: int = 2) -> Column:
-    """The ratio of two whole numbers, halves rounded away from zero; null if the divisor is zero."""
+    """The ratio of two whole numbers, halves rounded away from zero; null for a zero divisor."""
     # Cut off after one more place, a quotient rounds as the exact one does.
     shift = 10 ** (places + 1)
     scaled = dividend.cast(_WHOLE) * shift

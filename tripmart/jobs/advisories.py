@@ -112,7 +112,8 @@ def load_and_check(warehouse: Warehouse, pages: DataFrame) -> dict[date, int]:
     """Run raw, clean and validation for the scrape dates with unread pages.
 
     Each task finds its own backlog from the stored tables, so after a stop between two tasks the
-    job is just run again. An error in one task stops those after it. Returns the log's rows by date.
+    job is just run again. An error in one task stops those after it. The result is the number of
+    rows that the log holds for each date.
     """
     unread = pages.select("page_id", "scrape_date")
     if warehouse.parsed_pages.exists():

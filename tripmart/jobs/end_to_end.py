@@ -69,7 +69,7 @@ def build_from_raw(warehouse: Warehouse, period: Period) -> DataFrame:
 def report_on_readings(warehouse: Warehouse, place: Place | None = None) -> DataFrame:
     """Carry the stored newest readings through clean, checks and mart to the weather report.
 
-    One ``place`` stands for the city, by default that with the most readings. The report is returned
+    One ``place`` stands for the city, by default the best covered one. The report is returned
     with that place, and with the number of trips in hours for which it has no reading.
     """
     raw, fact = warehouse.newest_readings.read_or_empty(), warehouse.fact_trip.read()
@@ -89,14 +89,15 @@ def report_on_readings(warehouse: Warehouse, place: Place | None = None) -> Data
 
 
 def build_trips_from_catalog(warehouse: Warehouse, database: str | None = None) -> DataFrame:
-    """Build the clean trips and the facts from the monthly catalog tables, and list all three layers.
+    """Build clean trips and facts from the monthly catalog tables, and list all three layers.
 
     The result has a row per table and batch, with its number of rows and its range of pickups.
     """
     clean = trips.clean_catalog_trips(warehouse, database)
     fact = mart.build_fact_trip(warehouse, clean)
     raw = monthly_tables(warehouse.spark, database)
-    stamped = {monthly_table_name(month): rows for month, rows in raw.items()} | {"green_taxi": clean}
+    stamped = {monthly_table_name(month): rows for month, rows in raw.items()}
+    stamped["green_taxi"] = clean
     tables = {name: rows.select("batch_id", PICKUP) for name, rows in stamped.items()}
     tables["fact_trip"] = fact.selectExpr("NULL AS batch_id", f"pickup_datetime AS {PICKUP}")
     return materialize(

@@ -40,7 +40,9 @@ def load_zone_folder(warehouse: Warehouse, folder: str) -> DataFrame:
     return _replace_raw_zones(warehouse, _one_row_per_id(scan_lookup(warehouse.spark, folder)))
 
 
-def load_zone_editions(warehouse: Warehouse, drops: DataFrame, folder: str | None = None) -> Editions:
+def load_zone_editions(
+    warehouse: Warehouse, drops: DataFrame, folder: str | None = None
+) -> Editions:
     """Judge many drop folders at once, keep each acceptable edition, and make one the raw zones.
 
     That is the edition in ``folder``, which raises before any write unless it is acceptable. By

@@ -100,7 +100,8 @@ def close_missing(history: DataFrame, newest: date, now: datetime | None = None)
     """
     if now:
         closes = F.col("is_current") & ~is_on(newest)
-        history = history.withColumn("ingested_at", F.when(closes, now).otherwise(F.col("ingested_at")))
+        stamp = F.when(closes, now).otherwise(F.col("ingested_at"))
+        history = history.withColumn("ingested_at", stamp)
     return history.withColumn("is_current", is_on(newest))
 
 
@@ -151,7 +152,7 @@ def keep_earlier_stamps(history: DataFrame, refolded: DataFrame) -> DataFrame:
 
 
 def _choose(held: DataFrame, arrived: DataFrame, how: str, row: Column) -> DataFrame:
-    """Pair the rows of two histories by key as ``old`` and ``new``, and make one ``row`` of each."""
+    """Pair two histories by key as ``old`` and ``new``, and make one ``row`` of each pair."""
     old, new = (
         side.select("closure_bk", F.struct(*arrived.columns).alias(name))
         for side, name in ((held, "old"), (arrived, "new"))

@@ -60,7 +60,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """Each edge's ``share`` of its source. Dead ends lead to a hub, the null node, and it to all."""
+    """Each edge's ``share`` of its source. Dead ends lead to a null hub, and that to all nodes."""
     along_edges = edges.join(nodes, F.col("src") == F.col("node"))
     return (
         along_edges.selectExpr("src", "dst", "weight / weight_out AS share")

@@ -32,7 +32,8 @@ def trip_count() -> Column:
 
 def tally(measure: str, only: Column | bool = True) -> Tally:
     """The aggregates that add up a measure's subtotals, or ``only`` some of them."""
-    return Tally(*(F.sum(F.when(F.lit(only), F.col(f"{measure}_{part}"))) for part in Tally._fields))
+    parts = (F.col(f"{measure}_{part}") for part in Tally._fields)
+    return Tally(*(F.sum(F.when(F.lit(only), part)) for part in parts))
 
 
 def total(measure: str) -> Column:

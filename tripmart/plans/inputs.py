@@ -1,4 +1,4 @@
-"""Where a plan finds each layer: in the warehouse if it is stored there, or else from the sources."""
+"""Where a plan finds each layer: in the warehouse if it is stored there, else from the sources."""
 
 from __future__ import annotations
 

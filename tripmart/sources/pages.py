@@ -21,9 +21,10 @@ def scan_landed_pages(spark: SparkSession, folder: str, source_url: str | None =
     named_date = F.regexp_extract(path, r"(.{10})\.html$", 1).try_cast("date").cast("string")
     misnamed = F.raise_error(F.concat(F.lit("no valid scrape date in the name of "), path))
     source = F.lit(source_url) if source_url else F.regexp_replace(path, r"/[^/]*$", "")
-    saved_at = F.date_format("_metadata.file_modification_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    modified = F.col("_metadata.file_modification_time")
+    saved_at = F.date_format(modified, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     return saved.select(
-        F.xxhash64(path, "_metadata.file_size", "_metadata.file_modification_time").alias("page_id"),
+        F.xxhash64(path, "_metadata.file_size", modified).alias("page_id"),
         F.coalesce(named_date, misnamed).alias("scrape_date"),
         source.alias("source_url"),
         saved_at.alias("scraped_at_iso"),

@@ -77,7 +77,8 @@ def monthly_table_name(month: str) -> str:
 def monthly_tables(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
     """The catalog tables or views named ``green_MM_YYYY``, by month; raises if there is none."""
     found = {}
-    for listed in spark.sql(f"SHOW TABLES IN `{database}`" if database else "SHOW TABLES").collect():
+    listing = spark.sql(f"SHOW TABLES IN `{database}`" if database else "SHOW TABLES")
+    for listed in listing.collect():
         named = _MONTH_TABLE.fullmatch(listed.tableName)
         if named and not (database and listed.isTemporary):
             name = f"`{database}`.{listed.tableName}" if database else listed.tableName

@@ -38,7 +38,7 @@ def scan_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its place, its ``hourly`` arrays and any ``rejection``."""
-    # Spark stops reading after the first JSON value. The seal behind a body shows that it got there.
+    # Spark stops reading after the first JSON value. The seal after a body shows that it got there.
     seal = F.lit(f',{{"timezone":"{_SEAL}"}}]}}')
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "body", seal)
     # Filters cannot be pushed below a generator, so each body is parsed exactly once.
@@ -58,7 +58,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def _exact_codes(codes: Column) -> Column:
-    """The weather codes read again as whole numbers, but only if a double has lost digits of one."""
+    """The weather codes read again as whole numbers, if a double has lost digits of one."""
     too_long = F.greatest(F.array_max(codes), -F.array_min(codes)) >= _LARGEST_EXACT_DOUBLE
     exact = F.try_variant_get(F.try_parse_json("body"), "$.hourly.weather_code", "array<bigint>")
     return F.when(too_long, exact)

@@ -51,7 +51,7 @@ def scan_lookup(spark: SparkSession, folder: str) -> DataFrame:
         raise refusal("EMPTY")
     if not set(REQUIRED_COLUMNS) <= set(rows.columns):
         raise refusal("MISSING_COLUMN")
-    return rows.select(*(F.col(name).cast("string").alias(name.lower()) for name in REQUIRED_COLUMNS))
+    return rows.selectExpr(*(f"string({name}) AS {name.lower()}" for name in REQUIRED_COLUMNS))
 
 
 def lookup_records(drops: DataFrame) -> DataFrame:
@@ -98,7 +98,8 @@ def _text() -> Column:
 
 
 def _csv_records(drops: DataFrame) -> DataFrame:
-    split = drops.select("folder", F.regexp_extract_all(_text(), F.lit(_CSV_RECORD), 0).alias("lines"))
+    lines = F.regexp_extract_all(_text(), F.lit(_CSV_RECORD), 0)
+    split = drops.select("folder", lines.alias("lines"))
     header = F.get("lines", 0)
     commas = split.agg(F.max(F.regexp_count(header, F.lit(",")))).first()[0] or 0
     columns = [f"field_{number}" for number in range(commas + 1)]
