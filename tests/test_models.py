@@ -212,3 +212,12 @@ def test_anomaly_scores_find_mismatches_that_no_flag_sees(spark, tmp_path):
         (6, True, "fare"): 10,
         (7, True, "unitemised_charge"): 1,
     }
+
+
+def test_causal_effect_finds_the_known_sizes_in_the_study_fleet(spark, medium_dir):
+    """Each active advisory multiplies that fleet's pickups by 0.923 and its durations by 1.051."""
+    known = {"pickups": 100 * np.log(0.923), "duration": 100 * np.log(1.051)}
+    found = modelling.advisory_causal_effect(spark, medium_dir, "study_trips", "study_entries")
+    for row in found.collect():
+        assert abs(row.effect_percent - known[row.outcome]) < 3 * row.standard_error, row
+        assert row.effect_percent == pytest.approx(known[row.outcome], rel=0.35), row

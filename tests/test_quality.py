@@ -199,3 +199,19 @@ def test_every_mart_check_has_a_row_that_fails_it(spark):
         for n in range(6)
     }
     assert failures(check_mart(star, reports)) == {f"M{n}": 1 for n in range(1, 15)}
+
+
+def test_dashboard_panels_count_each_check_once(spark):
+    rows = [("a", "PASS", "Validity"), ("a", "PASS", "Accuracy"), ("b", "FAIL", "Validity")]
+    schema = dict.fromkeys(["dataset", "status", "data_quality_check"], "string")
+    panels = dashboards.dashboard(literal_rows(spark, rows, schema), by_dimension=True)
+    assert set(bag(panels)) == {
+        ("total", None, None, None, 3),
+        ("status", None, "PASS", None, 2),
+        ("status", None, "WARN", None, 0),
+        ("status", None, "FAIL", None, 1),
+        ("dataset_status", "a", "PASS", None, 2),
+        ("dataset_status", "b", "FAIL", None, 1),
+        ("dimension", None, None, "Validity", 2),
+        ("dimension", None, None, "Accuracy", 1),
+    }

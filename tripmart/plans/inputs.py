@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
@@ -32,6 +32,7 @@ class Inputs:
     data_dir: str
     warehouse_dir: str | None = None
     now: datetime | None = None
+    stand_ins: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -41,7 +42,8 @@ class Inputs:
         return bool(self.warehouse_dir) and table.exists()
 
     def source(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.data_dir, name)
+        """A source table, or the one that ``stand_ins`` names in its place."""
+        return read_source(self.spark, self.data_dir, self.stand_ins.get(name, name))
 
     @cached_property
     def window(self) -> Period:

@@ -58,9 +58,17 @@ def cluster_zone_rhythms(spark: SparkSession, data_dir: str, clusters: int = 4)
     return zone_demand.cluster_zone_rhythms(read_source(spark, data_dir, "green_trips"), clusters)
 
 
-def advisory_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate what an advisory itself does to pickups and durations, with standard errors."""
-    data = Inputs(spark, data_dir)
+def advisory_causal_effect(
+    spark: SparkSession,
+    data_dir: str,
+    trips: str = "green_trips",
+    entries: str = "advisory_entries",
+) -> DataFrame:
+    """Estimate what an advisory itself does to pickups and durations, with standard errors.
+
+    For the study fleet, name its tables ``study_trips`` and ``study_entries``.
+    """
+    data = Inputs(spark, data_dir, stand_ins={"green_trips": trips, "advisory_entries": entries})
     return advisory_effect.advisory_causal_effect(
         data.fact_trip, data.dim_zone, data.dim_advisory, data.source("city_weather")
     )

@@ -17,6 +17,8 @@ SOURCE_TABLES = {
     "weather_responses": schemas.WEATHER_RESPONSES,
     "advisory_pages": schemas.ADVISORY_PAGES,
     "advisory_entries": schemas.ADVISORY_ENTRIES,
+    "study_trips": schemas.TRIPS,
+    "study_entries": schemas.ADVISORY_ENTRIES,
 }
 
 
