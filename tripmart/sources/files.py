@@ -24,25 +24,28 @@ def find(spark: SparkSession, folder: str, pattern: str, files_only: bool = Fals
     )
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a folder. This is only for one that the caller itself has made in this process."""
-    filesystem, made = _resolve(spark, folder)
-    filesystem.delete(made, True)
+class NewFolder:
+    """A folder that this process makes. It must not exist yet, so it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._filesystem, self._made = _resolve(spark, path)
+        if self._filesystem.exists(self._made):
+            raise FileExistsError(path)
+        self._filesystem.mkdirs(self._made)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._made, True)
+        self._filesystem.cancelDeleteOnExit(self._made)
 
 
-class TransientFolder:
+class TransientFolder(NewFolder):
     """A new, randomly named folder under ``parent`` that lasts no longer than this process."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/tripmart-{uuid4().hex}"
-        self._filesystem, self._made = _resolve(spark, self.path)
-        self._filesystem.mkdirs(self._made)
+        super().__init__(spark, f"{parent.rstrip('/')}/tripmart-{uuid4().hex}")
         self._filesystem.deleteOnExit(self._made)
 
-    def remove(self) -> None:
-        self._filesystem.delete(self._made, True)
-        self._filesystem.cancelDeleteOnExit(self._made)
-
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -59,7 +59,8 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        self._own_writes: dict[str, Schema] = {}
+        self._written_schemas: dict[str, Schema] = {}
+        self._own_folders: dict[str, files.NewFolder] = {}
 
     @property
     def name(self) -> str:
@@ -78,7 +79,7 @@ class Table:
         writes = self._finished_writes()
         if not writes:
             raise TableMissing(f"no table at {self.path}")
-        schema = self.schema or self._own_writes.get(writes[-1].folder)
+        schema = self.schema or self._written_schemas.get(writes[-1].folder)
         return self._scan(self._live_folders(writes), schema)
 
     def read_or_empty(self) -> DataFrame:
@@ -124,10 +125,9 @@ class Table:
         # The last replace hides all before it, even once none of its own partitions is left.
         needed = {folder.split("/")[0] for folder in self._live_folders(writes)}
         needed.update([write.folder for write in writes if write.mode == _REPLACE][-1:])
-        for folder in list(self._own_writes)[:-1]:
+        for folder in list(self._own_folders)[:-1]:
             if folder not in needed:
-                files.remove(self.spark, f"{self.path}/{folder}")
-                del self._own_writes[folder]
+                self._own_folders.pop(folder).remove()
 
     def _write(self, rows: DataFrame, mode: str, token: str) -> DataFrame:
         schema = self.schema or dict(rows.dtypes)
@@ -138,8 +138,10 @@ class Table:
         if self.schema:
             rows = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in schema.items()))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        self._own_writes[folder] = schema
+        made = files.NewFolder(self.spark, f"{self.path}/{folder}")
+        writer.parquet(made.path, mode="append", partitionBy=self.partition_by)
+        self._own_folders[folder] = made
+        self._written_schemas = {folder: schema}
         return self._scan([folder], schema)
 
     def _started_writes(self) -> list[_Write]:
