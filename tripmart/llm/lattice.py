@@ -42,66 +42,86 @@ def read_piece_scores(model_file: str) -> dict[bytes, float]:
 
 
 class Vocabulary:
-    """Pieces with their ``scores``, and a trie of them that many positions can walk at once."""
+    """Pieces with their ``scores``, and a trie that spells them backwards."""
 
     def __init__(self, scores: Mapping[bytes, float]) -> None:
         self.scores = np.array(list(scores.values()))
-        prefixes = {piece[:length] for piece in scores for length in range(len(piece) + 1)}
-        # In this order, the steps that lead to nodes 1, 2, 3 and so on are sorted.
-        nodes = {prefix: n for n, prefix in enumerate(sorted(prefixes, key=lambda p: (len(p), p)))}
-        self.steps = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix])
-        self.piece_at = np.full(len(nodes), -1, np.int32)
-        self.piece_at[[nodes[piece] for piece in scores]] = np.arange(len(scores))
+        paths = {piece[::-1][:length] for piece in scores for length in range(len(piece) + 1)}
+        states = {path: n for n, path in enumerate(sorted(paths, key=lambda p: (len(p), p)))}
+        self.piece_at = np.full(len(states), -1, np.int32)
+        self.piece_at[[states[piece[::-1]] for piece in scores]] = np.arange(len(scores))
+        # A bit for each state and byte marks a step. The nth set bit leads to state n.
+        steps = np.array([states[path[:-1]] << 8 | path[-1] for path in states if path], np.uint64)
+        self._bits = np.zeros(4 * len(states), np.uint64)
+        np.bitwise_or.at(self._bits, steps >> 6, 1 << (steps & 63))
+        set_bits = np.bitwise_count(self._bits).astype(np.int64)
+        self._earlier_bits = set_bits.cumsum() - set_bits
+
+    def step(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of many walks can go on with their byte of ``data``, and the states they reach."""
+        cells = 4 * states + (data >> 6)
+        through_byte = self._bits[cells] << (63 - (data & 63))
+        going_on = np.flatnonzero(through_byte.view(np.int64) < 0)
+        reached = self._earlier_bits[cells[going_on]] + np.bitwise_count(through_byte[going_on])
+        return going_on, reached
 
 
 class Lattices:
-    """Every segmentation of each of some words. Nodes are the positions between their bytes."""
+    """Every segmentation of each of some words, of whose bytes each must be a piece.
+
+    Nodes are the positions between bytes, and edges are pieces. Nodes are numbered by depth in
+    their word, and edges by the node they enter, so that one step of a recursion serves all words.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: Sequence[bytes]) -> None:
-        self._lengths = np.array([len(word) + 1 for word in words])
-        self._lasts = np.cumsum(self._lengths + 1) - 1
-        self._firsts = self._lasts - self._lengths
-        # No piece holds a tab, so every walk stops at the end of its word.
-        data = np.frombuffer(b" " + b"\t ".join(words) + b"\t", np.uint8)
-        starts, nodes, rows = np.arange(len(data)), np.zeros(len(data), np.int64), []
-        while starts.size:
-            wanted = nodes << 8 | data[starts + len(rows)]
-            nodes = np.searchsorted(vocabulary.steps, wanted, "right")
-            goes_on = vocabulary.steps[nodes - 1] == wanted
-            starts, nodes = starts[goes_on], nodes[goes_on]
-            rows.append(np.full(len(data), -1, np.int32))
-            rows[-1][starts] = vocabulary.piece_at[nodes]
-        # The piece of n + 1 bytes that leaves each node is in row n; -1 stands for none.
-        self._leaving = np.stack(rows)
+        # A node is the position after a byte. No piece holds a tab, so walks stop at that.
+        data = np.frombuffer(b"\t " + b"\t ".join(words), np.uint8)
+        firsts = np.flatnonzero(data == ord("\t"))
+        sizes = np.diff(firsts, append=len(data))
+        depths = np.arange(len(data)) - np.repeat(firsts, sizes)
+        places = np.argsort(depths.astype(np.min_scalar_type(sizes.max())), kind="stable")
+        node_at = np.empty_like(places)
+        node_at[places] = np.arange(len(data))
+
+        walks, states, found = np.arange(len(data)), np.zeros_like(places), []
+        while walks.size:
+            going_on, states = vocabulary.step(states, data[places[walks] - len(found)])
+            walks, pieces = walks[going_on], vocabulary.piece_at[states]
+            found.append((walks[pieces >= 0], pieces[pieces >= 0]))
+        targets, pieces = map(np.concatenate, zip(*found))
+        lengths = np.repeat(np.arange(len(found)) + 1, [len(nodes) for nodes, _ in found])
+        order = np.argsort(targets, kind="stable")
+        self._targets, self._pieces = targets[order], pieces[order]
+        self._sources = node_at[places[self._targets] - lengths[order]]
+        self._first_edge = np.append(0, np.bincount(targets, minlength=len(data)).cumsum())
+        self._depth_ends = np.bincount(depths).cumsum().tolist()
+        self._lasts = node_at[firsts + sizes - 1]
 
     def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
         """Per word, the natural log of the summed probabilities of all its segmentations."""
-        return self._sweep(scores, forward=True)[self._lasts]
+        return self._forward(scores)[self._lasts]
 
     def expected_uses(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used if the words occur ``counts`` times."""
-        before, after = self._sweep(scores, forward=True), self._sweep(scores, forward=False)
-        before += np.repeat(np.log(counts) - before[self._lasts], self._lengths + 1)
-        uses = np.zeros(len(scores))
-        for length, row in enumerate(self._leaving, 1):
-            at = np.flatnonzero(row >= 0)
-            weights = np.exp(before[at] + scores[row[at]] + after[at + length])
-            uses += np.bincount(row[at], weights, len(scores))
-        return uses
-
-    def _sweep(self, scores: np.ndarray, forward: bool) -> np.ndarray:
-        """Per node, the log-probability of all paths from its word's start, or to its end."""
-        scores = np.append(scores, -np.inf)
-        rows = np.arange(len(self._leaving))[:, None]
-        order = np.argsort(self._lengths, kind="stable")
-        origins = (self._firsts if forward else self._lasts)[order]
-        totals = np.full(self._leaving.shape[1] + len(rows), -np.inf)
-        totals[origins] = 0
-        lengths, shorter = np.unique(self._lengths[order], return_index=True)
-        for finished, (done, length) in zip(shorter, pairwise([0, *lengths])):
-            for step in range(done + 1, length + 1):
-                nodes = origins[finished:] + (step if forward else -step)
-                others = nodes - rows - 1 if forward else nodes + rows + 1
-                pieces = self._leaving[rows, others if forward else nodes]
-                totals[nodes] = np.logaddexp.reduce(totals[others] + scores[pieces])
-        return totals[: -len(rows)]
+        """How often each piece is expected to be used if the words occur ``counts`` times.
+
+        The counts flow back from the ends, and split at each node as its probability came in.
+        """
+        reached = self._forward(scores)
+        uses = np.exp(reached[self._sources] + scores[self._pieces] - reached[self._targets])
+        passing = np.zeros(len(reached))
+        passing[self._lasts] = counts
+        for end, start in pairwise(reversed(self._depth_ends)):
+            edges = slice(self._first_edge[start], self._first_edge[end])
+            uses[edges] *= passing[self._targets[edges]]
+            np.add.at(passing, self._sources[edges], uses[edges])
+        return np.bincount(self._pieces, uses, len(scores))
+
+    def _forward(self, scores: np.ndarray) -> np.ndarray:
+        """Per node, the log of the summed probabilities of all paths from its word's start."""
+        weights, reached = scores[self._pieces], np.zeros(len(self._first_edge) - 1)
+        for start, end in pairwise(self._depth_ends):
+            entering = self._first_edge[start:end]
+            edges = slice(entering[0], self._first_edge[end])
+            paths = reached[self._sources[edges]] + weights[edges]
+            reached[start:end] = np.logaddexp.reduceat(paths, entering - edges.start)
+        return reached

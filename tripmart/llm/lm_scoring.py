@@ -1,8 +1,8 @@
 """Language-model scores of documents: a subword lattice model, with a word model beside it.
 
-Spark counts the corpus's words. Each distinct word's lattice is then summed once, and documents add
-up the scores of their words through a join. The most frequent words, which would be the hot keys of
-that join, are broadcast; all others are shuffled, so the lexicon may be of any size.
+The corpus's words are counted, and each distinct word's lattice is summed once. Documents then add
+up the scores of their words. The most frequent words, which would be the hot keys of a join, are
+broadcast and looked up in place; all others are joined, so the lexicon may be of any size.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import join_findings, row_key, whole_text
 from tripmart.llm.lattice import END, Lattices, Vocabulary
-from tripmart.operators.relational import sum_or_zero
+from tripmart.operators.relational import holds, sum_or_zero
 from tripmart.sources.scratch import materialize
 
-BROADCAST_WORDS = 200_000
+BROADCAST_WORDS = 400_000
 _BROADCAST_BYTES_PER_WORD = 64
 _PRIOR_USES = 1_000
-_LATTICE_BYTES = 1 << 17
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TEXT_BYTES_AT_ONCE = 1 << 23
+_WORD_BYTES_AT_ONCE = 1 << 15
 _SCORES = ("base_score", "score", "vocabulary_score")
+_SUMS = ("n_known", *_SCORES)
 
 
 def score_documents(
@@ -50,41 +51,78 @@ def score_documents(
 
     A repeated training row counts each time. Without any, ``score`` equals ``vocabulary_score``.
     """
-    marked = docs.select(row_key().alias("row_key"), is_training.alias("training"), "text")
-    tokens = _tokens(marked)
-    counts = materialize(
-        tokens.groupBy("word").agg(F.count_if("training").alias("seen"), F.count("*").alias("uses"))
-    )
+    counts = materialize(_count_words(docs, is_training))
     total, distinct = counts.agg(sum_or_zero("seen"), F.count_if(F.col("seen") > 0)).first()
     adapted = vocabulary.scores
     for _ in range(adaptation_steps):
         adapted = _adapt(counts.where(F.col("seen") > 0), vocabulary, adapted)
-    lexicon = materialize(_with_lattice_scores(counts, vocabulary, adapted))
-
-    frequent = F.broadcast(lexicon.where(F.col("uses") >= _least_uses(counts, broadcast_words)))
-    rare = tokens.join(frequent, "word", "left_anti").join(lexicon, "word", "left")
-    base = F.log10((F.col("seen") + 0.5) / (total + 0.5 * (distinct + 1)))
-    scored = tokens.join(frequent, "word").unionByName(rare).withColumn("base_score", base)
-    copies = F.count_if(F.col("word") == END)
-    sums = scored.groupBy("row_key").agg(
-        (F.count("*") / copies).cast("bigint").alias("n_tokens"),
-        (F.count_if(F.col("seen") > 0) / copies).cast("bigint").alias("n_known"),
+    word_model = {
+        "n_known": (F.col("seen") > 0).cast("double"),
+        "base_score": F.log10((F.col("seen") + 0.5) / (total + 0.5 * (distinct + 1))),
+    }
+    lexicon = materialize(_with_lattice_scores(counts, vocabulary, adapted).withColumns(word_model))
+
+    frequent = lexicon.where(F.col("uses") >= _least_uses(counts, broadcast_words))
+    begun = materialize(_sum_frequent_words(docs, frequent.select("word", *_SUMS).toArrow()))
+    rare = begun.select("row_key", F.explode("rare").alias("word")).join(lexicon, "word", "left")
+    terms = begun.drop("rare").unionByName(rare.select("row_key", *_SUMS), allowMissingColumns=True)
+    copies = F.count("n_tokens")
+    sums = terms.groupBy("row_key").agg(
+        F.max("n_tokens").alias("n_tokens"),
+        (F.sum("n_known") / copies).cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
         *((F.sum(name) / copies).alias(name) for name in _SCORES),
     )
     return join_findings(docs, sums, "left", payload=8 * len(sums.columns))
 
 
-def _tokens(docs: DataFrame) -> DataFrame:
-    """One row per token in place of ``text``. Only words beyond ASCII need the slow translation."""
-    words = F.array_append(F.array_remove(F.split(whole_text(), r"\s"), ""), END)
-    word = F.col("word")
-    lowered = F.when(F.length(word) == F.octet_length(word), F.lower(word))
-    return (
-        docs.withColumn("word", F.explode(words))
-        .withColumn("word", lowered.otherwise(F.translate(word, _UPPER, _UPPER.lower())))
-        .drop("text")
-    )
+def _count_words(docs: DataFrame, is_training: Column) -> DataFrame:
+    """Each ``word``, with its ``uses`` in all rows and how often it is ``seen`` in training."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+            words, tokens, owners = _tokenize(rows["text"])
+            trained = tokens[rows["training"].to_numpy(zero_copy_only=False)[owners]]
+            seen, uses = (np.bincount(some, minlength=len(words)) for some in (trained, tokens))
+            yield pa.record_batch({"word": words, "seen": seen, "uses": uses}).filter(uses > 0)
+
+    texts = docs.select(whole_text().alias("text"), holds(is_training).alias("training"))
+    partial = texts.mapInArrow(count, "word string, seen bigint, uses bigint")
+    return partial.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses"))
+
+
+def _sum_frequent_words(docs: DataFrame, frequent: pa.Table) -> DataFrame:
+    """Per row its ``n_tokens``, the sums over its frequent words, and its other, ``rare`` words."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+            words, tokens, owners = _tokenize(rows["text"])
+            entries = pc.index_in(words, shared.value["word"])
+            firsts = np.searchsorted(owners, np.arange(len(rows) + 1))
+            columns = {"row_key": rows["row_key"], "n_tokens": np.diff(firsts)}
+            for name in _SUMS:
+                values = shared.value[name].take(entries).fill_null(0).to_numpy()
+                columns[name] = np.add.reduceat(values[tokens], firsts[:-1])
+            rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False)[tokens])
+            lists = pa.ListArray.from_arrays(rare.searchsorted(firsts), words.take(tokens[rare]))
+            yield pa.record_batch(columns | {"rare": lists})
+
+    sums = ", ".join(f"{name} double" for name in _SUMS)
+    texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
+    return texts.mapInArrow(add_up, f"row_key binary, n_tokens bigint, {sums}, rare array<string>")
+
+
+def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, and for each token in order the number of its word and of its text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    encoded = split.flatten().dictionary_encode()
+    words = pa.concat_arrays([encoded.dictionary, pa.array([END], texts.type)])
+    sizes = split.value_lengths().to_numpy()
+    tokens = np.insert(encoded.indices.to_numpy(), sizes.cumsum(), len(words) - 1)
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), sizes + 1)
+    is_word = tokens != words.index("").as_py()
+    return words, tokens[is_word], owners[is_word]
 
 
 def _least_uses(counts: DataFrame, broadcast_words: int) -> int:
@@ -115,7 +153,9 @@ def _adapt(counts: DataFrame, vocabulary: Vocabulary, scores: np.ndarray) -> np.
     return np.log(uses / uses.sum())
 
 
-def _with_lattice_scores(counts: DataFrame, vocabulary: Vocabulary, adapted: np.ndarray) -> DataFrame:
+def _with_lattice_scores(
+    counts: DataFrame, vocabulary: Vocabulary, adapted: np.ndarray
+) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, lattices in _with_lattices(batches, vocabulary):
             for name, scores in (("score", adapted), ("vocabulary_score", vocabulary.scores)):
@@ -123,15 +163,21 @@ def _with_lattice_scores(counts: DataFrame, vocabulary: Vocabulary, adapted: np.
                 batch = batch.append_column(name, pa.array(log10))
             yield batch
 
-    return counts.mapInArrow(score, f"{counts.schema.toDDL()}, score double, vocabulary_score double")
+    columns = f"{counts.schema.toDDL()}, score double, vocabulary_score double"
+    return counts.mapInArrow(score, columns)
 
 
 def _with_lattices(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[tuple[pa.RecordBatch, Lattices]]:
-    """The rows in slices of bounded bytes, each with the lattices of its words."""
+    for rows in _slices(batches, "word", _WORD_BYTES_AT_ONCE):
+        words = rows["word"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        yield rows, Lattices(vocabulary, words)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with at most ``size`` bytes of a column beyond their first row."""
     for batch in batches:
-        filled = pc.binary_length(batch["word"]).to_numpy().cumsum()
-        _, firsts, sizes = np.unique(filled // _LATTICE_BYTES, return_index=True, return_counts=True)
-        for rows in map(batch.slice, firsts, sizes):
-            yield rows, Lattices(vocabulary, rows["word"].cast(pa.large_binary()).to_pylist())
+        filled = pc.binary_length(batch[column]).to_numpy().cumsum()
+        _, firsts, lengths = np.unique(filled // size, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts, lengths)
