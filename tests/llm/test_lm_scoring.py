@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import documents
@@ -21,9 +22,13 @@ _WEIGHTS = {" ": 4, "a": 5, "b": 3, "ab": 2, "ba": 1, " a": 2, " ab": 1, "abab":
 PIECES = {piece.encode(): math.log(weight / 20) for piece, weight in _WEIGHTS.items()}
 
 
+def model_file():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 @pytest.fixture(scope="module")
 def public_pieces():
-    return read_piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return read_piece_scores(model_file())
 
 
 def tokens_of(texts) -> Counter:
@@ -61,6 +66,15 @@ def test_ranks_in_a_vocabulary_file_become_probabilities(public_pieces):
     assert public_pieces[b" the"] > public_pieces[b" river"] > public_pieces[b"\xff"]
 
 
+def test_log_probabilities_in_a_vocabulary_file_keep_their_ratios(monkeypatch):
+    def score(model, piece_id):
+        return -2.5 if model.id_to_piece(piece_id) == "▁river" else -9.25
+
+    monkeypatch.setattr(SentencePieceProcessor, "get_score", score)
+    pieces = read_piece_scores(model_file())
+    assert pieces[b" river"] - pieces[b" the"] == pytest.approx(6.75)
+
+
 def test_a_document_scores_the_sum_over_all_its_segmentations(spark):
     rows = [(1, "abab AB"), (2, " a\tba\n\nb "), (3, ""), (4, None)]
     scored = score_documents(documents(spark, rows), Vocabulary(PIECES), F.lit(False))

@@ -63,6 +63,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert corpora.bag(kept.collect(), "doc_id", "text") == expected
 
 
+def test_an_empty_table_has_no_groups(spark):
+    assert group_near_duplicates(documents(spark, [])).select("component_id").collect() == []
+
+
 def test_the_sample_report_equals_brute_force(spark, small_dir):
     found = plans.near_duplicate_groups(spark, small_dir).collect()
     expected = brute_force.near_duplicate_groups(corpora.sample_documents(small_dir))

@@ -42,7 +42,8 @@ def find_contamination(
     Each row gives one of ``doc_id``, ``row_key``, ``n_words``, ``n_hit``, ``hit_spans`` (in words),
     the sorted ``item_ids``, and ``contaminated``: some and at least ``min_hit_percent`` of its
     words are hit. Null texts have no words and match nothing. An item id is listed once, and a null
-    one not at all, though its item's hits count.
+    one not at all, though its item's hits count. Rows with a null or repeated id each get their own
+    result. Other input columns are ignored, and either table may be empty.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

@@ -48,7 +48,8 @@ def drop_repeated_lines(
     lines, except under the smallest id (``keep="first"``) or the largest.
 
     A null or empty text is one empty line, and comes out empty. Rows with the same id count as one
-    document. So do all rows with a null id, which never keep a shared line.
+    document. So do all rows with a null id, which never keep a shared line. An empty table stays
+    empty, and input columns that are named like the two counts are replaced.
     """
     if min_documents < 2 or keep not in _KEEPERS:
         raise ValueError(f"min_documents must be at least 2, and keep one of {list(_KEEPERS)}")

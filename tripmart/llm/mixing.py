@@ -65,6 +65,8 @@ def interleave(
 
     Rows without a positive weight get nulls and are not in the mix. A named source without rows is
     left out, and the others share its weight. Repeated rows follow each other in their source.
+    Of equal deadlines, the first source by name wins. An empty table stays empty, and input
+    columns with these names are replaced.
     """
     if block_rows < 1 or min(weights.values(), default=0) < 0 or not any(weights.values()):
         raise ValueError("block_rows and some weight must be positive, and no weight negative")

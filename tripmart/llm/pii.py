@@ -190,7 +190,8 @@ def find_personal_data(
     score, and a word such as "invoice" lowers it. Unless its kind is unconditional, a span needs
     ``min_score`` and must reach beyond the spans before it.
 
-    A null or empty text has no spans. ``spans.redact`` masks them.
+    ``spans.redact`` masks the spans. A null or empty text has none. Each row is scanned by itself,
+    an empty table stays empty, and an input column ``personal_data`` is replaced.
     """
     text = whole_text()
 

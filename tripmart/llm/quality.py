@@ -85,7 +85,8 @@ def judge_quality(
     - ``kept``: not failed, and a score of at least ``min_log_ratio``. The default leaves a margin
       below zero, because in a clean corpus all scores scatter around zero.
 
-    A null or empty text has zero of everything and is not kept.
+    A null or empty text has zero of everything and is not kept. Each row is judged by itself,
+    whatever its id. An empty table stays empty, and input columns with these names are replaced.
     """
     text, ratios = whole_text(), constants(log_ratios, "double")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))

@@ -64,7 +64,8 @@ def assign_shards(
 
     The newest map in ``map_dir`` is used while every shard is within ``tolerance`` of an equal
     share. Otherwise it is rebalanced, or made with ``slots`` slots, and stored as the next version.
-    With fewer distinct rows than shards, some shards stay empty.
+    With fewer distinct rows than shards, some shards stay empty, as does an empty table. Null ids
+    are placed like any other, and input columns with these names are replaced.
     """
     stored = read_map(docs.sparkSession, map_dir)
     current = stored or ShardMap(0, shards, [_NO_SHARD] * slots, [])

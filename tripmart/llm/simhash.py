@@ -55,7 +55,8 @@ def group_near_duplicates(
 
     Each row gives one of ``doc_id``, ``row_key``, ``fingerprint``, ``component_id`` and
     ``first_key``. The last two are the id and key of the group's first row: that with the smallest
-    id, null ids last, and among equal ids the smallest key. Texts without words form one group.
+    id, null ids last, and among equal ids the smallest key. Null texts and all others without words
+    form one group. Other input columns are ignored, and an empty table gives no rows.
     """
     prints = materialize(
         docs.select(
@@ -84,7 +85,10 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the first row of each group of near duplicates, and only once if it is repeated."""
+    """Keep the first row of each group of near duplicates, and only once if it is repeated.
+
+    All columns pass through unchanged.
+    """
     groups = group_near_duplicates(docs, shingle_words, max_distance)
     is_first = F.col("row_key") == F.col("first_key")
     copies = groups.groupBy("row_key", is_first.alias("is_first")).count()
