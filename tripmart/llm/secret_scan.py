@@ -43,12 +43,14 @@ def label_samples(
     """Training strings (``token``, ``is_random``) for a corpus that has no labelled ones.
 
     Up to ``max_samples`` runs of three words are drawn by hash from up to ``max_documents``
-    texts. Each gives an identifier, spelled in a common naming style, and a random string: its
+    ids. Each gives an identifier, spelled in a common naming style, and a random string: its
     digest in a common key encoding.
     """
-    draws = docs.select(F.xxhash64(whole_text()).alias("draw"), whole_text().alias("text"))
-    drawn = draws.select("draw").distinct().orderBy("draw").limit(max_documents)
-    texts = draws.join(F.broadcast(drawn), "draw", "left_semi").distinct()
+    drawn = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    ids = {doc_id for (doc_id,) in drawn.collect()}
+    # A filter on listed ids reaches the scan, which can then skip most of the texts.
+    is_listed = F.col("doc_id").isin(ids - {None})
+    texts = docs.where(is_listed | F.isnull("doc_id") if None in ids else is_listed)
     runs = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]++ [A-Za-z]++ [A-Za-z]++\b"), 0)
     phrases = texts.select(F.explode(runs).alias("run")).select(F.lower("run").alias("phrase"))
     chosen = phrases.distinct().orderBy(F.xxhash64("phrase"), "phrase").limit(max_samples)
@@ -94,7 +96,8 @@ def find_secrets(
       character to the next, is at least ``min_log_ratio``. The other kinds have a null score.
 
     Spans of one kind never overlap, those of different kinds may. A null or empty text has none.
-    ``spans.redact`` masks them.
+    Each row is scanned by itself, an empty table stays empty, and an input column ``secrets`` is
+    replaced. ``spans.redact`` masks the spans.
     """
     text, ratios = whole_text(), constants(log_ratios, "double")
 
