@@ -79,17 +79,19 @@ def join_lookup(
     return salted_join(rows, stored, [key], how)
 
 
+def join_by_row(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """Join ``results``, which have one row per ``row_key``, to the documents they are about."""
+    key = spare_name(docs, "key")
+    results = results.withColumnRenamed("row_key", key)
+    return docs.drop(*results.columns).withColumn(key, row_key()).join(results, key, how).drop(key)
+
+
 def join_findings(
     docs: DataFrame, findings: DataFrame, how: str, payload: Column | int = 0
 ) -> DataFrame:
-    """Join ``findings``, which have one row per ``row_key``, to the documents they are about.
-
-    While the findings are small enough to broadcast, the texts are not moved.
-    """
-    key = spare_name(docs, "key")
-    stored, is_small = _measured(findings.withColumnRenamed("row_key", key), payload)
-    keyed = docs.drop(*stored.columns).withColumn(key, row_key())
-    return keyed.join(F.broadcast(stored) if is_small else stored, key, how).drop(key)
+    """``join_by_row`` for results about some rows. While they can be broadcast, no text moves."""
+    stored, is_small = _measured(findings, payload)
+    return join_by_row(docs, F.broadcast(stored) if is_small else stored, how)
 
 
 def _measured(lookup: DataFrame, payload: Column | int) -> tuple[DataFrame, bool]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.corpus import join_findings, row_key, whole_text
+from tripmart.llm.corpus import join_by_row, row_key, whole_text
 from tripmart.llm.lattice import END, Lattices, Vocabulary
 from tripmart.operators.relational import holds, sum_or_zero
 from tripmart.sources.scratch import materialize
@@ -24,7 +24,7 @@ from tripmart.sources.scratch import materialize
 BROADCAST_WORDS = 400_000
 _BROADCAST_BYTES_PER_WORD = 64
 _PRIOR_USES = 1_000
-_TEXT_BYTES_AT_ONCE = 1 << 23
+_TEXT_BYTES_AT_ONCE = 1 << 22
 _WORD_BYTES_AT_ONCE = 1 << 15
 _SCORES = ("base_score", "score", "vocabulary_score")
 _SUMS = ("n_known", *_SCORES)
@@ -50,6 +50,8 @@ def score_documents(
     - ``base_score``: its probability under a word unigram model with add-half smoothing.
 
     A repeated training row counts each time. Without any, ``score`` equals ``vocabulary_score``.
+    Rows with a null or repeated id each get their own scores. An empty table stays empty, and input
+    columns with these names are replaced.
     """
     counts = materialize(_count_words(docs, is_training))
     total, distinct = counts.agg(sum_or_zero("seen"), F.count_if(F.col("seen") > 0)).first()
@@ -73,7 +75,7 @@ def score_documents(
         F.lit(total).cast("bigint").alias("train_tokens"),
         *((F.sum(name) / copies).alias(name) for name in _SCORES),
     )
-    return join_findings(docs, sums, "left", payload=8 * len(sums.columns))
+    return join_by_row(docs, sums, "left")
 
 
 def _count_words(docs: DataFrame, is_training: Column) -> DataFrame:
