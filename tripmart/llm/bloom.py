@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 MAX_FILTER_BYTES = 64 << 20
 _BYTES_PER_HASH = 4
-_SEGMENT_WORDS = 1024
+_SEGMENT_WORDS = 4096
 _BIT_FIELDS = np.array([[0], [6], [12], [18]], np.uint64)
 _WORD_FIELD = 24
 _PART_COLUMNS = ("places", "once", "twice")
@@ -28,29 +28,30 @@ def build_filter(
     """The filter of the values that a one-column table of hashes holds at least once or twice.
 
     It takes four bytes per row, but no more than ``max_bytes``. Beyond that it answers yes more
-    often, and still never wrongly no. Tasks send only the words they touched, and each segment of
-    the filter is merged by one task.
+    often, and still never wrongly no. Each task fills both filters from its own rows and sends the
+    words it touched. These are merged segment by segment.
     """
     wanted = min(hashes.count() * _BYTES_PER_HASH, max_bytes)
     size = max(1, wanted // 8)
 
     def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            places, masks = _locate(batch[0].to_numpy(), size)
-            merged = _merge(places, masks, np.zeros_like(masks))
-            segments, firsts = np.unique(merged[0] // _SEGMENT_WORDS, return_index=True)
-            offsets = pa.array(np.append(firsts, len(merged[0])), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in merged]
-            yield pa.record_batch([segments, *lists], ["segment", *_PART_COLUMNS])
+        once, twice = np.zeros((2, size), np.int64)
+        for batch in batches:
+            _add(once, twice, *_merge(*_locate(batch[0].to_numpy(), size)))
+        for start in range(0, size, _SEGMENT_WORDS):
+            places = start + np.flatnonzero(once[start : start + _SEGMENT_WORDS])
+            if places.size:
+                row = (start // _SEGMENT_WORDS, places, once[places], twice[places])
+                yield pa.record_batch([[value] for value in row], ["segment", *_PART_COLUMNS])
 
     def unite(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64)] * len(_PART_COLUMNS)
+        once, twice = np.zeros((2, _SEGMENT_WORDS), np.int64)
         for batch in parts:
-            arrived = (batch[name].flatten().to_numpy() for name in _PART_COLUMNS)
-            held = _merge(*map(np.append, held, arrived))
-        words = np.zeros(_SEGMENT_WORDS, np.int64)
-        words[held[0] % _SEGMENT_WORDS] = held[_PART_COLUMNS.index(seen)]
-        yield pa.record_batch({"segment": held[0][:1] // _SEGMENT_WORDS, "bits": [words.tobytes()]})
+            for places, masks, repeated in zip(*(batch[name] for name in _PART_COLUMNS)):
+                at = places.values.to_numpy() % _SEGMENT_WORDS
+                _add(once, twice, at, masks.values.to_numpy(), repeated.values.to_numpy())
+        bits = (once if seen == "once" else twice).tobytes()
+        yield pa.record_batch({"segment": batch["segment"][:1], "bits": [bits]})
 
     lists = ", ".join(f"{name} array<bigint>" for name in _PART_COLUMNS)
     parts = hashes.mapInArrow(insert, f"segment bigint, {lists}")
@@ -73,13 +74,21 @@ def _locate(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return ((unsigned >> _WORD_FIELD) % size).view(np.int64), masks.view(np.int64)
 
 
-def _merge(places: np.ndarray, once: np.ndarray, twice: np.ndarray) -> list[np.ndarray]:
-    """Combine the words that share a place, neighbour with neighbour, and sort them by place."""
+def _add(
+    once: np.ndarray, twice: np.ndarray, places: np.ndarray, masks: np.ndarray, repeated: np.ndarray
+) -> None:
+    """Set ``masks`` at distinct ``places``. The ``repeated`` bits were seen twice already."""
+    twice[places] |= repeated | (once[places] & masks)
+    once[places] |= masks
+
+
+def _merge(places: np.ndarray, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each place once, with the bits set there and those set repeatedly, merged pair by pair."""
     order = np.argsort(places)
-    places, once, twice = places[order], once[order], twice[order]
+    places, once, twice = places[order], masks[order], np.zeros_like(masks)
     while (is_second := (np.arange(len(places)) - np.searchsorted(places, places)) % 2 == 1).any():
         second = np.flatnonzero(is_second)
         twice[second - 1] |= twice[second] | (once[second - 1] & once[second])
         once[second - 1] |= once[second]
         places, once, twice = places[~is_second], once[~is_second], twice[~is_second]
-    return [places, once, twice]
+    return places, once, twice
