@@ -13,7 +13,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,13 @@ class _Template(NamedTuple):
     bigrams: Counter
 
 
+class _Match(NamedTuple):
+    start: int
+    end: int
+    license: str
+    dice: float
+
+
 def find_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
@@ -50,7 +57,9 @@ def find_licenses(
     "licence" spelled "license". Bigrams count as often as they occur.
 
     Of overlapping matches the closest wins, then the longest, the earliest and the first by
-    identifier. A null or empty text has no match, and a template of under two words matches nothing.
+    identifier. A null or empty text has no match, and nor has a template of under two words.
+    Each row is scanned by itself, an empty table stays empty, and an input column ``licenses`` is
+    replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -60,17 +69,16 @@ def find_licenses(
     return with_fields(docs, F.struct(found.alias("licenses")))
 
 
-def normalize(text: bytes) -> list[bytes]:
-    """The words of a UTF-8 text, as they are compared."""
+def _normalize(text: bytes) -> Iterator[bytes]:
     words = text.translate(_WORD_BYTES).replace(b"licence", b"license").split()
-    return [word for word in words if word not in _FILLERS]
+    return filterfalse(_FILLERS.__contains__, words)
 
 
 class _Matcher:
     def __init__(self, templates: Iterable[tuple[str, str]], min_dice: float) -> None:
         self._min_dice = min_dice
         self._ratio = min_dice / (2 - min_dice) * (1 - _ROUNDING_SLACK)
-        counted = ((name, Counter(pairwise(normalize(text.encode())))) for name, text in templates)
+        counted = ((name, Counter(pairwise(_normalize(text.encode())))) for name, text in templates)
         self._templates = [_Template(grams.total(), name, grams) for name, grams in counted]
         # A match lacks so few of a template's bigrams that it has one of any few more. Texts are
         # searched only for the longest, which are rare in prose.
@@ -81,40 +89,42 @@ class _Matcher:
             for pair in longest[: may_lack + 1]:
                 self._signalled[pair].add(number)
 
-    def best_matches(self, data: bytes) -> list[tuple[int, int, str, float]]:
-        signals = self._signalled.keys() & pairwise(normalize(data))
-        if not signals:
+    def best_matches(self, data: bytes) -> list[_Match]:
+        if self._signalled.keys().isdisjoint(pairwise(_normalize(data))):
             return []
-        numbers = set().union(*(self._signalled[pair] for pair in signals))
-        candidates = sorted((self._templates[n] for n in numbers), key=lambda one: one.size)
         text = data.decode(errors="replace")
-        ranked = sorted(self._matches(text, candidates), key=lambda m: (-m[3], m[0] - m[1], m))
+        ranked = sorted(self._matches(text), key=lambda m: (-m.dice, m.start - m.end, m))
         taken, chosen = bytearray(len(text)), []
-        for start, end, name, dice in ranked:
-            if taken.find(1, start, end) < 0:
-                taken[start:end] = b"\1" * (end - start)
-                chosen.append((start, end, name, dice))
+        for match in ranked:
+            if taken.find(1, match.start, match.end) < 0:
+                taken[match.start : match.end] = b"\1" * (match.end - match.start)
+                chosen.append(match)
         return sorted(chosen)
 
-    def _matches(self, text: str, by_size: list[_Template]) -> Iterator[tuple[int, int, str, float]]:
-        sizes = [template.size for template in by_size]
-        sentences = [
-            (found.start(), found.end(), words)
-            for found in _SENTENCE.finditer(text)
-            if (words := normalize(found[0].encode()))
-        ]
-        for first, (start, _, _) in enumerate(sentences):
-            passage, last_word, size = Counter(), [], -1
-            for last in range(first, len(sentences)):
-                _, end, words = sentences[last]
-                size += len(words)
-                smallest = bisect_left(sizes, size * self._ratio)
-                if smallest == len(sizes):
-                    break
-                passage.update(pairwise(last_word + words))
-                last_word = words[-1:]
-                for template in by_size[smallest : bisect_right(sizes, size / self._ratio)]:
-                    common = passage.keys() & template.bigrams.keys()
-                    shared = sum(min(passage[pair], template.bigrams[pair]) for pair in common)
-                    if (dice := 2 * shared / (size + template.size)) >= self._min_dice:
-                        yield start, end, template.license, dice
+    def _matches(self, text: str) -> Iterator[_Match]:
+        """Compare each template with the passages of a fitting size around its signals."""
+        words, spans, bounds = [], [], [0]
+        for sentence in _SENTENCE.finditer(text):
+            if own := list(_normalize(sentence[0].encode())):
+                words += own
+                spans.append(sentence.span())
+                bounds.append(len(words))
+        signals = defaultdict(list)
+        for at, pair in enumerate(pairwise(words)):
+            for number in self._signalled.get(pair, ()):
+                signals[number].append(at)
+
+        for number, places in signals.items():
+            size, name, bigrams = self._templates[number]
+            fewest, most = size * self._ratio + 1, size / self._ratio + 1
+            for first in set().union(*(_between(bounds, at - most, at) for at in places)):
+                start = bounds[first]
+                for after in _between(bounds, start + fewest, start + most):
+                    passage = Counter(pairwise(words[start : bounds[after]]))
+                    dice = 2 * (passage & bigrams).total() / (passage.total() + size)
+                    if dice >= self._min_dice:
+                        yield _Match(spans[first][0], spans[after - 1][1], name, dice)
+
+
+def _between(ordered: Sequence[int], low: float, high: float) -> range:
+    return range(bisect_left(ordered, low), bisect_right(ordered, high))
