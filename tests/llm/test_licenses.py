@@ -10,7 +10,7 @@ from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tripmart.llm import plans
 from tripmart.llm.license_templates import TEMPLATES
-from tripmart.llm.licenses import find_licenses
+from tripmart.llm.licenses import UNIDENTIFIED, find_licenses
 
 FULL_TEXTS = dict(reversed(TEMPLATES))
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -55,6 +55,37 @@ def test_texts_and_notices_are_recognised_however_they_are_set(spark):
     assert {row.text: [match.license for match in row.licenses] for row in found} == cases
 
 
+def test_a_notice_is_named_only_by_its_own_key_phrases(spark):
+    opening = "This work is licensed under"
+    cases = {
+        f"{opening} WTFPL.": [UNIDENTIFIED],
+        f"{opening} a Creative Commons Attribution 3.0 International License.": [UNIDENTIFIED],
+        FULL_TEXTS["GPL-2.0"].replace("General", "Library General"): [UNIDENTIFIED],
+        f"{opening} a Creative Commons Attribution 4.0 License.": ["CC-BY-4.0"],
+        f"{opening} the GNU General Public License v3.0.": ["GPL-3.0"],
+        "Released under LGPLv3": ["LGPL-3.0"],
+    }
+    found = find_licenses(documents(spark, enumerate(cases))).collect()
+    assert {row.text: [match.license for match in row.licenses] for row in found} == cases
+
+
+def test_a_notice_is_found_as_a_clause_of_a_long_line(spark):
+    clause = "released under the MIT License,"
+    cases = {
+        f"{prose(1)}, {clause} {prose(2)}": clause,
+        "© 2026 Nobody | All rights reserved | Privacy | Contact": "All rights reserved |",
+    }
+    found = find_licenses(documents(spark, enumerate(cases))).collect()
+    assert {row.text: row.text[m.start : m.end] for row in found for m in row.licenses} == cases
+
+
+def test_every_template_is_recognised_as_itself(spark):
+    docs = documents(spark, enumerate(text for _, text in TEMPLATES))
+    found = find_licenses(docs).orderBy("doc_id").collect()
+    named = [[(match.license, match.dice) for match in row.licenses] for row in found]
+    assert named == [[(name, 1.0)] for name, _ in TEMPLATES]
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, min_dice):
     draw = random.Random(10)

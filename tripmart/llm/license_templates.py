@@ -1,31 +1,34 @@
-"""The wording of common licences and of the notices that refer to them, by SPDX identifier."""
+"""The wording of common licences and of the notices that refer to them, by SPDX identifier.
+
+Double square brackets mark key phrases: the words that tell a licence from its relatives.
+"""
 
 from __future__ import annotations
 
 # The names by which notices call each licence.
 _NAMES = {
-    "MIT": ("MIT License",),
-    "ISC": ("ISC License",),
-    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
-    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
-    "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
-    "MPL-2.0": ("Mozilla Public License, Version 2.0",),
-    "EPL-2.0": ("Eclipse Public License, Version 2.0",),
-    "GPL-2.0": ("GNU General Public License, version 2",),
-    "GPL-3.0": ("GNU General Public License, version 3",),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("GNU Affero General Public License, version 3",),
-    "CC0-1.0": ("Creative Commons CC0 1.0 Universal License",),
-    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
-    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
-    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
-    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
+    "MIT": ("[[MIT]] License",),
+    "ISC": ("[[ISC]] License",),
+    "BSD-2-Clause": ("[[BSD 2-Clause]] License", "[[2-Clause BSD]] License"),
+    "BSD-3-Clause": ("[[BSD 3-Clause]] License", "[[3-Clause BSD]] License"),
+    "Apache-2.0": ("[[Apache License, Version 2]].0", "[[Apache 2]].0 License"),
+    "MPL-2.0": ("[[Mozilla Public License, Version 2]].0",),
+    "EPL-2.0": ("[[Eclipse Public License, Version 2]].0",),
+    "GPL-2.0": ("[[GNU General Public License, version 2]]", "[[GPLv2]]"),
+    "GPL-3.0": ("[[GNU General Public License, version 3]]", "[[GPLv3]]"),
+    "LGPL-2.1": ("GNU [[Lesser General Public License, version 2.1]]",),
+    "LGPL-3.0": ("GNU [[Lesser General Public License, version 3]]", "[[LGPLv3]]"),
+    "AGPL-3.0": ("GNU [[Affero General Public License, version 3]]", "[[AGPLv3]]"),
+    "CC0-1.0": ("Creative Commons [[CC0]] 1.0 Universal License",),
+    "CC-BY-4.0": ("Creative Commons [[Attribution 4.0]] International License",),
+    "CC-BY-SA-4.0": ("Creative Commons [[Attribution-ShareAlike 4.0]] International License",),
+    "CC-BY-ND-4.0": ("Creative Commons [[Attribution-NoDerivatives 4.0]] International License",),
+    "CC-BY-NC-4.0": ("Creative Commons [[Attribution-NonCommercial 4.0]] International License",),
     "CC-BY-NC-SA-4.0": (
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Creative Commons [[Attribution-NonCommercial-ShareAlike 4.0]] International License",
     ),
     "CC-BY-NC-ND-4.0": (
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "Creative Commons [[Attribution-NonCommercial-NoDerivatives 4.0]] International License",
     ),
 }
 
@@ -81,21 +84,21 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-this file except in compliance with the License. You may obtain a copy of the License at
+_APACHE_HEADER = """Licensed under the [[Apache]] License, Version 2.0 (the "License"); you may not
+use this file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is
 distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
-v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+_MPL_HEADER = """This Source Code Form is subject to the terms of the [[Mozilla Public License,
+v. 2]].0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} License as published by the Free Software Foundation, either version {} of the
-License, or (at your option) any later version."""
+terms of the [[GNU {}]] License as published by the Free Software Foundation, either [[version {}]]
+of the License, or (at your option) any later version."""
 
 _UNLICENSE_GRANT = """This is free and unencumbered software released into the public domain. Anyone
 is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
@@ -119,7 +122,7 @@ TEMPLATES = (
     *(
         (identifier, notice.format(name))
         for identifier, names in _NAMES.items()
-        for name in (*names, identifier)
+        for name in (*names, f"[[{identifier}]]")
         for notice in _NOTICES
     ),
 )

@@ -1,6 +1,6 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
-A notice is usually a small part of a document, so every run of whole sentences or lines is a
+A notice is usually a small part of a document, so every run of whole clauses or lines is a
 passage to compare. With a and b bigrams, a passage and a template can reach the coefficient t only
 if a / b lies between t / (2 - t) and its inverse. That bound prunes the templates for each passage
 and limits its length. The scan is one pass without a shuffle.
@@ -23,6 +23,7 @@ from tripmart.llm.corpus import per_text, with_fields
 from tripmart.llm.license_templates import TEMPLATES
 
 MIN_DICE = 0.8
+UNIDENTIFIED = "LicenseRef-Unidentified"
 MAX_TEMPLATE_CHARACTERS = 4_000_000
 _ROUNDING_SLACK = 1e-9
 
@@ -30,7 +31,9 @@ _ROUNDING_SLACK = 1e-9
 _WORD_BYTES = bytes(b if bytes([b]).isalnum() else 32 for b in range(256)).lower()
 # Words that wordings of the same notice add or leave out freely.
 _FILLERS = frozenset(b"a an the v version".split())
-_SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?;:](?=\s)|$)", re.MULTILINE)
+_VERSION_MARK = re.compile(rb"v(?=[0-9])")
+_CLAUSE = re.compile(r"\S[^\n]*?(?:[.,!?;:|](?=\s)|$)", re.MULTILINE)
+_KEY_PHRASE = re.compile(rb"\[\[(.*?)\]\]", re.DOTALL)
 _MATCHES = "array<struct<start: int, end: int, license: string, dice: double>>"
 
 
@@ -38,6 +41,7 @@ class _Template(NamedTuple):
     size: int
     license: str
     bigrams: Counter
+    key_phrases: list[bytes]
 
 
 class _Match(NamedTuple):
@@ -53,13 +57,17 @@ def find_licenses(
     """Add ``licenses``: spans in code points, by start, with their ``license`` and ``dice``.
 
     ``templates`` are pairs of an identifier and a text; they travel with the tasks, so their size
-    is limited. Both sides are reduced to lower-case ASCII words, without articles, and with
-    "licence" spelled "license". Bigrams count as often as they occur.
+    is limited. Both sides are reduced to lower-case ASCII words, without articles, with "licence"
+    spelled "license" and "v3" or "version 3" as "3". Bigrams count as often as they occur.
 
-    Of overlapping matches the closest wins, then the longest, the earliest and the first by
-    identifier. A null or empty text has no match, and nor has a template of under two words.
-    Each row is scanned by itself, an empty table stays empty, and an input column ``licenses`` is
-    replaced.
+    A template may mark key phrases, such as a name and version, as ``[[MIT]]``. A passage that is
+    close to it but lacks one of them is about some other licence, and is reported as
+    ``UNIDENTIFIED``.
+
+    Of overlapping matches an identified one wins, then the closest, the longest, the earliest and
+    the first by identifier. A null or empty text has no match, and nor has a template of under two
+    words. Each row is scanned by itself, an empty table stays empty, and an input column
+    ``licenses`` is replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -70,16 +78,30 @@ def find_licenses(
 
 
 def _normalize(text: bytes) -> Iterator[bytes]:
-    words = text.translate(_WORD_BYTES).replace(b"licence", b"license").split()
-    return filterfalse(_FILLERS.__contains__, words)
+    plain = text.translate(_WORD_BYTES).replace(b"licence", b"license")
+    return filterfalse(_FILLERS.__contains__, _VERSION_MARK.sub(b" ", plain).split())
+
+
+def _spaced(words: Iterable[bytes]) -> bytes:
+    """The words with a space on either side of each, so that only whole words are found in it."""
+    return b" ".join([b"", *words, b""])
+
+
+def _read_template(name: str, text: bytes) -> _Template:
+    bigrams = Counter(pairwise(_normalize(text)))
+    key_phrases = [_spaced(_normalize(phrase)) for phrase in _KEY_PHRASE.findall(text)]
+    return _Template(bigrams.total(), name, bigrams, key_phrases)
+
+
+def _precedence(match: _Match) -> tuple:
+    return match.license == UNIDENTIFIED, -match.dice, match.start - match.end, match
 
 
 class _Matcher:
     def __init__(self, templates: Iterable[tuple[str, str]], min_dice: float) -> None:
         self._min_dice = min_dice
         self._ratio = min_dice / (2 - min_dice) * (1 - _ROUNDING_SLACK)
-        counted = ((name, Counter(pairwise(_normalize(text.encode())))) for name, text in templates)
-        self._templates = [_Template(grams.total(), name, grams) for name, grams in counted]
+        self._templates = [_read_template(name, text.encode()) for name, text in templates]
         # A match lacks so few of a template's bigrams that it has one of any few more. Texts are
         # searched only for the longest, which are rare in prose.
         self._signalled = defaultdict(set)
@@ -93,9 +115,8 @@ class _Matcher:
         if self._signalled.keys().isdisjoint(pairwise(_normalize(data))):
             return []
         text = data.decode(errors="replace")
-        ranked = sorted(self._matches(text), key=lambda m: (-m.dice, m.start - m.end, m))
         taken, chosen = bytearray(len(text)), []
-        for match in ranked:
+        for match in sorted(self._matches(text), key=_precedence):
             if taken.find(1, match.start, match.end) < 0:
                 taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 chosen.append(match)
@@ -104,10 +125,10 @@ class _Matcher:
     def _matches(self, text: str) -> Iterator[_Match]:
         """Compare each template with the passages of a fitting size around its signals."""
         words, spans, bounds = [], [], [0]
-        for sentence in _SENTENCE.finditer(text):
-            if own := list(_normalize(sentence[0].encode())):
+        for clause in _CLAUSE.finditer(text):
+            if own := list(_normalize(clause[0].encode())):
                 words += own
-                spans.append(sentence.span())
+                spans.append(clause.span())
                 bounds.append(len(words))
         signals = defaultdict(list)
         for at, pair in enumerate(pairwise(words)):
@@ -115,15 +136,28 @@ class _Matcher:
                 signals[number].append(at)
 
         for number, places in signals.items():
-            size, name, bigrams = self._templates[number]
-            fewest, most = size * self._ratio + 1, size / self._ratio + 1
+            size, name, bigrams, key_phrases = self._templates[number]
+            fewest, most = size * self._ratio + 1, int(size / self._ratio) + 1
             for first in set().union(*(_between(bounds, at - most, at) for at in places)):
                 start = bounds[first]
-                for after in _between(bounds, start + fewest, start + most):
-                    passage = Counter(pairwise(words[start : bounds[after]]))
-                    dice = 2 * (passage & bigrams).total() / (passage.total() + size)
+                afters = _between(bounds, start + fewest, start + most)
+                shared = _shared_so_far(words[start : start + most], bigrams) if afters else []
+                for after in afters:
+                    length = bounds[after] - start - 1
+                    dice = 2 * shared[length] / (length + size)
                     if dice >= self._min_dice:
-                        yield _Match(spans[first][0], spans[after - 1][1], name, dice)
+                        passage = _spaced(words[start : bounds[after]])
+                        label = name if all(key in passage for key in key_phrases) else UNIDENTIFIED
+                        yield _Match(spans[first][0], spans[after - 1][1], label, dice)
+
+
+def _shared_so_far(words: Sequence[bytes], bigrams: Counter) -> list[int]:
+    """Entry n is how many of the first n bigrams of ``words`` find a partner in ``bigrams``."""
+    unused, shared = dict(bigrams), [0]
+    for pair in pairwise(words):
+        unused[pair] = unused.get(pair, 0) - 1
+        shared.append(shared[-1] + (unused[pair] >= 0))
+    return shared
 
 
 def _between(ordered: Sequence[int], low: float, high: float) -> range:
