@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import constants
+from tripmart.llm.components import label_components, unite
 from tripmart.llm.corpus import join_findings, join_lookup, per_text, row_key
-from tripmart.operators.components import connected_components
 from tripmart.operators.partitioning import as_lookup
 from tripmart.operators.relational import dedupe_by_key, union_shards
 from tripmart.sources.scratch import materialize
@@ -67,8 +67,8 @@ def group_near_duplicates(
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.min(own).alias("first"), F.count("*").alias("rows"))
     )
-    links = spanning_links(distinct, max_distance, cell_limit).withColumn("scope", F.lit(0))
-    labels = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
+    links = spanning_links(distinct, max_distance, cell_limit)
+    labels = label_components(links).withColumnRenamed("node", "fingerprint")
     shared = materialize(
         join_lookup(distinct, labels, "fingerprint", "left")
         .where(F.col("component").isNotNull() | (F.col("rows") > 1))
@@ -119,7 +119,7 @@ def spanning_links(
         for cells, values in _whole_cells(batches):
             root = np.arange(len(values))
             for pairs in _close_pairs(cells, values.view(np.uint64), references, max_distance):
-                root = _unite(root, pairs)
+                root = unite(root, pairs)
             joined = root != np.arange(len(values))
             yield pa.record_batch({"src": values[joined], "dst": values[root[joined]]})
 
@@ -199,12 +199,3 @@ def _close_pairs(
                 break
         yield pairs[:, np.bitwise_count(values[pairs[0]] ^ values[pairs[1]]) <= max_distance]
         step += 1
-
-
-def _unite(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Merge the trees of each pair. Before and after, every row points straight at its root."""
-    while (pairs := root[pairs[:, root[pairs[0]] != root[pairs[1]]]]).size:
-        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-    return root
