@@ -5,6 +5,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import documents
@@ -48,7 +49,7 @@ def test_no_source_ever_strays_a_whole_block_from_its_share(parts):
 def test_blocks_follow_the_slot_by_slot_schedule_until_a_source_runs_out(spark):
     weights = {"a": 14, "b": 4, "c": 2, "d": 2}
     docs = sources(spark, {"a": 300, "b": 90, "c": 18, "d": 60})
-    rows = interleave(docs, weights, block_rows=3).orderBy("position").collect()
+    rows = interleave(docs, weights, block_size=3).orderBy("position").collect()
     order = earliest_deadline_first(weights, 200)
     runs_out = [slot for slot, name in enumerate(order) if name == "c"][6]
     mixed = [row for row in rows if row.in_mix]
@@ -58,6 +59,20 @@ def test_blocks_follow_the_slot_by_slot_schedule_until_a_source_runs_out(spark):
     assert all(row.release <= row.slot < row.deadline for row in rows)
 
 
+def test_weights_hold_by_size_when_sources_differ_in_length(spark):
+    rows = [(n, "x" * (20 + n % 21), "long") for n in range(100)]
+    rows += [(n, "x" * (n % 6) or None, "short") for n in range(100, 500)]
+    mixed = interleave(documents(spark, rows), {"long": 2, "short": 1}, 25, size=F.length("text"))
+    found = mixed.orderBy("position").collect()
+    assert len({row.position for row in found}) == len(rows)
+    had = Counter()
+    for row in (row for row in found if row.in_mix):
+        assert row.block == had[row.source] // 25
+        had[row.source] += len(row.text or "x")
+        assert abs(had["short"] - had.total() / 3) < 25 + 40
+    assert had["short"] == sum(len(text or "x") for _, text, _ in rows[100:])
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     docs = sources(spark, {"a": 40, "b": 20})
 

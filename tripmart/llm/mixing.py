@@ -51,9 +51,17 @@ def tempered_weights(
 
 
 def interleave(
-    docs: DataFrame, weights: Mapping[str | None, int], block_rows: int = 1, seed: int = 0
+    docs: DataFrame,
+    weights: Mapping[str | None, int],
+    block_size: int = 1,
+    seed: int = 0,
+    size: Column | int = 1,
 ) -> DataFrame:
-    """Shuffle each ``source``, cut it into blocks of ``block_rows``, and schedule the blocks.
+    """Shuffle each ``source``, cut it into blocks of ``block_size``, and schedule the blocks.
+
+    Blocks and weights count rows, or what ``size`` measures of each row, such as its tokens. A size
+    that is null or below 1 counts as 1. A row stays whole, in the block where it begins, so by size
+    a source can be ahead of its blocks by part of one row.
 
     ``weights`` are whole numbers. That of None is shared by the null source and all that are not
     named. Every row stays, and gains:
@@ -68,26 +76,27 @@ def interleave(
     Of equal deadlines, the first source by name wins. An empty table stays empty, and input
     columns with these names are replaced.
     """
-    if block_rows < 1 or min(weights.values(), default=0) < 0 or not any(weights.values()):
-        raise ValueError("block_rows and some weight must be positive, and no weight negative")
+    if block_size < 1 or min(weights.values(), default=0) < 0 or not any(weights.values()):
+        raise ValueError("block_size and some weight must be positive, and no weight negative")
     if sum(weights.values()) > MAX_PERIOD * math.gcd(*weights.values()):
         raise ValueError(f"round the weights to at most {MAX_PERIOD} parts")
     stream, rank = spare_name(docs, "stream"), spare_name(docs, "rank")
     names = sorted(name for name in weights if name is not None)
     tagged = _with_stream(docs, names, stream)
-    rows = dict(tagged.groupBy(stream).count().collect())
-    parts = [weights.get(name, 0) * (n in rows) for n, name in enumerate([*names, None])]
+    size = F.greatest(F.lit(size).cast("bigint"), F.lit(1))
+    supply = dict(tagged.groupBy(stream).agg(F.sum(size)).collect())
+    parts = [weights.get(name, 0) * (n in supply) for n, name in enumerate([*names, None])]
     divisor = math.gcd(*parts) or 1
     parts = [part // divisor for part in parts]
     period, slots = sum(parts), pfair_period(parts)
 
     def first_missing_slot(n: int) -> int:
-        periods, within = divmod(math.ceil(rows[n] / block_rows), parts[n])
+        periods, within = divmod(math.ceil(supply[n] / block_size), parts[n])
         return periods * period + slots[n][within]
 
     horizon = min((first_missing_slot(n) for n, part in enumerate(parts) if part), default=0)
     part = F.nullif(constants(parts, "bigint")[F.col(stream)], F.lit(0))
-    block = F.when(part.isNotNull(), _div(F.col(rank), F.lit(block_rows)))
+    block = F.when(part.isNotNull(), _div(F.col(rank), F.lit(block_size)))
     entry = constants(accumulate(parts, initial=0), "bigint")[F.col(stream)] + block % part
     slot = _div(block, part) * period + constants(chain(*slots, [period]), "bigint")[entry]
     schedule = {
@@ -96,10 +105,10 @@ def interleave(
         "release": _div(block * period, part),
         "deadline": _div((block + 1) * period + part - 1, part),
         "slot": slot,
-        "position": slot * block_rows + F.col(rank) % block_rows,
+        "position": slot * block_size + F.col(rank) % block_size,
         "in_mix": holds(slot < horizon),
     }
-    ranked = rank_by_draw(tagged, F.col(stream), random_draw(seed), rank)
+    ranked = rank_by_draw(tagged, F.col(stream), random_draw(seed), rank, size=size)
     return with_fields(ranked, F.struct(*named(schedule))).drop(stream, rank)
 
 

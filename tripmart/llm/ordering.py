@@ -17,28 +17,38 @@ def random_draw(seed: int) -> Column:
 
 
 def rank_by_draw(
-    rows: DataFrame, group: Column, draw: Column, name: str, census: DataFrame | None = None
+    rows: DataFrame,
+    group: Column,
+    draw: Column,
+    name: str,
+    census: DataFrame | None = None,
+    size: Column | int = 1,
 ) -> DataFrame:
     """Add the column ``name``: a row's place from 0 in its non-null ``group``, by ``draw``.
 
+    Each row takes up ``size`` places, and is given the first of them.
+
     No task sorts a whole group. The range of draws is cut into bands, rows are numbered within
     their band, and the sizes of the earlier bands are added. ``census`` may hold each row's
-    ``group`` and ``draw`` already, which saves a pass over ``rows``.
+    ``group``, ``draw`` and ``size`` already, which saves a pass over ``rows``.
     """
+    size = F.lit(size)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     low_bits = 64 - (_BANDS_PER_PARTITION * partitions - 1).bit_length()
     groups, draws, band, offset = (spare_name(rows, s) for s in ("group", "draw", "band", "offset"))
     if census is None:
-        census = rows.select(group.alias("group"), draw.alias("draw"))
+        census = rows.select(group.alias("group"), draw.alias("draw"), size.alias("size"))
 
-    sizes = census.groupBy("group", F.shiftright("draw", low_bits).alias("band")).count()
-    earlier = F.sum("count").over(Window.partitionBy("group").orderBy("band")) - F.col("count")
+    by_band = census.groupBy("group", F.shiftright("draw", low_bits).alias("band"))
+    sizes = by_band.agg(F.sum("size").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("group").orderBy("band")) - F.col("size")
     offsets = as_lookup(sizes.select("group", "band", earlier).toDF(groups, band, offset))
     drawn = rows.withColumns({groups: group, draws: draw})
     banded = drawn.withColumn(band, F.shiftright(draws, low_bits))
-    place = F.row_number().over(Window.partitionBy(groups, band).orderBy(draws))
+    in_band = Window.partitionBy(groups, band).orderBy(draws)
+    end = F.sum(size).over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         banded.join(offsets, [groups, band], "left")
-        .withColumn(name, F.col(offset) + place - 1)
+        .withColumn(name, F.col(offset) + end - size)
         .drop(groups, draws, band, offset)
     )

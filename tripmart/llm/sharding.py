@@ -91,7 +91,7 @@ def assign_shards(
         {"shard": current.shard(F.col("virtual_slot")), "map_version": F.lit(current.version)}
     )
     shard = current.shard(current.slot(F.col("text_hash"), F.col("draw")))
-    census = records.select(shard.alias("group"), "draw")
+    census = records.select(shard.alias("group"), "draw", F.lit(1).alias("size"))
     return rank_by_draw(placed, F.col("shard"), draw, "position", census)
 
 
