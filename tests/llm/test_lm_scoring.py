@@ -1,5 +1,6 @@
 import math
 import os
+import struct
 import zlib
 from collections import Counter
 from statistics import mean
@@ -43,6 +44,24 @@ def assert_word_model_scores(found, rows, seen):
     assert sorted(actual) == [pytest.approx(row) for row in sorted(expected)]
 
 
+def piece_record(piece, score, kind=1):
+    """One entry of a SentencePiece file. Kind 1 is an ordinary piece, and 2 the unknown one."""
+    text = piece.encode()
+    fields = b"\x0a%c%s\x15%s\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+    return b"\x0a%c%s" % (len(fields), fields)
+
+
+def test_a_unigram_file_keeps_the_odds_between_its_pieces(tmp_path):
+    # This vocabulary is made up for the test.
+    scores = {"▁a": -1.25, "b": -2.5, "▁ab": -4.75}
+    records = [piece_record("<unk>", 0, kind=2), *map(piece_record, scores, scores.values())]
+    (tmp_path / "unigram.model").write_bytes(b"".join(records))
+    pieces = read_piece_scores(str(tmp_path / "unigram.model"))
+    odds = [pieces[piece] - pieces[b" a"] for piece in (b"b", b" ab", b"z")]
+    assert odds == pytest.approx([-1.25, -3.5, -3.5])
+    assert sum(map(math.exp, pieces.values())) == pytest.approx(1)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", min_size=1, max_size=9), min_size=1, max_size=6))
 def test_lattices_equal_the_enumeration_of_segmentations(words):
