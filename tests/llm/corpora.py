@@ -21,7 +21,7 @@ _COMMON_WORDS = "the of and to in is that it".split()
 CLASHING_NAMES = """
     _fields _key _group _draw _band _offset _stream _rank _name _dropped _salt _place
     row_key word count weight hashes fingerprint score position Kept n_lines secrets personal_data
-    licenses size shard block trusted""".split()
+    licenses size shard block trusted _lot _tag _number draw group""".split()
 
 
 def prose(seed: int, words: int = 80) -> str:

@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, physical_plan
+from tests.llm.corpora import bag, documents, physical_plan
 from tripmart.llm import bloom, corpus, spans
 from tripmart.llm.arrays import running
-from tripmart.llm.ordering import random_draw, rank_by_draw
+from tripmart.llm.ordering import draw_lots, random_draw, rank_by_draw
 
 
 def test_running_sums_equal_a_plain_loop(spark):
@@ -65,6 +65,19 @@ def test_ranks_follow_the_draws_without_gaps_in_a_hot_group(spark):
         assert [row.rank for row in rows if row.source == source] == list(range(size))
 
 
+def test_identical_rows_draw_different_lots_that_do_not_depend_on_partitions(spark):
+    docs = documents(spark, [(None, "same")] * 200 + [(n, "other") for n in range(400)])
+
+    def lots(table):
+        drawn, census = draw_lots(table, 3, "lot", text=F.col("text"))
+        found = bag(drawn.collect(), "lot", "text")
+        assert found == bag(census.collect(), "draw", "text")
+        return found
+
+    first = lots(docs)
+    assert len(first) == 600 and first == lots(docs.repartition(3))
+
+
 def test_findings_are_broadcast_only_while_their_bytes_allow(spark, monkeypatch):
     docs = documents(spark, [(1, "a"), (2, "b")])
     findings = docs.select(corpus.row_key().alias("row_key"), F.lit("x" * 100).alias("note"))

@@ -58,6 +58,13 @@ def test_equal_texts_stay_together_unless_they_outweigh_a_shard(spark, tmp_path)
     assert spread_of_bytes(found, 16) < 0.02 and has_no_gaps(found)
 
 
+def test_a_third_of_the_rows_may_be_identical_even_in_their_id(spark, tmp_path):
+    rows = [(n, prose(n, 20)) if n % 3 else (None, prose(0, 20)) for n in range(3000)]
+    found = assign_shards(documents(spark, rows), 16, str(tmp_path)).collect()
+    assert corpora.bag(found, "doc_id", "text") == Counter(rows)
+    assert spread_of_bytes(found, 16) < 0.02 and has_no_gaps(found)
+
+
 def test_odd_rows_survive_a_round_trip_through_shard_files(spark, tmp_path):
     docs = corpora.with_clashing_columns(documents(spark, corpora.odd_rows()))
     write_shards(assign_shards(docs, 4, str(tmp_path / "map")), str(tmp_path / "shards"))

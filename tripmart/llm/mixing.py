@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import constants
 from tripmart.llm.corpus import with_fields
-from tripmart.llm.ordering import random_draw, rank_by_draw
+from tripmart.llm.ordering import draw_lots, rank_by_draw
 from tripmart.operators.relational import holds, named, spare_name
 from tripmart.sources.scratch import materialize
 
@@ -72,7 +72,7 @@ def interleave(
       are the longest mixture that keeps the weights without repeating a row.
 
     Rows without a positive weight get nulls and are not in the mix. A named source without rows is
-    left out, and the others share its weight. Repeated rows follow each other in their source.
+    left out, and the others share its weight. Each copy of a row gets a place of its own.
     Of equal deadlines, the first source by name wins. An empty table stays empty, and input
     columns with these names are replaced.
     """
@@ -80,11 +80,12 @@ def interleave(
         raise ValueError("block_size and some weight must be positive, and no weight negative")
     if sum(weights.values()) > MAX_PERIOD * math.gcd(*weights.values()):
         raise ValueError(f"round the weights to at most {MAX_PERIOD} parts")
-    stream, rank = spare_name(docs, "stream"), spare_name(docs, "rank")
+    stream, draw, rank = (spare_name(docs, stem) for stem in ("stream", "lot", "rank"))
     names = sorted(name for name in weights if name is not None)
     tagged = _with_stream(docs, names, stream)
     size = F.greatest(F.lit(size).cast("bigint"), F.lit(1))
-    supply = dict(tagged.groupBy(stream).agg(F.sum(size)).collect())
+    drawn, census = draw_lots(tagged, seed, draw, group=F.col(stream), size=size)
+    supply = dict(census.groupBy("group").sum("size").collect())
     parts = [weights.get(name, 0) * (n in supply) for n, name in enumerate([*names, None])]
     divisor = math.gcd(*parts) or 1
     parts = [part // divisor for part in parts]
@@ -108,8 +109,8 @@ def interleave(
         "position": slot * block_size + F.col(rank) % block_size,
         "in_mix": holds(slot < horizon),
     }
-    ranked = rank_by_draw(tagged, F.col(stream), random_draw(seed), rank, size=size)
-    return with_fields(ranked, F.struct(*named(schedule))).drop(stream, rank)
+    ranked = rank_by_draw(drawn, F.col(stream), F.col(draw), rank, census, size)
+    return with_fields(ranked, F.struct(*named(schedule))).drop(stream, draw, rank)
 
 
 def pfair_period(parts: Sequence[int]) -> list[list[int]]:

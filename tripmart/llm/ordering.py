@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.partitioning import as_lookup
-from tripmart.operators.relational import spare_name
+from tripmart.operators.relational import named, spare_name
+from tripmart.sources.scratch import materialize
 
 _BANDS_PER_PARTITION = 4
+_MAX_CROWDS = 10_000
 
 
 def random_draw(seed: int) -> Column:
@@ -16,6 +18,37 @@ def random_draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), "text")
 
 
+def draw_lots(
+    rows: DataFrame, seed: int, name: str, **measures: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a random draw as ``name``, and a stored census of ``draw`` and ``measures``.
+
+    Rows that are equal in id and text draw alike, which would send them to one task. So where they
+    are over a ten-thousandth of all rows, they are numbered and each draws again with its number.
+    There are fewer than 10,000 such crowds, and the draws of each are the same on every run.
+    """
+
+    def census_of(some: DataFrame) -> DataFrame:
+        return materialize(some.select(F.col(name).alias("draw"), *named(measures)))
+
+    drawn = rows.withColumn(name, random_draw(seed))
+    census = census_of(drawn)
+    limit = max(1, census.count() // _MAX_CROWDS)
+    repeats = census.groupBy("draw").count().where(F.col("count") > limit)
+    crowds = [row.draw for row in repeats.collect()]
+    if not crowds:
+        return drawn, census
+
+    in_crowd = F.col(name).isin(crowds)
+    tag, number = spare_name(drawn, "tag"), spare_name(drawn, "number")
+    # Stored, so that a task that is run again meets the same tags.
+    tagged = materialize(drawn.where(in_crowd).withColumn(tag, F.expr("uuid()")))
+    numbered = rank_by_draw(tagged, F.col(name), F.xxhash64(tag), number)
+    redrawn = numbered.withColumn(name, F.xxhash64(name, number)).drop(tag, number)
+    others = census.where(~F.col("draw").isin(crowds))
+    return drawn.where(~in_crowd).unionByName(redrawn), others.union(census_of(redrawn))
+
+
 def rank_by_draw(
     rows: DataFrame,
     group: Column,

@@ -5,7 +5,7 @@ the data or the number of shards changes, the map is edited and stored as a new
 records of the edited slots move.
 
 The hash is of the text, so equal texts share a shard. A slot that fits in no shard, as under a
-crowd of copies, is marked as scattered: its records hash again, this time with their id.
+crowd of copies, is marked as scattered: its records each take a slot by a reproducible draw.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import constants
 from tripmart.llm.corpus import whole_text
-from tripmart.llm.ordering import random_draw, rank_by_draw
+from tripmart.llm.ordering import draw_lots, rank_by_draw
+from tripmart.operators.relational import spare_name
 from tripmart.sources import files
-from tripmart.sources.scratch import materialize
 
 SLOTS = 8192
 TOLERANCE = 0.01
 _NO_SHARD = -1
+_SEED = 1
 _MAP_SCHEMA = pa.schema(
     {
         "version": pa.int32(),
@@ -60,20 +61,20 @@ def assign_shards(
     """Add ``size``, ``virtual_slot``, ``shard``, ``map_version`` and ``position``.
 
     The size is the text's UTF-8 bytes plus one, so a null text has size 1. Positions run from 0
-    without gaps in each shard, in a reproducible random order; repeated rows get neighbouring ones.
+    without gaps in each shard, in a reproducible random order; each copy of a row gets its own.
 
     The newest map in ``map_dir`` is used while every shard is within ``tolerance`` of an equal
     share. Otherwise it is rebalanced, or made with ``slots`` slots, and stored as the next version.
-    With fewer distinct rows than shards, some shards stay empty, as does an empty table. Null ids
-    are placed like any other, and input columns with these names are replaced.
+    With fewer rows than shards, some shards stay empty, as does an empty table. Null ids are
+    placed like any other, and input columns with these names are replaced.
     """
     stored = read_map(docs.sparkSession, map_dir)
     current = stored or ShardMap(0, shards, [_NO_SHARD] * slots, [])
     if not 1 <= shards <= len(current.owners):
         raise ValueError(f"shards must be between 1 and the {len(current.owners)} slots")
-    text_hash, draw = F.xxhash64(whole_text()), random_draw(seed=1)
+    text_hash, draw = F.xxhash64(whole_text()), spare_name(docs, "lot")
     size = F.octet_length(whole_text()).cast("bigint") + 1
-    records = materialize(docs.select(text_hash, draw, size).toDF("text_hash", "draw", "size"))
+    drawn, records = draw_lots(docs, _SEED, draw, text_hash=text_hash, size=size)
 
     loads = _bytes_per_slot(records, current)
     if oversized := _oversized(loads, shards, tolerance):
@@ -86,13 +87,14 @@ def assign_shards(
         row = pa.Table.from_pylist([asdict(current)], _MAP_SCHEMA)
         docs.sparkSession.createDataFrame(row).coalesce(1).write.mode("append").parquet(map_dir)
 
-    slotted = docs.withColumns({"size": size, "virtual_slot": current.slot(text_hash, draw)})
+    slot = current.slot(text_hash, F.col(draw))
+    slotted = drawn.withColumns({"size": size, "virtual_slot": slot})
     placed = slotted.withColumns(
         {"shard": current.shard(F.col("virtual_slot")), "map_version": F.lit(current.version)}
     )
     shard = current.shard(current.slot(F.col("text_hash"), F.col("draw")))
     census = records.select(shard.alias("group"), "draw", F.lit(1).alias("size"))
-    return rank_by_draw(placed, F.col("shard"), draw, "position", census)
+    return rank_by_draw(placed, F.col("shard"), F.col(draw), "position", census).drop(draw)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
