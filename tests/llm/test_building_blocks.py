@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import bag, documents, physical_plan
 from tripmart.llm import bloom, corpus, spans
 from tripmart.llm.arrays import running
-from tripmart.llm.ordering import draw_lots, random_draw, rank_by_draw
+from tripmart.llm.ordering import draw_lots, random_draw, rank_by_draw, stored_order
 
 
 def test_running_sums_equal_a_plain_loop(spark):
@@ -78,6 +78,16 @@ def test_identical_rows_draw_different_lots_that_do_not_depend_on_partitions(spa
     assert len(first) == 600 and first == lots(docs.repartition(3))
 
 
+def test_the_stored_order_runs_through_all_files_of_all_parts(spark, tmp_path):
+    docs, folder = documents(spark, [(n, "text") for n in range(200)]), str(tmp_path / "sorted")
+    ranges = docs.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
+    ranges.withColumn("_metadata", F.lit(0)).write.option("maxRecordsPerFile", 25).parquet(folder)
+    stored = spark.read.parquet(folder)
+    found = sorted(stored.select(stored_order(stored), "doc_id").collect())
+    assert [row.doc_id for row in found] == list(range(200))
+    assert docs.select(stored_order(docs)).distinct().count() == 200
+
+
 def test_findings_are_broadcast_only_while_their_bytes_allow(spark, monkeypatch):
     docs = documents(spark, [(1, "a"), (2, "b")])
     findings = docs.select(corpus.row_key().alias("row_key"), F.lit("x" * 100).alias("note"))

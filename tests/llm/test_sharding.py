@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
@@ -65,6 +66,15 @@ def test_a_third_of_the_rows_may_be_identical_even_in_their_id(spark, tmp_path):
     assert spread_of_bytes(found, 16) < 0.02 and has_no_gaps(found)
 
 
+def test_positions_follow_a_given_order_even_in_a_column_that_is_replaced(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(300)])
+    ordered = docs.withColumn("size", F.nullif(-F.col("doc_id"), F.lit(0)))
+    assigned = assign_shards(ordered, 4, str(tmp_path), order=F.col("size"))
+    found = assigned.orderBy("shard", "position").collect()
+    assert found == sorted(found, key=lambda row: (row.shard, -row.doc_id))
+    assert len(found) == 300 and has_no_gaps(found)
+
+
 def test_odd_rows_survive_a_round_trip_through_shard_files(spark, tmp_path):
     docs = corpora.with_clashing_columns(documents(spark, corpora.odd_rows()))
     write_shards(assign_shards(docs, 4, str(tmp_path / "map")), str(tmp_path / "shards"))

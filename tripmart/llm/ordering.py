@@ -1,7 +1,8 @@
-"""Numbering the rows of groups of any size in a reproducible random order."""
+"""Numbering the rows of groups of any size in a reproducible order, random or given."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from tripmart.sources.scratch import materialize
 
 _BANDS_PER_PARTITION = 4
 _MAX_CROWDS = 10_000
+_FILES_PER_PART = 1 << 10
+_ROWS_PER_FILE = 1 << 31
 
 
 def random_draw(seed: int) -> Column:
@@ -18,6 +21,24 @@ def random_draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id").cast("bigint"), "text")
 
 
+def stored_order(docs: DataFrame) -> Column:
+    """A number that rises with a row's place in the Parquet files that Spark wrote ``docs`` to.
+
+    A table that is not read straight from files has no such order, and gets a random one.
+    """
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return random_draw(seed=0)
+
+    def numbered(pattern: str) -> Column:
+        digits = F.regexp_extract(stored["file_name"], pattern, 1)
+        return F.coalesce(digits.try_cast("bigint"), F.lit(0))
+
+    file = numbered(r"^part-(\d+)") * _FILES_PER_PART + numbered(r"[.-]c(\d+)\.")
+    return file * _ROWS_PER_FILE + stored["row_index"]
+
+
 def draw_lots(
     rows: DataFrame, seed: int, name: str, **measures: Column
 ) -> tuple[DataFrame, DataFrame]:
@@ -66,11 +87,12 @@ def rank_by_draw(
     ``group``, ``draw`` and ``size`` already, which saves a pass over ``rows``.
     """
     size = F.lit(size)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low_bits = 64 - (_BANDS_PER_PARTITION * partitions - 1).bit_length()
     groups, draws, band, offset = (spare_name(rows, s) for s in ("group", "draw", "band", "offset"))
     if census is None:
         census = rows.select(group.alias("group"), draw.alias("draw"), size.alias("size"))
+    bands = _BANDS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least, most = (end or 0 for end in census.agg(F.min("draw"), F.max("draw")).first())
+    low_bits = max(0, ((most - least) // bands).bit_length() - 1)
 
     by_band = census.groupBy("group", F.shiftright("draw", low_bits).alias("band"))
     sizes = by_band.agg(F.sum("size").alias("size"))

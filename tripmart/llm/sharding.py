@@ -56,12 +56,19 @@ class ShardMap:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, map_dir: str, slots: int = SLOTS, tolerance: float = TOLERANCE
+    docs: DataFrame,
+    shards: int,
+    map_dir: str,
+    slots: int = SLOTS,
+    tolerance: float = TOLERANCE,
+    order: Column | None = None,
 ) -> DataFrame:
     """Add ``size``, ``virtual_slot``, ``shard``, ``map_version`` and ``position``.
 
     The size is the text's UTF-8 bytes plus one, so a null text has size 1. Positions run from 0
-    without gaps in each shard, in a reproducible random order; each copy of a row gets its own.
+    without gaps in each shard, and each copy of a row gets its own. They follow ``order``, a whole
+    number that few rows share, such as the place in a mixture; a null counts as 0 and ties fall
+    either way. By default they follow a reproducible random order.
 
     The newest map in ``map_dir`` is used while every shard is within ``tolerance`` of an equal
     share. Otherwise it is rebalanced, or made with ``slots`` slots, and stored as the next version.
@@ -74,7 +81,8 @@ def assign_shards(
         raise ValueError(f"shards must be between 1 and the {len(current.owners)} slots")
     text_hash, draw = F.xxhash64(whole_text()), spare_name(docs, "lot")
     size = F.octet_length(whole_text()).cast("bigint") + 1
-    drawn, records = draw_lots(docs, _SEED, draw, text_hash=text_hash, size=size)
+    order = F.col(draw) if order is None else F.coalesce(order.cast("bigint"), F.lit(0))
+    drawn, records = draw_lots(docs, _SEED, draw, text_hash=text_hash, size=size, order=order)
 
     loads = _bytes_per_slot(records, current)
     if oversized := _oversized(loads, shards, tolerance):
@@ -88,12 +96,12 @@ def assign_shards(
         docs.sparkSession.createDataFrame(row).coalesce(1).write.mode("append").parquet(map_dir)
 
     slot = current.slot(text_hash, F.col(draw))
-    slotted = drawn.withColumns({"size": size, "virtual_slot": slot})
+    slotted = drawn.withColumns({"size": size, "virtual_slot": slot, draw: order})
     placed = slotted.withColumns(
         {"shard": current.shard(F.col("virtual_slot")), "map_version": F.lit(current.version)}
     )
     shard = current.shard(current.slot(F.col("text_hash"), F.col("draw")))
-    census = records.select(shard.alias("group"), "draw", F.lit(1).alias("size"))
+    census = records.select(shard, "order", F.lit(1)).toDF("group", "draw", "size")
     return rank_by_draw(placed, F.col("shard"), F.col(draw), "position", census).drop(draw)
 
 
