@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmart import cli
 from tripmart.llm import decontamination, mixing, plans, quality, sharding, simhash
 from tripmart.llm.corpus import read_documents
+from tripmart.llm.ordering import stored_order
 from tripmart.sources.extract import read_source_as_found
 from tripmart.sources.scratch import materialize, scratch_path
 
@@ -44,9 +45,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document one of 16 shards of near equal size, and a position in it."""
+    """Give every document one of 16 shards of near equal size, and a position in it.
+
+    Positions follow ``mix_order``, the order in which the mixture was stored, so merging the shards
+    by that column gives the mixture back.
+    """
+    mixed = docs.select(*DOCUMENT_COLUMNS, stored_order(docs).alias("mix_order"))
     map_dir = scratch_path(spark, "shard-map")
-    return sharding.assign_shards(docs.select(*DOCUMENT_COLUMNS), plans.SHARDS, map_dir)
+    return sharding.assign_shards(mixed, plans.SHARDS, map_dir, order=F.col("mix_order"))
 
 
 STAGES = [
