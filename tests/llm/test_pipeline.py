@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
+from tripmart.llm import mixing
 from tripmart.sources.scratch import materialize
 
 CLEAN = range(300)
@@ -57,6 +58,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data_dir):
     assert 85 <= per_source.pop("hot") <= 90 and set(per_source.values()) == {30}
     assert {row.shard for row in sharded} == set(range(16))
 
+    scheduled = mixing.interleave(stages[2], mixing.tempered_weights(stages[2])).where("in_mix")
+    reading_order = [row.doc_id for row in scheduled.orderBy("position").collect()]
+    merged = sorted(sharded, key=lambda row: row.mix_order)
+    assert [row.doc_id for row in merged] == reading_order
+    for shard, count in Counter(row.shard for row in merged).items():
+        assert [row.position for row in merged if row.shard == shard] == list(range(count))
+
 
 def test_odd_rows_pass_through_all_stages(spark, data_dir, tmp_path):
     for name in ("benchmark", "labels"):
