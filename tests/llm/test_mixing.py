@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import corpora
 from tests.llm.corpora import documents
 from tripmart.llm import plans
-from tripmart.llm.mixing import interleave, pfair_period, tempered_weights
+from tripmart.llm.mixing import Cohort, interleave, period_slots, pfair_period, tempered_weights
 
 
 def sources(spark, sizes):
@@ -94,9 +94,52 @@ def test_odd_rows_and_unnamed_unweighted_and_absent_sources(spark):
     assert corpora.keeps_other_columns(found, "position", "block")
 
 
-def test_tempering_damps_a_hot_source_and_pools_the_tiny_ones(spark):
-    docs = sources(spark, {"hot": 400, "a": 88, "x": 4, "y": 4, None: 4})
-    assert tempered_weights(docs, parts=50) == {"hot": 33, "a": 14, None: 2}
+def test_tempering_damps_a_hot_source_and_keeps_the_others_whole(spark):
+    sizes = {"hot": 400, "a": 88, "x": 4, "y": 4, None: 4}
+    assert dict(tempered_weights(sources(spark, sizes)).collect()) == sizes | {"hot": 200}
+
+
+@pytest.mark.parametrize("stray", ["stray", None])
+def test_a_stray_source_of_a_large_corpus_is_in_the_mix(spark, stray):
+    docs = sources(spark, {"hot": 16_000, "a": 4_001, "": 3_998, stray: 1})
+    rows = interleave(docs, tempered_weights(docs)).collect()
+    mixed = Counter(row.source for row in rows if row.in_mix)
+    assert [mixed[name] for name in ("a", "", stray)] == [4_001, 3_998, 1]
+    assert 0 <= mixed["hot"] - math.ceil(math.sqrt(16_000 * 6_000)) <= 3
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_thousands_of_sources_keep_their_exact_shares(spark):
+    sizes = {f"s{n}": 1 + n % 7 for n in range(12_000)} | {"hot": 60_000}
+    mean = sum(sizes.values()) / len(sizes)
+    quotas = sizes | {"hot": math.ceil(math.sqrt(60_000 * mean))}
+    total = sum(quotas.values())
+    docs = sources(spark, sizes)
+    rows = interleave(docs, tempered_weights(docs)).where("in_mix").collect()
+    assert Counter(row.source for row in rows if row.slot < total) == quotas
+    assert sorted(row.position for row in rows) == list(range(len(rows)))
+    for row in rows:
+        share = Fraction(quotas[row.source], total)
+        assert row.target_share == float(share)
+        assert math.floor(row.block / share) <= row.slot < math.ceil((row.block + 1) / share)
+
+
+@pytest.mark.parametrize(
+    "pairs", [[(1, 1)], [(200, 1), (31, 3), (7, 2), (2, 5), (1, 9)], [(1, 40), (9, 2), (53, 1)]]
+)
+def test_stretches_add_up_to_the_slot_by_slot_schedule(spark, pairs):
+    weights = {(n, m): part for n, (part, members) in enumerate(pairs) for m in range(members)}
+    owners = [(n, turn % m) for n, (part, m) in enumerate(pairs) for turn in range(part * m)]
+    slots = period_slots(spark, [Cohort(*pair) for pair in pairs], min_stretch=1).collect()
+    expected = list(enumerate(earliest_deadline_first(weights, len(owners))))
+    assert sorted((row.slot, owners[row.entry]) for row in slots) == expected
+
+
+@pytest.mark.parametrize("rows", ["('a', -1)", "('a', 0.5)", "('a', 1), ('a', 2)"])
+def test_an_unusable_table_of_weights_is_refused(spark, rows):
+    weights = spark.sql(f"SELECT * FROM VALUES {rows} AS t(source, weight)")
+    with pytest.raises(ValueError):
+        interleave(sources(spark, {"a": 1}), weights)
 
 
 def test_a_stray_source_does_not_cut_the_mixture_short(spark):

@@ -6,53 +6,55 @@ t of slots, every source has then had w * t blocks, give or take less than one;
 "Proportionate Progress" (1996).
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One period is
-worked out from the weights alone, and every row finds its slot in it by arithmetic.
+worked out from the weights alone, in stretches side by side, and every row looks up its slot in it.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate, chain
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, batched
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import constants
-from tripmart.llm.corpus import with_fields
+from tripmart.llm.corpus import join_lookup, with_fields
 from tripmart.llm.ordering import draw_lots, rank_by_draw
 from tripmart.operators.relational import holds, named, spare_name
 from tripmart.sources.scratch import materialize
 
 EXPONENT = 0.5
-WEIGHT_PARTS = 10_000
 MAX_PERIOD = 100_000
+_MIN_STRETCH = 50_000
+_SLOTS_PER_BATCH = 10_000
+_UNNAMED = ""
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = EXPONENT, parts: int = WEIGHT_PARTS
-) -> dict[str | None, int]:
-    """Target weights that damp large sources and ask no source for more rows than it has.
+class Cohort(NamedTuple):
+    """Sources of one weight. Their blocks fall due together, so they take turns."""
 
-    Up to the mean size, a ``source`` weighs as much as it has rows. One that is r times the mean
-    weighs r ** ``exponent`` times the mean. Weights are rounded down to ``parts`` of the whole. The
-    null source and all that earn less than one part are pooled under None, which bounds the result.
+    weight: int
+    members: int
+
+
+def tempered_weights(docs: DataFrame, exponent: float = EXPONENT) -> DataFrame:
+    """Each ``source`` with a ``weight`` that damps it if it is large, and never exceeds its rows.
+
+    Up to the mean size, a source weighs as much as it has rows. One that is r times the mean weighs
+    r ** ``exponent`` times the mean, rounded up. The null source is a source like any other.
     """
     sizes = materialize(docs.groupBy("source").count())
-    mean = sizes.agg(F.avg("count")).first()[0]
-    if mean is None:
-        return {None: 1}
-    quota = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
-    total = sizes.agg(F.sum(quota)).first()[0]
-    pooled = sizes.groupBy(F.when(quota * parts >= total, F.col("source"))).agg(F.sum(quota))
-    return {source: rows * parts // total for source, rows in pooled.collect()}
+    mean = sizes.agg(F.avg("count")).first()[0] or 1.0
+    damped = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
+    return sizes.select("source", damped.alias("weight"))
 
 
 def interleave(
     docs: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[str | None, int] | DataFrame,
     block_size: int = 1,
     seed: int = 0,
     size: Column | int = 1,
@@ -63,8 +65,9 @@ def interleave(
     that is null or below 1 counts as 1. A row stays whole, in the block where it begins, so by size
     a source can be ahead of its blocks by part of one row.
 
-    ``weights`` are whole numbers. That of None is shared by the null source and all that are not
-    named. Every row stays, and gains:
+    ``weights`` are whole numbers, in a mapping or in a table with one ``weight`` per ``source``. A
+    table may name any number of sources, and the work grows with the sum of its weights. The weight
+    of None is shared by the null source and all that are not named. Every row stays, and gains:
 
     - ``target_share``, ``block``, ``release``, ``deadline`` and ``slot``, as described above.
     - ``position``: its place in reading order. A short last block leaves its other places empty.
@@ -73,69 +76,240 @@ def interleave(
 
     Rows without a positive weight get nulls and are not in the mix. A named source without rows is
     left out, and the others share its weight. Each copy of a row gets a place of its own.
-    Of equal deadlines, the first source by name wins. An empty table stays empty, and input
-    columns with these names are replaced.
+    Of equal deadlines, the first source by name wins; with a table, the first of the heaviest.
+    An empty ``docs`` stays empty, and input columns with these names are replaced.
     """
-    if block_size < 1 or min(weights.values(), default=0) < 0 or not any(weights.values()):
-        raise ValueError("block_size and some weight must be positive, and no weight negative")
-    if sum(weights.values()) > MAX_PERIOD * math.gcd(*weights.values()):
-        raise ValueError(f"round the weights to at most {MAX_PERIOD} parts")
-    stream, draw, rank = (spare_name(docs, stem) for stem in ("stream", "lot", "rank"))
-    names = sorted(name for name in weights if name is not None)
-    tagged = _with_stream(docs, names, stream)
+    if block_size < 1:
+        raise ValueError("block_size must be positive")
+    spark = docs.sparkSession
+    is_table = isinstance(weights, DataFrame)
+    targets = _targets_of_table(weights) if is_table else _targets_of_mapping(spark, weights)
+    spares = [spare_name(docs, s) for s in ("stream", "lot", "rank", "seat", "entry", "slot")]
+    stream, draw, rank, seat, entry, in_period = spares
+    tagged = _with_stream(docs, targets, stream)
     size = F.greatest(F.lit(size).cast("bigint"), F.lit(1))
     drawn, census = draw_lots(tagged, seed, draw, group=F.col(stream), size=size)
-    supply = dict(census.groupBy("group").sum("size").collect())
-    parts = [weights.get(name, 0) * (n in supply) for n, name in enumerate([*names, None])]
-    divisor = math.gcd(*parts) or 1
-    parts = [part // divisor for part in parts]
-    period, slots = sum(parts), pfair_period(parts)
-
-    def first_missing_slot(n: int) -> int:
-        periods, within = divmod(math.ceil(supply[n] / block_size), parts[n])
-        return periods * period + slots[n][within]
-
-    horizon = min((first_missing_slot(n) for n, part in enumerate(parts) if part), default=0)
-    part = F.nullif(constants(parts, "bigint")[F.col(stream)], F.lit(0))
+    supply = census.groupBy(F.col("group").alias("stream")).agg(F.sum("size").alias("supply"))
+    cohorts, seats = _seat_in_cohorts(targets.where("weight > 0").join(supply, "stream"))
+    period, seats = _period(cohorts), seats.toDF(stream, seat)
+    slots = materialize(period_slots(spark, cohorts)).toDF(entry, in_period)
+    # Only a mapping's period is bounded. That of a table grows with the corpus.
+    slots = slots if is_table else F.broadcast(slots)
+    part, members, first_entry = (F.col(seat)[name] for name in ("part", "members", "entry"))
+
+    def with_slot(rows: DataFrame, block: Column) -> tuple[DataFrame, Column]:
+        # Rows without a weight are spread over entries that do not exist.
+        own = F.coalesce(first_entry + block % part * members, -1 - F.col(rank))
+        found = rows.withColumn(entry, own).join(slots, entry, "left")
+        return found, _div(block, part) * period + F.col(in_period)
+
+    ends = seats.withColumn(rank, F.col(seat)["supply"] + block_size - 1)
     block = F.when(part.isNotNull(), _div(F.col(rank), F.lit(block_size)))
-    entry = constants(accumulate(parts, initial=0), "bigint")[F.col(stream)] + block % part
-    slot = _div(block, part) * period + constants(chain(*slots, [period]), "bigint")[entry]
+    missing, first_missing_slot = with_slot(ends, block)
+    horizon = missing.agg(F.min(first_missing_slot)).first()[0] or 0
+
+    ranked = rank_by_draw(drawn, F.col(stream), F.col(draw), rank, census, size)
+    seated = join_lookup(ranked, seats, stream, "left", F.octet_length(stream))
+    placed, slot = with_slot(seated, block)
+    # Block times period outgrows 64 bits at a few billion rows.
+    elapsed = block.cast("decimal(19, 0)") * period
     schedule = {
         "target_share": F.try_divide(part, F.lit(period)),
         "block": block,
-        "release": _div(block * period, part),
-        "deadline": _div((block + 1) * period + part - 1, part),
+        "release": _div(elapsed, part),
+        "deadline": _div(elapsed + period + part - 1, part),
         "slot": slot,
         "position": slot * block_size + F.col(rank) % block_size,
         "in_mix": holds(slot < horizon),
     }
-    ranked = rank_by_draw(drawn, F.col(stream), F.col(draw), rank, census, size)
-    return with_fields(ranked, F.struct(*named(schedule))).drop(stream, draw, rank)
+    return with_fields(placed, F.struct(*named(schedule))).drop(*spares)
 
 
 def pfair_period(parts: Sequence[int]) -> list[list[int]]:
     """The slots that each source gets in one period. Of equal deadlines, the first source wins."""
-    period = sum(parts)
-    slots = [[] for _ in parts]
-    waiting, released = [(0, source) for source, part in enumerate(parts) if part], []
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
-            _, source = heapq.heappop(waiting)
-            deadline = -(-(len(slots[source]) + 1) * period // parts[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
-        slots[source].append(now)
-        heapq.heappush(waiting, (len(slots[source]) * period // parts[source], source))
+    slots, cohorts = [[] for _ in parts], [Cohort(part, 1) for part in parts]
+    for slot, source, _ in _take_turns(cohorts, [0] * len(parts), 0, sum(parts)):
+        slots[source].append(slot)
     return slots
 
 
-def _with_stream(docs: DataFrame, names: Sequence[str], stream: str) -> DataFrame:
-    """Number each row's source by its place in ``names``. All others get the next number."""
+def period_slots(
+    spark: SparkSession, cohorts: Sequence[Cohort], min_stretch: int = _MIN_STRETCH
+) -> DataFrame:
+    """The ``slot`` of each ``entry`` of one period. Entries count all turns, cohort by cohort.
+
+    The period is cut into stretches. Each is first tried as if nothing were left over from earlier
+    ones. One pass over these trials, a row for each, tells where every stretch really begins.
+    The result is that of scheduling slot by slot, and no task holds more than a count per cohort.
+    """
+    period = _period(cohorts)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    length = max(min_stretch, _ceil_div(period, tasks))
+    stretches = max(1, _ceil_div(period, length))
+    first_entries = _first_entries(cohorts)
+
+    def state(start: int, turns: Sequence[int]) -> pa.RecordBatch:
+        return pa.record_batch({"start": [start], "turns": [turns]})
+
+    def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start, *others in zip(*batch.columns):
+                start = start.as_py()
+                yield start, min(start + length, period), *(value.as_py() for value in others)
+
+    def try_alone(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, stop in rows_of(batches):
+            yield state(start, _turns_within_reach(cohorts, start, stop))
+
+    def carry_over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = [0] * len(cohorts)
+        for start, stop, reach in rows_of(batches):
+            yield state(start, taken)
+            taken = _turns_taken(cohorts, taken, reach, stop)
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, stop, taken in rows_of(batches):
+            for some in batched(_take_turns(cohorts, taken, start, stop), _SLOTS_PER_BATCH):
+                entries = [first_entries[n] + turn for _, n, turn in some]
+                yield pa.record_batch({"entry": entries, "slot": [slot for slot, _, _ in some]})
+
+    states = "start bigint, turns array<bigint>"
+    trials = spark.range(0, period, length, stretches).mapInArrow(try_alone, states)
+    openings = trials.repartition(1).sortWithinPartitions("start").mapInArrow(carry_over, states)
+    return openings.repartition(stretches).mapInArrow(fill, "entry bigint, slot bigint")
+
+
+def _take_turns(
+    cohorts: Sequence[Cohort], taken: Sequence[int], start: int, stop: int
+) -> Iterator[tuple[int, int, int]]:
+    """Each filled slot from ``start`` on with its cohort and turn, given the turns ``taken``."""
+    period, taken = _period(cohorts), list(taken)
+
+    def release(n: int) -> tuple[int, int]:
+        return taken[n] // cohorts[n].members * period // cohorts[n].weight, n
+
+    waiting, released = sorted(release(n) for n, one in enumerate(cohorts) if one.weight), []
+    for now in range(start, stop):
+        while waiting and waiting[0][0] <= now:
+            _, n = heapq.heappop(waiting)
+            heapq.heappush(released, (_deadline(cohorts[n], taken[n], period), n))
+        if released:
+            _, n = heapq.heappop(released)
+            yield now, n, taken[n]
+            taken[n] += 1
+            heapq.heappush(waiting, release(n))
+
+
+def _turns_within_reach(cohorts: Sequence[Cohort], start: int, stop: int) -> list[int]:
+    """Each cohort's turns before ``stop``, had all released before ``start`` been taken by then."""
+    period = _period(cohorts)
+    reach = [_ceil_div(weight * start, period) * members for weight, members in cohorts]
+    for _, n, turn in _take_turns(cohorts, tuple(reach), start, stop):
+        reach[n] = turn + 1
+    return reach
+
+
+def _turns_taken(
+    cohorts: Sequence[Cohort], before: Sequence[int], reach: Sequence[int], stop: int
+) -> list[int]:
+    """Each cohort's turns at the ``stop`` of a stretch that it entered with those ``before``.
+
+    A turn that is left over can take any slot of the stretch. So of those and the ones within
+    ``reach``, it is the least urgent that find no slot.
+    """
+    period, taken, surplus = _period(cohorts), list(reach), sum(reach) - stop
+
+    def last_turn(n: int) -> tuple[int, int]:
+        return -_deadline(cohorts[n], taken[n] - 1, period), -n
+
+    least_urgent = sorted(last_turn(n) for n in range(len(cohorts)) if taken[n] > before[n])
+    while surplus:
+        n = -heapq.heappop(least_urgent)[1]
+        deferred = min(surplus, taken[n] - before[n], (taken[n] - 1) % cohorts[n].members + 1)
+        taken[n] -= deferred
+        surplus -= deferred
+        if taken[n] > before[n]:
+            heapq.heappush(least_urgent, last_turn(n))
+    return taken
+
+
+def _targets_of_mapping(spark: SparkSession, weights: Mapping[str | None, int]) -> DataFrame:
+    """Each ``stream`` with its ``weight``, and a ``cohort`` of its own in the order of names."""
+    if min(weights.values(), default=0) < 0 or not any(weights.values()):
+        raise ValueError("some weight must be positive, and no weight negative")
+    divisor = math.gcd(*weights.values())
+    if sum(weights.values()) > MAX_PERIOD * divisor:
+        raise ValueError(f"give weights of more than {MAX_PERIOD} parts as a table")
+    names = sorted(weights, key=lambda name: (name is None, name))
+    columns = {
+        "source": pa.array(names, pa.string()),
+        "weight": [weights[name] // divisor for name in names],
+        "cohort": range(len(names)),
+    }
+    return spark.createDataFrame(pa.table(columns)).select(_stream_key(), "weight", "cohort")
+
+
+def _targets_of_table(weights: DataFrame) -> DataFrame:
+    """Each ``stream`` with its ``weight``, and a ``cohort`` for each weight, the heaviest first."""
+    weight = F.col("weight").cast("bigint")
+    usable = holds((weight >= 0) & (weight == F.col("weight"))).alias("usable")
+    targets = materialize(weights.select(_stream_key(), weight.alias("weight"), usable))
+    sound = F.count_distinct(F.when(F.col("usable"), F.col("stream")))
+    if targets.agg(sound < F.count("*")).first()[0]:
+        raise ValueError("each source needs one weight, a whole number that is not negative")
+    return targets.select("stream", "weight", (-F.col("weight")).alias("cohort"))
+
+
+def _seat_in_cohorts(streams: DataFrame) -> tuple[list[Cohort], DataFrame]:
+    """The cohorts in order, and each ``stream`` with its ``seat``.
+
+    Only cohorts are collected. Weights that add up to n have fewer than sqrt(2 n) distinct values.
+    """
+    member = F.row_number().over(Window.partitionBy("cohort").orderBy("stream")) - 1
+    streams = materialize(streams.withColumn("member", member))
+    found = sorted(streams.groupBy("cohort", "weight").count().collect())
+    cohorts = [Cohort(weight, members) for _, weight, members in found]
+    columns = {
+        "cohort": [row.cohort for row in found],
+        "part": [cohort.weight for cohort in cohorts],
+        "members": [cohort.members for cohort in cohorts],
+        "first": _first_entries(cohorts),
+    }
+    table = pa.table(columns, pa.schema(dict.fromkeys(columns, pa.int64())))
+    joined = streams.join(F.broadcast(streams.sparkSession.createDataFrame(table)), "cohort")
+    seat = F.struct("part", "members", "supply", (F.col("first") + F.col("member")).alias("entry"))
+    return cohorts, joined.select("stream", seat.alias("seat"))
+
+
+def _with_stream(docs: DataFrame, targets: DataFrame, stream: str) -> DataFrame:
+    """Give each row the stream of its source. Those not in ``targets`` join the null source."""
     name = spare_name(docs, "name")
-    numbers = {name: pa.array(names, pa.string()), stream: pa.array(range(len(names)), pa.int32())}
-    known = F.broadcast(docs.sparkSession.createDataFrame(pa.table(numbers)))
-    joined = docs.join(known, F.col("source") == F.col(name), "left").drop(name)
-    return joined.withColumn(stream, F.coalesce(stream, F.lit(len(names))))
+    known = targets.select(F.col("stream").alias(name), F.col("stream").alias(stream))
+    keyed = docs.withColumn(name, _stream_key())
+    joined = join_lookup(keyed, known, name, "left", 2 * F.octet_length(name)).drop(name)
+    return joined.withColumn(stream, F.coalesce(stream, F.lit(_UNNAMED)))
+
+
+def _stream_key() -> Column:
+    """The ``source`` as a key that is never null, and tells the null source from the empty name."""
+    marked = F.concat(F.lit(":"), F.col("source").cast("string"))
+    return F.coalesce(marked, F.lit(_UNNAMED)).alias("stream")
+
+
+def _period(cohorts: Sequence[Cohort]) -> int:
+    return sum(weight * members for weight, members in cohorts)
+
+
+def _first_entries(cohorts: Sequence[Cohort]) -> list[int]:
+    return list(accumulate((weight * members for weight, members in cohorts), initial=0))[:-1]
+
+
+def _deadline(cohort: Cohort, turn: int, period: int) -> int:
+    return _ceil_div((turn // cohort.members + 1) * period, cohort.weight)
+
+
+def _ceil_div(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
