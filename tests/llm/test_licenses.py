@@ -21,17 +21,21 @@ def as_comment(text):
 
 
 def closest_passages(lines, templates, min_dice):
-    """Every run of lines against every template, with nothing pruned."""
-    starts = [0, *accumulate(len(line) + 1 for line in lines)]
+    """Every run of words against every template, with nothing pruned. Whole lines go first."""
+    words = " ".join(lines).split()
+    starts = [0, *accumulate(len(word) + 1 for word in words)]
+    line_bounds = {0, *accumulate(len(line.split()) for line in lines)}
     found, chosen = [], []
     for first, last in combinations(range(len(starts)), 2):
-        own = Counter(pairwise(" ".join(lines[first:last]).split()))
+        own = Counter(pairwise(words[first:last]))
+        cuts_line = not {first, last} <= line_bounds
         for name, template in templates:
             other = Counter(pairwise(template.split()))
             dice = 2 * (own & other).total() / (own.total() + other.total())
             if dice >= min_dice:
-                found.append((starts[first], starts[last] - 1, name, dice))
-    for match in sorted(found, key=lambda one: (-one[3], one[0] - one[1], one)):
+                start, end = starts[first], starts[last] - 1
+                found.append((cuts_line, -dice, start - end, (start, end, name, dice)))
+    for *_, match in sorted(found):
         if all(match[1] <= other[0] or other[1] <= match[0] for other in chosen):
             chosen.append(match)
     return sorted(chosen)
@@ -79,6 +83,18 @@ def test_a_notice_is_found_as_a_clause_of_a_long_line(spark):
     assert {row.text: row.text[m.start : m.end] for row in found for m in row.licenses} == cases
 
 
+def test_a_notice_is_found_inside_a_longer_clause(spark):
+    cases = {
+        "It is released under the MIT License.": ("MIT", "released under the MIT License."),
+        "This project is licensed under the MIT License": ("MIT", "licensed under the MIT License"),
+        f"😀 {prose(1)} available under GPLv3 {prose(2)}": ("GPL-3.0", "available under GPLv3"),
+        "© 2026 Nobody Ltd all rights reserved worldwide": (RESERVED, "all rights reserved"),
+    }
+    for row in find_licenses(documents(spark, enumerate(cases))).collect():
+        found = [(m.license, row.text[m.start : m.end], m.dice) for m in row.licenses]
+        assert found == [(*cases[row.text], 1.0)]
+
+
 def test_every_template_is_recognised_as_itself(spark):
     docs = documents(spark, enumerate(text for _, text in TEMPLATES))
     found = find_licenses(docs).orderBy("doc_id").collect()

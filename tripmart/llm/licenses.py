@@ -1,6 +1,6 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams.
 
-A notice is usually a small part of a document, so every run of whole clauses or lines is a
+A notice is usually a small part of a document, so every run of whole words is a
 passage to compare. With a and b bigrams, a passage and a template can reach the coefficient t only
 if a / b lies between t / (2 - t) and its inverse. That bound prunes the templates for each passage
 and limits its length. The scan is one pass without a shuffle.
@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import filterfalse, pairwise
+from itertools import accumulate, filterfalse, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,6 +31,7 @@ _WORD_BYTES = bytes(b if bytes([b]).isalnum() else 32 for b in range(256)).lower
 # Words that wordings of the same notice add or leave out freely.
 _FILLERS = frozenset(b"a an the v version".split())
 _VERSION_MARK = re.compile(rb"v(?=[0-9])")
+_WORD = re.compile(rb"\S+")
 _CLAUSE = re.compile(r"\S[^\n]*?(?:[.,!?;:|](?=\s)|$)", re.MULTILINE)
 _KEY_PHRASE = re.compile(rb"\[\[(.*?)\]\]", re.DOTALL)
 _MATCHES = "array<struct<start: int, end: int, license: string, dice: double>>"
@@ -64,10 +64,10 @@ def find_licenses(
     close to it but lacks one of them is about some other licence, and is reported as
     ``UNIDENTIFIED``.
 
-    Of overlapping matches an identified one wins, then the closest, the longest, the earliest and
-    the first by identifier. A null or empty text has no match, and nor has a template of under two
-    words. Each row is scanned by itself, an empty table stays empty, and an input column
-    ``licenses`` is replaced.
+    Of overlapping matches an identified one wins, then one of whole clauses or lines, the closest,
+    the longest, the earliest and the first by identifier. A null or empty text has no match, and
+    nor has a template of under two words. Each row is scanned by itself, an empty table stays
+    empty, and an input column ``licenses`` is replaced.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -77,9 +77,13 @@ def find_licenses(
     return with_fields(docs, F.struct(found.alias("licenses")))
 
 
+def _plain(text: bytes) -> bytes:
+    """Only words and spaces, with every word at its old offset."""
+    return _VERSION_MARK.sub(b" ", text.translate(_WORD_BYTES).replace(b"licence", b"license"))
+
+
 def _normalize(text: bytes) -> Iterator[bytes]:
-    plain = text.translate(_WORD_BYTES).replace(b"licence", b"license")
-    return filterfalse(_FILLERS.__contains__, _VERSION_MARK.sub(b" ", plain).split())
+    return filterfalse(_FILLERS.__contains__, _plain(text).split())
 
 
 def _spaced(words: Iterable[bytes]) -> bytes:
@@ -93,8 +97,9 @@ def _read_template(name: str, text: bytes) -> _Template:
     return _Template(bigrams.total(), name, bigrams, key_phrases)
 
 
-def _precedence(match: _Match) -> tuple:
-    return match.license == UNIDENTIFIED, -match.dice, match.start - match.end, match
+def _precedence(found: tuple[_Match, bool]) -> tuple:
+    match, cuts_clause = found
+    return match.license == UNIDENTIFIED, cuts_clause, -match.dice, match.start - match.end, match
 
 
 class _Matcher:
@@ -116,20 +121,15 @@ class _Matcher:
             return []
         text = data.decode(errors="replace")
         taken, chosen = bytearray(len(text)), []
-        for match in sorted(self._matches(text), key=_precedence):
+        for match, _ in sorted(self._matches(text), key=_precedence):
             if taken.find(1, match.start, match.end) < 0:
                 taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 chosen.append(match)
         return sorted(chosen)
 
-    def _matches(self, text: str) -> Iterator[_Match]:
-        """Compare each template with the passages of a fitting size around its signals."""
-        words, spans, bounds = [], [], [0]
-        for clause in _CLAUSE.finditer(text):
-            if own := list(_normalize(clause[0].encode())):
-                words += own
-                spans.append(clause.span())
-                bounds.append(len(words))
+    def _matches(self, text: str) -> Iterator[tuple[_Match, bool]]:
+        """The close passages around each template's signals, and whether they cut a clause."""
+        words, spans, bounds = _locate_words(text)
         signals = defaultdict(list)
         for at, pair in enumerate(pairwise(words)):
             for number in self._signalled.get(pair, ()):
@@ -137,18 +137,51 @@ class _Matcher:
 
         for number, places in signals.items():
             size, name, bigrams, key_phrases = self._templates[number]
-            fewest, most = size * self._ratio + 1, int(size / self._ratio) + 1
-            for first in set().union(*(_between(bounds, at - most, at) for at in places)):
-                start = bounds[first]
-                afters = _between(bounds, start + fewest, start + most)
-                shared = _shared_so_far(words[start : start + most], bigrams) if afters else []
-                for after in afters:
-                    length = bounds[after] - start - 1
-                    dice = 2 * shared[length] / (length + size)
-                    if dice >= self._min_dice:
-                        passage = _spaced(words[start : bounds[after]])
+            fewest, most = math.ceil(size * self._ratio), int(size / self._ratio)
+            # Inside a clause, a passage is closer without an outer word that the template lacks.
+            vocabulary = set().union(*bigrams)
+            for start in _promising_starts(words, places, bigrams, fewest, most):
+                if start not in bounds and words[start] not in vocabulary:
+                    continue
+                shared = _shared_so_far(words[start : start + most + 1], bigrams)
+                for length in range(fewest, len(shared)):
+                    dice, last = 2 * shared[length] / (length + size), start + length
+                    if dice >= self._min_dice and (last + 1 in bounds or words[last] in vocabulary):
+                        passage = _spaced(words[start : last + 1]) if key_phrases else b""
                         label = name if all(key in passage for key in key_phrases) else UNIDENTIFIED
-                        yield _Match(spans[first][0], spans[after - 1][1], label, dice)
+                        cuts_clause = start not in bounds or last + 1 not in bounds
+                        yield _Match(spans[start][0], spans[last][1], label, dice), cuts_clause
+
+
+def _locate_words(text: str) -> tuple[list[bytes], list[list[int]], set[int]]:
+    """The words, their spans, and the places among them at which clauses meet.
+
+    The outer words of a clause also span its punctuation.
+    """
+    plain = _plain(text.encode("ascii", errors="replace"))
+    words, spans, bounds = [], [], {0}
+    for clause in _CLAUSE.finditer(text):
+        first = len(words)
+        if own := [w for w in _WORD.finditer(plain, *clause.span()) if w[0] not in _FILLERS]:
+            words += (word[0] for word in own)
+            spans += (list(word.span()) for word in own)
+            spans[first][0], spans[-1][1] = clause.span()
+            bounds.add(len(words))
+    return words, spans, bounds
+
+
+def _promising_starts(
+    words: Sequence[bytes], signals: Iterable[int], bigrams: Counter, fewest: int, most: int
+) -> Iterator[int]:
+    """The places whose next ``most`` bigrams hold a signal and ``fewest`` of ``bigrams``."""
+    unseen = 0
+    for at in signals:
+        first, unseen = max(unseen, at - most + 1), at + 1
+        known = (pair in bigrams for pair in pairwise(words[first : at + most + 1]))
+        hits = list(accumulate(known, initial=0))
+        for n in range(unseen - first):
+            if hits[min(n + most, len(hits) - 1)] - hits[n] >= fewest:
+                yield first + n
 
 
 def _shared_so_far(words: Sequence[bytes], bigrams: Counter) -> list[int]:
@@ -158,7 +191,3 @@ def _shared_so_far(words: Sequence[bytes], bigrams: Counter) -> list[int]:
         unused[pair] = unused.get(pair, 0) - 1
         shared.append(shared[-1] + (unused[pair] >= 0))
     return shared
-
-
-def _between(ordered: Sequence[int], low: float, high: float) -> range:
-    return range(bisect_left(ordered, low), bisect_right(ordered, high))
