@@ -18,6 +18,7 @@ from tripmart.operators.html_outline import html_outline
 from tripmart.operators.partitioning import spread
 from tripmart.operators.relational import dedupe_by_key, holds
 from tripmart.schemas import ADVISORY_LOG
+from tripmart.session import ARROW_BATCH_BYTES, use_default
 
 # The wording by which a page marks its week, asides, list labels and the start of its events.
 WEEK_HEADING = "Weekly Traffic Advisory for"
@@ -40,7 +41,11 @@ _ENTRY_COLUMNS = (
 
 
 def page_outlines(pages: DataFrame) -> DataFrame:
-    """The pages with their ``html`` replaced by its ``outline``."""
+    """The pages with their ``html`` replaced by its ``outline``.
+
+    Pages reach Python whole, a few megabytes at a time, however many of them a task reads.
+    """
+    use_default(pages.sparkSession, ARROW_BATCH_BYTES)
     return spread(pages).withColumn("outline", html_outline("html")).drop("html")
 
 
