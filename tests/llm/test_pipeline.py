@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -79,3 +80,12 @@ def test_odd_rows_pass_through_all_stages(spark, data_dir, tmp_path):
 def test_an_empty_corpus_passes_through_all_stages(spark, data_dir):
     stages = outputs(spark, complete(documents(spark, [])), data_dir)
     assert [docs.count() for docs in stages] == [0] * 5
+
+
+def test_mixing_moves_texts_once_to_place_them_and_once_to_sort_them(spark, data_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.read.parquet(f"{data_dir}/documents.parquet")
+    corpus_pipeline.mix_sources(session, docs, data_dir).explain("formatted")
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", capsys.readouterr().out, re.MULTILINE)
+    assert sum("text#" in columns for columns in shuffled) == 2

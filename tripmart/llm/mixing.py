@@ -7,6 +7,7 @@ t of slots, every source has then had w * t blocks, give or take less than one;
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One period is
 worked out from the weights alone, in stretches side by side, and every row looks up its slot in it.
+That is done on a narrow census of the rows, so their texts are shuffled only once, at the end.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import join_lookup, with_fields
-from tripmart.llm.ordering import draw_lots, rank_by_draw
+from tripmart.llm.ordering import draw_lots, hand_out, rank_by_draw
 from tripmart.operators.relational import holds, named, spare_name
 from tripmart.sources.scratch import materialize
 
@@ -84,14 +85,14 @@ def interleave(
     spark = docs.sparkSession
     is_table = isinstance(weights, DataFrame)
     targets = _targets_of_table(weights) if is_table else _targets_of_mapping(spark, weights)
-    spares = [spare_name(docs, s) for s in ("stream", "lot", "rank", "seat", "entry", "slot")]
-    stream, draw, rank, seat, entry, in_period = spares
+    stream, draw, place = (spare_name(docs, s) for s in ("stream", "lot", "place"))
+    rank, seat, entry, in_period = "rank", "seat", "entry", "in_period"
     tagged = _with_stream(docs, targets, stream)
     size = F.greatest(F.lit(size).cast("bigint"), F.lit(1))
     drawn, census = draw_lots(tagged, seed, draw, group=F.col(stream), size=size)
     supply = census.groupBy(F.col("group").alias("stream")).agg(F.sum("size").alias("supply"))
     cohorts, seats = _seat_in_cohorts(targets.where("weight > 0").join(supply, "stream"))
-    period, seats = _period(cohorts), seats.toDF(stream, seat)
+    period, seats = _period(cohorts), seats.toDF("group", seat)
     slots = materialize(period_slots(spark, cohorts)).toDF(entry, in_period)
     # Only a mapping's period is bounded. That of a table grows with the corpus.
     slots = slots if is_table else F.broadcast(slots)
@@ -108,8 +109,8 @@ def interleave(
     missing, first_missing_slot = with_slot(ends, block)
     horizon = missing.agg(F.min(first_missing_slot)).first()[0] or 0
 
-    ranked = rank_by_draw(drawn, F.col(stream), F.col(draw), rank, census, size)
-    seated = join_lookup(ranked, seats, stream, "left", F.octet_length(stream))
+    ranked = rank_by_draw(census, F.col("group"), F.col("draw"), rank, census, F.col("size"))
+    seated = join_lookup(ranked, seats, "group", "left", F.octet_length("group"))
     placed, slot = with_slot(seated, block)
     # Block times period outgrows 64 bits at a few billion rows.
     elapsed = block.cast("decimal(19, 0)") * period
@@ -122,7 +123,9 @@ def interleave(
         "position": slot * block_size + F.col(rank) % block_size,
         "in_mix": holds(slot < horizon),
     }
-    return with_fields(placed, F.struct(*named(schedule))).drop(*spares)
+    places = placed.withColumn(place, F.struct(*named(schedule)))
+    scheduled = hand_out(drawn, F.col(stream), F.col(draw), place, places, size)
+    return with_fields(scheduled, F.col(place)).drop(stream, draw, place)
 
 
 def pfair_period(parts: Sequence[int]) -> list[list[int]]:

@@ -107,3 +107,24 @@ def rank_by_draw(
         .withColumn(name, F.col(offset) + end - size)
         .drop(groups, draws, band, offset)
     )
+
+
+def hand_out(
+    rows: DataFrame, group: Column, draw: Column, name: str, census: DataFrame, size: Column
+) -> DataFrame:
+    """Give each row the column ``name`` of its own row of ``census``, shuffling ``rows`` once.
+
+    Rows that are equal in their non-null ``group`` and ``draw`` are paired off by ``size``, one to
+    one. ``draw_lots`` keeps such ties small.
+    """
+    groups, draws, copy, ties = (spare_name(rows, s) for s in ("group", "draw", "copy", "ties"))
+    by_size = F.sort_array(F.collect_list(F.struct("size", name)))
+    tied = census.groupBy("group", "draw").agg(by_size).toDF(groups, draws, ties)
+    copy_no = F.row_number().over(Window.partitionBy(groups, draws).orderBy(size))
+    return (
+        rows.withColumns({groups: group, draws: draw})
+        .withColumn(copy, copy_no)
+        .join(tied, [groups, draws], "left")
+        .withColumn(name, F.element_at(ties, F.col(copy))[name])
+        .drop(groups, draws, copy, ties)
+    )
