@@ -32,6 +32,7 @@ def bulky_pages(tmp_path_factory):
     "plan",
     [
         advisories.advisory_rescrape_job,
+        advisories.extraction_drift,
     ],
 )
 def test_pages_reach_python_in_small_batches(plain_session, bulky_pages, monkeypatch, plan):
