@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import land, page_of
 from tripmart.operators import extraction, html_outline
-from tripmart.plans import advisories
+from tripmart.plans import advisories, streams
 from tripmart.session import ARROW_BATCH_BYTES, use_default
 
 
@@ -33,6 +33,7 @@ def bulky_pages(tmp_path_factory):
     [
         advisories.advisory_rescrape_job,
         advisories.extraction_drift,
+        streams.stream_page_ingest,
     ],
 )
 def test_pages_reach_python_in_small_batches(plain_session, bulky_pages, monkeypatch, plan):
