@@ -34,6 +34,7 @@ def bulky_pages(tmp_path_factory):
         advisories.advisory_rescrape_job,
         advisories.extraction_drift,
         streams.stream_page_ingest,
+        advisories.extract_prose_dates,
     ],
 )
 def test_pages_reach_python_in_small_batches(plain_session, bulky_pages, monkeypatch, plan):
