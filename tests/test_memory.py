@@ -35,6 +35,7 @@ def bulky_pages(tmp_path_factory):
         advisories.extraction_drift,
         streams.stream_page_ingest,
         advisories.extract_prose_dates,
+        advisories.extraction_stats,
     ],
 )
 def test_pages_reach_python_in_small_batches(plain_session, bulky_pages, monkeypatch, plan):
