@@ -4,11 +4,12 @@ import tracemalloc
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import land, page_of
-from tripmart.operators import extraction, html_outline
-from tripmart.plans import advisories, streams
+from tests.support import bag, land, page_of, trip
+from tripmart.operators import extraction, html_outline, incremental
+from tripmart.plans import advisories, marts, streams
 from tripmart.session import ARROW_BATCH_BYTES, use_default
 
 
@@ -17,6 +18,7 @@ def plain_session(spark):
     """A session with Spark's own defaults, as if the library had not started it."""
     session = spark.newSession()
     session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
     return session
 
 
@@ -68,3 +70,50 @@ def test_a_session_keeps_a_value_of_its_own(plain_session):
     plain_session.conf.set(ARROW_BATCH_BYTES, "16m")
     use_default(plain_session, ARROW_BATCH_BYTES)
     assert plain_session.conf.get(ARROW_BATCH_BYTES) == "16m"
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        marts.refresh_mart_after_redelivery,
+    ],
+)
+def test_trips_are_written_with_a_file_open_per_month(plain_session, tmp_path, monkeypatch, plan):
+    """With fewer open files than months, Spark sorts the rows of each task before writing them."""
+    trips = [trip(f"2026-0{n}-10 08:00", source_month=f"2026-0{n}") for n in (3, 4, 5)]
+    data_dir = land(tmp_path, green_trips=trips[:2], trip_redelivery=trips[1:])
+    open_files, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, *args, **kwargs):
+        open_files.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    assert plan(plain_session, data_dir).collect()
+    assert min(open_files) >= len(trips)
+
+
+@pytest.fixture
+def lookup_sizes(monkeypatch):
+    """The number of held keys that reach each join of a merge."""
+    sizes, join = [], incremental.salted_join
+
+    def noting_join(rows, lookup, *args):
+        sizes.append(lookup.count())
+        return join(rows, lookup, *args)
+
+    monkeypatch.setattr(incremental, "salted_join", noting_join)
+    return sizes
+
+
+def test_a_large_delivery_meets_only_the_held_keys_that_may_match(spark, lookup_sizes):
+    held, delivered = spark.range(100_000), spark.range(99_000, 700_000)
+    new = incremental.merge_new_null_safe(held, delivered, ["id"], delivered.count())
+    assert tuple(new.agg(F.count("*"), F.min("id")).first()) == (600_000, 100_000)
+    assert max(lookup_sizes) < 1_100
+
+
+def test_keys_of_different_types_still_match(spark):
+    delivered = spark.range(5, 12).selectExpr("CAST(id AS int) AS id")
+    new = incremental.merge_new_null_safe(spark.range(10), delivered, ["id"], 7)
+    assert bag(new) == {10: 1, 11: 1}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.partitioning import BROADCAST_ROW_LIMIT, salted_join
+from tripmart.operators.partitioning import BLOOM_KEY_LIMIT, bloom_prefilter, salted_join
 from tripmart.operators.relational import all_of
 from tripmart.sources.scratch import materialize
 
@@ -18,13 +18,23 @@ def merge_new_null_safe(
     """The delivered rows whose key is not held, null matching null. Their repeats all stay.
 
     Held keys are made distinct and delivered ones are salted, so any key may be hot on either
-    side. If the caller has counted few ``delivered_rows``, their hashes are broadcast, and only
-    held rows that may match are shuffled.
+    side. If the caller has counted the ``delivered_rows`` and they fit a Bloom filter, only held
+    keys that may match are grouped and shuffled.
     """
-    if delivered_rows is not None and delivered_rows <= BROADCAST_ROW_LIMIT:
-        hashes = F.broadcast(delivered.select(F.xxhash64(*keys).alias("_hash")))
-        held = held.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
-    return salted_join(delivered, held.select(*keys).distinct(), keys, "left_anti")
+    candidates = _candidate_keys(held, delivered, keys, delivered_rows)
+    return salted_join(delivered, candidates, keys, "left_anti")
+
+
+def _candidate_keys(
+    held: DataFrame, delivered: DataFrame, keys: Sequence[str], delivered_rows: int | None
+) -> DataFrame:
+    """Distinct held keys, among them all that were delivered."""
+    held, delivered = held.select(*keys), delivered.select(*keys)
+    fits = delivered_rows is not None and delivered_rows <= BLOOM_KEY_LIMIT
+    # Equal values of different types have different hashes.
+    if fits and held.dtypes == delivered.dtypes:
+        held = bloom_prefilter(held, delivered, keys)
+    return held.distinct()
 
 
 def ignored_corrections(held: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
