@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, land, page_of, trip
 from tripmart.operators import extraction, html_outline, incremental
-from tripmart.plans import advisories, cleaning, marts, streams
+from tripmart.plans import advisories, cleaning, loading, marts, streams
 from tripmart.session import ARROW_BATCH_BYTES, use_default
 
 
@@ -77,6 +77,7 @@ def test_a_session_keeps_a_value_of_its_own(plain_session):
     [
         marts.refresh_mart_after_redelivery,
         cleaning.clean_trips,
+        loading.merge_trip_redelivery,
     ],
 )
 def test_trips_are_written_with_a_file_open_per_month(plain_session, tmp_path, monkeypatch, plan):
