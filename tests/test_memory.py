@@ -78,6 +78,7 @@ def test_a_session_keeps_a_value_of_its_own(plain_session):
         marts.refresh_mart_after_redelivery,
         cleaning.clean_trips,
         loading.merge_trip_redelivery,
+        streams.stream_trip_quality,
     ],
 )
 def test_trips_are_written_with_a_file_open_per_month(plain_session, tmp_path, monkeypatch, plan):
