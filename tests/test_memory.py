@@ -38,6 +38,7 @@ def bulky_pages(tmp_path_factory):
         streams.stream_page_ingest,
         advisories.extract_prose_dates,
         advisories.extraction_stats,
+        loading.load_advisory_pages,
     ],
 )
 def test_pages_reach_python_in_small_batches(plain_session, bulky_pages, monkeypatch, plan):
