@@ -121,3 +121,11 @@ def test_keys_of_different_types_still_match(spark):
     delivered = spark.range(5, 12).selectExpr("CAST(id AS int) AS id")
     new = incremental.merge_new_null_safe(spark.range(10), delivered, ["id"], 7)
     assert bag(new) == {10: 1, 11: 1}
+
+
+def test_corrections_meet_only_the_held_rows_that_may_match(spark, lookup_sizes):
+    held = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "0L AS tip")
+    delivered = spark.range(-2, 4).selectExpr("nullif(id, 0) AS key", "pmod(id + 1, 2) AS tip")
+    lost = incremental.ignored_corrections(held.union(held), delivered.union(delivered), ["key"])
+    assert bag(lost) == {(None, 1): 2, (2, 1): 2}
+    assert len(lookup_sizes) == 2 and max(lookup_sizes) < 10

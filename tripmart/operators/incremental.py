@@ -39,8 +39,10 @@ def _candidate_keys(
 
 def ignored_corrections(held: DataFrame, delivered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The delivered rows that an insert-only merge loses: held by key, but not by value."""
-    changed = merge_new_null_safe(held, delivered, delivered.columns, delivered.count())
-    return salted_join(materialize(changed), held.select(*keys).distinct(), keys, "left_semi")
+    unheld = merge_new_null_safe(held, delivered, delivered.columns, delivered.count())
+    changed = materialize(unheld)
+    candidates = _candidate_keys(held, changed, keys, changed.count())
+    return salted_join(changed, candidates, keys, "left_semi")
 
 
 def merge_new_by_key(held: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
