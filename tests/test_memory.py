@@ -1,5 +1,6 @@
 """What a task holds or moves must not grow with its input. All rows are made up for the tests."""
 
+import re
 import tracemalloc
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import bag, land, page_of, trip
-from tripmart.operators import extraction, html_outline, incremental
+from tripmart.operators import extraction, html_outline, incremental, relational
 from tripmart.plans import advisories, cleaning, loading, marts, streams
 from tripmart.session import ARROW_BATCH_BYTES, use_default
 
@@ -129,3 +130,18 @@ def test_corrections_meet_only_the_held_rows_that_may_match(spark, lookup_sizes)
     lost = incremental.ignored_corrections(held.union(held), delivered.union(delivered), ["key"])
     assert bag(lost) == {(None, 1): 2, (2, 1): 2}
     assert len(lookup_sizes) == 2 and max(lookup_sizes) < 10
+
+
+def test_compared_rows_are_dealt_out_by_their_number_before_any_is_held(spark, capsys):
+    rows = 1_000 * relational.ROWS_PER_COMPARISON
+    relational.compare_tables(spark.range(5), spark.range(6), ("l", "r"), rows).explain("formatted")
+    plan = capsys.readouterr().out
+    order = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert order.index("Exchange") < order.index("HashAggregate")
+    assert int(re.search(r"hashpartitioning\(.*, (\d+)\)", plan)[1]) >= 1_000
+
+
+def test_copies_cancel_out_across_partitions(spark):
+    left = spark.range(900, numPartitions=7).selectExpr("nullif(id % 3, 0) AS key")
+    right = spark.range(901, numPartitions=2).selectExpr("nullif(id div 300 % 3, 0) AS key")
+    assert bag(relational.compare_tables(left, right, ("l", "r"))) == {("r", 1, None): 1}

@@ -63,8 +63,9 @@ def compare_clean_with_staging(
     data = Inputs(spark, data_dir)
     clean = data.clean_trips.select(*CLEAN_TRIPS)
     staged = stage_trips_strict(data.source("green_trips"), period)
-    log.info("comparing %d clean rows with %d staged rows", clean.count(), staged.count())
-    return compare_tables(clean, staged, ("clean", "staging"))
+    counts = clean.count(), staged.count()
+    log.info("comparing %d clean rows with %d staged rows", *counts)
+    return compare_tables(clean, staged, ("clean", "staging"), sum(counts))
 
 
 def staging_offenders(
