@@ -40,6 +40,7 @@ def bulky_pages(tmp_path_factory):
         advisories.extract_prose_dates,
         advisories.extraction_stats,
         loading.load_advisory_pages,
+        advisories.advisory_daily_job,
     ],
 )
 def test_pages_reach_python_in_small_batches(plain_session, bulky_pages, monkeypatch, plan):
