@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import bag, land, page_of, trip
+from tests.support import bag, frame, land, page_of, trip
+from tripmart import schemas
 from tripmart.operators import extraction, html_outline, incremental, relational
 from tripmart.plans import advisories, cleaning, loading, marts, streams
 from tripmart.session import ARROW_BATCH_BYTES, use_default
@@ -99,6 +100,34 @@ def test_trips_are_written_with_a_file_open_per_month(plain_session, tmp_path, m
     assert min(open_files) >= len(trips)
 
 
+@pytest.fixture(scope="module")
+def mixed_months(spark, tmp_path_factory):
+    """One file of 600,000 usable trips, in which 24 months take turns."""
+    folder = tmp_path_factory.mktemp("mixed")
+    month = F.add_months(F.lit("2024-06-01"), (F.col("id") % 24).cast("int")).cast("string")
+    trips = spark.range(600_000, numPartitions=1).crossJoin(frame(spark, [trip()], schemas.TRIPS))
+    varied = trips.withColumns({"source_month": month.substr(1, 7), "fare_amount": F.col("id") / 4})
+    varied.drop("id").coalesce(1).write.parquet(str(folder / "green_trips.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("plan", "table"),
+    [
+        (cleaning.clean_trips, "clean/trips"),
+        (marts.build_fact_trip, "mart/fact_trip"),
+    ],
+)
+def test_no_task_sorts_a_large_split_of_many_months(spark, mixed_months, tmp_path, plan, table):
+    plan(spark, mixed_months, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / table))
+    tasks = written.groupBy(F.substring_index("_metadata.file_name", "-", 2)).agg(
+        F.count_distinct("source_month").alias("months"), F.count("*").alias("trips")
+    )
+    assert tasks.where("months >= 8 AND trips > 500000").collect() == []
+    assert bag(written.groupBy("source_month").count(), "count") == {25_000: 24}
+
+
 @pytest.fixture
 def lookup_sizes(monkeypatch):
     """The number of held keys that reach each join of a merge."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.errors import LoadRefused, TableMissing
 from tripmart.operators import trips as cleaning
 from tripmart.operators.incremental import merge_new_null_safe
+from tripmart.operators.partitioning import gather_for_writing
 from tripmart.operators.relational import literal_rows
 from tripmart.operators.trips import rows_per_month
 from tripmart.periods import Period
@@ -88,6 +89,7 @@ def merge_trips(
     if table.exists():
         held, keys = table.read().where(of_delivered_month), ["source_month", *TRIP_KEY]
         delivered = merge_new_null_safe(held, delivered, keys, sum(months.values()))
+    delivered = gather_for_writing(delivered, "source_month", len(months))
     inserted = table.append(warehouse.stamp(delivered, TRIP_SOURCE))
     summary = load_summary(months, inserted, table.read().where(of_delivered_month))
     for month in summary:
@@ -132,7 +134,8 @@ def clean_trips(warehouse: Warehouse, raw: DataFrame, window: Period | None = No
     months = rows_per_month(raw)
     if not months and not window:
         raise TableMissing("there is no month of raw trips to clean")
-    usable = cleaning.clean_trips(raw, window or Period.of_months(months))
+    gathered = gather_for_writing(raw, "source_month", len(months))
+    usable = cleaning.clean_trips(gathered, window or Period.of_months(months))
     clean = warehouse.clean_trips.replace(usable)
     before, after = sum(months.values()), clean.count()
     log.info("clean trips: %d rows before, %d after, %d excluded", before, after, before - after)
@@ -142,7 +145,7 @@ def clean_trips(warehouse: Warehouse, raw: DataFrame, window: Period | None = No
 def quarantine_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the quarantine with the rows that ``clean_trips`` excludes."""
     rejected = cleaning.rejected_trips(raw, cleaning.loaded_window(raw))
-    return warehouse.rejected_trips.replace(rejected)
+    return warehouse.rejected_trips.replace(gather_for_writing(rejected, "source_month"))
 
 
 def stage_trips(

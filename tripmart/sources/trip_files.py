@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tripmart import schemas
 from tripmart.errors import LoadRefused, TableMissing
+from tripmart.operators.partitioning import gather_for_writing
 from tripmart.operators.relational import union_shards
-from tripmart.session import OPEN_FILE_WRITERS, use_default
 from tripmart.sources import files
 
 _MONTH = re.compile(r"\d{4}-(0[1-9]|1[0-2])")
@@ -66,8 +66,7 @@ def scan_monthly_parquet(
 
 def write_monthly_parquet(trips: DataFrame, folder: str) -> MonthlyFiles:
     """Split an extract that spans several months into a new landing folder, rows unchanged."""
-    use_default(trips.sparkSession, OPEN_FILE_WRITERS)
-    trips.write.partitionBy("source_month").parquet(folder)
+    gather_for_writing(trips, "source_month").write.partitionBy("source_month").parquet(folder)
     return MonthlyFiles(folder, "source_month={month}")
 
 
