@@ -116,6 +116,7 @@ def mixed_months(spark, tmp_path_factory):
     [
         (cleaning.clean_trips, "clean/trips"),
         (marts.build_fact_trip, "mart/fact_trip"),
+        (streams.stream_trip_quality, "live/accepted_trips"),
     ],
 )
 def test_no_task_sorts_a_large_split_of_many_months(spark, mixed_months, tmp_path, plan, table):
